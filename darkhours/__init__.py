@@ -1 +1,33 @@
-"""Outage analytics on Spark."""
+"""Power-outage analytics on Spark: which service areas got worse than their own history?"""
+
+from darkhours.operators.reports.queue import QueueRequest
+from darkhours.plans.aggregate import rebuild_indicators
+from darkhours.plans.backfill import backfill, publish_results
+from darkhours.plans.detect import redetect
+from darkhours.plans.history import ReleaseHistory
+from darkhours.plans.ingest import ingest
+from darkhours.plans.integrity import audit
+from darkhours.plans.reports import Reports
+from darkhours.plans.stored import StoredHistory
+from darkhours.rules import Rules
+from darkhours.session import session_builder
+from darkhours.sources.releases import read_release, read_releases
+from darkhours.sources.store import Store
+
+__all__ = [
+    "QueueRequest",
+    "ReleaseHistory",
+    "Reports",
+    "Rules",
+    "Store",
+    "StoredHistory",
+    "audit",
+    "backfill",
+    "ingest",
+    "publish_results",
+    "read_release",
+    "read_releases",
+    "rebuild_indicators",
+    "redetect",
+    "session_builder",
+]

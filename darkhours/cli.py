@@ -1,0 +1,184 @@
+"""The command line: one subcommand per job or report, all on one store."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from darkhours.errors import DarkhoursError
+from darkhours.functions.periods import parse_period
+from darkhours.operators.reports.bulletin import detection_counts
+from darkhours.operators.reports.queue import QueueRequest
+from darkhours.operators.reports.ranking import RANKING_ORDERS
+from darkhours.operators.versions import detected_periods
+from darkhours.plans.aggregate import rebuild_indicators
+from darkhours.plans.backfill import backfill
+from darkhours.plans.detect import redetect
+from darkhours.plans.export import export_csv
+from darkhours.plans.history import ReleaseHistory
+from darkhours.plans.ingest import ingest
+from darkhours.plans.integrity import audit
+from darkhours.plans.reports import Reports
+from darkhours.plans.stored import StoredHistory
+from darkhours.rules import SEVERITIES, STATUSES
+from darkhours.session import session_builder
+from darkhours.sources.exports import write_documents
+from darkhours.sources.releases import read_releases
+from darkhours.sources.states import read_state_prefixes
+from darkhours.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+_SHOWN_ROWS = 200
+
+Arguments = argparse.Namespace
+Command = Callable[[Store, Arguments], DataFrame | None]
+
+
+def _ingest(store: Store, args: Arguments) -> DataFrame:
+    """Load releases in order: validate, merge, aggregate and detect."""
+    releases = read_releases(store.spark, args.releases)
+    states = read_state_prefixes(store.spark, args.states)
+    return ingest(store, releases, states, cutoff=args.cutoff, dry_run=args.dry_run)
+
+
+def _backfill(store: Store, args: Arguments) -> DataFrame:
+    """Fill a new store from many releases in one run."""
+    history = ReleaseHistory(read_releases(store.spark, args.releases))
+    backfill(store, history, read_state_prefixes(store.spark, args.states))
+    return store.ledger.read()
+
+
+def _aggregate(store: Store, _: Arguments) -> None:
+    """Rebuild the indicators from the stored facts."""
+    rebuild_indicators(store)
+
+
+def _detect(store: Store, args: Arguments) -> DataFrame:
+    """Detect one period again; by default the latest well-covered one."""
+    return detection_counts(redetect(store, args.period))
+
+
+def _export(store: Store, args: Arguments) -> None:
+    """Write the facts and customer counts as CSV."""
+    export_csv(store.facts.read(), store.customers.read(), args.folder)
+
+
+def _audit(store: Store, _: Arguments) -> DataFrame:
+    """Count breaches of the tables' keys, allowed values and references."""
+    return audit(store)
+
+
+def _runs(store: Store, _: Arguments) -> DataFrame:
+    """List the ledger, newest run first."""
+    return store.ledger.read().orderBy("run_id", ascending=False)
+
+
+def _superseded(store: Store, _: Arguments) -> None:
+    """Print the folders that newer versions have replaced, for a retention job."""
+    for path in store.superseded_paths():
+        print(path)
+
+
+def _periods(store: Store, _: Arguments) -> DataFrame:
+    """List the periods that reports can show."""
+    return detected_periods(StoredHistory(store).detection_versions).orderBy("place")
+
+
+def _bulletin(store: Store, args: Arguments) -> DataFrame:
+    """Summarize a month."""
+    return _reports(store).bulletin(args.period)
+
+
+def _queue(store: Store, args: Arguments) -> DataFrame:
+    """List the units to look at first."""
+    request = QueueRequest(args.severity, args.status, args.utility, args.page, args.size)
+    reports = _reports(store)
+    page = reports.queue_by_utility if args.by_utility else reports.queue_items
+    return page(request, args.period).orderBy("place")
+
+
+def _blocks(store: Store, args: Arguments) -> DataFrame:
+    """List all alerts, each regional event as one entry."""
+    return _reports(store).regional_blocks(args.period).orderBy("place")
+
+
+def _absences(store: Store, args: Arguments) -> DataFrame:
+    """List the missing units by utility and reason."""
+    return _reports(store).absences(args.period).orderBy("place")
+
+
+def _ranking(store: Store, args: Arguments) -> DataFrame:
+    """Rank the worst utilities."""
+    return _reports(store).ranking(args.order, args.limit, args.period).orderBy("place")
+
+
+def _unit(store: Store, args: Arguments) -> DataFrame:
+    """Drill down into one unit, or into all."""
+    return _reports(store).unit_detail(args.unit_id, args.period)
+
+
+def _reports(store: Store) -> Reports:
+    return Reports(StoredHistory(store))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="darkhours", description="Power-outage analytics.")
+    parser.add_argument("--store", required=True, help="folder of the stored tables")
+    parser.add_argument("--output", help="new folder for the whole result as JSON lines")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, monthly: bool = False) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        if monthly:
+            options.add_argument("--period", type=parse_period, metavar="YYYY-MM")
+        return options
+
+    ingest_options = add("ingest", _ingest)
+    ingest_options.add_argument("--cutoff", type=parse_period, help="last period to load")
+    ingest_options.add_argument("--dry-run", action="store_true", help="count, and store nothing")
+    for options in (ingest_options, add("backfill", _backfill)):
+        options.add_argument("releases", nargs="+", help="Parquet files or folders, oldest first")
+        options.add_argument("--states", help="Parquet table of state prefixes; default: Brazil's")
+    add("aggregate", _aggregate)
+    add("detect", _detect, monthly=True)
+    add("export", _export).add_argument("folder")
+    add("audit", _audit)
+    add("runs", _runs)
+    add("superseded", _superseded)
+
+    add("periods", _periods)
+    add("bulletin", _bulletin, monthly=True)
+    queue_options = add("queue", _queue, monthly=True)
+    queue_options.add_argument("--severity", nargs="+", choices=SEVERITIES, default=())
+    queue_options.add_argument("--status", nargs="+", choices=STATUSES, default=())
+    queue_options.add_argument("--utility", type=int, help="tax id")
+    queue_options.add_argument("--page", type=int, default=QueueRequest.page)
+    queue_options.add_argument("--size", type=int, default=QueueRequest.size)
+    queue_options.add_argument("--by-utility", action="store_true", help="group the page")
+    add("blocks", _blocks, monthly=True)
+    add("absences", _absences, monthly=True)
+    ranking_options = add("ranking", _ranking, monthly=True)
+    ranking_options.add_argument("--order", choices=list(RANKING_ORDERS), default="dec")
+    ranking_options.add_argument("--limit", type=int, default=20)
+    add("unit", _unit, monthly=True).add_argument("unit_id", type=int, nargs="?")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand. The exit code is 1 if a release is rejected or a request is invalid."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("darkhours").setLevel(logging.INFO)
+    try:
+        result = args.command(Store(session_builder().getOrCreate(), args.store), args)
+    except DarkhoursError as error:
+        log.error("%s", error)
+        return 1
+    if result is not None and args.output:
+        write_documents(result, args.output)
+    elif result is not None:
+        result.show(_SHOWN_ROWS, truncate=False, vertical=len(result.columns) > 12)
+    return 0

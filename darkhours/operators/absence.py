@@ -4,40 +4,34 @@ A missing row can mean a month without outages, a retired unit, or a utility tha
 Only the first is good news, so they must be told apart.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.functions.periods import months_apart, period_array, shift_period
+from darkhours.functions.periods import months_apart, shift_period
 from darkhours.rules import DEFAULT_RULES, Rules
 
 
-def with_gaps(timelines: DataFrame, periods: Iterable[int]) -> DataFrame:
+def with_gaps(timelines: DataFrame) -> DataFrame:
     """Count the holes between a unit's first month and the period; null without a past.
 
     ``submission_gaps`` are months in which the owner failed, even if this unit got through.
-    ``unit_gaps`` are the other months without a row. Only ``periods`` can be holes, since a
-    month that nobody reported says nothing about one unit.
+    ``unit_gaps`` are the other months without a row. A month that nobody reported is no hole,
+    since it says nothing about one unit.
     """
-    lifetime = "filter(lifetime, month -> month >= first_period AND month < period)"
-    failed = "array_intersect(lifetime, failed_periods)"
-    unexplained = "array_except(lifetime, concat(failed_periods, past_periods))"
-    return (
-        timelines.withColumn("lifetime", period_array(periods))
-        .withColumn("lifetime", F.expr(lifetime))
-        .selectExpr(
-            "* EXCEPT (lifetime)",
-            f"IF(first_period < period, size({failed}), NULL) AS submission_gaps",
-            f"IF(first_period < period, size({unexplained}), NULL) AS unit_gaps",
-        )
+
+    def earlier(months: str) -> Column:
+        count = f"size(filter({months}, month -> month < period))"
+        return F.expr(f"IF(first_period < period, {count}, NULL)")
+
+    return timelines.withColumns(
+        {"submission_gaps": earlier("failed_periods"), "unit_gaps": earlier("missing_periods")}
     )
 
 
 def with_absence(timelines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``last_seen`` and ``absence_reason`` where a regular unit is missing; null elsewhere."""
-    recent_months = "size(filter(past_periods, month -> month >= window_start))"
-    is_missing = f"NOT reported AND {recent_months} >= {rules.expected_months}"
+    recent = "filter(reported_periods, month -> month >= window_start AND month < period)"
+    is_missing = f"NOT reported AND size({recent}) >= {rules.expected_months}"
     reason = (
         F.when(F.isnull("last_seen"), None)
         .when(F.expr("array_contains(failed_periods, period)"), "utility_absent")
@@ -46,15 +40,15 @@ def with_absence(timelines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
     return (
         timelines.withColumn("window_start", shift_period("period", -rules.expected_window))
-        .withColumn("last_seen", F.expr(f"IF({is_missing}, array_max(past_periods), NULL)"))
+        .withColumn("last_seen", F.expr(f"IF({is_missing}, array_max({recent}), NULL)"))
         .withColumn("absence_reason", reason)
         .drop("window_start")
     )
 
 
-def history_gaps(timelines: DataFrame, periods: Iterable[int]) -> DataFrame:
+def history_gaps(timelines: DataFrame) -> DataFrame:
     """One row per period and unit with a past, with the counts of :func:`with_gaps`."""
-    counted = with_gaps(timelines.where("first_period < period"), periods)
+    counted = with_gaps(timelines.where("first_period < period"))
     return counted.selectExpr("period", "unit_id", "submission_gaps", "unit_gaps")
 
 

@@ -9,7 +9,7 @@ from darkhours.functions.domain import is_excluded, is_valid_municipality
 from darkhours.functions.periods import period_of
 from darkhours.functions.times import clock_minutes, elapsed_minutes, is_dated
 from darkhours.operators.numbering import drop_repeats, number_rows
-from darkhours.operators.skew import measure_skew
+from darkhours.operators.skew import GroupSizes
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import FACTS, OUTAGE_KEY, STAGE_KEY, column_names
 from darkhours.sources.layouts import CAUSE_LEVELS, LEGACY, NEW
@@ -50,8 +50,8 @@ def legacy_facts(rows: DataFrame) -> DataFrame:
     """Key legacy rows. Repeats are stages of one outage, so all stay and ``seq`` numbers them."""
     order = [F.asc_nulls_last(column) for column in _STAGE_ORDER]
     # A hot key has a hot start time, and one column is much cheaper to scan than five.
-    skew = measure_skew(rows, ["started_at"])
-    stages = number_rows(_with_default_feeder(rows), STAGE_KEY, order, "seq", skew)
+    sizes = GroupSizes.of(rows, ["started_at"])
+    stages = number_rows(_with_default_feeder(rows), STAGE_KEY, order, "seq", sizes)
     unrecorded = F.expr("string(NULL)")
     return _as_cleaned(
         stages,

@@ -1,6 +1,6 @@
 """Monthly customer counts, the denominator of every indicator, and lasting shifts in them.
 
-The windows here span one unit and one year, so they never hold more than twelve rows.
+The windows here span at most one year of one unit, so they stay small.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,34 +8,28 @@ from pyspark.sql import functions as F
 
 from darkhours.functions.domain import is_far_from
 from darkhours.functions.periods import calendar_year
-from darkhours.operators.dimensions import last_loaded
 from darkhours.operators.statistics import most_frequent
 from darkhours.rules import DEFAULT_RULES, Rules
-from darkhours.schemas import UNIT_MONTH_KEY
 
 
-def monthly_customers(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def monthly_customers(loads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One ``active`` count per unit and period, flagged if it is far from the year's median.
 
     Every outage repeats its unit's count, and the copies disagree, so the most frequent one is
     taken. Each release is judged alone, and the last one that gives a unit-month wins.
     """
-    frequencies = (
-        tallies.where("active IS NOT NULL")
-        .groupBy("unit_id", "load_order", "period", "active")
-        .agg(F.expr("sum(row_count) AS row_count"))
-    )
-    monthly = frequencies.groupBy("unit_id", "load_order", "period").agg(
-        most_frequent("active", "row_count").alias("active")
-    )
+    unit_month = ["unit_id", "load_order", "period"]
+    frequencies = loads.where("active IS NOT NULL").groupBy(*unit_month, "active").count()
+    monthly = frequencies.groupBy(*unit_month).agg(most_frequent("active", "count").alias("active"))
     unit_year = Window.partitionBy("unit_id", "load_order", calendar_year("period"))
     is_outlier = is_far_from("active", "year_median", rules.active_outlier_ratio)
-    judged = (
+    return (
         monthly.repartition("unit_id")
         .withColumn("year_median", F.median("active").over(unit_year))
-        .withColumn("active_outlier", is_outlier)
+        .withColumn("last_load", F.expr("max(load_order) OVER (PARTITION BY unit_id, period)"))
+        .where("load_order = last_load")
+        .select("unit_id", "period", "active", "year_median", is_outlier.alias("active_outlier"))
     )
-    return last_loaded(judged, UNIT_MONTH_KEY)
 
 
 def reconfigurations(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

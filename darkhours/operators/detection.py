@@ -1,7 +1,5 @@
 """Judging each unit against its own seasonally adjusted history."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +15,14 @@ def detect(
     timelines: DataFrame,
     index: DataFrame,
     reconfigurations: DataFrame,
-    periods: Iterable[int],
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One verdict per period under review and unit that reported in it or should have.
 
-    ``periods`` are all periods with data. Every verdict carries its baseline, gaps and context,
-    whatever its status; an absent unit has null measures.
+    Every verdict carries its baseline, gaps and context, whatever its status; an absent unit has
+    null measures.
     """
-    explained = with_context(with_gaps(judge(timelines, index, rules), periods), rules)
+    explained = with_context(with_gaps(judge(timelines, index, rules)), rules)
     return with_reconfigured(explained, reconfigurations).selectExpr(*VERDICT_COLUMNS)
 
 

@@ -1,50 +1,44 @@
 """Utilities, units and municipalities, as the releases describe them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.functions.text import trim_spaces
-from darkhours.sources.frames import union_all
 
-_TALLIED = ("unit_id", "period", "active", "unit_name", "utility_id", "utility_code", "utility_name")
+_NAMES = ("unit_name", "utility_code", "utility_name")
 
 
-def tally(loads: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Count how often each release repeats a unit's names, owner and monthly customer count.
+def namings(loads: DataFrame) -> DataFrame:
+    """The distinct owners and names that each load gives each unit, with outer spaces trimmed.
 
-    ``loads`` are release names with their cleaned rows, in load order. The result has about one
-    row per unit and month, and is all that the dimensions and the customer counts need.
+    Every outage repeats them, so this is about as small as the unit table, and is all that
+    :func:`units` and :func:`utilities` need.
     """
-    rows = union_all(
-        cleaned.selectExpr(*_TALLIED, f"{order} AS load_order")
-        for order, (_, cleaned) in enumerate(loads)
-    )
-    counts = rows.groupBy(*_TALLIED, "load_order").agg(F.expr("count(*) AS row_count"))
-    return counts.withColumn("release_name", F.get(F.lit([name for name, _ in loads]), "load_order"))
+    given = loads.selectExpr("unit_id", "utility_id", "load_order", "release_name", *_NAMES)
+    return given.distinct().withColumns({name: trim_spaces(name) for name in _NAMES})
 
 
-def last_loaded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """From one row per key and ``load_order``, the whole row of each key's last load."""
-    values = ", ".join(column for column in rows.columns if column not in (*key, "load_order"))
-    winners = rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), load_order) AS winner"))
-    return winners.selectExpr(*key, "winner.*")
+def _greatest_of_last_load(column: str) -> Column:
+    """Null if the last load has no value, even if an earlier one had."""
+    return F.expr(f"max(struct(load_order, {column})).{column} AS {column}")
 
 
-def units(tallies: DataFrame) -> DataFrame:
+def units(names: DataFrame) -> DataFrame:
     """Each unit's owner and name: the greatest of each in the last release that holds the unit."""
-    per_release = tallies.groupBy("unit_id", "load_order", "release_name").agg(
-        F.expr("max(utility_id) AS utility_id"), F.max(trim_spaces("unit_name")).alias("unit_name")
-    )
-    latest = last_loaded(per_release, ["unit_id"])
-    return latest.selectExpr("unit_id", "utility_id", "unit_name", "release_name")
+    columns = ("utility_id", "unit_name", "release_name")
+    return names.groupBy("unit_id").agg(*map(_greatest_of_last_load, columns))
+
+
+def owners(loads: DataFrame) -> DataFrame:
+    """The owners in :func:`units` alone, straight from the loads and without reading any name."""
+    claims = loads.selectExpr("unit_id", "utility_id", "load_order").distinct()
+    return claims.groupBy("unit_id").agg(_greatest_of_last_load("utility_id"))
 
 
-def utilities(tallies: DataFrame) -> DataFrame:
+def utilities(names: DataFrame) -> DataFrame:
     """Each utility's code and name: the greatest of each in the last release that holds it."""
-    names = (F.max(trim_spaces(name)).alias(name) for name in ("utility_code", "utility_name"))
-    return last_loaded(tallies.groupBy("utility_id", "load_order").agg(*names), ["utility_id"])
+    columns = ("utility_code", "utility_name")
+    return names.groupBy("utility_id").agg(*map(_greatest_of_last_load, columns))
 
 
 def last_submissions(unit_months: DataFrame) -> DataFrame:
@@ -54,11 +48,9 @@ def last_submissions(unit_months: DataFrame) -> DataFrame:
 
 def with_state(rows: DataFrame, state_prefixes: DataFrame) -> DataFrame:
     """Add the ``state`` of each row's seven-digit municipality; null if it has none."""
-    # Two digits allow 90 prefixes at most, so the lookup is always small enough to broadcast.
-    states = (
-        state_prefixes.where("state_prefix BETWEEN 10 AND 99")
-        .groupBy("state_prefix")
-        .agg(F.expr("max(state_code) AS state"))
+    # Prefixes are unique and have two digits, so at most 90 rows are broadcast.
+    states = state_prefixes.where("state_prefix BETWEEN 10 AND 99").selectExpr(
+        "state_prefix", "state_code AS state"
     )
     prefixed = rows.withColumn("state_prefix", F.expr("municipality div 100000"))
     return prefixed.join(F.broadcast(states), "state_prefix", "left").drop("state_prefix")

@@ -13,8 +13,10 @@ ACTIONS = ("inserted", "updated", "unchanged")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the stored rows whose key is not among them."""
-    return missing_from(incoming, stored, key).unionByName(incoming.selectExpr(*stored.columns))
+    """All incoming rows, and the stored rows whose key is not among them. Each is read once."""
+    values = f"struct({', '.join(column for column in stored.columns if column not in key)})"
+    old, new = stored.selectExpr(*key, f"{values} AS old"), incoming.selectExpr(*key, f"{values} AS new")
+    return old.join(new, list(key), "full").selectExpr(*key, "coalesce(new, old) AS kept").select(*key, "kept.*")
 
 
 def missing_from(known: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,28 +24,33 @@ def missing_from(known: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(known, list(key), "left_anti")
 
 
-def with_action(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``action`` and ``previous_period``: what each incoming fact does to the stored ones.
+def changed_facts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming facts that are new or differ, with their ``action`` and ``previous_period``.
 
     The unit, feeder and start are part of the key, so correcting one of them inserts a second
     fact. Fact keys are unique, so this join has no hot keys.
     """
     values = f"struct({', '.join(CORRECTABLE_COLUMNS)})"
     matched = incoming.join(stored.selectExpr(*FACT_KEY, f"{values} AS before"), FACT_KEY, "left")
-    action = f"""
-        CASE WHEN before IS NULL THEN 'inserted'
-             WHEN before <=> {values} THEN 'unchanged'
-             ELSE 'updated' END"""
-    return matched.withColumns(
-        {"action": F.expr(action), "previous_period": F.expr("before.period")}
-    ).drop("before")
-
-
-def apply_actions(stored: DataFrame, classified: DataFrame) -> DataFrame:
-    """The stored facts after the inserts and updates found by :func:`with_action`."""
-    untouched = missing_from(classified.where("action = 'updated'"), stored, FACT_KEY)
-    changes = classified.where("action != 'unchanged'").selectExpr(*stored.columns)
-    return untouched.unionByName(changes)
+    return matched.where(f"before IS DISTINCT FROM {values}").selectExpr(
+        *stored.columns,
+        "IF(before IS NULL, 'inserted', 'updated') AS action",
+        "before.period AS previous_period",
+    )
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored facts after the inserts and updates found by :func:`changed_facts`."""
+    untouched = missing_from(changes.where("action = 'updated'"), stored, FACT_KEY)
+    return untouched.unionByName(changes.selectExpr(*stored.columns))
+
+
+def in_load_order(loads: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """The cleaned rows of named releases together, with ``release_name`` and ``load_order``."""
+    return union_all(
+        rows.withColumns({"release_name": F.lit(name), "load_order": F.lit(order)})
+        for order, (name, rows) in enumerate(loads)
+    )
 
 
 def latest_facts(loads: Sequence[tuple[DataFrame, Set[int]]]) -> DataFrame:

@@ -5,28 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhours.operators.skew import Skew, measure_skew
+from darkhours.operators.skew import MAX_BROADCAST_ROWS, GroupSizes
 from darkhours.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
 
-# Key hashes of eight bytes each: about 100 MB once they are in a hash table.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Ordering,
     name: str = "place",
-    skew: Skew | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add the bigint column ``name``: each row's number from 1 within its group, in ``order``.
 
     Ordinary groups use a window. Hot groups, if there are any, are sorted across many tasks.
-    Pass ``skew`` if the groups, or coarser ones, have been measured already.
+    Pass ``sizes`` if the groups, or coarser ones, have been measured already.
     """
-    is_hot = (skew or measure_skew(rows, keys)).is_hot
+    is_hot = (sizes or GroupSizes.of(rows, keys)).is_hot()
     in_window = _row_number(keys, order).cast("bigint")
     if is_hot is None:
         return rows.withColumn(name, in_window)
@@ -55,7 +52,7 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFram
 
 
 def drop_repeats(
-    rows: DataFrame, keys: Sequence[str], order: Ordering, max_keys: int = MAX_BROADCAST_KEYS
+    rows: DataFrame, keys: Sequence[str], order: Ordering, max_keys: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """:func:`first_row` for wide rows whose keys seldom repeat.
 
@@ -69,7 +66,8 @@ def drop_repeats(
         return first_row(rows, keys, order)
     singles = hashed.join(F.broadcast(repeated), "_key", "left_anti")
     copies = hashed.join(F.broadcast(repeated), "_key", "left_semi")
-    return singles.unionByName(first_row(copies, keys, order)).drop("_key")
+    winners = materialize(first_row(copies, keys, order), "best-repeats")
+    return singles.unionByName(winners).drop("_key")
 
 
 def _row_number(keys: Sequence[str], order: Ordering) -> Column:

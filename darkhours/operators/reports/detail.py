@@ -40,6 +40,12 @@ def series_band(
     )
 
 
+def same_month(indicators: DataFrame, period: int) -> DataFrame:
+    """Each unit's DEC in the period's calendar month of every year: a check that needs no model."""
+    in_month = indicators.where(calendar_month("period") == period % 100)
+    return in_month.selectExpr(*UNIT_MONTH_KEY, "dec_approx")
+
+
 def top_causes(facts: DataFrame, count: int = 10) -> DataFrame:
     """The causes with most customer-hours in each unit and period. The text is taken as it is."""
     return _costliest(facts, "cause", count)
@@ -79,6 +85,7 @@ def unit_documents(
     point = F.struct("period", *_SERIES_MEASURES, "band_median", "band_limit")
     lists = {
         "series": (series, point, "period"),
+        "same_month": (same_month(series, period), F.struct("period", "dec_approx"), "period"),
         "causes": (top_causes(month_facts), F.struct("cause", *_TOTALS), "place"),
         "feeders": (top_feeders(month_facts, rules=rules), F.struct("feeder", *_TOTALS), "place"),
     }
@@ -86,17 +93,11 @@ def unit_documents(
     for name, (rows, entry, order) in lists.items():
         gathered = rows.groupBy("unit_id").agg(ordered_list(entry, by=order).alias(name))
         parts = parts.join(gathered, "unit_id", "left")
-    same_month = f"""
-        transform(filter(series, point -> point.period % 100 = {period % 100}),
-                  point -> struct(point.period, point.dec_approx)) AS same_month"""
-    return parts.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists}).select(
+    return parts.select(
         unit_label(),
         utility_label(),
         F.lit(period).alias("period"),
         "summary",
-        "series",
-        F.expr(same_month),
-        "causes",
-        "feeders",
+        *(F.expr(f"coalesce({name}, array()) AS {name}") for name in lists),
         F.lit(period >= rules.new_layout_since).alias("feeders_available"),
     )

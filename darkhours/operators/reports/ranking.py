@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from darkhours.errors import InvalidRequest
 from darkhours.functions.periods import in_periods, shift_period
 from darkhours.operators.numbering import top_rows
-from darkhours.operators.skew import measure_skew
+from darkhours.operators.skew import GroupSizes
 from darkhours.operators.statistics import summarize
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import FLEET_KEY, UNIT_MONTH_KEY
@@ -63,7 +63,7 @@ def paired_year_on_year(
         {"median_now": ("dec_now", 0.5), "median_then": ("dec_then", 0.5)},
         F.expr("count(dec_then) AS paired_units"),
         F.expr("count(dec_then) / count(*) AS overlap"),
-        skew=measure_skew(measured, FLEET_KEY),
+        sizes=GroupSizes.of(measured, FLEET_KEY),
     )
     comparable = f"coalesce(overlap >= {rules.min_overlap} AND median_then > 0, false)"
     return medians.withColumn("comparable", F.expr(comparable)).selectExpr(

@@ -4,7 +4,7 @@ Both are computed for every period under review from strictly earlier months, so
 cannot excuse itself.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +14,28 @@ from darkhours.functions.periods import period_array
 from darkhours.operators.statistics import summarize
 from darkhours.operators.timelines import IS_TRUSTED_MONTH
 from darkhours.rules import DEFAULT_RULES, Rules
+from darkhours.sources.frames import literal_frame
 
 BASELINE_COLUMNS = ("points", "q1", "baseline_median", "q3", "iqr", "alert_limit")
 
-# The calendar month under which a period's whole history is pooled.
-_ALL_YEAR = 0
-_POOL = ["period", "calendar_month"]
+# A pool is the trusted history of one calendar month, or of all, before some period.
+_POOL = ["calendar_month", "horizon"]
+_ALL_MONTHS = 0
 
 
-def seasonal_index(indicators: DataFrame, targets: Iterable[int]) -> DataFrame:
-    """Per target and calendar month: that month's median DEC over the all-year median DEC."""
+def seasonal_index(indicators: DataFrame, targets: Collection[int]) -> DataFrame:
+    """Per target and calendar month: that month's median DEC over the median DEC of all months."""
     medians = summarize(
         _pooled_history(indicators, targets),
         _POOL,
         {"month_median": ("dec_approx", 0.5)},
         F.expr("count(*) AS points"),
     )
-    return _with_factor(medians).selectExpr(*_POOL, "points", "factor")
+    return _factors(medians, targets).drop("month_median", "overall_median")
 
 
 def approximate_seasonal_index(
-    indicators: DataFrame, targets: Iterable[int], accuracy: int = 2000
+    indicators: DataFrame, targets: Collection[int], accuracy: int = 2000
 ) -> DataFrame:
     """The seasonal index in one pass, from medians off by at most one rank in ``accuracy``."""
     medians = (
@@ -45,25 +46,50 @@ def approximate_seasonal_index(
             F.percentile_approx("dec_approx", 0.5, accuracy).alias("month_median"),
         )
     )
-    return _with_factor(medians)
+    return _factors(medians, targets)
 
 
-def _pooled_history(indicators: DataFrame, targets: Iterable[int]) -> DataFrame:
-    """Each trusted DEC under every later target: once for its calendar month, once for the year."""
+def _horizon(target: int, month: int) -> int:
+    """A number just above the last period in a target's pool.
+
+    A calendar month's pool grows only once a year, so twelve targets in a row share it.
+    """
+    if month == _ALL_MONTHS:
+        return target
+    year = target // 100 if month < target % 100 else target // 100 - 1
+    return year * 100 + month + 1
+
+
+def _pooled_history(indicators: DataFrame, targets: Collection[int]) -> DataFrame:
+    """Each trusted DEC once for every pool that holds it."""
+    horizons = [period_array(_horizon(target, month) for target in targets) for month in range(13)]
     return (
         indicators.where(IS_TRUSTED_MONTH)
-        .selectExpr("period AS seen_in", "dec_approx")
-        .withColumn("period", F.explode(period_array(targets)))
-        .where("seen_in < period")
-        .withColumn("calendar_month", F.expr(f"explode(array(seen_in % 100, {_ALL_YEAR}))"))
+        .withColumn("calendar_month", F.expr(f"explode(array(period % 100, {_ALL_MONTHS}))"))
+        .withColumn("horizon", F.explode(F.get(F.array(*horizons), "calendar_month")))
+        .where("period < horizon")
     )
 
 
-def _with_factor(medians: DataFrame) -> DataFrame:
-    overall = f"max(IF(calendar_month = {_ALL_YEAR}, month_median, NULL)) OVER (PARTITION BY period)"
+def _factors(medians: DataFrame, targets: Collection[int]) -> DataFrame:
+    """Give each target the medians of its thirteen pools, and divide the months by the whole."""
+    pools = [
+        {"period": target, "calendar_month": month, "horizon": _horizon(target, month)}
+        for target in set(targets)
+        for month in range(13)
+    ]
+    used = literal_frame(medians.sparkSession, pools, "period int, calendar_month int, horizon int")
+    overall = f"max(IF(calendar_month = {_ALL_MONTHS}, month_median, NULL))"
     return (
-        medians.withColumn("overall_median", F.expr(overall))
-        .where(f"calendar_month != {_ALL_YEAR}")
+        medians.join(F.broadcast(used), _POOL)
+        .selectExpr(
+            "period",
+            "calendar_month",
+            "points",
+            "month_median",
+            f"{overall} OVER (PARTITION BY period) AS overall_median",
+        )
+        .where(f"calendar_month != {_ALL_MONTHS}")
         .withColumn("factor", F.try_divide("month_median", "overall_median"))
     )
 
@@ -73,15 +99,19 @@ def deseasonalize(timelines: DataFrame, index: DataFrame) -> DataFrame:
 
     A value whose calendar month has no factor, or a factor of zero, is left out.
     """
+    by_month = "map_from_entries(collect_list(struct(calendar_month, factor))) AS by_month"
     # One row per period under review, so the factors are always small enough to broadcast.
-    factors = index.groupBy("period").agg(
-        F.expr("map_from_entries(collect_list(struct(calendar_month, factor))) AS factors")
+    factors = (
+        index.groupBy("period")
+        .agg(F.expr(by_month))
+        .selectExpr("period", "transform(sequence(0, 12), month -> by_month[month]) AS factors")
     )
-    adjusted = "month -> try_divide(month.dec_approx, factors[month.period % 100])"
+    adjusted = """month -> IF(month.period < period,
+                              try_divide(month.dec_approx, factors[month.period % 100]), NULL)"""
     return timelines.join(F.broadcast(factors), "period", "left").selectExpr(
         "* EXCEPT (factors)",
         "try_divide(dec_approx, factors[period % 100]) AS dec_norm",
-        f"sort_array(array_compact(transform(trusted_past, {adjusted}))) AS levels",
+        f"sort_array(array_compact(transform(trusted, {adjusted}))) AS levels",
     )
 
 

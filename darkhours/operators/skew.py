@@ -1,40 +1,53 @@
 """Finding the groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_GROUP_ROWS_SETTING = "spark.darkhours.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
+LARGE_GROUP_SETTING = "spark.darkhours.largeGroupRows"
+DEFAULT_LARGE_GROUP_ROWS = 100_000
+
+# The most rows that the library ever broadcasts: narrow ones, about 100 MB as a hash table.
+MAX_BROADCAST_ROWS = 2_000_000
 
 _BUCKETS = 4096
-MAX_HOT_GROUPS = 1024
 
 
 @dataclass(frozen=True)
-class Skew:
-    """Where the groups of more than ``limit`` rows are.
+class GroupSizes:
+    """Row counts per hash bucket of a key, which bound the size of every group in the bucket.
 
-    ``is_hot`` holds for all rows of such groups, and for the small groups that happen to share
-    a hash bucket with them. It is None if there are no such groups.
+    The conditions it gives hold for all rows of the groups in question, and for the small groups
+    that share a bucket with them. They are None if there are no such groups.
     """
 
+    bucket: str
+    counts: Mapping[int, int]
     limit: int
-    is_hot: Column | None
-
 
-def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
-    """Look for hot groups with one pass over the key columns.
-
-    Rows are counted per hash bucket rather than per key, so every task sends at most 4,096
-    counts however many groups there are. The limit grows with the data, so that at most
-    ``MAX_HOT_GROUPS`` groups can exceed it.
-    """
-    bucket = f"pmod(xxhash64({', '.join(keys) or 'NULL'}), {_BUCKETS})"
-    sizes = dict(rows.selectExpr(f"{bucket} AS bucket").groupBy("bucket").count().collect())
-    setting = rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))
-    limit = max(int(setting), sum(sizes.values()) // MAX_HOT_GROUPS)
-    hot = ", ".join(str(number) for number, size in sizes.items() if size > limit)
-    return Skew(limit, F.expr(f"{bucket} IN ({hot})") if hot else None)
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "GroupSizes":
+        """Measure in one pass. A task sends 4,096 counts at most, however many groups it sees."""
+        bucket = f"pmod(xxhash64({', '.join(keys) or 'NULL'}), {_BUCKETS})"
+        counts = rows.selectExpr(f"{bucket} AS bucket").groupBy("bucket").count()
+        limit = rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS))
+        return cls(bucket, dict(counts.collect()), max(int(limit), 1))
+
+    @property
+    def total(self) -> int:
+        """All rows."""
+        return sum(self.counts.values())
+
+    def is_large(self) -> Column | None:
+        """Groups of more than ``limit`` rows, which should not be held in memory."""
+        return self._exceeds(self.limit)
+
+    def is_hot(self) -> Column | None:
+        """Large groups with over a thousandth of all rows, which would hold up a whole stage."""
+        return self._exceeds(max(self.limit, self.total // 1000))
+
+    def _exceeds(self, rows: int) -> Column | None:
+        buckets = ", ".join(str(bucket) for bucket, count in self.counts.items() if count > rows)
+        return F.expr(f"{self.bucket} IN ({buckets})") if buckets else None

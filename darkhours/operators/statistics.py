@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.operators.skew import Skew, measure_skew
+from darkhours.functions.arrays import sorted_quantile
+from darkhours.operators.skew import MAX_BROADCAST_ROWS, GroupSizes
 
 Quantiles = Mapping[str, tuple[str, float]]
 
@@ -18,60 +19,67 @@ def summarize(
     keys: Sequence[str],
     quantiles: Quantiles,
     *aggregates: Column,
-    skew: Skew | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """One row per group, with ``aggregates`` and exact, linearly interpolated quantiles.
 
     ``quantiles`` maps each output name to an input column and a fraction; nulls are skipped.
-    Pass ``skew`` if the groups have been measured already.
+    Pass ``sizes`` if the groups have been measured already.
 
-    Spark's ``percentile`` keeps every distinct value of a group in one task. For a hot group a
-    sketch therefore first finds a narrow bracket that is certain to hold the quantile, and values
-    outside it are moved onto its ends. The quantile is unchanged, but all those values collapse
-    into two counters before the shuffle.
+    Small groups are sorted whole. For a large one, a sketch first finds two values that are
+    certain to enclose the quantile. Only the values between them, about one in 2,500, are then
+    shuffled and sorted; the others are just counted where they lie.
     """
-    skew = skew or measure_skew(rows, keys)
-    values = {name: column for name, (column, _) in quantiles.items()}
-    if skew.is_hot is not None:
-        rows = _with_brackets(rows, keys, quantiles, skew)
-        values = {name: _clamped(column, f"_brackets.{name}") for name, column in values.items()}
-    elif keys:
-        # Partial percentiles are as large as their input, so here they would only cost time.
-        rows = rows.repartition(*keys)
-    exact = [
-        F.expr(f"percentile({values[name]}, {fraction}) AS {name}")
-        for name, (_, fraction) in quantiles.items()
-    ]
+    sizes = sizes or GroupSizes.of(rows, keys)
+    if sizes.is_large() is not None:
+        rows = _with_brackets(rows, keys, quantiles, sizes)
+        exact = [_bracketed_quantile(name, *wanted) for name, wanted in quantiles.items()]
+    else:
+        # Every value must cross the shuffle, so gathering them before it would only cost time.
+        rows = rows.repartition(*keys) if keys else rows
+        exact = [
+            sorted_quantile(f"sort_array(collect_list({column}))", fraction).alias(name)
+            for name, (column, fraction) in quantiles.items()
+        ]
     return rows.groupBy(*keys).agg(*aggregates, *exact)
 
 
 def _with_brackets(
-    rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, skew: Skew
+    rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, sizes: GroupSizes
 ) -> DataFrame:
-    """Add the struct ``_brackets``, with two bounds per quantile; null in ordinary groups."""
+    """Add the struct ``_brackets``, with two bounds per quantile; null in small groups."""
     # Wide enough for the sketch's error and for both neighbours of an interpolated rank.
-    margin = 2 / _SKETCH_ACCURACY + 2 / max(skew.limit, 1)
+    margin = 2 / _SKETCH_ACCURACY + 2 / sizes.limit
     bounds = []
     for name, (column, fraction) in quantiles.items():
         fractions = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
         sketched = F.percentile_approx(column, fractions, _SKETCH_ACCURACY)
-        bounds.append(F.when(F.count(column) > skew.limit, sketched).alias(name))
+        bounds.append(F.when(F.count(column) > sizes.limit, sketched).alias(name))
     brackets = (
-        rows.where(skew.is_hot)
+        rows.where(sizes.is_large())
         .groupBy(*keys)
         .agg(F.struct(*bounds).alias("_brackets"), F.expr("count(*) AS _size"))
-        .where(f"_size > {skew.limit}")
+        .where(f"_size > {sizes.limit}")
         .drop("_size")
     )
     if not keys:
         return rows.withColumn("_brackets", brackets.scalar())
-    # At most MAX_HOT_GROUPS groups exceed the limit, whatever the size of the data.
-    return rows.join(F.broadcast(brackets), list(keys), "left")
+    are_few = sizes.total // sizes.limit <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(brackets) if are_few else brackets, list(keys), "left")
 
 
-def _clamped(value: str, bracket: str) -> str:
-    low, high = f"{bracket}[0]", f"{bracket}[1]"
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+def _bracketed_quantile(name: str, value: str, fraction: float) -> Column:
+    """Aggregate over :func:`_with_brackets`. Ties on a bound are counted too, however many."""
+    low, high = f"_brackets.{name}[0]", f"_brackets.{name}[1]"
+    below = f"count_if({value} <= {low})"
+    between = f"sort_array(collect_list(IF({value} <= {low} OR {value} >= {high}, NULL, {value})))"
+    position = f"(double({fraction}) * (count({value}) - 1))"
+    lower, upper = (
+        f"""IF({rank} < {below}, max({low}),
+               coalesce(get({between}, try_cast({rank} - {below} AS int)), max({high})))"""
+        for rank in (f"floor({position})", f"ceil({position})")
+    )
+    return F.expr(f"{lower} + ({position} - floor({position})) * ({upper} - {lower}) AS {name}")
 
 
 def most_frequent(value: str, frequency: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.functions.arrays import sorted_quantile
-from darkhours.operators.skew import measure_skew
+from darkhours.operators.skew import GroupSizes
 from darkhours.operators.statistics import summarize
 from darkhours.operators.timelines import IS_TRUSTED_MONTH
 from darkhours.sources.scratch import materialize
@@ -27,12 +27,12 @@ def median_polish(indicators: DataFrame, sweeps: int = 10) -> DataFrame:
         .agg(F.expr(f"collect_list({point}) AS points"))
     )
     series = materialize(gathered, "log-series")
-    skew = measure_skew(series.selectExpr("inline(points)"), ["month"])
+    sizes = GroupSizes.of(series.selectExpr("inline(points)"), ["month"])
 
     month_effects = [0.0] * 12
     for _ in range(max(sweeps, 1)):
         points = _with_unit_effect(series, month_effects)
-        medians = summarize(points, ["month"], {"effect": ("remainder", 0.5)}, skew=skew)
+        medians = summarize(points, ["month"], {"effect": ("remainder", 0.5)}, sizes=sizes)
         fitted = dict(medians.collect())
         month_effects = [fitted.get(month, 0.0) for month in range(1, 13)]
 

@@ -1,4 +1,4 @@
-"""Each unit's history as seen from each period under review.
+"""Each unit's history beside each period under review.
 
 Baselines, gaps and absences all look back over one unit's months. Gathering those months once
 makes each of them a plain column expression: one shuffle by unit serves every period, and the
@@ -15,55 +15,52 @@ from darkhours.functions.periods import period_array
 from darkhours.operators.coverage import Calendar, submission_failures
 from darkhours.rules import DEFAULT_RULES, Rules
 
+# The indicator rows that may feed the seasonal index and the baselines.
 IS_TRUSTED_MONTH = "period_covered AND utility_covered AND dec_approx IS NOT NULL"
 
-_MEASURES = (
-    "events",
-    "affected",
-    "active",
-    "active_outlier",
-    "dec_approx",
-    "top_share",
-    "period_covered",
-    "utility_covered",
-)
+_MEASURES = """struct(events, affected, active, active_outlier, dec_approx, top_share,
+                      period_covered, utility_covered)"""
 
 
 def unit_timelines(
     indicators: DataFrame, calendar: Calendar, targets: Iterable[int], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per target period and unit that had reported by then.
+    """One row per target ``period`` and unit that had reported by then.
 
     ``reported`` says whether the unit has indicators in the period, and those follow under their
-    own names. ``past_periods`` lists its earlier months, and ``trusted_past`` holds those that may
-    feed a baseline, with their ``period`` and ``dec_approx``. ``failed_periods`` lists the months
-    in which its owner's submission failed.
+    own names. The arrays cover the unit's whole life from ``first_period`` on, later months too:
+
+    - ``reported_periods``: months in which it has a row.
+    - ``failed_periods``: months in which its owner's submission failed.
+    - ``missing_periods``: the calendar's other months.
+    - ``trusted``: the ``period`` and ``dec_approx`` of the rows that may feed a baseline.
     """
-    measures = ", ".join(_MEASURES)
     series = indicators.groupBy("unit_id", "utility_id").agg(
         F.expr("min(period) AS first_period"),
-        F.expr(f"map_from_entries(collect_list(struct(period, struct({measures})))) AS months"),
+        F.expr(f"map_from_entries(collect_list(struct(period, {_MEASURES}))) AS months"),
         F.expr(f"collect_list(IF({IS_TRUSTED_MONTH}, struct(period, dec_approx), NULL)) AS trusted"),
     )
     failures = (
         submission_failures(indicators, calendar.periods, rules)
         .where("failed")
         .groupBy("utility_id")
-        .agg(F.expr("collect_list(period) AS failed_periods"))
+        .agg(F.expr("collect_list(period) AS owner_failures"))
     )
-    return (
+    lives = (
         series.join(failures, "utility_id", "left")
-        .withColumn("period", F.explode(period_array(targets)))
-        .where("period >= first_period")
+        .withColumn("calendar", period_array(calendar.periods))
         .selectExpr(
-            "period",
-            "unit_id",
-            "utility_id",
-            "first_period",
-            "coalesce(failed_periods, array()) AS failed_periods",
-            "filter(map_keys(months), month -> month < period) AS past_periods",
-            "filter(trusted, month -> month.period < period) AS trusted_past",
-            "map_contains_key(months, period) AS reported",
-            *(f"months[period].{measure} AS {measure}" for measure in _MEASURES),
+            "* EXCEPT (calendar, owner_failures)",
+            "map_keys(months) AS reported_periods",
+            """filter(coalesce(owner_failures, array()),
+                      month -> month >= first_period) AS failed_periods""",
+            """filter(array_except(calendar, concat(reported_periods, failed_periods)),
+                      month -> month >= first_period) AS missing_periods""",
         )
     )
+    return (
+        lives.withColumn("period", F.explode(period_array(targets)))
+        .where("period >= first_period")
+        .withColumn("measures", F.expr("months[period]"))
+        .selectExpr("* EXCEPT (months, measures)", "measures IS NOT NULL AS reported", "measures.*")
+    )

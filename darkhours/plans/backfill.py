@@ -1,14 +1,12 @@
-"""Filling a store from many releases in one run, instead of merging them one by one.
-
-Neither job validates: they are for archives that have been checked before.
-"""
+"""Filling a store from many releases in one run, instead of merging them one by one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.concurrency import together
+from darkhours.concurrency import for_each, together
 from darkhours.errors import StoreStateError
 from darkhours.operators.dimensions import municipalities
+from darkhours.operators.validation import require_loadable
 from darkhours.plans.detect import detect_periods
 from darkhours.plans.history import ReleaseHistory
 from darkhours.plans.loading import Counters, upsert_municipalities
@@ -17,9 +15,10 @@ from darkhours.sources.store import Store
 
 
 def backfill(store: Store, history: ReleaseHistory, state_prefixes: DataFrame) -> None:
-    """Fill a store that has no facts yet, so that later releases can be ingested on top."""
+    """Validate all releases and fill a store that has no facts yet. Later ones can be ingested."""
     _require_no_facts(store)
     with store.ledger.start(history.releases[-1]) as run:
+        for_each(store.spark, lambda one: require_loadable(one, state_prefixes), history.releases)
         upsert_municipalities(store, municipalities(union_all(history.cleaned), state_prefixes))
         counters = _store_results(store, history, run.id)
         store.write_facts(history.facts)
@@ -29,7 +28,8 @@ def backfill(store: Store, history: ReleaseHistory, state_prefixes: DataFrame) -
 def publish_results(store: Store, history: ReleaseHistory) -> None:
     """Store everything but the facts, as a new run, where the release files stay the archive.
 
-    That is enough for every report except the causes and feeders of a drill-down.
+    That is enough for every report except the causes and feeders of a drill-down. The releases
+    are taken as they are, without validation.
     """
     _require_no_facts(store)
     with store.ledger.start(history.releases[-1]) as run:

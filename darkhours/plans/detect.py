@@ -49,7 +49,7 @@ def _store_verdicts(
     indicators = store.indicators.read()
     timelines = unit_timelines(indicators, calendar, periods, rules)
     with staged(seasonal_index(indicators, periods), "seasonal-index") as index:
-        verdicts = detect(timelines, index, store.reconfigurations.read(), calendar.periods, rules)
+        verdicts = detect(timelines, index, store.reconfigurations.read(), rules)
         together(
             store.spark,
             lambda: replace(store.seasonal_index, index),

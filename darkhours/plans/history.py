@@ -27,7 +27,7 @@ class ReleaseHistory:
     """What a store would hold after loading some releases in order, none of them rejected.
 
     It suits one-off questions and backfills. Each table is computed on first use. The outages
-    themselves are never copied: two summaries of about one row per unit and month are written to
+    themselves are never copied: summaries of at most one row per unit and month are written to
     the shared folder, and everything else derives from those. ``periods`` narrows detection to
     some of the detectable periods.
     """
@@ -65,20 +65,25 @@ class ReleaseHistory:
         return materialize(indicators.rollup(self.facts, self.rules), "rollup")
 
     @computed_once
-    def tallies(self) -> DataFrame:
-        """The names, owners and customer counts that each release gives."""
-        loads = [(release.name, rows) for release, rows in zip(self.releases, self.cleaned)]
-        return materialize(dimensions.tally(loads), "tallies")
+    def loads(self) -> DataFrame:
+        """The cleaned rows of all releases, each with its ``load_order``."""
+        names = [release.name for release in self.releases]
+        return merge.in_load_order(list(zip(names, self.cleaned)))
+
+    @computed_once
+    def namings(self) -> DataFrame:
+        """The owners and names that each release gives."""
+        return materialize(dimensions.namings(self.loads), "namings")
 
     @computed_once
     def units(self) -> DataFrame:
         """Each unit's current owner and name."""
-        return materialize(dimensions.units(self.tallies), "units")
+        return materialize(dimensions.units(self.namings), "units")
 
     @computed_once
     def utility_names(self) -> DataFrame:
         """Each utility's current code and name."""
-        return dimensions.utilities(self.tallies)
+        return dimensions.utilities(self.namings)
 
     @computed_once
     def utilities(self) -> DataFrame:
@@ -89,7 +94,7 @@ class ReleaseHistory:
     @computed_once
     def customers(self) -> DataFrame:
         """Each unit's monthly customer count."""
-        return materialize(customers.monthly_customers(self.tallies, self.rules), "customers")
+        return materialize(customers.monthly_customers(self.loads, self.rules), "customers")
 
     @computed_once
     def reconfigurations(self) -> DataFrame:
@@ -104,10 +109,14 @@ class ReleaseHistory:
     @computed_once
     def indicators(self) -> DataFrame:
         """DEC and FEC per unit and period, with quality flags."""
-        inputs = together(
-            self.spark, lambda: self.units, lambda: self.customers, lambda: self.calendar
+        owners, counts, calendar = together(
+            self.spark,
+            lambda: materialize(dimensions.owners(self.loads), "owners"),
+            lambda: self.customers,
+            lambda: self.calendar,
         )
-        return materialize(indicators.indicators(self.rollup, *inputs, self.rules), "indicators")
+        rows = indicators.indicators(self.rollup, owners, counts, calendar, self.rules)
+        return materialize(rows, "indicators")
 
     @computed_once
     def detected(self) -> tuple[int, ...]:
@@ -129,11 +138,7 @@ class ReleaseHistory:
     def detections(self) -> DataFrame:
         """The verdicts of the periods under review."""
         verdicts = detection.detect(
-            self.timelines,
-            self.seasonal_index,
-            self.reconfigurations,
-            self.calendar.periods,
-            self.rules,
+            self.timelines, self.seasonal_index, self.reconfigurations, self.rules
         )
         return materialize(verdicts, "detections").selectExpr("bigint(NULL) AS run_id", "*")
 

@@ -1,8 +1,10 @@
 """The steps that bring one release into a store. Each can be repeated without harm."""
 
 import logging
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from darkhours.concurrency import together
@@ -12,8 +14,9 @@ from darkhours.operators import cleaning, customers, dimensions, merge
 from darkhours.operators.validation import require_loadable
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import UNIT_MONTH_KEY
+from darkhours.sources.layouts import NEW
 from darkhours.sources.releases import Release
-from darkhours.sources.scratch import staged
+from darkhours.sources.scratch import materialize, staged
 from darkhours.sources.store import Store
 from darkhours.sources.tables import VersionedTable
 
@@ -22,6 +25,13 @@ log = logging.getLogger(__name__)
 Counters = dict[str, int]
 
 
+class Merge(NamedTuple):
+    """What a merge did: its incoming facts counted by action, and those that changed anything."""
+
+    counts: Counters
+    changes: DataFrame
+
+
 def load_release(
     store: Store,
     release: Release,
@@ -30,85 +40,95 @@ def load_release(
     rules: Rules = DEFAULT_RULES,
 ) -> Counters:
     """Validate a release, merge it into the facts and dimensions, and return its counters."""
-    _, rows = together(
+    cleaned, start_months, _ = together(
         store.spark,
+        lambda: cleaning.clean(release, cutoff),
+        lambda: release.start_months,
         lambda: require_loadable(release, state_prefixes),
-        lambda: classify_release(store, release, cutoff),
     )
-    with staged(rows, "release") as classified:
-        counters, actions, registered, _ = together(
-            store.spark,
-            lambda: cleaning.cleaning_counters(release.rows, classified, cutoff, rules).first(),
-            lambda: merge_facts(store, classified),
-            lambda: _load_tallies(store, release, classified, rules),
-            lambda: upsert_municipalities(store, dimensions.municipalities(classified, state_prefixes)),
-        )
-    return {**counters.asDict(), **actions, "reconfigurations": registered}
-
-
-def _load_tallies(store: Store, release: Release, cleaned: DataFrame, rules: Rules) -> int:
-    """Update everything that derives from the tallies, and count the new reconfigurations."""
-    with staged(dimensions.tally([(release.name, cleaned)]), "tallies") as tallies:
-
-        def update_counts() -> int:
-            upsert_customers(store, tallies, rules)
-            return register_reconfigurations(store, release.name, rules)
-
-        registered, *_ = together(
-            store.spark,
-            update_counts,
-            lambda: upsert_units(store, tallies),
-            lambda: upsert_utilities(store, tallies),
-        )
-    return registered
-
-
-def classify_release(store: Store, release: Release, cutoff: int | None = None) -> DataFrame:
-    """The release's cleaned rows, each with the ``action`` that it would take on the stored facts.
-
-    A correction may move a fact to any period, but never to another start. So the stored facts
-    are narrowed by start month, and Parquet statistics skip the files of all other years.
-    """
-    cleaned, start_months = together(
-        store.spark, lambda: cleaning.clean(release, cutoff), lambda: release.start_months
+    load = merge.in_load_order([(release.name, cleaned)])
+
+    def update_counts() -> int:
+        upsert_customers(store, customers.monthly_customers(load, rules))
+        return register_reconfigurations(store, release.name, rules)
+
+    def update_names() -> None:
+        with staged(dimensions.namings(load), "namings") as names:
+            upsert_units(store, names)
+            upsert_utilities(store, names)
+
+    def update_places() -> None:
+        if release.layout is NEW:
+            with staged(dimensions.municipalities(cleaned, state_prefixes), "places") as places:
+                upsert_municipalities(store, places)
+
+    merged, registered, counters, *_ = together(
+        store.spark,
+        lambda: merge_facts(store, cleaned, start_months),
+        update_counts,
+        lambda: cleaning.cleaning_counters(release.rows, cleaned, cutoff, rules).first(),
+        update_names,
+        update_places,
     )
-    rivals = store.facts.read().where(in_periods("start_month", start_months))
-    # Against a side that is known to be empty, Spark drops the join and its shuffle.
-    return merge.with_action(cleaned, rivals.limit(0) if rivals.isEmpty() else rivals)
+    return {**counters.asDict(), **merged.counts, "reconfigurations": registered}
 
 
-def merge_facts(store: Store, classified: DataFrame) -> Counters:
-    """Apply a written copy of :func:`classify_release`, and count its rows by action.
+def merge_facts(store: Store, cleaned: DataFrame, start_months: Collection[int]) -> Merge:
+    """Upsert cleaned rows, which began in ``start_months``, into the stored facts.
 
-    Only periods that gain, lose or change a fact are rewritten, all of them in one version.
+    A correction may change a fact's period but not its start, so only start months that both
+    sides hold are compared. Parquet statistics skip the stored files of all others, and their
+    incoming rows are inserts without a join. Only periods that gain, lose or change a fact are
+    rewritten, all of them in one version.
     """
-    moves = classified.groupBy("action", "period", "previous_period").count().collect()
+    stored = store.facts.read()
+    held = stored.where(in_periods("start_month", start_months)).select("start_month").distinct()
+    shared_months = [month for (month,) in held.collect()]
+    shared = in_periods("start_month", shared_months)
+    unseen = merge.changed_facts(cleaned.where(~shared), stored.limit(0))
+
+    def compare() -> DataFrame:
+        changed = merge.changed_facts(cleaned.where(shared), stored.where(shared))
+        return materialize(changed, "changes") if shared_months else changed
+
+    compared, compared_rows, moves = together(
+        store.spark, compare, cleaned.where(shared).count, lambda: _moves(unseen)
+    )
+    corrections = _moves(compared)
     counts = dict.fromkeys(merge.ACTIONS, 0)
+    counts["unchanged"] = compared_rows - sum(move.facts for move in corrections)
     touched = set()
-    for action, period, previous_period, facts in moves:
-        counts[action] += facts
-        if action != "unchanged":
-            touched |= {period, previous_period} - {None}
+    for move in [*moves, *corrections]:
+        counts[move.action] += move.facts
+        touched |= {move.period, move.previous_period} - {None}
+
+    changes = unseen.unionByName(compared)
     if touched:
-        stored = store.facts.read().where(in_periods("period", touched))
-        store.write_facts(merge.apply_actions(stored, classified), touched)
+        affected = stored.where(in_periods("period", touched))
+        store.write_facts(merge.apply_changes(affected, changes), touched)
     log.info("Merged facts: %s; %d periods rewritten", counts, len(touched))
-    return counts
+    return Merge(counts, changes)
+
+
+def _moves(changes: DataFrame) -> list[Row]:
+    """Changed facts counted by action, new period and old period."""
+    by_move = changes.groupBy("action", "period", "previous_period")
+    return by_move.agg(F.expr("count(*) AS facts")).collect()
 
 
-def upsert_units(store: Store, tallies: DataFrame) -> None:
-    """Store the owner and name that the tallied release gives each of its units."""
-    _upsert(store.units, dimensions.units(tallies), ["unit_id"])
+def upsert_units(store: Store, names: DataFrame) -> None:
+    """Store the owner and name of each unit in a release's namings."""
+    _upsert(store.units, dimensions.units(names), ["unit_id"])
 
 
-def upsert_utilities(store: Store, tallies: DataFrame) -> None:
-    """Store the code and name that the tallied release gives each of its utilities."""
-    _upsert(store.utilities, dimensions.utilities(tallies), ["utility_id"])
+def upsert_utilities(store: Store, names: DataFrame) -> None:
+    """Store the code and name of each utility in a release's namings."""
+    _upsert(store.utilities, dimensions.utilities(names), ["utility_id"])
 
 
-def upsert_customers(store: Store, tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Store the tallied release's monthly customer counts."""
-    _upsert(store.customers, customers.monthly_customers(tallies, rules), UNIT_MONTH_KEY)
+def upsert_customers(store: Store, counts: DataFrame) -> None:
+    """Store a release's monthly customer counts."""
+    _upsert(store.customers, counts, UNIT_MONTH_KEY)
 
 
 def upsert_municipalities(store: Store, municipalities: DataFrame) -> None:

@@ -30,8 +30,7 @@ def unit_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each unit's history, split into failed submissions and its own."""
-    history = inputs.history(spark, data_dir)
-    return absence.history_gaps(history.timelines, history.calendar.periods)
+    return absence.history_gaps(inputs.history(spark, data_dir).timelines)
 
 
 def absent_units(spark: SparkSession, data_dir: str) -> DataFrame:

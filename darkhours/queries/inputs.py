@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from darkhours.concurrency import together
 from darkhours.plans.history import ReleaseHistory
 from darkhours.sources.releases import Release, read_release, read_releases
 from darkhours.sources.scratch import fresh_path
@@ -50,6 +51,15 @@ def history(
     return ReleaseHistory(releases(spark, data_dir), periods)
 
 
+def named_history(
+    spark: SparkSession, data_dir: str, periods: Iterable[int] | None = None
+) -> ReleaseHistory:
+    """:func:`history` for reports, which gathers the names while the indicators are built."""
+    tables = history(spark, data_dir, periods)
+    together(spark, lambda: tables.indicators, lambda: tables.units)
+    return tables
+
+
 def state_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup from municipality prefix to state."""
     return read_state_prefixes(spark, table_path(data_dir, "state_prefixes"))

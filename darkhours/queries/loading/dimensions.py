@@ -1,11 +1,12 @@
 """The tables around the facts, maintained release by release."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhours.concurrency import together
+from darkhours.concurrency import for_each, together
 from darkhours.errors import UnknownState
 from darkhours.operators import dimensions
 from darkhours.operators.cleaning import clean
@@ -18,15 +19,20 @@ from darkhours.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def _tallies_by_release(history: ReleaseHistory) -> list[DataFrame]:
-    return [history.tallies.where(f"load_order = {order}") for order in range(len(history.releases))]
+def _namings_by_release(history: ReleaseHistory) -> list[DataFrame]:
+    return [history.namings.where(f"load_order = {at}") for at in range(len(history.releases))]
+
+
+def _counts_by_release(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[DataFrame]:
+    releases = inputs.releases(spark, data_dir, names)
+    return for_each(spark, lambda release: ReleaseHistory([release]).customers, releases)
 
 
 def unit_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit with its current owner and name, and the release that gave them."""
     store = inputs.new_store(spark)
-    for tallies in _tallies_by_release(inputs.history(spark, data_dir)):
-        loading.upsert_units(store, tallies)
+    for names in _namings_by_release(inputs.history(spark, data_dir)):
+        loading.upsert_units(store, names)
     return store.units.read()
 
 
@@ -35,8 +41,8 @@ def utility_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     store, history = inputs.new_store(spark), inputs.history(spark, data_dir)
 
     def store_names() -> None:
-        for tallies in _tallies_by_release(history):
-            loading.upsert_utilities(store, tallies)
+        for names in _namings_by_release(history):
+            loading.upsert_utilities(store, names)
 
     facts, units, _ = together(spark, lambda: history.facts, lambda: history.units, store_names)
     latest = with_owner(facts.groupBy("unit_id").agg(F.expr("max(period) AS period")), units)
@@ -64,8 +70,8 @@ def municipality_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's monthly customer count, flagged where it cannot be trusted."""
     store = inputs.new_store(spark)
-    for tallies in _tallies_by_release(inputs.history(spark, data_dir)):
-        loading.upsert_customers(store, tallies)
+    for counts in _counts_by_release(spark, data_dir, inputs.ALL_YEARS):
+        loading.upsert_customers(store, counts)
     return store.customers.read()
 
 
@@ -77,9 +83,9 @@ def unit_reconfigurations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconfiguration_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of reconfigurations after two publications, with the load that found each."""
     names = [inputs.PRIOR_2026, inputs.RELEASE_2026]
-    store, history = inputs.new_store(spark), ReleaseHistory(inputs.releases(spark, data_dir, names))
-    for name, tallies in zip(names, _tallies_by_release(history)):
-        loading.upsert_customers(store, tallies)
+    store = inputs.new_store(spark)
+    for name, counts in zip(names, _counts_by_release(spark, data_dir, names)):
+        loading.upsert_customers(store, counts)
         loading.register_reconfigurations(store, name)
     first_load = F.array_position(F.lit(names), F.col("release_name")).cast("int")
     return store.reconfigurations.read().select(

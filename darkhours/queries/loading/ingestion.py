@@ -7,16 +7,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkhours.concurrency import together
 from darkhours.errors import RejectedRelease
 from darkhours.functions.domain import outage_totals
 from darkhours.operators.cleaning import clean
 from darkhours.operators.merge import ACTIONS
+from darkhours.plans.backfill import backfill
 from darkhours.plans.ingest import ingest
-from darkhours.plans.loading import classify_release, load_release, merge_facts
+from darkhours.plans.integrity import audit
+from darkhours.plans.loading import load_release, merge_facts
 from darkhours.queries import inputs
 from darkhours.schemas import FACT_KEY
 from darkhours.sources.frames import union_all
-from darkhours.sources.scratch import materialize, staged
 from darkhours.sources.store import Store
 from darkhours.sources.tables import VersionedTable
 
@@ -61,8 +63,7 @@ def ingest_cutoff_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = []
     for cutoff in (inputs.CUTOFF_PERIOD, None, None):
         with store.ledger.start(release, cutoff) as run:
-            with staged(classify_release(store, release, cutoff), "release") as classified:
-                counts = merge_facts(store, classified)
+            counts = merge_facts(store, clean(release, cutoff), release.start_months).counts
             run.succeed(**counts, kept=sum(counts.values()))
         sizes.append(_sizes_after(run.id, stored_facts=store.facts))
     runs = store.ledger.read().join(union_all(sizes), "run_id")
@@ -118,6 +119,14 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(union_all(sizes), "run_id")
 
 
+def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store from all years in one run, and count the breaches of every table constraint."""
+    store = inputs.new_store(spark)
+    with _rejection_logged():
+        backfill(store, inputs.history(spark, data_dir), inputs.state_prefixes(spark, data_dir))
+    return audit(store)
+
+
 @contextmanager
 def _rejection_logged() -> Iterator[None]:
     """Carry on after a rejected release; the ledger has its failed run."""
@@ -131,14 +140,21 @@ def _republish(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Data
     """The stored facts after two publications, with the second one's ``action`` on each."""
     store = inputs.new_store(spark)
     earlier, later = inputs.releases(spark, data_dir, names)
-    store.write_facts(clean(earlier))
-    classified = materialize(classify_release(store, later), "release")
-    merge_facts(store, classified)
-    actions = classified.select(*FACT_KEY, "action", "previous_period")
-    matched = store.facts.read().join(actions, FACT_KEY, "left")
+    cleaned, start_months, _ = together(
+        spark,
+        lambda: clean(later),
+        lambda: later.start_months,
+        lambda: store.write_facts(clean(earlier)),
+    )
+    changes = merge_facts(store, cleaned, start_months).changes
+    matched = (
+        store.facts.read()
+        .join(cleaned.selectExpr(*FACT_KEY, "true AS republished"), FACT_KEY, "left")
+        .join(changes.selectExpr(*FACT_KEY, "action", "previous_period"), FACT_KEY, "left")
+    )
     return matched.selectExpr(
         *store.facts.columns,
-        "coalesce(action, 'retained') AS action",
+        "coalesce(action, IF(republished, 'unchanged', 'retained')) AS action",
         "IF(action IS NULL, period, previous_period) AS previous_period",
     )
 

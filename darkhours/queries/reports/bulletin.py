@@ -56,7 +56,7 @@ def fleet_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_saturated_utility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's utility with the largest share of alerting units, among the larger fleets."""
-    history = inputs.history(spark, data_dir)
+    history = inputs.named_history(spark, data_dir)
     worst = fleets.most_saturated(fleets.fleet_saturation(history.detections))
     return with_utility(worst, history.utilities).select(
         *FLEET_KEY, "utility_code", "saturation", "alerts", "evaluated", "regional_event"
@@ -70,14 +70,14 @@ def queue_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's five biggest units that went from a moderate alert to a high one."""
-    history = inputs.history(spark, data_dir)
+    history = inputs.named_history(spark, data_dir)
     named = with_names(trends.escalations(history.detections), history.units, history.utilities)
     return named.select(*_PLACED_UNIT, "affected")
 
 
 def recurring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's five biggest units that have alerted three months running."""
-    history = inputs.history(spark, data_dir)
+    history = inputs.named_history(spark, data_dir)
     recurring = trends.recurring_alerts(history.detections)
     named = with_names(recurring, history.units, history.utilities)
     return named.select(*_PLACED_UNIT, "severity", "affected")
@@ -85,6 +85,6 @@ def recurring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absent_utilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's utilities that failed to send their data, with the units missing for it."""
-    history = inputs.history(spark, data_dir)
+    history = inputs.named_history(spark, data_dir)
     absences = materialize(absent_units(history.timelines), "absences")
     return fleets.absent_utilities(absences, history.utilities)

@@ -10,7 +10,7 @@ from darkhours.sources.exports import write_documents
 
 def unit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON document per unit for the report month, and return their content."""
-    reports = Reports(inputs.history(spark, data_dir, [inputs.REPORT_PERIOD]), strict=False)
+    reports = Reports(inputs.named_history(spark, data_dir, [inputs.REPORT_PERIOD]), strict=False)
     documents = reports.unit_detail(period=inputs.REPORT_PERIOD)
     return write_documents(documents, inputs.output_path(spark, "unit-documents")).selectExpr(
         "unit.id AS unit_id",
@@ -35,6 +35,11 @@ def unit_series_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def same_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's outage hours in the report month of every year."""
+    return detail.same_month(inputs.history(spark, data_dir).indicators, inputs.REPORT_PERIOD)
+
+
 def top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten causes that cost each unit the most customer-hours in each month."""
     return detail.top_causes(inputs.history(spark, data_dir).facts)

@@ -15,7 +15,7 @@ from darkhours.sources.scratch import materialize
 
 def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three pages of the report month's queue: its alerts, its absent units, and page 2 of all."""
-    reports = Reports(inputs.history(spark, data_dir, [inputs.REPORT_PERIOD]), strict=False)
+    reports = Reports(inputs.named_history(spark, data_dir, [inputs.REPORT_PERIOD]), strict=False)
     requests = {
         "alerts": QueueRequest(severities=ALERT_SEVERITIES),
         "absent": QueueRequest(statuses=["absent"], size=MAX_PAGE_SIZE),
@@ -31,7 +31,7 @@ def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report month's verdicts as nested JSON items, and return them flattened."""
-    reports = Reports(inputs.history(spark, data_dir, [inputs.REPORT_PERIOD]), strict=False)
+    reports = Reports(inputs.named_history(spark, data_dir, [inputs.REPORT_PERIOD]), strict=False)
     items = reports.queue_items(period=inputs.REPORT_PERIOD)
     return write_documents(items, inputs.output_path(spark, "queue-items")).selectExpr(
         "unit.id AS unit_id",
@@ -73,6 +73,6 @@ def regional_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's missing units by utility and reason, with a note on what that means."""
-    history = inputs.history(spark, data_dir)
+    history = inputs.named_history(spark, data_dir)
     absences = materialize(absent_units(history.timelines), "absences")
     return fleets.absence_groups(absences, history.utilities)

@@ -21,7 +21,7 @@ def paired_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's twenty worst utilities by outage hours, by frequency and by change."""
-    history = inputs.history(spark, data_dir)
+    history = inputs.named_history(spark, data_dir)
     worst = Reports(history).ranking(list(ranking.RANKING_ORDERS), period=history.detected)
     return worst.select(
         *("period", "sort_by", "place", "utility_id", "utility_code", "units"),

@@ -37,11 +37,10 @@ class Store:
     def write_facts(self, facts: DataFrame, periods: Iterable[int] = ()) -> None:
         """Replace whole periods of facts: those that occur in ``facts``, and ``periods``.
 
-        Each file holds one range of units, so Parquet statistics lead a drill-down straight to
-        its unit. The ranges go on into the fact key, which spreads a giant unit over many files.
+        Rebalancing lets Spark cut each period into evenly sized files, however large the period or
+        any unit in it. Files are sorted by unit, so a drill-down skips the pages of all others.
         """
-        ranged = facts.repartitionByRange("period", "unit_id", "started_at", "outage_code", "seq")
-        ordered = ranged.sortWithinPartitions("period", "unit_id")
+        ordered = facts.hint("rebalance", "period").sortWithinPartitions("period", "unit_id")
         self.facts.write(ordered, replacing=[(period,) for period in periods])
 
     def superseded_paths(self) -> list[str]:
