@@ -21,8 +21,8 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return [match.getPath().toString().split("/")[-depth:] for match in matches]
 
-    def make(self, relative: str) -> None:
-        """Create a folder below this one, unless it exists."""
+    def make(self, relative: str = "") -> None:
+        """Create this folder or one below it, unless it exists."""
         self._files.mkdirs(self._child(relative))
 
     def touch(self, relative: str) -> None:

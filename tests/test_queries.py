@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -51,10 +52,24 @@ def shared_histories():
         yield
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The comparison of each selected query. A small job uses one core, so several run at once."""
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), statement(name))
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), statement(name))
-    assert rows > 0
+def test_query_matches_its_statement(comparisons, name):
+    rows_compared = comparisons[name].result()
+    assert rows_compared > 0
 
 
 def test_only_estimates_models_and_store_scenarios_lack_a_statement():
