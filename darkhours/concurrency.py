@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial, wraps
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,8 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     step fails, the others still finish before its error is raised, so no write is left in flight.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_same_job_group = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in in_same_job_group]
     return [future.result() for future in futures]
 
 

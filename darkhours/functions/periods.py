@@ -1,7 +1,7 @@
 """Arithmetic on reporting months, which are written as the int ``yyyymm``."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,6 +68,12 @@ def in_periods(period: str, periods: Iterable[int]) -> Column:
     return F.expr(f"{period} IN ({listed})" if listed else "false")
 
 
+def by_period(numbers: Mapping[int, int]) -> Column:
+    """The number that a small mapping gives the row's ``period``; null if it gives none."""
+    pairs = ", ".join(f"{int(period)}, {int(number)}" for period, number in numbers.items())
+    return F.expr(f"map({pairs})[period]" if pairs else "int(NULL)")
+
+
 def parse_period(text: str) -> int:
     """Read ``2026-07`` or ``202607``."""
     match = re.fullmatch(r"(\d{4})-?(0[1-9]|1[0-2])", text)

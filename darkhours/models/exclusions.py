@@ -64,7 +64,8 @@ class ExclusionModel:
             VectorAssembler(inputCols=[*_MEASURES, "bag"], outputCol="features"),
             LogisticRegression(family="binomial", regParam=0.01, maxIter=15),
         ]
-        return cls(Pipeline(stages=stages).fit(examples.selectExpr("*", "double(excluded) AS label")))
+        labelled = examples.selectExpr("*", "double(excluded) AS label")
+        return cls(Pipeline(stages=stages).fit(labelled))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the chance that the outage is exempted."""
@@ -80,7 +81,9 @@ def ranking_quality(scored: DataFrame) -> float | None:
     bins = (
         scored.where("excluded IS NOT NULL")
         .groupBy(F.expr(f"floor(probability * {_SCORE_BINS}) AS bin"))
-        .agg(F.expr("double(count_if(excluded)) AS hits"), F.expr("count_if(NOT excluded) AS others"))
+        .agg(
+            F.expr("double(count_if(excluded)) AS hits"), F.expr("count_if(NOT excluded) AS others")
+        )
     )
     beaten = bins.selectExpr("*", "sum(others) OVER (ORDER BY bin) - others / 2 AS beaten")
     return beaten.selectExpr("try_divide(sum(hits * beaten), sum(hits) * sum(others))").first()[0]

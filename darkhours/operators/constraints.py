@@ -28,7 +28,8 @@ def violations(
     rows: DataFrame, constraints: Constraints, tables: Mapping[str, DataFrame]
 ) -> DataFrame:
     """One row per constraint: its name as ``rule``, and the rows that break it, 0 included."""
-    filled = " AND ".join(f"{name} IS NOT NULL" for name in (*constraints.key, *constraints.required))
+    required = (*constraints.key, *constraints.required)
+    filled = " AND ".join(f"{name} IS NOT NULL" for name in required)
     checks = {"not_null": filled, **constraints.checks}
     counts = [
         rows.selectExpr(*(f"count_if(NOT ({check})) AS {name}" for name, check in checks.items())),

@@ -1,6 +1,6 @@
 """How complete each month is, overall and for each utility."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,13 @@ from darkhours.rules import DEFAULT_RULES, Rules
 
 @dataclass(frozen=True)
 class Calendar:
-    """The periods that have data, oldest first: twelve numbers a year, whatever the data's size.
+    """The periods that have data, oldest first: twelve entries a year, whatever the data's size.
 
-    ``covered`` ones hold enough of the units. ``detectable`` ones have enough periods before them.
+    ``units`` counts the rows of each. ``covered`` periods hold enough of the units, and
+    ``detectable`` ones have enough periods before them.
     """
 
-    periods: tuple[int, ...]
+    units: Mapping[int, int]
     covered: tuple[int, ...]
     detectable: tuple[int, ...]
 
@@ -27,11 +28,21 @@ class Calendar:
         sizes = unit_months.groupBy("period").agg(F.expr("count(*) AS units"))
         months = sorted(_with_coverage(sizes, rules).collect(), key=lambda month: month.period)
         return cls(
-            periods=tuple(month.period for month in months),
+            units={month.period: month.units for month in months},
             covered=tuple(month.period for month in months if month.period_covered),
             detectable=tuple(month.period for month in months if month.detectable),
         )
 
+    @property
+    def periods(self) -> tuple[int, ...]:
+        """All periods."""
+        return tuple(self.units)
+
+    @property
+    def unit_months(self) -> int:
+        """The rows of all periods."""
+        return sum(self.units.values())
+
     def detectable_in(self, year: int | None) -> tuple[int, ...]:
         """The detectable periods of one year, or of all years if it is None."""
         return tuple(period for period in self.detectable if year in (None, period // 100))
@@ -88,6 +99,7 @@ def submission_failures(
     return (
         fleets.withColumn("period", F.explode(period_array(periods)))
         .where("period >= first_period")
-        .selectExpr("utility_id", "period", "coalesce(units_in[period], 0) AS units", "typical_units")
+        .withColumn("units", F.expr("coalesce(units_in[period], 0)"))
+        .selectExpr("utility_id", "period", "units", "typical_units")
         .withColumn("failed", F.expr(f"units < {rules.min_utility_coverage} * typical_units"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.functions.periods import in_periods
-from darkhours.schemas import CORRECTABLE_COLUMNS, FACT_KEY
+from darkhours.schemas import CORRECTABLE_COLUMNS, FACT_KEY, FACTS, column_names
 from darkhours.sources.frames import union_all
 
 ACTIONS = ("inserted", "updated", "unchanged")
@@ -15,8 +15,10 @@ ACTIONS = ("inserted", "updated", "unchanged")
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """All incoming rows, and the stored rows whose key is not among them. Each is read once."""
     values = f"struct({', '.join(column for column in stored.columns if column not in key)})"
-    old, new = stored.selectExpr(*key, f"{values} AS old"), incoming.selectExpr(*key, f"{values} AS new")
-    return old.join(new, list(key), "full").selectExpr(*key, "coalesce(new, old) AS kept").select(*key, "kept.*")
+    old = stored.selectExpr(*key, f"{values} AS old")
+    new = incoming.selectExpr(*key, f"{values} AS new")
+    matched = old.join(new, list(key), "full").withColumn("kept", F.coalesce("new", "old"))
+    return matched.selectExpr(*key, "kept.*")
 
 
 def missing_from(known: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -24,25 +26,49 @@ def missing_from(known: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(known, list(key), "left_anti")
 
 
-def changed_facts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming facts that are new or differ, with their ``action`` and ``previous_period``.
+def change_log(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each incoming fact with its ``action`` on the stored ones, and its ``previous_period``.
 
-    The unit, feeder and start are part of the key, so correcting one of them inserts a second
-    fact. Fact keys are unique, so this join has no hot keys.
+    An unchanged fact keeps only its key, so the log of a typical republication is small. The unit,
+    feeder and start are part of the key, so correcting one of them inserts a second fact. Fact
+    keys are unique, which leaves this join without hot keys.
     """
     values = f"struct({', '.join(CORRECTABLE_COLUMNS)})"
     matched = incoming.join(stored.selectExpr(*FACT_KEY, f"{values} AS before"), FACT_KEY, "left")
-    return matched.where(f"before IS DISTINCT FROM {values}").selectExpr(
-        *stored.columns,
-        "IF(before IS NULL, 'inserted', 'updated') AS action",
+    action = f"""
+        CASE WHEN before IS NULL THEN 'inserted'
+             WHEN before <=> {values} THEN 'unchanged'
+             ELSE 'updated' END"""
+    payload = (column for column in stored.columns if column not in FACT_KEY)
+    return matched.withColumn("action", F.expr(action)).selectExpr(
+        *FACT_KEY,
+        *(f"IF(action = 'unchanged', NULL, {column}) AS {column}" for column in payload),
+        "action",
         "before.period AS previous_period",
     )
 
 
+def as_inserts(incoming: DataFrame) -> DataFrame:
+    """The :func:`change_log` of facts that are known to be new."""
+    return incoming.selectExpr(
+        *column_names(FACTS), "'inserted' AS action", "int(NULL) AS previous_period"
+    )
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored facts after the inserts and updates found by :func:`changed_facts`."""
+    """The stored facts after the inserts and updates of a :func:`change_log`."""
     untouched = missing_from(changes.where("action = 'updated'"), stored, FACT_KEY)
-    return untouched.unionByName(changes.selectExpr(*stored.columns))
+    return untouched.unionByName(changes.where("action != 'unchanged'").selectExpr(*stored.columns))
+
+
+def with_action(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add what a merge did to each of the facts after it; ``retained`` if it did not see one."""
+    actions = changes.selectExpr(*FACT_KEY, "action", "previous_period")
+    return facts.join(actions, FACT_KEY, "left").selectExpr(
+        *facts.columns,
+        "coalesce(action, 'retained') AS action",
+        "IF(action IS NULL, period, previous_period) AS previous_period",
+    )
 
 
 def in_load_order(loads: Sequence[tuple[str, DataFrame]]) -> DataFrame:

@@ -62,7 +62,9 @@ def stability(rows: DataFrame, worst: int = 20, rules: Rules = DEFAULT_RULES) ->
         F.expr(f"count_if({is_wide}) AS wide_units"),
     )
     joined = spread.withColumns({"months": months.scalar(), "worst_unit_ids": widest.scalar()})
-    return joined.select("months.*", "units", *quantiles, "max_ratio", "wide_units", "worst_unit_ids")
+    return joined.select(
+        "months.*", "units", *quantiles, "max_ratio", "wide_units", "worst_unit_ids"
+    )
 
 
 def outlier_report(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

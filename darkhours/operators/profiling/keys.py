@@ -86,7 +86,8 @@ def duplicate_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     repeated = rows.groupBy(*key).agg(F.expr("count(*) AS copies")).where("copies > 1")
     whole_key = F.struct(*key).alias("_key")
-    return rows.select("*", whole_key).join(repeated.select(whole_key, "copies"), "_key").drop("_key")
+    copies = rows.select("*", whole_key).join(repeated.select(whole_key, "copies"), "_key")
+    return copies.drop("_key")
 
 
 def duplicate_profile(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:

@@ -97,5 +97,7 @@ def municipality_profile(rows: DataFrame, worst: int = 10) -> DataFrame:
 def code_lengths(rows: DataFrame, code: str) -> DataFrame:
     """Rows and extreme values per length of a numeric code; length 0 stands for null."""
     return rows.groupBy(F.expr(f"coalesce(length(string({code})), 0) AS digits")).agg(
-        F.expr("count(*) AS row_count"), F.min(code).alias("min_code"), F.max(code).alias("max_code")
+        F.expr("count(*) AS row_count"),
+        F.min(code).alias("min_code"),
+        F.max(code).alias("max_code"),
     )

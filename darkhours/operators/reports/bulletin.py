@@ -1,8 +1,12 @@
 """The monthly bulletin: one nested document per period that gathers the other reports."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhours.concurrency import for_each
 from darkhours.functions.arrays import ordered_list
 from darkhours.functions.domain import is_alert
 from darkhours.functions.periods import month_number, period_label
@@ -12,6 +16,7 @@ from darkhours.operators.reports import trends
 from darkhours.operators.reports.fleets import absent_utilities, fleet_saturation, most_saturated
 from darkhours.operators.reports.queue import queue_order, unit_label, utility_label, with_item
 from darkhours.rules import DEFAULT_RULES, STATUSES, Rules
+from darkhours.sources.scratch import materialize
 
 _HEADLINE_ALERTS = 3
 
@@ -47,8 +52,15 @@ def bulletins(
 
     ``recurrence.periods_detected`` tells "no repeat offenders" from "too few months to know".
     """
-    parts = _overview(detections, runs, rules)
-    for section in _named_sections(detections, units, utilities, rules):
+    builders = [
+        partial(_overview, detections, runs, rules),
+        *_named_sections(detections, units, utilities, rules),
+    ]
+    # Six small plans run side by side much faster than one plan that joins them all.
+    parts, *sections = for_each(
+        detections.sparkSession, lambda build: materialize(build(), "bulletin-section"), builders
+    )
+    for section in sections:
         parts = parts.join(section, "period", "left")
     return parts.withColumn("label", period_label("period")).selectExpr(
         "period",
@@ -83,28 +95,26 @@ def _overview(detections: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame
     )
 
 
-def _named_sections(
-    detections: DataFrame, units: DataFrame, utilities: DataFrame, rules: Rules
-) -> list[DataFrame]:
-    """The sections that name units or utilities, each with at most one row per period."""
-
-    def named(rows: DataFrame) -> DataFrame:
-        return with_names(rows, units, utilities)
+def _listed(rows: DataFrame, name: str, entry: Column) -> DataFrame:
+    return rows.groupBy("period").agg(ordered_list(entry, by="place").alias(name))
 
-    def listed(rows: DataFrame, name: str, entry: Column) -> DataFrame:
-        return rows.groupBy("period").agg(ordered_list(entry, by="place").alias(name))
 
+def _named_sections(
+    detections: DataFrame, units: DataFrame, utilities: DataFrame, rules: Rules
+) -> list[Callable[[], DataFrame]]:
+    """Builders of the sections that name units or utilities, each with one row per period."""
+    named = partial(with_names, unit_table=units, utility_table=utilities)
     fleets = fleet_saturation(detections, rules)
-    brief = F.struct(unit_label(), utility_label(), "severity", "affected")
     headlines = top_rows(detections.where(is_alert()), ["period"], queue_order(), _HEADLINE_ALERTS)
+    brief = F.struct(unit_label(), utility_label(), "severity", "affected")
     silent = F.struct(utility_label(), "units", "last_submission")
     saturated = F.struct(utility_label(), "saturation", "alerts", "evaluated", "regional_event")
     return [
-        listed(named(trends.escalations(detections)), "escalated", brief),
-        listed(named(trends.recurring_alerts(detections, rules=rules)), "recurring", brief),
-        listed(with_item(named(headlines), fleets), "top_alerts", F.col("item")),
-        listed(absent_utilities(detections, utilities), "absent_utilities", silent),
-        with_utility(most_saturated(fleets, rules), utilities).select(
+        lambda: _listed(named(trends.escalations(detections)), "escalated", brief),
+        lambda: _listed(named(trends.recurring_alerts(detections, rules)), "recurring", brief),
+        lambda: _listed(with_item(named(headlines), fleets), "top_alerts", F.col("item")),
+        lambda: _listed(absent_utilities(detections, utilities), "absent_utilities", silent),
+        lambda: with_utility(most_saturated(fleets, rules), utilities).select(
             "period", saturated.alias("most_saturated")
         ),
     ]

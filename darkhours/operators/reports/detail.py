@@ -23,7 +23,8 @@ def series_band(
     The baseline lives on the deseasonalized scale, so a straight line across raw DEC would be
     wrong in both seasons. Each month's band is scaled back by that calendar month's factor.
     """
-    bands = detections.where(f"period = {period}").select("unit_id", "baseline_median", "alert_limit")
+    verdicts = detections.where(f"period = {period}")
+    bands = verdicts.select("unit_id", "baseline_median", "alert_limit")
     # Twelve rows at most.
     factors = index.where(f"period = {period}").select("calendar_month", "factor")
     return (

@@ -48,7 +48,7 @@ def escalations(detections: DataFrame, count: int = 5) -> DataFrame:
 
 
 def recurring_alerts(
-    detections: DataFrame, count: int = 5, rules: Rules = DEFAULT_RULES
+    detections: DataFrame, rules: Rules = DEFAULT_RULES, count: int = 5
 ) -> DataFrame:
     """Each period's biggest units that have alerted for several months running."""
     return _biggest_alerts(detections, _unbroken_for(rules.recurrence_months - 1), count)

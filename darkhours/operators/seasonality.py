@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from darkhours.functions.arrays import sorted_quantile
 from darkhours.functions.periods import period_array
+from darkhours.operators.skew import GroupSizes
 from darkhours.operators.statistics import summarize
 from darkhours.operators.timelines import IS_TRUSTED_MONTH
 from darkhours.rules import DEFAULT_RULES, Rules
@@ -23,13 +24,20 @@ _POOL = ["calendar_month", "horizon"]
 _ALL_MONTHS = 0
 
 
-def seasonal_index(indicators: DataFrame, targets: Collection[int]) -> DataFrame:
-    """Per target and calendar month: that month's median DEC over the median DEC of all months."""
+def seasonal_index(
+    indicators: DataFrame, targets: Collection[int], row_count: int | None = None
+) -> DataFrame:
+    """Per target and calendar month: that month's median DEC over the median DEC of all months.
+
+    Knowing the ``row_count`` of the indicators can save a pass over them.
+    """
+    history = _pooled_history(indicators, targets)
     medians = summarize(
-        _pooled_history(indicators, targets),
+        history,
         _POOL,
         {"month_median": ("dec_approx", 0.5)},
         F.expr("count(*) AS points"),
+        sizes=GroupSizes.of(history, _POOL, at_most=row_count),
     )
     return _factors(medians, targets).drop("month_median", "overall_median")
 

@@ -28,16 +28,22 @@ class GroupSizes:
     limit: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "GroupSizes":
-        """Measure in one pass. A task sends 4,096 counts at most, however many groups it sees."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "GroupSizes":
+        """Measure in one pass. A task sends 4,096 counts at most, however many groups it sees.
+
+        The pass is skipped if groups are known to have ``at_most`` a harmless number of rows.
+        """
+        setting = rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS))
+        limit = max(int(setting), 1)
         bucket = f"pmod(xxhash64({', '.join(keys) or 'NULL'}), {_BUCKETS})"
+        if at_most is not None and at_most <= limit:
+            return cls(bucket, {}, limit)
         counts = rows.selectExpr(f"{bucket} AS bucket").groupBy("bucket").count()
-        limit = rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS))
-        return cls(bucket, dict(counts.collect()), max(int(limit), 1))
+        return cls(bucket, dict(counts.collect()), limit)
 
     @property
     def total(self) -> int:
-        """All rows."""
+        """All rows that were counted."""
         return sum(self.counts.values())
 
     def is_large(self) -> Column | None:

@@ -52,7 +52,7 @@ def concentration_sweep(
     detections: DataFrame, percents: Sequence[int] = (50, 60, 70, 80, 90)
 ) -> DataFrame:
     """Per period and threshold: the alerts that it would mark as resting on a few outages."""
-    flagged = ", ".join(f"{percent}, count_if(top_share >= {percent / 100})" for percent in percents)
+    flagged = ", ".join(f"{pct}, count_if(top_share >= {pct / 100})" for pct in percents)
     periods = summarize(
         detections.where(is_alert()),
         ["period"],

@@ -31,7 +31,7 @@ def corrected_fields(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def leftover_facts(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Per utility and period: the facts that a merge keeps although the later publication lacks them.
+    """Per utility and period: the facts that a merge keeps though the later publication lacks them.
 
     A ``rekeyed`` outage is still published under another unit, feeder or stage, so it now counts
     twice. A ``withdrawn`` one is gone, or has a new start. Both inflate the indicators.

@@ -21,7 +21,9 @@ def unit_families(facts: DataFrame) -> DataFrame:
     )
     supplies = materialize(lifetimes, "feeder-supplies")
     linking = supplies.where(f"feeder != '' AND unit_id != {PLACEHOLDER_UNIT}")
-    hubs = linking.groupBy(*_FEEDER_KEY).agg(F.expr("min(unit_id) AS hub"), F.expr("count(*) AS units"))
+    hubs = linking.groupBy(*_FEEDER_KEY).agg(
+        F.expr("min(unit_id) AS hub"), F.expr("count(*) AS units")
+    )
     links = linking.join(hubs.where("units > 1"), _FEEDER_KEY).select("unit_id", "hub")
 
     members = (

@@ -38,7 +38,9 @@ def unit_timelines(
     series = indicators.groupBy("unit_id", "utility_id").agg(
         F.expr("min(period) AS first_period"),
         F.expr(f"map_from_entries(collect_list(struct(period, {_MEASURES}))) AS months"),
-        F.expr(f"collect_list(IF({IS_TRUSTED_MONTH}, struct(period, dec_approx), NULL)) AS trusted"),
+        F.expr(
+            f"collect_list(struct(period, dec_approx)) FILTER (WHERE {IS_TRUSTED_MONTH}) AS trusted"
+        ),
     )
     failures = (
         submission_failures(indicators, calendar.periods, rules)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.functions.periods import months_apart
+from darkhours.functions.periods import by_period, months_apart
 
 
 def newest_runs(versions: DataFrame) -> dict[int, int]:
@@ -15,8 +15,7 @@ def newest_runs(versions: DataFrame) -> dict[int, int]:
 
 def served_by(versions: DataFrame, runs: Mapping[int, int]) -> DataFrame:
     """For each period in ``runs``, the rows of its run. Other versions are pruned unread."""
-    pairs = ", ".join(f"{period}, {run_id}" for period, run_id in runs.items())
-    return versions.where(f"run_id = map({pairs})[period]" if runs else "false")
+    return versions.where(F.col("run_id") == by_period(runs))
 
 
 def detected_periods(versions: DataFrame) -> DataFrame:

@@ -1,35 +1,49 @@
-"""Rebuilding the stored indicators from the stored facts."""
+"""Rebuilding the stored indicators from the stored facts.
+
+The table is always replaced whole, because coverage compares each month with all others, so a new
+month can change the flags of old ones.
+"""
 
 import logging
-from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from darkhours.functions.periods import by_period, in_periods
 from darkhours.operators.coverage import Calendar
 from darkhours.operators.indicators import indicator_totals, indicators, rollup
 from darkhours.rules import DEFAULT_RULES, Rules
-from darkhours.sources.scratch import staged
 from darkhours.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-class Rebuild(NamedTuple):
-    """The periods of the new indicator table, and its row counts."""
-
-    calendar: Calendar
-    totals: dict[str, int]
+def rebuild_indicators(store: Store, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Rebuild from all facts, for example under new rules, and return the table's row counts."""
+    _rebuild(store, store.rollup.read().limit(0), rules)
+    totals = indicator_totals(store.indicators.read()).first().asDict()
+    log.info("Rebuilt indicators: %s", totals)
+    return totals
 
 
-def rebuild_indicators(store: Store, rules: Rules = DEFAULT_RULES) -> Rebuild:
-    """Replace the whole indicator table, without reloading any release.
+def refresh_indicators(store: Store, rules: Rules = DEFAULT_RULES) -> Calendar:
+    """Rebuild after a load, reading the facts of only those periods that have changed.
 
-    It is rebuilt whole because coverage compares each month with all others, so a new month can
-    change the flags of old ones. Only four integer columns of the facts are read.
+    Each period's sums record the version of the facts behind them, so this also catches up with a
+    load that was interrupted, and its cost does not grow with the years in the store.
     """
-    with staged(rollup(store.facts.read(), rules), "rollup") as unit_months:
-        calendar = Calendar.of(unit_months, rules)
-        store.indicators.write(
-            indicators(unit_months, store.units.read(), store.customers.read(), calendar, rules)
-        )
-    totals = indicator_totals(store.indicators.read()).first().asDict()
-    log.info("Rebuilt indicators: %s", totals)
-    return Rebuild(calendar, totals)
+    return _rebuild(store, store.rollup.read(), rules)
+
+
+def _rebuild(store: Store, earlier_sums: DataFrame, rules: Rules) -> Calendar:
+    versions = {int(period): version for (period,), version in store.facts.partitions().items()}
+    valid = earlier_sums.where(F.col("facts_version") == by_period(versions))
+    stale = versions.keys() - {period for (period,) in valid.select("period").distinct().collect()}
+    fresh = rollup(store.facts.read().where(in_periods("period", stale)), rules)
+    store.rollup.write(valid.unionByName(fresh.withColumn("facts_version", by_period(versions))))
+
+    sums = store.rollup.read()
+    calendar = Calendar.of(sums, rules)
+    units, customers = store.units.read(), store.customers.read()
+    store.indicators.write(indicators(sums, units, customers, calendar, rules))
+    return calendar

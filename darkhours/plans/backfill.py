@@ -1,28 +1,42 @@
 """Filling a store from many releases in one run, instead of merging them one by one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.concurrency import for_each, together
+from darkhours.concurrency import together
 from darkhours.errors import StoreStateError
 from darkhours.operators.dimensions import municipalities
 from darkhours.operators.validation import require_loadable
 from darkhours.plans.detect import detect_periods
 from darkhours.plans.history import ReleaseHistory
 from darkhours.plans.loading import Counters, upsert_municipalities
-from darkhours.sources.frames import union_all
 from darkhours.sources.store import Store
 
 
 def backfill(store: Store, history: ReleaseHistory, state_prefixes: DataFrame) -> None:
-    """Validate all releases and fill a store that has no facts yet. Later ones can be ingested."""
-    _require_no_facts(store)
+    """Validate all releases and fill a new store, on top of which later ones can be ingested.
+
+    Whatever unsuccessful runs have left in the store is replaced, so it can simply be run again.
+    """
+    if not store.ledger.read().where("status = 'success'").isEmpty():
+        raise StoreStateError("The store is already in use; merge releases with ingest instead")
+
+    def store_facts() -> int:
+        leftovers = {int(period): 0 for (period,) in store.facts.partitions()}
+        store.write_facts(history.facts, {**leftovers, **history.period_rows})
+        facts = store.facts.read()
+        upsert_municipalities(store, municipalities(facts, state_prefixes))
+        return facts.count()
+
+    checks = [partial(require_loadable, release, state_prefixes) for release in history.releases]
     with store.ledger.start(history.releases[-1]) as run:
-        for_each(store.spark, lambda one: require_loadable(one, state_prefixes), history.releases)
-        upsert_municipalities(store, municipalities(union_all(history.cleaned), state_prefixes))
-        counters = _store_results(store, history, run.id)
-        store.write_facts(history.facts)
-        run.succeed(**counters, inserted=store.facts.read().count())
+        together(store.spark, *checks, lambda: history.facts)
+        inserted, counters = together(
+            store.spark, store_facts, lambda: _store_results(store, history, run.id)
+        )
+        run.succeed(**counters, inserted=inserted)
 
 
 def publish_results(store: Store, history: ReleaseHistory) -> None:
@@ -31,23 +45,18 @@ def publish_results(store: Store, history: ReleaseHistory) -> None:
     That is enough for every report except the causes and feeders of a drill-down. The releases
     are taken as they are, without validation.
     """
-    _require_no_facts(store)
+    if store.facts.partitions():
+        raise StoreStateError("The store holds facts; merge releases with ingest instead")
     with store.ledger.start(history.releases[-1]) as run:
         run.succeed(**_store_results(store, history, run.id))
 
 
-def _require_no_facts(store: Store) -> None:
-    if store.facts.partitions():
-        raise StoreStateError("The store already holds facts; merge releases with ingest instead")
-
-
 def _store_results(store: Store, history: ReleaseHistory, run_id: int) -> Counters:
     """Write the dimensions and indicators, and detect the history's periods under review."""
     found_in = F.lit(history.releases[-1].name)
-    rows_read, unit_months, *_ = together(
+    rows_read, *_ = together(
         store.spark,
         lambda: sum(release.raw.count() for release in history.releases),
-        lambda: history.rollup.count(),
         lambda: store.indicators.write(history.indicators),
         lambda: store.units.write(history.units),
         lambda: store.utilities.write(history.utility_names),
@@ -57,4 +66,4 @@ def _store_results(store: Store, history: ReleaseHistory, run_id: int) -> Counte
         ),
     )
     detected = detect_periods(store, run_id, history.calendar, history.detected, history.rules)
-    return {"rows_read": rows_read, "unit_months": unit_months, **detected}
+    return {"rows_read": rows_read, "unit_months": history.calendar.unit_months, **detected}

@@ -15,9 +15,8 @@ from darkhours.operators.seasonality import seasonal_index
 from darkhours.operators.timelines import unit_timelines
 from darkhours.operators.versions import served_by
 from darkhours.rules import DEFAULT_RULES, Rules
-from darkhours.sources.scratch import staged
+from darkhours.sources.scratch import materialize, scratch_scope
 from darkhours.sources.store import Store
-from darkhours.sources.tables import VersionedTable
 
 
 def detect_periods(
@@ -39,22 +38,19 @@ def detect_periods(
     return _counters(store, run_id, periods) if periods else {}
 
 
+@scratch_scope()
 def _store_verdicts(
     store: Store, run_id: int, calendar: Calendar, periods: Collection[int], rules: Rules
 ) -> None:
-    def replace(table: VersionedTable, rows: DataFrame) -> None:
-        versions = [(run_id, period) for period in periods]
-        table.write(rows.withColumn("run_id", F.lit(run_id)), replacing=versions)
-
     indicators = store.indicators.read()
-    timelines = unit_timelines(indicators, calendar, periods, rules)
-    with staged(seasonal_index(indicators, periods), "seasonal-index") as index:
-        verdicts = detect(timelines, index, store.reconfigurations.read(), rules)
-        together(
-            store.spark,
-            lambda: replace(store.seasonal_index, index),
-            lambda: replace(store.detections, verdicts),
-        )
+    index, timelines = together(
+        store.spark,
+        lambda: materialize(seasonal_index(indicators, periods, calendar.unit_months), "index"),
+        lambda: unit_timelines(indicators, calendar, periods, rules),
+    )
+    verdicts = detect(timelines, index, store.reconfigurations.read(), rules)
+    sizes = {period: calendar.units.get(period, 0) for period in periods}
+    store.write_verdicts(run_id, verdicts, index, sizes)
 
 
 def _counters(store: Store, run_id: int, periods: Collection[int]) -> dict[str, int]:
@@ -74,7 +70,9 @@ def redetect(store: Store, period: int | None = None, rules: Rules = DEFAULT_RUL
     passed over.
     """
     run, calendar = together(
-        store.spark, store.ledger.last_successful, lambda: Calendar.of(store.indicators.read(), rules)
+        store.spark,
+        store.ledger.last_successful,
+        lambda: Calendar.of(store.indicators.read(), rules),
     )
     if period is None:
         period = max(calendar.covered, default=None)

@@ -30,7 +30,7 @@ def export_csv(facts: DataFrame, customers: DataFrame, folder: str) -> None:
     together(
         facts.sparkSession,
         lambda: write_csv(facts.selectExpr(*column_names(FACTS_CSV)), f"{folder}/facts"),
-        lambda: write_csv(customers.selectExpr(*column_names(CUSTOMERS_CSV)), f"{folder}/customers"),
+        lambda: write_csv(customers.select(*column_names(CUSTOMERS_CSV)), f"{folder}/customers"),
     )
 
 

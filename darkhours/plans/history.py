@@ -1,5 +1,6 @@
 """All derived tables, computed straight from release files without a store."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -51,13 +52,18 @@ class ReleaseHistory:
     @computed_once
     def facts(self) -> DataFrame:
         """One row per fact key; the last release that holds a key wins."""
-        cleaned, start_months = together(
+        cleaned, spans = together(
             self.spark,
             lambda: self.cleaned,
-            lambda: for_each(self.spark, lambda release: release.start_months, self.releases),
+            lambda: for_each(self.spark, lambda release: release.span, self.releases),
         )
-        latest = merge.latest_facts(list(zip(cleaned, start_months)))
-        return latest.selectExpr(*cleaning.FACT_COLUMNS)
+        loads = [(rows, span.start_months) for rows, span in zip(cleaned, spans)]
+        return merge.latest_facts(loads).selectExpr(*cleaning.FACT_COLUMNS)
+
+    @property
+    def period_rows(self) -> Counter[int]:
+        """The published rows of each period, an upper bound on its facts."""
+        return sum((release.span.period_rows() for release in self.releases), Counter())
 
     @computed_once
     def rollup(self) -> DataFrame:
@@ -127,7 +133,7 @@ class ReleaseHistory:
     @computed_once
     def seasonal_index(self) -> DataFrame:
         """The seasonal factors of each period under review."""
-        return seasonality.seasonal_index(self.indicators, self.detected)
+        return seasonality.seasonal_index(self.indicators, self.detected, self.calendar.unit_months)
 
     @computed_once
     def timelines(self) -> DataFrame:

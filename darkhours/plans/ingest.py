@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from darkhours.concurrency import for_each
 from darkhours.operators.cleaning import clean, cleaning_counters
-from darkhours.plans.aggregate import rebuild_indicators
+from darkhours.plans.aggregate import refresh_indicators
 from darkhours.plans.detect import detect_periods
 from darkhours.plans.loading import load_release
 from darkhours.rules import DEFAULT_RULES, Rules
@@ -50,10 +50,10 @@ def _ingest_one(
 ) -> int:
     with store.ledger.start(release, cutoff) as run:
         loaded = load_release(store, release, state_prefixes, cutoff, rules)
-        calendar, totals = rebuild_indicators(store, rules)
+        calendar = refresh_indicators(store, rules)
         periods = calendar.detectable_in(release.year)
         detected = detect_periods(store, run.id, calendar, periods, rules)
-        run.succeed(**loaded, unit_months=totals["unit_months"], **detected)
+        run.succeed(**loaded, unit_months=calendar.unit_months, **detected)
     log.info("Run %d loaded %s: %s", run.id, release.name, {**loaded, **detected})
     return run.id
 

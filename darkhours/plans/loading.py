@@ -1,10 +1,10 @@
 """The steps that bring one release into a store. Each can be repeated without harm."""
 
 import logging
-from collections.abc import Collection
+from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.concurrency import together
@@ -15,8 +15,8 @@ from darkhours.operators.validation import require_loadable
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import UNIT_MONTH_KEY
 from darkhours.sources.layouts import NEW
-from darkhours.sources.releases import Release
-from darkhours.sources.scratch import materialize, staged
+from darkhours.sources.releases import Release, Span
+from darkhours.sources.scratch import materialize, scratch_scope
 from darkhours.sources.store import Store
 from darkhours.sources.tables import VersionedTable
 
@@ -26,12 +26,13 @@ Counters = dict[str, int]
 
 
 class Merge(NamedTuple):
-    """What a merge did: its incoming facts counted by action, and those that changed anything."""
+    """What a merge did: its incoming facts counted by action, and its change log."""
 
     counts: Counters
     changes: DataFrame
 
 
+@scratch_scope()
 def load_release(
     store: Store,
     release: Release,
@@ -39,11 +40,15 @@ def load_release(
     cutoff: int | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> Counters:
-    """Validate a release, merge it into the facts and dimensions, and return its counters."""
-    cleaned, start_months, _ = together(
+    """Validate a release, merge it into the facts and dimensions, and return its counters.
+
+    The cleaned rows are not staged. Each table reads just its own few columns of the release, and
+    only the facts themselves are shuffled whole.
+    """
+    cleaned, span, _ = together(
         store.spark,
         lambda: cleaning.clean(release, cutoff),
-        lambda: release.start_months,
+        lambda: release.span,
         lambda: require_loadable(release, state_prefixes),
     )
     load = merge.in_load_order([(release.name, cleaned)])
@@ -53,18 +58,18 @@ def load_release(
         return register_reconfigurations(store, release.name, rules)
 
     def update_names() -> None:
-        with staged(dimensions.namings(load), "namings") as names:
-            upsert_units(store, names)
-            upsert_utilities(store, names)
+        names = materialize(dimensions.namings(load), "namings")
+        upsert_units(store, names)
+        upsert_utilities(store, names)
 
     def update_places() -> None:
         if release.layout is NEW:
-            with staged(dimensions.municipalities(cleaned, state_prefixes), "places") as places:
-                upsert_municipalities(store, places)
+            places = dimensions.municipalities(cleaned, state_prefixes)
+            upsert_municipalities(store, materialize(places, "municipalities"))
 
     merged, registered, counters, *_ = together(
         store.spark,
-        lambda: merge_facts(store, cleaned, start_months),
+        lambda: merge_facts(store, cleaned, span.up_to(cutoff)),
         update_counts,
         lambda: cleaning.cleaning_counters(release.rows, cleaned, cutoff, rules).first(),
         update_names,
@@ -73,47 +78,50 @@ def load_release(
     return {**counters.asDict(), **merged.counts, "reconfigurations": registered}
 
 
-def merge_facts(store: Store, cleaned: DataFrame, start_months: Collection[int]) -> Merge:
-    """Upsert cleaned rows, which began in ``start_months``, into the stored facts.
+def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
+    """Upsert cleaned rows, which lie within ``span``, into the stored facts.
 
-    A correction may change a fact's period but not its start, so only start months that both
-    sides hold are compared. Parquet statistics skip the stored files of all others, and their
-    incoming rows are inserts without a join. Only periods that gain, lose or change a fact are
-    rewritten, all of them in one version.
+    A correction may change a fact's period but not its start, so only the start months that both
+    sides hold are joined. Parquet statistics skip the stored files of all others, and their
+    incoming rows are plain inserts. Only periods that gain, lose or change a fact are rewritten,
+    all of them in one version.
     """
     stored = store.facts.read()
-    held = stored.where(in_periods("start_month", start_months)).select("start_month").distinct()
-    shared_months = [month for (month,) in held.collect()]
-    shared = in_periods("start_month", shared_months)
-    unseen = merge.changed_facts(cleaned.where(~shared), stored.limit(0))
-
-    def compare() -> DataFrame:
-        changed = merge.changed_facts(cleaned.where(shared), stored.where(shared))
-        return materialize(changed, "changes") if shared_months else changed
-
-    compared, compared_rows, moves = together(
-        store.spark, compare, cleaned.where(shared).count, lambda: _moves(unseen)
+    held = stored.where(in_periods("start_month", span.start_months)).select("start_month")
+    shared_months, stored_rows = together(
+        store.spark,
+        lambda: {month for (month,) in held.distinct().collect()},
+        lambda: Counter(dict(stored.groupBy("period").count().collect())),
     )
-    corrections = _moves(compared)
-    counts = dict.fromkeys(merge.ACTIONS, 0)
-    counts["unchanged"] = compared_rows - sum(move.facts for move in corrections)
-    touched = set()
-    for move in [*moves, *corrections]:
-        counts[move.action] += move.facts
-        touched |= {move.period, move.previous_period} - {None}
-
-    changes = unseen.unionByName(compared)
-    if touched:
-        affected = stored.where(in_periods("period", touched))
-        store.write_facts(merge.apply_changes(affected, changes), touched)
-    log.info("Merged facts: %s; %d periods rewritten", counts, len(touched))
+    unseen = cleaned.where(in_periods("start_month", span.start_months - shared_months))
+    changes, growth = merge.as_inserts(unseen), span.period_rows(except_started_in=shared_months)
+    if shared_months:
+        shared = in_periods("start_month", shared_months)
+        compared = materialize(merge.change_log(cleaned.where(shared), stored.where(shared)), "log")
+        changes = changes.unionByName(compared)
+        growth.update(_growth(compared))
+
+    def rewrite_periods() -> None:
+        if growth:
+            merged = merge.apply_changes(stored.where(in_periods("period", growth)), changes)
+            sizes = {period: stored_rows[period] + growth[period] for period in growth}
+            store.write_facts(merged, sizes)
+
+    actions, _ = together(store.spark, changes.groupBy("action").count().collect, rewrite_periods)
+    counts = dict.fromkeys(merge.ACTIONS, 0) | dict(actions)
+    log.info("Merged facts: %s; %d periods rewritten", counts, len(growth))
     return Merge(counts, changes)
 
 
-def _moves(changes: DataFrame) -> list[Row]:
-    """Changed facts counted by action, new period and old period."""
-    by_move = changes.groupBy("action", "period", "previous_period")
-    return by_move.agg(F.expr("count(*) AS facts")).collect()
+def _growth(changes: DataFrame) -> Counter[int]:
+    """The periods that a change log touches, each with the facts that it gains on balance."""
+    moves = changes.where("action != 'unchanged'").groupBy("period", "previous_period").count()
+    growth = Counter()
+    for period, previous_period, facts in moves.collect():
+        growth[period] += facts
+        if previous_period is not None:
+            growth[previous_period] -= facts
+    return growth
 
 
 def upsert_units(store: Store, names: DataFrame) -> None:
@@ -139,6 +147,7 @@ def upsert_municipalities(store: Store, municipalities: DataFrame) -> None:
     _upsert(store.municipalities, municipalities, ["municipality"])
 
 
+@scratch_scope()
 def register_reconfigurations(store: Store, release_name: str, rules: Rules = DEFAULT_RULES) -> int:
     """Add the shifts that the stored counts show and the register lacks; return how many.
 
@@ -147,10 +156,10 @@ def register_reconfigurations(store: Store, release_name: str, rules: Rules = DE
     register = store.reconfigurations.read()
     found = customers.reconfigurations(store.customers.read(), rules)
     new = merge.missing_from(register, found, UNIT_MONTH_KEY)
-    with staged(new.withColumn("release_name", F.lit(release_name)), "reconfigurations") as added:
-        count = added.count()
-        if count:
-            store.reconfigurations.write(register.unionByName(added))
+    added = materialize(new.withColumn("release_name", F.lit(release_name)), "reconfigurations")
+    count = added.count()
+    if count:
+        store.reconfigurations.write(register.unionByName(added))
     log.info("%s added %d reconfigurations", release_name, count)
     return count
 

@@ -69,7 +69,8 @@ class Reports:
 
     def scorecard(self, period: Periods = None) -> DataFrame:
         """Each utility's size, median unit and alerts."""
-        return ranking.scorecard(self.history.indicators, self.fleets(period), self._resolve(period))
+        periods = self._resolve(period)
+        return ranking.scorecard(self.history.indicators, self.fleets(periods), periods)
 
     def ranking(
         self, order: str | Sequence[str] = "dec", limit: int = 20, period: Periods = None
@@ -110,7 +111,9 @@ class Reports:
         return detail.unit_documents(
             with_utility(history.units.where(wanted), history.utilities),
             queue.with_item(self._named(verdicts), self.fleets(periods)),
-            detail.series_band(history.indicators.where(wanted), verdicts, history.seasonal_index, month),
+            detail.series_band(
+                history.indicators.where(wanted), verdicts, history.seasonal_index, month
+            ),
             history.facts.where(wanted),
             month,
             self.rules,

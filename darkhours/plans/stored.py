@@ -48,7 +48,8 @@ class StoredHistory:
     def detection_versions(self) -> DataFrame:
         """The verdicts of all successful runs."""
         successes = self.runs.where("status = 'success'").select("run_id").collect()
-        return self._store.detections.read().where(F.col("run_id").isin([id_ for (id_,) in successes]))
+        is_visible = F.col("run_id").isin([run.run_id for run in successes])
+        return self._store.detections.read().where(is_visible)
 
     @computed_once
     def _serving_runs(self) -> dict[int, int]:

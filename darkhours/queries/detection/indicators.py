@@ -19,7 +19,7 @@ def aggregate_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     store, history = inputs.new_store(spark), inputs.history(spark, data_dir)
     together(
         spark,
-        lambda: store.write_facts(history.facts),
+        lambda: store.write_facts(history.facts, history.period_rows),
         lambda: store.units.write(history.units),
         lambda: store.customers.write(history.customers),
     )

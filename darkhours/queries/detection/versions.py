@@ -19,7 +19,9 @@ def _two_runs(spark: SparkSession, data_dir: str) -> StoredHistory:
     its_year = trailing_periods(republished.year * 100 + 12, 12)
     before, after = ReleaseHistory(earlier), ReleaseHistory([*earlier, republished], its_year)
     store = inputs.new_store(spark)
-    together(spark, lambda: publish_results(store, before), lambda: after.indicators)
+    together(
+        spark, lambda: publish_results(store, before), lambda: after.indicators, lambda: after.units
+    )
     publish_results(store, after)
     return StoredHistory(store)
 

@@ -27,8 +27,8 @@ def clean_new_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outage_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of all years, stored by period and unit, and read back."""
-    store = inputs.new_store(spark)
-    store.write_facts(inputs.history(spark, data_dir).facts)
+    store, history = inputs.new_store(spark), inputs.history(spark, data_dir)
+    store.write_facts(history.facts, history.period_rows)
     return store.facts.read().drop("start_month")
 
 

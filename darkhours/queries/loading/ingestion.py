@@ -11,13 +11,12 @@ from darkhours.concurrency import together
 from darkhours.errors import RejectedRelease
 from darkhours.functions.domain import outage_totals
 from darkhours.operators.cleaning import clean
-from darkhours.operators.merge import ACTIONS
+from darkhours.operators.merge import ACTIONS, with_action
 from darkhours.plans.backfill import backfill
 from darkhours.plans.ingest import ingest
 from darkhours.plans.integrity import audit
 from darkhours.plans.loading import load_release, merge_facts
 from darkhours.queries import inputs
-from darkhours.schemas import FACT_KEY
 from darkhours.sources.frames import union_all
 from darkhours.sources.store import Store
 from darkhours.sources.tables import VersionedTable
@@ -63,7 +62,7 @@ def ingest_cutoff_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = []
     for cutoff in (inputs.CUTOFF_PERIOD, None, None):
         with store.ledger.start(release, cutoff) as run:
-            counts = merge_facts(store, clean(release, cutoff), release.start_months).counts
+            counts = merge_facts(store, clean(release, cutoff), release.span.up_to(cutoff)).counts
             run.succeed(**counts, kept=sum(counts.values()))
         sizes.append(_sizes_after(run.id, stored_facts=store.facts))
     runs = store.ledger.read().join(union_all(sizes), "run_id")
@@ -140,23 +139,14 @@ def _republish(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Data
     """The stored facts after two publications, with the second one's ``action`` on each."""
     store = inputs.new_store(spark)
     earlier, later = inputs.releases(spark, data_dir, names)
-    cleaned, start_months, _ = together(
+    cleaned, span, _ = together(
         spark,
         lambda: clean(later),
-        lambda: later.start_months,
-        lambda: store.write_facts(clean(earlier)),
-    )
-    changes = merge_facts(store, cleaned, start_months).changes
-    matched = (
-        store.facts.read()
-        .join(cleaned.selectExpr(*FACT_KEY, "true AS republished"), FACT_KEY, "left")
-        .join(changes.selectExpr(*FACT_KEY, "action", "previous_period"), FACT_KEY, "left")
-    )
-    return matched.selectExpr(
-        *store.facts.columns,
-        "coalesce(action, IF(republished, 'unchanged', 'retained')) AS action",
-        "IF(action IS NULL, period, previous_period) AS previous_period",
+        lambda: later.span,
+        lambda: store.write_facts(clean(earlier), earlier.span.period_rows()),
     )
+    changes = merge_facts(store, cleaned, span).changes
+    return with_action(store.facts.read(), changes)
 
 
 def _sizes_after(run_id: int, **tables: VersionedTable) -> DataFrame:

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def cause_taxonomy_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the new layout's cause details from labels, and write a lookup for all legacy causes."""
+    """Learn the new layout's cause details from labels, and write a lookup for legacy causes."""
     labels = spark.read.parquet(inputs.table_path(data_dir, "cause_labels"))
     model = CauseModel.fit(labels)
     log.info("Accuracy on held-out labels: %s", model.held_out_accuracy(labels))

@@ -45,7 +45,7 @@ class Rules:
     min_baseline_points: int = 12
     min_active: int = 100
 
-    # Alert fences in interquartile ranges above the third quartile; a drop as a share of the median.
+    # Fences in interquartile ranges above the third quartile; a drop as a share of the median.
     moderate_fence: float = 1.5
     high_fence: float = 3.0
     drop_share: float = 0.25

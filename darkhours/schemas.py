@@ -45,6 +45,11 @@ RECONFIGURATIONS = """
     release_name string
 """
 
+ROLLUP = """
+    unit_id bigint, period int, events bigint, affected bigint, customer_hours double,
+    top_share double, facts_version int
+"""
+
 INDICATORS = """
     unit_id bigint, period int, utility_id bigint, events bigint, affected bigint,
     customer_hours double, top_share double, active bigint, active_outlier boolean,

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders whose completeness is known by other means.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """The few file operations that the DataFrame API lacks, through Hadoop's FileSystem."""

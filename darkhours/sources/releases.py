@@ -1,19 +1,47 @@
 """Reading the yearly outage files."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhours.concurrency import for_each
+from darkhours.concurrency import computed_once, for_each
 from darkhours.functions.periods import period_of
+from darkhours.functions.times import is_dated
 from darkhours.sources.frames import stack
 from darkhours.sources.layouts import Layout, recognize_layout
 
 
+@dataclass(frozen=True)
+class Span:
+    """A release's dated rows, counted by the month of their start and by their period."""
+
+    rows: Mapping[tuple[int, int], int]
+
+    @property
+    def start_months(self) -> set[int]:
+        """The months in which outages began. Releases can share facts only in such months."""
+        return {start_month for start_month, _ in self.rows}
+
+    def period_rows(self, except_started_in: Collection[int] = ()) -> Counter[int]:
+        """The rows of each period, which is an upper bound on its facts."""
+        sizes = Counter()
+        for (start_month, period), rows in self.rows.items():
+            if start_month not in except_started_in:
+                sizes[period] += rows
+        return sizes
+
+    def up_to(self, cutoff: int | None) -> "Span":
+        """Without the periods after a cutoff."""
+        if cutoff is None:
+            return self
+        return Span({months: rows for months, rows in self.rows.items() if months[1] <= cutoff})
+
+
 @dataclass(frozen=True, eq=False)
 class Release:
     """One publication of a year's outages."""
@@ -39,12 +67,11 @@ class Release:
         """Every row under the common field names and types, with its ``period``."""
         return self.layout.conform(self.as_published)
 
-    @cached_property
-    def start_months(self) -> frozenset[int]:
-        """The months in which its outages began. Releases can share facts only in such months."""
-        started = self.rows.where("started_at IS NOT NULL")
-        months = started.select(period_of("started_at")).distinct()
-        return frozenset(month for (month,) in months.collect())
+    @computed_once
+    def span(self) -> Span:
+        """The months that the release covers, from one pass over its time columns."""
+        counts = self.rows.where(is_dated()).groupBy(period_of("started_at"), "period").count()
+        return Span({(start, period): rows for start, period, rows in counts.collect() if period})
 
 
 def read_release(spark: SparkSession, path: str) -> Release:

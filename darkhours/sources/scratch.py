@@ -9,11 +9,12 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.errors import MissingSharedFolder
-from darkhours.sources.folders import Folder
+from darkhours.sources.folders import WITHOUT_SUCCESS_FILE, Folder
 
 _choosing_folder = threading.Lock()
 
@@ -37,29 +38,42 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 class _Intermediate(Folder):
-    """A table written to a fresh path. These are the only files the library ever removes."""
+    """A table under a fresh path of its own. These are the only files the library ever removes."""
 
     def __init__(self, rows: DataFrame, label: str):
         spark = rows.sparkSession
         super().__init__(spark, fresh_path(spark, label))
-        rows.write.parquet(self.path)
+        rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(self.path)
         self._files.deleteOnExit(self._root)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
         self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+
+
+_scoped_tables: ContextVar[list[_Intermediate] | None] = ContextVar("scoped_tables", default=None)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once for several readers. The copy lasts until the application ends."""
-    return _Intermediate(rows, label).rows
+    """Compute rows once for several readers.
+
+    The copy lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    table = _Intermediate(rows, label)
+    if (scope := _scoped_tables.get()) is not None:
+        scope.append(table)
+    return table.rows
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for large copies that should go as soon as the block ends."""
-    table = _Intermediate(rows, label)
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block, or a decorated function, materializes when it ends."""
+    tables = []
+    outer = _scoped_tables.set(tables)
     try:
-        yield table.rows
+        yield
     finally:
-        table.remove()
+        _scoped_tables.reset(outer)
+        for table in tables:
+            table.remove()

@@ -1,13 +1,21 @@
 """The stored tables of one outage history."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkhours import schemas
+from darkhours.concurrency import together
+from darkhours.functions.periods import by_period
 from darkhours.sources.ledger import Ledger
 from darkhours.sources.tables import VersionedTable
 
+# Files hold from a few megabytes up to about 128 MB.
+_MIN_FILE_ROWS = 100_000
+_MAX_FILE_ROWS = 4_000_000
+
 
 class Store:
     """A folder with the facts, their dimensions, the derived tables and the run ledger."""
@@ -24,6 +32,7 @@ class Store:
         self.municipalities = self._table("municipalities", schemas.MUNICIPALITIES)
         self.customers = self._table("customers", schemas.CUSTOMERS)
         self.reconfigurations = self._table("reconfigurations", schemas.RECONFIGURATIONS)
+        self.rollup = self._table("rollup", schemas.ROLLUP)
         self.indicators = self._table("indicators", schemas.INDICATORS)
         self.detections = self._table("detections", schemas.DETECTIONS, "run_id", "period")
         self.seasonal_index = self._table(
@@ -34,15 +43,41 @@ class Store:
         self.tables[name] = VersionedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
         return self.tables[name]
 
-    def write_facts(self, facts: DataFrame, periods: Iterable[int] = ()) -> None:
-        """Replace whole periods of facts: those that occur in ``facts``, and ``periods``.
+    def write_facts(self, facts: DataFrame, period_rows: Mapping[int, int]) -> None:
+        """Replace whole periods of facts. ``period_rows`` names them, each with its rough size."""
+        files = _deal_into_files(facts, period_rows, schemas.FACT_KEY)
+        self.facts.write(files, replacing=[(period,) for period in period_rows])
+
+    def write_verdicts(
+        self, run_id: int, verdicts: DataFrame, index: DataFrame, period_rows: Mapping[int, int]
+    ) -> None:
+        """Replace one run's detections and seasonal index for the periods in ``period_rows``."""
 
-        Rebalancing lets Spark cut each period into evenly sized files, however large the period or
-        any unit in it. Files are sorted by unit, so a drill-down skips the pages of all others.
-        """
-        ordered = facts.hint("rebalance", "period").sortWithinPartitions("period", "unit_id")
-        self.facts.write(ordered, replacing=[(period,) for period in periods])
+        def replace(table: VersionedTable, rows: DataFrame) -> None:
+            versions = [(run_id, period) for period in period_rows]
+            table.write(rows.withColumn("run_id", F.lit(run_id)), replacing=versions)
+
+        together(
+            self.spark,
+            lambda: replace(self.detections, _deal_into_files(verdicts, period_rows, ["unit_id"])),
+            lambda: replace(self.seasonal_index, index),
+        )
 
     def superseded_paths(self) -> list[str]:
         """Replaced folders of all tables. The library lists them and never removes them."""
         return [path for table in self.tables.values() for path in table.superseded_paths()]
+
+
+def _deal_into_files(rows: DataFrame, period_rows: Mapping[int, int], key: list[str]) -> DataFrame:
+    """One partition per file to be written, sorted by unit so that a drill-down can skip pages.
+
+    Each period gets as many equal files as its size calls for. Rows are dealt among them by a hash
+    of their unique key, so that neither a giant month nor a giant unit falls to one task.
+    """
+    fair_share = sum(period_rows.values()) // rows.sparkSession.sparkContext.defaultParallelism
+    file_rows = min(max(fair_share, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
+    files = {period: size // file_rows + 1 for period, size in period_rows.items()}
+    first_file = dict(zip(files, accumulate(files.values(), initial=0)))
+    file_number = by_period(first_file) + F.pmod(F.hash(*key), by_period(files))
+    dealt = rows.repartitionById(sum(files.values()) or 1, file_number)
+    return dealt.sortWithinPartitions("period", "unit_id")

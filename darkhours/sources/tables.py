@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.schemas import column_names
-from darkhours.sources.folders import Folder
+from darkhours.sources.folders import WITHOUT_SUCCESS_FILE, Folder
 from darkhours.sources.frames import literal_frame
 
 _COMPLETE = "_COMPLETE"
@@ -54,15 +54,16 @@ class VersionedTable:
         taken = [int(_value(name)) for (name,) in self._folder.find("version=*")]
         version = f"version={max(taken, default=0) + 1}"
         writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
-        writer.parquet(self._path_of([version]))
+        writer.options(**WITHOUT_SUCCESS_FILE).parquet(self._path_of([version]))
         for values in replacing:
             names = (f"{column}={value}" for column, value in zip(self.partition_by, values))
             self._folder.make("/".join([version, *names]))
         self._folder.touch(f"{version}/{_COMPLETE}")
 
-    def partitions(self) -> list[tuple[str, ...]]:
-        """The values of the partitions written so far, taken from folder names."""
-        return [tuple(map(_value, names)) for _, *names in self._current_folders()]
+    def partitions(self) -> dict[tuple[str, ...], int]:
+        """The partitions written so far, as in their folder names, with their current versions."""
+        folders = (map(_value, folder) for folder in self._current_folders())
+        return {tuple(values): int(version) for version, *values in folders}
 
     def superseded_paths(self) -> list[str]:
         """Replaced folders, which a retention job may remove once their readers have finished."""

@@ -60,7 +60,7 @@ def make_release(spark, tmp_path_factory):
 
 @pytest.fixture
 def tiny_group_limit(spark):
-    """Treat groups of a few dozen rows as large, so that small inputs take the large-group paths."""
+    """Treat a few dozen rows as a large group, so that small inputs take the large-group paths."""
     spark.conf.set(LARGE_GROUP_SETTING, "20")
     yield
     spark.conf.unset(LARGE_GROUP_SETTING)

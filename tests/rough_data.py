@@ -16,9 +16,11 @@ from darkhours.sources.layouts import LEGACY, NEW
 from tests.builders import outage, write_release
 
 _UNITS = [0, *range(1, 27), 2**40]
-_NAMES = [None, "", " Vale ", " vale ", "Vale\t", "Ágata", "\U0001f4a1", "￮"]
-_CAUSES = [None, "", "\\N", "NULL", "Ação - Poda", "ACAO;PODA", "Ação ;\tpoda", '"a",\r\nb\\']
+_NAMES = [None, "", " Vale ", "\u00a0vale\u2003", "Vale\t", "Ágata", "\U0001f4a1", "\uffee"]
+_CAUSES = [None, "", "\\N", "NULL", "Ação - Poda", "ACAO;PODA", "Ação ;\tpoda"]
+_CAUSES += ['"a",\r\nb\\']
 _SECONDS = [-90, -30, 0, 29.9, 30, 60, 60.5, 76, 3600, 3616, 7200, 9000, 604_800, 604_861]
+_MUNICIPALITIES = [None, -123456, 0, 999_999, 1_000_000, 3_550_308, 9_999_999, 10**7]
 _SILENT_MONTH = (2025, 4)
 
 
@@ -27,6 +29,7 @@ def _row(rng: random.Random, year: int, month: int, unit_id: int) -> dict:
     if rng.random() < 0.1:
         start = (start.replace(day=1) - timedelta(days=1)).replace(day=start.day)
     usual_active = {5: 60, 6: 0, 7: 500 if month > 3 else 5000}.get(unit_id, 1000)
+    feeders = [None, "", f"F{unit_id // 2}", f"F{(unit_id + 1) // 2}", "F1 "]
     return outage(
         code=rng.choice(["1", "01", "2"]),
         start=start,
@@ -36,7 +39,7 @@ def _row(rng: random.Random, year: int, month: int, unit_id: int) -> dict:
         utility_name=rng.choice(_NAMES),
         unit_id=unit_id,
         unit_name=rng.choice(_NAMES[: 1 + (unit_id + year) % len(_NAMES)]),
-        feeder=rng.choice([None, "", f"F{unit_id // 2}", f"F{(unit_id + 1) // 2}", "F1 "][: 2 + unit_id % 4]),
+        feeder=rng.choice(feeders[: 2 + unit_id % 4]),
         declared_year=year,
         declared_month=rng.choices([month, 13, 0], weights=[98, 1, 1])[0],
         affected=0 if unit_id == 8 else rng.choice([0, 1, 1, 50, 50, 60, 400, -1]),
@@ -46,7 +49,7 @@ def _row(rng: random.Random, year: int, month: int, unit_id: int) -> dict:
         cause_group=rng.choice([None, "Vento"]),
         cause_detail=rng.choice(_CAUSES),
         motive=rng.choice([None, 0, 3]),
-        municipality=rng.choice([None, -123456, 0, 999_999, 1_000_000, 3_550_308, 9_999_999, 10**7]),
+        municipality=rng.choice(_MUNICIPALITIES),
         exclusion_reason=rng.choice([None, NO_EXCLUSION, NO_EXCLUSION + " ", "Temporal"]),
         event_code=rng.choice([None, "E1"]),
     ) | rng.choices([{}, {"started_at": None}, {"ended_at": None}], weights=[94, 3, 3])[0]

@@ -68,8 +68,12 @@ def test_new_layout_fields_are_derived(make_release):
         outage("b", municipality=1_000_000, exclusion_reason=NO_EXCLUSION, cause_detail="Raio"),
         outage("c", municipality=10**7, exclusion_reason="", cause_origin="Rede", cause_group=""),
     ]
-    cleaned = tuples(clean(make_release(NEW, rows)), "outage_code", "municipality", "excluded", "cause")
-    assert cleaned == [("a", None, None, ""), ("b", 1_000_000, False, "Raio"), ("c", None, True, "Rede - ")]
+    cleaned = clean(make_release(NEW, rows))
+    assert tuples(cleaned, "outage_code", "municipality", "excluded", "cause") == [
+        ("a", None, None, ""),
+        ("b", 1_000_000, False, "Raio"),
+        ("c", None, True, "Rede - "),
+    ]
 
 
 def test_the_counters_account_for_every_row(make_release):

@@ -20,7 +20,7 @@ NO_SEASON = dict.fromkeys(range(1, 13), 1.0)
 
 
 def past(unit_id: int, periods=PAST, **fields) -> list[dict]:
-    """DEC 1, 2, 3 and so on. Twelve give quartiles 3.75, 6.5 and 9.25, and fences 17.5 and 25.75."""
+    """DEC 1, 2, 3 and so on. Twelve give quartiles 3.75, 6.5 and 9.25; fences 17.5 and 25.75."""
     return [unit_month(unit_id, period, dec, **fields) for dec, period in enumerate(periods, 1)]
 
 
@@ -36,7 +36,14 @@ def verdicts(spark, rows, targets=(TARGET,), factors=None, shifts=(), rules=DEFA
 
 
 def test_fences_are_strict(spark):
-    expected = {17.5: "normal", 17.6: "moderate", 25.75: "moderate", 25.8: "high", 1.625: "normal", 1.6: "drop"}
+    expected = {
+        1.6: "drop",
+        1.625: "normal",
+        17.5: "normal",
+        17.6: "moderate",
+        25.75: "moderate",
+        25.8: "high",
+    }
     rows = []
     for unit_id, dec in enumerate(expected, start=1):
         rows += [*past(unit_id), unit_month(unit_id, TARGET, dec)]
@@ -59,7 +66,7 @@ def test_the_first_reason_not_to_judge_is_the_status(spark):
         6: ("evaluated", {"active": 100}),
     }
     rows = [*past(7, PAST[1:]), unit_month(7, TARGET), unit_month(8, TARGET)]
-    rows += [*past(9, PAST[1:]), unit_month(9, PAST[0], utility_covered=False), unit_month(9, TARGET)]
+    rows += [unit_month(9, PAST[0], utility_covered=False), *past(9, [*PAST[1:], TARGET])]
     for unit_id, (_, fields) in cases.items():
         rows += [*past(unit_id), unit_month(unit_id, TARGET, **fields)]
     result = verdicts(spark, rows)
@@ -75,7 +82,8 @@ def test_missing_units_get_their_reason(spark):
     rows += past(3, PAST[-8:-2])
     rows += past(4, PAST[:6], utility_id=2)
     absent = verdicts(spark, rows).where("unit_id < 100")
-    assert tuples(absent, "unit_id", "status", "absence_reason", "last_seen", "points", "affected") == [
+    shown = ("unit_id", "status", "absence_reason", "last_seen", "points", "affected")
+    assert tuples(absent, *shown) == [
         (2, "absent", "unit_isolated", 202511, 6, None),
         (3, "absent", "unit_retired", 202510, 6, None),
         (4, "absent", "utility_absent", 202506, 6, None),
@@ -99,8 +107,9 @@ def test_gaps_are_charged_to_the_utility_first(spark):
 
 
 def test_context_flags_and_score(spark):
-    rows = [*past(1), unit_month(1, TARGET, 12, top_share=0.7), unit_month(3, TARGET, top_share=None)]
-    rows += [*(unit_month(2, period) for period in PAST), unit_month(2, TARGET, 1.01, top_share=0.69)]
+    rows = [*past(1), unit_month(1, TARGET, 12, top_share=0.7)]
+    rows += [unit_month(2, period) for period in PAST]
+    rows += [unit_month(2, TARGET, 1.01, top_share=0.69), unit_month(3, TARGET, top_share=None)]
     shifts = [{"unit_id": 1, "period": TARGET}, {"unit_id": 2, "period": TARGET + 1}]
     result = verdicts(spark, rows, factors=NO_SEASON, shifts=shifts)
     assert tuples(result, "unit_id", "severity", "iqr_score", "concentrated", "reconfigured") == [
@@ -113,11 +122,17 @@ def test_context_flags_and_score(spark):
 def test_a_stormy_season_is_no_alert(spark):
     def stormy_januaries(unit_id: int, last: float) -> list[dict]:
         months = trailing_periods(202512, 24)
-        usual = [unit_month(unit_id, p, (8 if p % 100 == 1 else 1) * (1 + p // 100 % 2)) for p in months]
+        usual = [
+            unit_month(unit_id, period, (8 if period % 100 == 1 else 1) * (1 + period // 100 % 2))
+            for period in months
+        ]
         return [*usual, unit_month(unit_id, TARGET, last)]
 
     result = verdicts(spark, stormy_januaries(1, 16) + stormy_januaries(2, 80))
-    assert tuples(result, "unit_id", "dec_norm", "severity") == [(1, 16 / 6, "normal"), (2, 80 / 6, "high")]
+    assert tuples(result, "unit_id", "dec_norm", "severity") == [
+        (1, 16 / 6, "normal"),
+        (2, 80 / 6, "high"),
+    ]
 
 
 def test_a_factor_of_zero_leaves_its_months_out(spark):
@@ -141,11 +156,12 @@ def noisy_rows() -> list[dict]:
 
 def test_many_periods_at_once_equal_one_at_a_time(spark, noisy_rows):
     targets = [202512, 202601, 202602]
-    one_by_one = [row for target in targets for row in tuples(verdicts(spark, noisy_rows, [target]))]
+    one_by_one = [row for one in targets for row in tuples(verdicts(spark, noisy_rows, [one]))]
     assert tuples(verdicts(spark, noisy_rows[::-1], targets)) == one_by_one
 
 
 def test_the_present_and_future_do_not_bear_on_a_baseline(spark, noisy_rows):
     inflated = [row | {"dec_approx": 1e6} if row["period"] >= TARGET else row for row in noisy_rows]
-    before, after = (tuples(verdicts(spark, rows), "unit_id", *BASELINE_COLUMNS) for rows in (noisy_rows, inflated))
+    before = tuples(verdicts(spark, noisy_rows), "unit_id", *BASELINE_COLUMNS)
+    after = tuples(verdicts(spark, inflated), "unit_id", *BASELINE_COLUMNS)
     assert before == after

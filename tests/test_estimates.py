@@ -73,7 +73,8 @@ def test_key_counts_are_within_five_percent(spark, data_dir):
     for entity, key in ENTITIES.items():
         counts = exact(
             data_dir,
-            f"""SELECT coalesce(release_name, 'all'), [count(*), count(DISTINCT row({", ".join(key)}))]
+            f"""SELECT coalesce(release_name, 'all'),
+                       [count(*), count(DISTINCT row({", ".join(key)}))]
                 FROM ({statement("yearly_rows")}) GROUP BY ROLLUP (release_name)""",
         )
         found = estimates.where(estimates.entity == entity).collect()
@@ -85,7 +86,8 @@ def test_key_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_a_release_joins_the_census_without_the_earlier_files(spark, make_release, tmp_path):
-    KeyCensus(spark, str(tmp_path)).add([make_release(LEGACY, [outage(), outage(feeder=None)], "old")])
+    old = make_release(LEGACY, [outage(), outage(feeder=None)], "old")
+    KeyCensus(spark, str(tmp_path)).add([old])
     census = KeyCensus(spark, str(tmp_path))
     census.add([make_release(NEW, [outage(feeder="replaced")], "new")])
     census.add([make_release(NEW, [outage(), outage(feeder="")], "new")])

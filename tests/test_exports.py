@@ -16,13 +16,16 @@ SCHEMA = "id int, first string, moment timestamp_ntz, last string"
 MOMENT = datetime(2026, 3, 8, 2, 30, 0, 1)
 
 # Texts made up to trip a CSV writer or reader.
-AWKWARD = [None, "", " ", "NULL", "\\N", '""', '"', "\\", '\\"', ",", "\n", "\r", "a\r\nb\r", "#x", "\0"]
-AWKWARD += [" 007 ", "﻿ação", "x" * 100_000]
+AWKWARD = [None, "", " ", "NULL", "\\N", '""', '"', "\\", '\\"', ",", "#x"]
+AWKWARD += ["\n", "\r", "a\r\nb\r", "\0", '"\0']
+AWKWARD += [" 007 ", "\ufeffação", "x" * 100_000]
 TEXTS = st.lists(st.none() | st.text('a ,"\\\r\n\t\0N#é') | st.text(), min_size=50, max_size=200)
 
 
 def frame_of(spark, texts):
-    records = [{"id": at, "first": text, "moment": MOMENT, "last": text} for at, text in enumerate(texts)]
+    records = [
+        {"id": at, "first": text, "moment": MOMENT, "last": text} for at, text in enumerate(texts)
+    ]
     return literal_frame(spark, records, SCHEMA)
 
 
@@ -40,7 +43,8 @@ def test_csv_is_readable_by_a_standard_parser(spark, tmp_path):
     write_csv(frame_of(spark, texts).coalesce(1), str(tmp_path / "out"))
     with next(tmp_path.glob("out/*.csv")).open(newline="", encoding="utf-8") as file:
         lines = list(csv.reader(file))
-    assert lines == [[str(at), text, "2026-03-08 02:30:00.000001", text] for at, text in enumerate(texts)]
+    moment = "2026-03-08 02:30:00.000001"
+    assert lines == [[str(at), text, moment, text] for at, text in enumerate(texts)]
 
 
 def test_json_keeps_every_text(spark, tmp_path):

@@ -12,7 +12,7 @@ from darkhours.sources.frames import literal_frame
 
 def evaluate(spark, expression, kind: str, *values) -> list:
     """The expression over a column ``x``, or over ``x`` and ``y`` where the values are pairs."""
-    records = [dict(zip("xy", value)) if isinstance(value, tuple) else {"x": value} for value in values]
+    records = [dict(zip("xy", value if isinstance(value, tuple) else [value])) for value in values]
     frame = literal_frame(spark, records, f"x {kind}, y {kind}")
     return [result for (result,) in frame.select(expression).collect()]
 
@@ -29,7 +29,8 @@ def test_elapsed_minutes_round_halves_away_from_zero(spark):
 def test_clock_minutes_count_boundaries(spark, year):
     start, end = datetime(year, 1, 1, 10, 0, 50), datetime(year, 1, 1, 10, 1, 10)
     pairs = [(start, end), (end, start), (start, start.replace(second=1)), (start, None)]
-    assert evaluate(spark, times.clock_minutes("x", "y"), "timestamp_ntz", *pairs) == [1, -1, 0, None]
+    minutes = evaluate(spark, times.clock_minutes("x", "y"), "timestamp_ntz", *pairs)
+    assert minutes == [1, -1, 0, None]
 
 
 @pytest.mark.parametrize("length", [times.elapsed_minutes, times.clock_minutes])
@@ -61,12 +62,14 @@ def test_periods_are_parsed_strictly():
 
 
 def test_trimming_takes_no_break_spaces_but_not_tabs(spark):
-    names = ["  a b　", "\ta ", "a \n", "  ", None]
-    assert evaluate(spark, text.trim_spaces("x"), "string", *names) == ["a b", "\ta", "a \n", "", None]
+    names = ["\u00a0 a b\u3000", "\ta ", "a \n", "  ", None]
+    trimmed = evaluate(spark, text.trim_spaces("x"), "string", *names)
+    assert trimmed == ["a b", "\ta", "a \n", "", None]
 
 
 def test_cause_spellings_share_a_normal_form(spark):
-    spellings = ["Rede própria - Operação", "REDE PROPRIA;OPERACAO", "rede própria\t; operação"]
+    decomposed = "rede própria\t; operação"
+    spellings = ["Rede própria - Operação", "REDE PROPRIA;OPERACAO", decomposed]
     normalized = evaluate(spark, text.normalize_cause("x"), "string", *spellings, " a / b--c")
     assert normalized == ["REDE PROPRIA|OPERACAO"] * 3 + [" A / B||C"]
 
@@ -79,4 +82,5 @@ def test_tax_ids_are_padded_and_never_cut(spark):
 @pytest.mark.parametrize(("fraction", "expected"), [(0.25, 3.75), (0.5, 6.5), (0.75, 9.25)])
 def test_array_quantiles_interpolate(spark, fraction, expected):
     arrays = [[float(value) for value in range(1, 13)], [0.1], []]
-    assert evaluate(spark, sorted_quantile("x", fraction), "array<double>", *arrays) == [expected, 0.1, None]
+    quantiles = evaluate(spark, sorted_quantile("x", fraction), "array<double>", *arrays)
+    assert quantiles == [expected, 0.1, None]

@@ -33,7 +33,8 @@ def test_the_most_frequent_count_wins_and_ties_go_to_the_larger(make_release):
         for unit_id, values in counts.items()
         for at, count in enumerate(values)
     ]
-    assert lookup(ReleaseHistory([make_release(NEW, rows)]).customers, "unit_id", "active") == {1: 200, 2: 0}
+    settled = ReleaseHistory([make_release(NEW, rows)]).customers
+    assert lookup(settled, "unit_id", "active") == {1: 200, 2: 0}
 
 
 def test_indicators_need_a_trusted_positive_count(history_of):
@@ -72,7 +73,8 @@ def test_top_share_is_that_of_the_five_largest_outages(spark, partitions):
         for unit_id, values in lengths.items()
         for minutes in values
     ]
-    facts = literal_frame(spark, records, "unit_id int, period int, affected bigint, minutes bigint")
+    schema = "unit_id int, period int, affected bigint, minutes bigint"
+    facts = literal_frame(spark, records, schema)
     totals = rollup(facts.repartition(partitions))
     assert tuples(totals, "unit_id", "events", "customer_hours", "top_share") == [
         (1, 10, 10.0, 0.5),
@@ -85,7 +87,7 @@ def test_top_share_is_that_of_the_five_largest_outages(spark, partitions):
 
 def test_a_period_is_covered_from_half_of_the_fullest(spark):
     sizes = {202601: 100, 202602: 50, 202603: 49}
-    rows = [unit_month(unit_id, period) for period, size in sizes.items() for unit_id in range(size)]
+    rows = [unit_month(unit, period) for period, size in sizes.items() for unit in range(size)]
     assert Calendar.of(indicator_frame(spark, rows)).covered == (202601, 202602)
 
 
@@ -100,7 +102,9 @@ def test_silence_fails_a_submission_without_lowering_the_typical_fleet(spark):
     sent = {202602: 4, 202603: 4, 202604: 4, 202605: 2, 202607: 1}
     rows = [unit_month(unit_id, period) for period, size in sent.items() for unit_id in range(size)]
     submissions = submission_failures(indicator_frame(spark, rows), [202601, *sent, 202608, 202609])
-    assert tuples(submissions.where("period > 202603 OR period = 202601"), "period", "units", "typical_units", "failed") == [
+    assert tuples(submissions, "period", "units", "typical_units", "failed") == [
+        (202602, 4, 4.0, False),
+        (202603, 4, 4.0, False),
         (202604, 4, 4.0, False),
         (202605, 2, 4.0, False),
         (202607, 1, 4.0, True),

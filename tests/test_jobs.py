@@ -51,7 +51,7 @@ def loaded(spark, data_dir, history, tmp_path_factory) -> Store:
 
     ingest(store, [first], states)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(darkhours.plans.ingest, "rebuild_indicators", die)
+        patch.setattr(darkhours.plans.ingest, "refresh_indicators", die)
         ingest(store, others, states)
     ingest(Store(spark, store.root), others, states)
     return store
@@ -68,7 +68,8 @@ def files_of(store: Store, table: str = "*") -> set[Path]:
 
 def test_a_restarted_ingest_reaches_the_right_tables(loaded, data_dir):
     runs = loaded.ledger.read()
-    assert lookup(runs, "run_id", "status") == {1: "success", 2: "running", 3: "success", 4: "success"}
+    statuses = lookup(runs, "run_id", "status")
+    assert statuses == {1: "success", 2: "running", 3: "success", 4: "success"}
     assert tuples(runs.where("run_id = 3"), "inserted", "updated") == [(0, 0)]
     tables = {
         "outage_facts": loaded.facts.read().drop("start_month"),
@@ -102,7 +103,8 @@ def test_a_rejected_release_changes_only_the_ledger_and_ends_the_job(own_copy, m
         ingest(own_copy, [broken, sound])
     assert before < files_of(own_copy) <= before | files_of(own_copy, "runs")
     new_runs = own_copy.ledger.read().where("run_id > 4")
-    assert tuples(new_runs, "status", "broken_rules", "rows_read") == [("failed", ["null_affected"], 0)]
+    outcomes = tuples(new_runs, "status", "broken_rules", "rows_read")
+    assert outcomes == [("failed", ["null_affected"], 0)]
 
 
 def test_a_dry_run_stores_nothing(store, make_release):
@@ -113,7 +115,8 @@ def test_a_dry_run_stores_nothing(store, make_release):
 
 def test_an_ingest_that_keeps_no_row_succeeds(store, make_release):
     runs = ingest(store, [make_release(NEW, [outage()])], cutoff=202601)
-    assert tuples(runs, "status", "cutoff", "past_cutoff", "unit_months") == [("success", 202601, 1, 0)]
+    outcomes = tuples(runs, "status", "cutoff", "past_cutoff", "unit_months")
+    assert outcomes == [("success", 202601, 1, 0)]
     with pytest.raises(NotFound):
         Reports(StoredHistory(store)).bulletin()
 
@@ -138,7 +141,8 @@ def test_reports_never_show_an_unfinished_run(own_copy, history):
         detect_periods(own_copy, run.id, history.calendar, [202607])
         assert StoredHistory(own_copy).detections.where("run_id = 5").isEmpty()
         run.succeed()
-    assert set(tuples(StoredHistory(own_copy).detections.where("run_id = 5"), "period")) == {(202607,)}
+    visible = StoredHistory(own_copy).detections.where("run_id = 5")
+    assert set(tuples(visible, "period")) == {(202607,)}
 
 
 def test_the_audit_finds_exactly_the_damage(own_copy):
@@ -156,7 +160,8 @@ def test_stored_reports_equal_those_from_the_releases(loaded, history):
     stored, direct = Reports(StoredHistory(loaded)), Reports(history)
     wanted = QueueRequest(statuses=["evaluated"], size=5)
     assert tuples(stored.queue_items(wanted, 202607)) == tuples(direct.queue_items(wanted, 202607))
-    assert tuples(stored.ranking("change")) == tuples(direct.ranking("change", period=history.detected[-1]))
+    latest = history.detected[-1]
+    assert tuples(stored.ranking("change")) == tuples(direct.ranking("change", period=latest))
     among_all = direct.bulletin(history.detected).where("period = 202607")
     assert tuples(stored.bulletin(202607).drop("run")) == tuples(among_all.drop("run"))
 
@@ -165,8 +170,10 @@ def test_one_unit_is_read_without_scanning_the_others(loaded):
     reports = Reports(StoredHistory(loaded))
     unit_id = reports.queue(period=202607).where("place = 1").first().unit_id
     document = reports.unit_detail(unit_id, 202607)
-    assert tuples(document) == tuples(reports.unit_detail(period=202607).where(f"unit.id = {unit_id}"))
-    fact_scans = [node for node in executed_plan(document).split("\n\n") if "minutes:bigint" in node]
+    among_all = reports.unit_detail(period=202607).where(f"unit.id = {unit_id}")
+    assert tuples(document) == tuples(among_all)
+    nodes = executed_plan(document).split("\n\n")
+    fact_scans = [node for node in nodes if "minutes:bigint" in node]
     assert fact_scans
     for scan in fact_scans:
         assert f"EqualTo(unit_id,{unit_id})" in scan
@@ -202,7 +209,8 @@ def test_the_command_line_serves_reports_and_signals_errors(spark, loaded, tmp_p
 
 
 def test_the_rejection_scenario_agrees_with_a_plain_merge(spark, data_dir):
-    merged = f"SELECT action, count(*) FROM ({statement('ingest_republished_release')}) GROUP BY ALL"
+    plain_merge = statement("ingest_republished_release")
+    merged = f"SELECT action, count(*) FROM ({plain_merge}) GROUP BY ALL"
     facts = dict(connect(data_dir).sql(merged).fetchall())
     earlier = sum(facts.values()) - facts["inserted"]
     runs = ingestion.ingest_rejected_release(spark, data_dir)
@@ -216,7 +224,8 @@ def test_the_rejection_scenario_agrees_with_a_plain_merge(spark, data_dir):
 def test_the_restart_scenario_agrees_with_a_real_interruption(spark, data_dir, loaded):
     def of_run(run_id: int) -> tuple:
         run = loaded.ledger.read().where(f"run_id = {run_id}").first()
-        return run.kept, run.unit_months, loaded.detections.read().where(f"run_id <= {run_id}").count()
+        detections = loaded.detections.read().where(f"run_id <= {run_id}").count()
+        return run.kept, run.unit_months, detections
 
     (first, *before), (second, *after) = of_run(1), of_run(3)
     assert tuples(ingestion.ingest_restart_after_stop(spark, data_dir)) == [

@@ -78,19 +78,22 @@ def test_a_flood_of_identical_rows_is_numbered_by_many_tasks(spark, tiny_group_l
     result = number_rows(flood, ["key"], ["key"])
     sizes = lookup(result.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
     assert max(sizes.values()) <= 200_000
-    assert result.selectExpr("min(place)", "max(place)", "count(DISTINCT place)").first() == (1, 400_000, 400_000)
+    places = result.selectExpr("min(place)", "max(place)", "count(DISTINCT place)").first()
+    assert places == (1, 400_000, 400_000)
 
 
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_rows_are_the_first_of_each_group(values, groups, tiny_group_limit, count):
     result = top_rows(values, ["key"], [F.desc_nulls_last("value")], count)
-    assert Counter(map(tuple, result.collect())) == Counter(row for row in numbered(groups) if row[2] <= count)
+    expected = Counter(row for row in numbered(groups) if row[2] <= count)
+    assert Counter(map(tuple, result.collect())) == expected
 
 
 @pytest.mark.parametrize("max_keys", [0, 1000])
 def test_repeats_are_dropped_with_and_without_a_broadcast(values, groups, max_keys):
     result = drop_repeats(values, ["key"], [F.desc_nulls_last("value")], max_keys)
-    assert Counter(map(tuple, result.collect())) == Counter(row[:2] for row in numbered(groups) if row[2] == 1)
+    expected = Counter(row[:2] for row in numbered(groups) if row[2] == 1)
+    assert Counter(map(tuple, result.collect())) == expected
 
 
 def exact_quantiles(group: list) -> list:

@@ -16,7 +16,7 @@ JANUARY = datetime(2026, 1, 5)
 
 
 def merge(store, release) -> loading.Merge:
-    return loading.merge_facts(store, clean(release), release.start_months)
+    return loading.merge_facts(store, clean(release), release.span)
 
 
 def test_corrections_update_and_new_keys_insert(store, make_release):
@@ -54,8 +54,12 @@ def test_a_moved_fact_leaves_its_old_period_and_no_other_is_rewritten(store, mak
     bystander = outage("bystander", start=JANUARY)
     merge(store, make_release(NEW, [bystander, outage("moved", declared_month=11)]))
     changes = merge(store, make_release(NEW, [bystander, outage("moved")])).changes
-    assert tuples(changes, "action", "previous_period", "period") == [("updated", 202611, 202603)]
-    assert lookup(store.facts.read(), "outage_code", "period") == {"bystander": 202601, "moved": 202603}
+    assert tuples(changes, "action", "previous_period", "period") == [
+        ("unchanged", 202601, None),
+        ("updated", 202611, 202603),
+    ]
+    periods = lookup(store.facts.read(), "outage_code", "period")
+    assert periods == {"bystander": 202601, "moved": 202603}
     assert store.superseded_paths() == [f"{store.facts.path}/version=1/period=202611"]
 
 
@@ -67,9 +71,9 @@ def test_one_legacy_correction_renumbers_its_sibling_stages(store, make_release)
 
 def test_a_history_equals_loading_its_releases_in_order(store, make_release):
     releases = [
-        make_release(LEGACY, [outage(), outage(), outage("old", start=JANUARY, unit_id=7)], "first"),
+        make_release(LEGACY, [outage(), outage(), outage("old", JANUARY, unit_id=7)], "first"),
         make_release(LEGACY, [outage(affected=2, utility_id=1), outage(utility_id=9)], "second"),
-        make_release(NEW, [outage(affected=3, unit_name=None, utility_code=" Z ")], "third"),
+        make_release(NEW, [outage(affected=3, unit_name=None, utility_code="\u00a0Z ")], "third"),
     ]
     for release in releases:
         alone = ReleaseHistory([release])
@@ -81,8 +85,10 @@ def test_a_history_equals_loading_its_releases_in_order(store, make_release):
     assert tuples(history.facts) == tuples(store.facts.read())
     resent = history.facts.where("outage_code = 'A' AND utility_id = 1")
     assert tuples(resent, "seq", "layout", "affected") == [(1, "new", 3), (2, "legacy", 10)]
-    assert tuples(history.units) == tuples(store.units.read()) == [(7, 1, "Ten", "first"), (10, 1, None, "third")]
-    assert tuples(history.utility_names) == tuples(store.utilities.read()) == [(1, "Z", None), (9, "ONE", None)]
+    units = [(7, 1, "Ten", "first"), (10, 1, None, "third")]
+    assert tuples(history.units) == tuples(store.units.read()) == units
+    utilities = [(1, "Z", None), (9, "ONE", None)]
+    assert tuples(history.utility_names) == tuples(store.utilities.read()) == utilities
 
 
 def test_one_unknown_prefix_keeps_all_municipalities_out(store, make_release, states):
@@ -98,7 +104,10 @@ def test_one_unknown_prefix_keeps_all_municipalities_out(store, make_release, st
 
 def test_the_first_record_of_a_reconfiguration_stands(store, make_release):
     def load(name: str, counts: list[int]) -> int:
-        rows = [outage(str(month), declared_month=month, active=count) for month, count in enumerate(counts, 1)]
+        rows = [
+            outage(str(month), declared_month=month, active=count)
+            for month, count in enumerate(counts, start=1)
+        ]
         loading.upsert_customers(store, ReleaseHistory([make_release(NEW, rows)]).customers)
         return loading.register_reconfigurations(store, name)
 

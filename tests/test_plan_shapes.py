@@ -17,7 +17,8 @@ def history(spark, data_root):
 
 
 def shuffle_keys(plan: str) -> list[set[str]]:
-    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*)\)", plan)]
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan)
+    return [set(re.findall(r"(\w+)#", keys)) for keys in shuffles]
 
 
 def test_core_plans_have_no_cross_join_and_no_python(history):
@@ -42,11 +43,12 @@ def test_a_rollup_reads_no_text_and_shuffles_no_outage(history):
 
 def test_verdicts_need_no_shuffle_by_unit_and_period(history):
     verdicts = detection.detect(history.timelines, history.seasonal_index, history.reconfigurations)
-    assert not [keys for keys in shuffle_keys(executed_plan(verdicts)) if keys >= {"unit_id", "period"}]
+    assert not any(keys >= {"unit_id", "period"} for keys in shuffle_keys(executed_plan(verdicts)))
 
 
 def test_top_lists_are_cut_before_the_shuffle(history):
-    for frame in (Reports(history).queue(period=history.detected), detail.top_causes(history.facts)):
+    queue = Reports(history).queue(period=history.detected)
+    for frame in (queue, detail.top_causes(history.facts)):
         assert re.search(r"row_number\(\), \d+, Partial", executed_plan(frame))
 
 

@@ -57,7 +57,8 @@ def comparisons(request, spark, data_dir):
     """The comparison of each selected query. A small job uses one core, so several run at once."""
 
     def compare(name: str) -> int:
-        return assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), statement(name))
+        result = QUERIES[name](spark, data_dir)
+        return assert_matches_sql(result, connect(data_dir), statement(name))
 
     tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)

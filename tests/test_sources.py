@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from darkhours import read_release
+from darkhours.concurrency import together
 from darkhours.errors import MissingSharedFolder, StoreStateError, UnknownLayout
 from darkhours.operators.cleaning import clean
 from darkhours.sources.frames import literal_frame
 from darkhours.sources.layouts import LEGACY, NEW, recognize_layout
-from darkhours.sources.scratch import shared_folder, staged
+from darkhours.sources.scratch import materialize, scratch_scope, shared_folder
 from darkhours.sources.tables import VersionedTable
 from tests.builders import START, lookup, outage, tuples
 
@@ -48,7 +49,8 @@ def table(spark, tmp_path):
 
 
 def rows(spark, **parts):
-    return literal_frame(spark, [{"part": part, "value": value} for value, part in parts.items()], SCHEMA)
+    records = [{"part": part, "value": value} for value, part in parts.items()]
+    return literal_frame(spark, records, SCHEMA)
 
 
 def test_a_write_replaces_only_its_partitions(spark, table):
@@ -95,9 +97,10 @@ def test_the_ledger_tells_finished_failed_and_abandoned_runs_apart(store, make_r
     assert lookup(runs, "run_id", "status") == {1: "success", 2: "failed", 3: "running"}
     assert len(lookup(runs, "run_id", "error")[2]) == 2000
     first = runs.where("run_id = 1").first().asDict()
-    assert (first["year"], first["layout"], first["cutoff"], first["inserted"]) == (2026, "new", 202605, 3)
+    assert first.items() >= {"year": 2026, "layout": "new", "cutoff": 202605, "inserted": 3}.items()
     store.ledger.last_successful().update(absent_utilities=4)
-    assert store.ledger.read().where("run_id = 1").first().asDict() == first | {"absent_utilities": 4}
+    amended = store.ledger.read().where("run_id = 1").first().asDict()
+    assert amended == first | {"absent_utilities": 4}
 
 
 def fake_session(master: str, settings: dict) -> SimpleNamespace:
@@ -112,11 +115,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(fake_session("yarn", {}))
 
 
-def test_a_staged_copy_is_removed_and_its_neighbours_are_not(spark):
+def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
-    (shared / "neighbour").touch()
-    with staged(spark.range(3), "numbers") as copy:
+    earlier = materialize(spark.range(2), "earlier")
+    with scratch_scope():
+        (copy,) = together(spark, lambda: materialize(spark.range(3), "numbers"))
         assert copy.count() == 3
         assert len(list(shared.glob("darkhours-numbers-*"))) == 1
     assert not list(shared.glob("darkhours-numbers-*"))
-    assert (shared / "neighbour").exists()
+    assert earlier.count() == 2
