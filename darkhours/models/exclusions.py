@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from darkhours.errors import InvalidRequest
 from darkhours.functions.text import strip_accents
+from darkhours.operators.skew import look_up
 from darkhours.sources.scratch import materialize
 
 _WORD_BUCKETS = 2048
@@ -40,37 +41,60 @@ def with_features(facts: DataFrame) -> DataFrame:
     surges = days.selectExpr(
         "utility_id", "day", "count / avg(count) OVER (PARTITION BY utility_id) AS surge"
     )
-    described = dated.join(materialize(surges, "surges"), ["utility_id", "day"]).withColumn(
-        "description", F.expr("concat_ws(' ', outage_type, cause)")
+    return look_up(dated, materialize(surges, "surges"), ["utility_id", "day"]).selectExpr(
+        "*",
+        "concat_ws(' ', outage_type, cause) AS description",
+        *(f"{measure} AS {name}" for name, measure in _MEASURES.items()),
     )
-    words = F.regexp_extract_all(F.upper(strip_accents("description")), F.lit(r"\p{L}{3,}"), 0)
-    measures = {name: F.expr(measure) for name, measure in _MEASURES.items()}
-    return described.withColumns({**measures, "words": words})
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    plain = F.upper(strip_accents("description"))
+    return rows.withColumn("words", F.regexp_extract_all(plain, F.lit(r"\p{L}{3,}"), 0))
 
 
 @dataclass(frozen=True)
 class ExclusionModel:
-    """A logistic regression over the output of :func:`with_features`."""
+    """A logistic regression over the output of :func:`with_features`.
+
+    Millions of outages share a few hundred descriptions, so neither fitting nor scoring handles
+    text once per outage.
+    """
 
     classifier: PipelineModel
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "ExclusionModel":
-        """Learn from facts whose ``excluded`` is known."""
-        if examples.isEmpty():
+        """Learn from facts whose ``excluded`` is known. Alike ones become one weighted example."""
+        to_nearest_half = (F.expr(f"floor(2 * {name} + 0.5) / 2 AS {name}") for name in _MEASURES)
+        label = F.expr("double(excluded) AS label")
+        alike = examples.groupBy("description", label, *to_nearest_half)
+        cells = materialize(alike.count(), "examples")
+        if cells.isEmpty():
             raise InvalidRequest("No outage records an exemption to learn from")
         stages = [
             HashingTF(inputCol="words", outputCol="bag", numFeatures=_WORD_BUCKETS, binary=True),
             VectorAssembler(inputCols=[*_MEASURES, "bag"], outputCol="features"),
-            LogisticRegression(family="binomial", regParam=0.01, maxIter=15),
+            LogisticRegression(family="binomial", weightCol="count", regParam=0.01, maxIter=15),
         ]
-        labelled = examples.selectExpr("*", "double(excluded) AS label")
-        return cls(Pipeline(stages=stages).fit(labelled))
+        return cls(Pipeline(stages=stages).fit(_with_words(cells)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``, the chance that the outage is exempted."""
-        chance = vector_to_array("probability")[1].alias("probability")
-        return self.classifier.transform(rows).select(*rows.columns, chance)
+        """Add ``probability``, the chance that the outage is exempted.
+
+        The model is linear, so each description is scored once with all measures at zero, and
+        every outage then adds the terms of its own measures.
+        """
+        zeros = dict.fromkeys(_MEASURES, F.lit(0.0))
+        texts = _with_words(rows.select("description").distinct()).withColumns(zeros)
+        text_scores = self.classifier.transform(texts).select(
+            "description", vector_to_array("rawPrediction")[1].alias("text_score")
+        )
+        weights = self.classifier.stages[-1].coefficients.toArray()
+        terms = (F.col(name) * float(weight) for name, weight in zip(_MEASURES, weights))
+        chance = 1 / (1 + F.exp(-sum(terms, F.col("text_score"))))
+        scored = look_up(rows, materialize(text_scores, "text-scores"), ["description"])
+        return scored.select(*rows.columns, chance.alias("probability"))
 
 
 def ranking_quality(scored: DataFrame) -> float | None:

@@ -36,8 +36,10 @@ def clean(release: Release, cutoff: int | None = None) -> DataFrame:
 
     Zero, negative and very long outages stay, and text is never trimmed or folded.
     """
-    rows = release.rows.where(is_loadable(cutoff))
-    return legacy_facts(rows) if release.layout is LEGACY else new_facts(best_copies(rows))
+    if release.layout is NEW:
+        return new_facts(best_copies(release.rows.where(is_loadable(cutoff))))
+    # A dated legacy row always has a period, so without a cutoff there is no need to compute it.
+    return legacy_facts(release.rows.where(is_dated() if cutoff is None else is_loadable(cutoff)))
 
 
 def is_loadable(cutoff: int | None = None) -> Column:

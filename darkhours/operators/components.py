@@ -7,6 +7,7 @@ chain of n nodes needs about log n passes, and the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from darkhours.operators.skew import look_up
 from darkhours.sources.scratch import materialize
 
 
@@ -32,12 +33,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours on to its smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    moved = look_up(edges, onward, ["root"], "left")
+    return moved.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = look_up(edges, _smallest_neighbours(edges), ["node"])
     return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.functions.text import trim_spaces
+from darkhours.operators.skew import look_up
 
 _NAMES = ("unit_name", "utility_code", "utility_name")
 
@@ -70,7 +71,7 @@ def with_unit_name(rows: DataFrame, unit_table: DataFrame) -> DataFrame:
 def with_utility(rows: DataFrame, utility_table: DataFrame) -> DataFrame:
     """Add the utility's ``utility_code`` and ``last_submission``."""
     details = utility_table.selectExpr("utility_id", "utility_code", "last_submission")
-    return rows.join(details, "utility_id")
+    return look_up(rows, details, ["utility_id"])
 
 
 def with_names(rows: DataFrame, unit_table: DataFrame, utility_table: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from darkhours.functions.periods import in_periods
 from darkhours.operators.coverage import Calendar, submission_failures
+from darkhours.operators.skew import look_up
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import FLEET_KEY, INDICATORS, UNIT_MONTH_KEY, column_names
 
@@ -79,12 +80,9 @@ def indicators(
         "period_covered": in_periods("period", calendar.covered),
         "utility_covered": F.isnull("failed"),
     }
-    return (
-        owned.join(customers, UNIT_MONTH_KEY, "left")
-        .join(thin_fleets, FLEET_KEY, "left")
-        .withColumns(measures)
-        .selectExpr(*column_names(INDICATORS))
-    )
+    counted = owned.join(customers, UNIT_MONTH_KEY, "left")
+    flagged = look_up(counted, thin_fleets, FLEET_KEY, "left").withColumns(measures)
+    return flagged.selectExpr(*column_names(INDICATORS))
 
 
 def indicator_totals(unit_months: DataFrame) -> DataFrame:

@@ -58,12 +58,13 @@ def drop_repeats(
 
     Only key hashes are shuffled to find the repeats. Up to ``max_keys`` of those are broadcast,
     and every other row stays where it is, with the columns that ``order`` needs left unread.
-    Beyond that, all rows are ranked. Two keys with one hash are merely ranked without need.
+    Beyond that, all rows are ranked once and written down. Either way the result is cheap to read
+    again. Two keys with one hash are merely ranked without need.
     """
     hashed = rows.withColumn("_key", F.xxhash64(*keys))
     repeated = materialize(hashed.groupBy("_key").count().where("count > 1"), "repeated-keys")
     if repeated.count() > max_keys:
-        return first_row(rows, keys, order)
+        return materialize(first_row(rows, keys, order), "first-rows")
     singles = hashed.join(F.broadcast(repeated), "_key", "left_anti")
     copies = hashed.join(F.broadcast(repeated), "_key", "left_semi")
     winners = materialize(first_row(copies, keys, order), "best-repeats")

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from darkhours.operators.skew import look_up
 from darkhours.sources.frames import union_all
 
 NamedKeys = Mapping[str, Sequence[str]]
@@ -86,7 +87,7 @@ def duplicate_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     repeated = rows.groupBy(*key).agg(F.expr("count(*) AS copies")).where("copies > 1")
     whole_key = F.struct(*key).alias("_key")
-    copies = rows.select("*", whole_key).join(repeated.select(whole_key, "copies"), "_key")
+    copies = look_up(rows.select("*", whole_key), repeated.select(whole_key, "copies"), ["_key"])
     return copies.drop("_key")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from darkhours.functions.domain import is_excluded, is_valid_municipality, municipality_prefix
 from darkhours.functions.text import normalize_cause
 from darkhours.operators.numbering import number_rows
+from darkhours.operators.skew import look_up
 from darkhours.operators.statistics import summarize
 from darkhours.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def ranked_frequencies(counts: DataFrame, *scope: str) -> DataFrame:
     counts = materialize(counts, "value-counts")
     totals = counts.groupBy(*group).agg(F.expr("sum(row_count) AS total"))
     placed = number_rows(counts, group, [F.desc("row_count"), F.asc_nulls_last("field_value")])
-    return placed.join(totals, group).selectExpr(
+    return look_up(placed, totals, group).selectExpr(
         *group, "place", "field_value", "row_count", "100 * row_count / total AS pct"
     )
 
@@ -38,14 +39,15 @@ def distinct_counts(rows: DataFrame, *columns: str) -> DataFrame:
 def cause_spellings(rows: DataFrame) -> DataFrame:
     """Each distinct cause with its rows and its ``normalized`` form, computed once per spelling."""
     counts = rows.where("cause IS NOT NULL").groupBy("cause").agg(F.expr("count(*) AS row_count"))
-    return counts.withColumn("normalized", normalize_cause("cause"))
+    return materialize(counts.withColumn("normalized", normalize_cause("cause")), "spellings")
 
 
 def cause_normalization(rows: DataFrame) -> DataFrame:
     """:func:`cause_spellings`, with the number of ``spellings`` that share each normalized form."""
-    causes = materialize(cause_spellings(rows), "cause-spellings")
+    causes = cause_spellings(rows)
     forms = causes.groupBy("normalized").agg(F.expr("count(*) AS spellings"))
-    return causes.join(forms, "normalized").select("cause", "normalized", "row_count", "spellings")
+    counted = look_up(causes, forms, ["normalized"])
+    return counted.select("cause", "normalized", "row_count", "spellings")
 
 
 def exclusion_profile(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from darkhours.functions.domain import is_alert
 from darkhours.functions.periods import period_label
 from darkhours.operators.dimensions import with_utility
 from darkhours.operators.numbering import first_row, number_rows
+from darkhours.operators.skew import look_up
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import FLEET_KEY
 
@@ -34,7 +35,7 @@ def with_saturation(rows: DataFrame, fleets: DataFrame) -> DataFrame:
     context = fleets.selectExpr(
         *FLEET_KEY, "saturation", "regional_event", "evaluated AS fleet_evaluated"
     )
-    return rows.join(context, FLEET_KEY)
+    return look_up(rows, context, FLEET_KEY)
 
 
 def most_saturated(fleets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

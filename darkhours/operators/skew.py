@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and joining on keys that may have them."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -57,3 +57,19 @@ class GroupSizes:
     def _exceeds(self, rows: int) -> Column | None:
         buckets = ", ".join(str(bucket) for bucket, count in self.counts.items() if count > rows)
         return F.expr(f"{self.bucket} IN ({buckets})") if buckets else None
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, a third of which may share one key, to a ``table`` with one row per key.
+
+    Spark broadcasts the table if it turns out small, and otherwise splits a hot key over many
+    tasks. But it splits only a join whose two sides come straight from a shuffle and whose
+    partitioning nothing else relies on, which rules out the usual aggregate joined back to its
+    input. Joining on a hash of the keys as well gives the join shuffles of its own. The keys
+    must have the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from darkhours.functions.domain import outage_totals
 from darkhours.functions.periods import months_apart
 from darkhours.operators.merge import missing_from
+from darkhours.operators.skew import look_up
 from darkhours.schemas import CORRECTABLE_COLUMNS, FACT_KEY, OUTAGE_KEY
 
 
@@ -38,8 +39,7 @@ def leftover_facts(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """
     published = later.select(*OUTAGE_KEY).distinct().withColumn("fate", F.lit("rekeyed"))
     return (
-        missing_from(later, earlier, FACT_KEY)
-        .join(published, OUTAGE_KEY, "left")
+        look_up(missing_from(later, earlier, FACT_KEY), published, OUTAGE_KEY, "left")
         .fillna("withdrawn", ["fate"])
         .groupBy("utility_id", "period", "fate")
         .agg(*outage_totals())

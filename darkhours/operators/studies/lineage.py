@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.operators.components import connected_components
+from darkhours.operators.skew import look_up
 from darkhours.rules import PLACEHOLDER_UNIT
 from darkhours.sources.scratch import materialize
 
@@ -24,7 +25,7 @@ def unit_families(facts: DataFrame) -> DataFrame:
     hubs = linking.groupBy(*_FEEDER_KEY).agg(
         F.expr("min(unit_id) AS hub"), F.expr("count(*) AS units")
     )
-    links = linking.join(hubs.where("units > 1"), _FEEDER_KEY).select("unit_id", "hub")
+    links = look_up(linking, hubs.where("units > 1"), _FEEDER_KEY).select("unit_id", "hub")
 
     members = (
         supplies.groupBy("unit_id")
@@ -35,6 +36,6 @@ def unit_families(facts: DataFrame) -> DataFrame:
     families = members.groupBy("family_id").agg(
         F.expr("count(*) AS family_size"), F.expr("min(first_period) AS family_first_period")
     )
-    return members.join(families, "family_id").select(
+    return look_up(members, families, ["family_id"]).select(
         "unit_id", "family_id", "family_size", "first_period", "last_period", "family_first_period"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from darkhours.functions.periods import period_array
 from darkhours.operators.coverage import Calendar, submission_failures
+from darkhours.operators.skew import look_up
 from darkhours.rules import DEFAULT_RULES, Rules
 
 # The indicator rows that may feed the seasonal index and the baselines.
@@ -49,7 +50,7 @@ def unit_timelines(
         .agg(F.expr("collect_list(period) AS owner_failures"))
     )
     lives = (
-        series.join(failures, "utility_id", "left")
+        look_up(series, failures, ["utility_id"], "left")
         .withColumn("calendar", period_array(calendar.periods))
         .selectExpr(
             "* EXCEPT (calendar, owner_failures)",

@@ -3,8 +3,6 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins on a utility or a feeder can have one giant key; split it even at an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One shuffled row per unit becomes one row per period, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # An ingest runs several hundred small plans, and runs them again for the next release.

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from darkhours.operators.components import connected_components
 from darkhours.operators.numbering import drop_repeats, number_rows, top_rows
-from darkhours.operators.skew import GroupSizes
+from darkhours.operators.skew import GroupSizes, look_up
 from darkhours.operators.statistics import summarize
 from darkhours.sources.frames import literal_frame
 from tests.builders import lookup
+from tests.plans import executed_plan
 
 FRACTIONS = {"low": 0.0, "q1": 0.25, "middle": 0.5, "p99": 0.99, "high": 1.0}
 
@@ -96,6 +97,18 @@ def test_repeats_are_dropped_with_and_without_a_broadcast(values, groups, max_ke
     assert Counter(map(tuple, result.collect())) == expected
 
 
+def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("id", "IF(id % 20 = 0, id, 0) AS key")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+    totals = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")).alias("mean_id"))
+    assert len(totals.collect()) == 5000
+    assert "skew=true" in executed_plan(totals)
+
+
 def exact_quantiles(group: list) -> list:
     known = [value for value in group if value is not None]
     if not known:
