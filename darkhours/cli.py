@@ -95,18 +95,18 @@ def _queue(store: Store, args: Arguments) -> DataFrame:
     """List the units to look at first."""
     request = QueueRequest(args.severity, args.status, args.utility, args.page, args.size)
     reports = _reports(store)
-    page = reports.queue_by_utility if args.by_utility else reports.queue_items
+    page = reports.queue_groups if args.by_utility else reports.queue_items
     return page(request, args.period).orderBy("place")
 
 
 def _blocks(store: Store, args: Arguments) -> DataFrame:
     """List all alerts, each regional event as one entry."""
-    return _reports(store).regional_blocks(args.period).orderBy("place")
+    return _reports(store).regional_blocks(period=args.period).orderBy("place")
 
 
 def _absences(store: Store, args: Arguments) -> DataFrame:
     """List the missing units by utility and reason."""
-    return _reports(store).absences(args.period).orderBy("place")
+    return _reports(store).absences(period=args.period).orderBy("place")
 
 
 def _ranking(store: Store, args: Arguments) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from darkhours.errors import InvalidRequest
+from darkhours.functions.arrays import ordered_list
 from darkhours.functions.domain import is_alert
 from darkhours.functions.text import tax_id
 from darkhours.operators.numbering import number_rows, top_rows
@@ -65,17 +66,20 @@ def queue_page(detections: DataFrame, request: QueueRequest) -> DataFrame:
     return leading.where(f"place > {last_place - request.size}").join(F.broadcast(totals), "period")
 
 
-def group_by_utility(page: DataFrame, fleets: DataFrame) -> DataFrame:
-    """A queue page as one row per utility, most alerts first, its units still in queue order."""
-    groups = page.groupBy(*FLEET_KEY).agg(
+def group_by_utility(page: DataFrame, fleets: DataFrame, member: str = "unit_id") -> DataFrame:
+    """A queue page as one row per utility, most alerts first.
+
+    The page's ``member`` column is listed in queue order, under the plural of its name.
+    """
+    groups = page.groupBy(*FLEET_KEY, "total").agg(
         F.count_if(is_alert()).alias("alerts"),
         F.expr("min(place) AS first_place"),
-        F.expr("sort_array(collect_list(struct(place, unit_id))).unit_id AS unit_ids"),
+        ordered_list(F.col(member), by="place").alias(f"{member}s"),
     )
     within_page = Window.partitionBy("period").orderBy(F.desc("alerts"), "first_place")
     placed = groups.withColumn("place", F.row_number().over(within_page))
     return with_saturation(placed, fleets).selectExpr(
-        *FLEET_KEY, "place", "alerts", "saturation", "regional_event", "unit_ids"
+        *FLEET_KEY, "place", "alerts", "saturation", "regional_event", f"{member}s", "total"
     )
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from darkhours.concurrency import together
 from darkhours.errors import StoreStateError
+from darkhours.operators.cleaning import cleaning_counters
 from darkhours.operators.dimensions import municipalities
 from darkhours.operators.validation import require_loadable
 from darkhours.plans.detect import detect_periods
 from darkhours.plans.history import ReleaseHistory
 from darkhours.plans.loading import Counters, upsert_municipalities
+from darkhours.sources.frames import union_all
 from darkhours.sources.store import Store
 
 
@@ -30,33 +32,43 @@ def backfill(store: Store, history: ReleaseHistory, state_prefixes: DataFrame) -
         upsert_municipalities(store, municipalities(facts, state_prefixes))
         return facts.count()
 
+    published = union_all(
+        release.rows.select("started_at", "ended_at", "period") for release in history.releases
+    )
     checks = [partial(require_loadable, release, state_prefixes) for release in history.releases]
     with store.ledger.start(history.releases[-1]) as run:
         together(store.spark, *checks, lambda: history.facts)
-        inserted, counters = together(
-            store.spark, store_facts, lambda: _store_results(store, history, run.id)
+        inserted, cleaned, results = together(
+            store.spark,
+            store_facts,
+            lambda: cleaning_counters(published, history.loads, rules=history.rules).first(),
+            lambda: _store_results(store, history, run.id),
         )
-        run.succeed(**counters, inserted=inserted)
+        run.succeed(**cleaned.asDict(), inserted=inserted, **results)
 
 
 def publish_results(store: Store, history: ReleaseHistory) -> None:
     """Store everything but the facts, as a new run, where the release files stay the archive.
 
     That is enough for every report except the causes and feeders of a drill-down. The releases
-    are taken as they are, without validation.
+    are taken as they are, without validation, and the run counts no cleaned or merged rows.
     """
     if store.facts.partitions():
         raise StoreStateError("The store holds facts; merge releases with ingest instead")
     with store.ledger.start(history.releases[-1]) as run:
-        run.succeed(**_store_results(store, history, run.id))
+        rows_read, results = together(
+            store.spark,
+            lambda: sum(release.raw.count() for release in history.releases),
+            lambda: _store_results(store, history, run.id),
+        )
+        run.succeed(rows_read=rows_read, **results)
 
 
 def _store_results(store: Store, history: ReleaseHistory, run_id: int) -> Counters:
     """Write the dimensions and indicators, and detect the history's periods under review."""
     found_in = F.lit(history.releases[-1].name)
-    rows_read, *_ = together(
+    together(
         store.spark,
-        lambda: sum(release.raw.count() for release in history.releases),
         lambda: store.indicators.write(history.indicators),
         lambda: store.units.write(history.units),
         lambda: store.utilities.write(history.utility_names),
@@ -66,4 +78,4 @@ def _store_results(store: Store, history: ReleaseHistory, run_id: int) -> Counte
         ),
     )
     detected = detect_periods(store, run_id, history.calendar, history.detected, history.rules)
-    return {"rows_read": rows_read, "unit_months": history.calendar.unit_months, **detected}
+    return {"unit_months": history.calendar.unit_months, **detected}

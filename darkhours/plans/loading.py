@@ -45,7 +45,7 @@ def load_release(
     The cleaned rows are not staged. Each table reads just its own few columns of the release, and
     only the facts themselves are shuffled whole.
     """
-    cleaned, span, _ = together(
+    cleaned, *_ = together(
         store.spark,
         lambda: cleaning.clean(release, cutoff),
         lambda: release.span,
@@ -67,15 +67,31 @@ def load_release(
             places = dimensions.municipalities(cleaned, state_prefixes)
             upsert_municipalities(store, materialize(places, "municipalities"))
 
-    merged, registered, counters, *_ = together(
+    counters, registered, *_ = together(
         store.spark,
-        lambda: merge_facts(store, cleaned, span.up_to(cutoff)),
+        lambda: load_facts(store, release, cleaned, cutoff, rules),
         update_counts,
-        lambda: cleaning.cleaning_counters(release.rows, cleaned, cutoff, rules).first(),
         update_names,
         update_places,
     )
-    return {**counters.asDict(), **merged.counts, "reconfigurations": registered}
+    return counters | {"reconfigurations": registered}
+
+
+@scratch_scope()
+def load_facts(
+    store: Store,
+    release: Release,
+    cleaned: DataFrame,
+    cutoff: int | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> Counters:
+    """Merge a release's rows, cleaned up to ``cutoff``, and account for all its other rows."""
+    merged, counters = together(
+        store.spark,
+        lambda: merge_facts(store, cleaned, release.span.up_to(cutoff)),
+        lambda: cleaning.cleaning_counters(release.rows, cleaned, cutoff, rules).first(),
+    )
+    return counters.asDict() | merged.counts
 
 
 def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:

@@ -12,11 +12,12 @@ from darkhours.operators.reports import bulletin, detail, fleets, queue, ranking
 from darkhours.operators.reports.queue import QueueRequest
 from darkhours.plans.history import ReleaseHistory
 from darkhours.plans.stored import StoredHistory
-from darkhours.rules import DEFAULT_RULES, Rules
 
 # One period, several, or None for the latest that has verdicts.
 Periods = int | Collection[int] | None
 
+_UNFILTERED = QueueRequest()
+
 
 class Reports:
     """Reports over a store or straight over releases. Every method returns a DataFrame.
@@ -25,26 +26,20 @@ class Reports:
     ``strict=False`` it gives no rows instead, which suits scheduled extracts.
     """
 
-    def __init__(
-        self,
-        history: StoredHistory | ReleaseHistory,
-        rules: Rules = DEFAULT_RULES,
-        strict: bool = True,
-    ):
+    def __init__(self, history: StoredHistory | ReleaseHistory, strict: bool = True):
         self.history = history
-        self.rules = rules
+        self.rules = history.rules
         self.strict = strict
 
-    def queue(self, request: QueueRequest | None = None, period: Periods = None) -> DataFrame:
+    def queue(self, request: QueueRequest = _UNFILTERED, period: Periods = None) -> DataFrame:
         """A page of the investigation queue: verdicts with names, ``place`` and ``total``."""
-        page = queue.queue_page(self._verdicts(period), request or QueueRequest())
-        return self._named(page)
+        return self._named(queue.queue_page(self._verdicts(period), request))
 
     def queue_by_utility(
-        self, request: QueueRequest | None = None, period: Periods = None
+        self, request: QueueRequest = _UNFILTERED, period: Periods = None
     ) -> DataFrame:
-        """The same page with one row per utility."""
-        page = queue.queue_page(self._verdicts(period), request or QueueRequest())
+        """The same page with one row per utility, which lists its ``unit_ids``."""
+        page = queue.queue_page(self._verdicts(period), request)
         return queue.group_by_utility(page, self.fleets(period))
 
     def queue_items(self, request: QueueRequest | None = None, period: Periods = None) -> DataFrame:
@@ -55,13 +50,23 @@ class Reports:
             rows, position = self.queue(request, period), ["period", "place", "total"]
         return queue.with_item(rows, self.fleets(period)).select(*position, "item.*")
 
-    def regional_blocks(self, period: Periods = None) -> DataFrame:
-        """All alerts, with each regional event as a single entry."""
-        return queue.regional_blocks(self._verdicts(period), self.fleets(period))
+    def queue_groups(
+        self, request: QueueRequest = _UNFILTERED, period: Periods = None
+    ) -> DataFrame:
+        """A page as one document per utility, which holds its ``items``."""
+        page = queue.with_item(self.queue(request, period), self.fleets(period))
+        return queue.group_by_utility(page, self.fleets(period), member="item")
+
+    def regional_blocks(
+        self, request: QueueRequest = _UNFILTERED, period: Periods = None
+    ) -> DataFrame:
+        """All alerts that pass the filters, unpaged, with each regional event as a single entry."""
+        return queue.regional_blocks(request.matching(self._verdicts(period)), self.fleets(period))
 
-    def absences(self, period: Periods = None) -> DataFrame:
-        """Missing units by utility and reason."""
-        return fleets.absence_groups(self._verdicts(period), self.history.utilities)
+    def absences(self, request: QueueRequest = _UNFILTERED, period: Periods = None) -> DataFrame:
+        """All missing units that pass the filters, unpaged, by utility and reason."""
+        matching = request.matching(self._verdicts(period))
+        return fleets.absence_groups(matching, self.history.utilities)
 
     def fleets(self, period: Periods = None) -> DataFrame:
         """How much of each utility's fleet alerts."""

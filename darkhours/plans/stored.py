@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from darkhours.concurrency import computed_once
 from darkhours.operators.versions import newest_runs, served_by
+from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.sources.store import Store
 
 
@@ -15,8 +16,9 @@ class StoredHistory:
     run never shows. A table is pinned at first use; make a new instance to see later runs.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, rules: Rules = DEFAULT_RULES):
         self._store = store
+        self.rules = rules
 
     @computed_once
     def runs(self) -> DataFrame:

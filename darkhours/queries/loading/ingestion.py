@@ -15,7 +15,7 @@ from darkhours.operators.merge import ACTIONS, with_action
 from darkhours.plans.backfill import backfill
 from darkhours.plans.ingest import ingest
 from darkhours.plans.integrity import audit
-from darkhours.plans.loading import load_release, merge_facts
+from darkhours.plans.loading import load_facts, load_release, merge_facts
 from darkhours.queries import inputs
 from darkhours.sources.frames import union_all
 from darkhours.sources.store import Store
@@ -62,8 +62,7 @@ def ingest_cutoff_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = []
     for cutoff in (inputs.CUTOFF_PERIOD, None, None):
         with store.ledger.start(release, cutoff) as run:
-            counts = merge_facts(store, clean(release, cutoff), release.span.up_to(cutoff)).counts
-            run.succeed(**counts, kept=sum(counts.values()))
+            run.succeed(**load_facts(store, release, clean(release, cutoff), cutoff))
         sizes.append(_sizes_after(run.id, stored_facts=store.facts))
     runs = store.ledger.read().join(union_all(sizes), "run_id")
     return runs.select("run_id", "cutoff", "kept", *ACTIONS, "stored_facts")

@@ -62,13 +62,14 @@ def queue_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def queue_by_utility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first full page of each month's queue, grouped by utility."""
     history = inputs.history(spark, data_dir)
-    return Reports(history).queue_by_utility(QueueRequest(size=MAX_PAGE_SIZE), history.detected)
+    groups = Reports(history).queue_by_utility(QueueRequest(size=MAX_PAGE_SIZE), history.detected)
+    return groups.drop("total")
 
 
 def regional_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's alerts, with every regional event collapsed into one ranked block."""
     history = inputs.history(spark, data_dir)
-    return Reports(history).regional_blocks(history.detected)
+    return Reports(history).regional_blocks(period=history.detected)
 
 
 def absence_groups(spark: SparkSession, data_dir: str) -> DataFrame:

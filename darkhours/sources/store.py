@@ -12,7 +12,8 @@ from darkhours.functions.periods import by_period
 from darkhours.sources.ledger import Ledger
 from darkhours.sources.tables import VersionedTable
 
-# Files hold from a few megabytes up to about 128 MB.
+# Files keep every core busy, within a size of a few megabytes up to about 128 MB.
+_TASKS_PER_CORE = 3
 _MIN_FILE_ROWS = 100_000
 _MAX_FILE_ROWS = 4_000_000
 
@@ -74,7 +75,8 @@ def _deal_into_files(rows: DataFrame, period_rows: Mapping[int, int], key: list[
     Each period gets as many equal files as its size calls for. Rows are dealt among them by a hash
     of their unique key, so that neither a giant month nor a giant unit falls to one task.
     """
-    fair_share = sum(period_rows.values()) // rows.sparkSession.sparkContext.defaultParallelism
+    tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    fair_share = sum(period_rows.values()) // tasks
     file_rows = min(max(fair_share, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
     files = {period: size // file_rows + 1 for period, size in period_rows.items()}
     first_file = dict(zip(files, accumulate(files.values(), initial=0)))
