@@ -11,21 +11,18 @@ from darkhours.operators.statistics import summarize
 from darkhours.sources.scratch import materialize
 
 
-def value_counts(rows: DataFrame, *fields: str) -> DataFrame:
-    """Rows per ``field`` and ``field_value``, in one scan. Values are text; null is one of them."""
+def frequencies(rows: DataFrame, *fields: str) -> DataFrame:
+    """Every value of some columns with its rows, share and place, from one scan.
+
+    Values are given as text, and null is one of them.
+    """
     texts = rows.selectExpr(*(f"string({field}) AS {field}" for field in fields))
-    values = texts.unpivot([], list(fields), "field", "field_value")
-    return values.groupBy("field", "field_value").agg(F.expr("count(*) AS row_count"))
-
-
-def ranked_frequencies(counts: DataFrame, *scope: str) -> DataFrame:
-    """Add ``place`` and ``pct`` to :func:`value_counts`, within each field and ``scope``."""
-    group = [*scope, "field"]
-    counts = materialize(counts, "value-counts")
-    totals = counts.groupBy(*group).agg(F.expr("sum(row_count) AS total"))
-    placed = number_rows(counts, group, [F.desc("row_count"), F.asc_nulls_last("field_value")])
-    return look_up(placed, totals, group).selectExpr(
-        *group, "place", "field_value", "row_count", "100 * row_count / total AS pct"
+    values = texts.unpivot([], list(fields), "field", "field_value").groupBy("field", "field_value")
+    counts = materialize(values.agg(F.expr("count(*) AS row_count")), "value-counts")
+    totals = counts.groupBy("field").agg(F.expr("sum(row_count) AS total"))
+    placed = number_rows(counts, ["field"], [F.desc("row_count"), F.asc_nulls_last("field_value")])
+    return look_up(placed, totals, ["field"]).selectExpr(
+        "field", "place", "field_value", "row_count", "100 * row_count / total AS pct"
     )
 
 

@@ -27,10 +27,10 @@ from darkhours.sources.scratch import materialize
 class ReleaseHistory:
     """What a store would hold after loading some releases in order, none of them rejected.
 
-    It suits one-off questions and backfills. Each table is computed on first use. The outages
-    themselves are never copied: summaries of at most one row per unit and month are written to
-    the shared folder, and everything else derives from those. ``periods`` narrows detection to
-    some of the detectable periods.
+    It suits one-off questions and backfills. Each table is computed on first use. The facts stay a
+    view of the release files; summaries of at most one row per unit and month are written to the
+    shared folder, and everything else derives from those. ``periods`` narrows detection to some of
+    the detectable periods.
     """
 
     def __init__(

@@ -7,26 +7,18 @@ from pyspark.sql import functions as F
 
 from darkhours.operators.profiling import keys, structure
 from darkhours.plans.cardinality import KeyCensus
+from darkhours.plans.profile import profile
 from darkhours.queries import inputs
-from darkhours.schemas import OUTAGE_KEY, STAGE_KEY
+from darkhours.schemas import OUTAGE_KEY
 from darkhours.sources.frames import union_all
-from darkhours.sources.layouts import NEW
-from darkhours.sources.releases import Release, per_release
-
-_CANDIDATES = {
-    "code": ["utility_id", "outage_code"],
-    "start": OUTAGE_KEY,
-    "unit": [*OUTAGE_KEY, "unit_id"],
-    "feeder": [*OUTAGE_KEY, "feeder"],
-    "full": STAGE_KEY,
-}
-_NEW_CANDIDATES = {"event": ["utility_id", "event_code", "occurrence_code", "outage_code"]}
+from darkhours.sources.releases import per_release
+
 _ENTITIES = {"utility": ["utility_id"], "unit": ["unit_id"], "feeder": ["utility_id", "feeder"]}
 
 
 def release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release's layout, size and time span."""
-    return per_release(inputs.releases(spark, data_dir), structure.release_profile)
+    return profile(inputs.releases(spark, data_dir), "overview")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +40,7 @@ def key_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column sets identify a raw row, and how many rows share each key."""
-
-    def tested(release: Release) -> DataFrame:
-        candidates = _CANDIDATES | _NEW_CANDIDATES if release.layout is NEW else _CANDIDATES
-        return keys.candidate_keys(release.rows, candidates)
-
-    return per_release(inputs.releases(spark, data_dir), tested)
+    return profile(inputs.releases(spark, data_dir), "keys")
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

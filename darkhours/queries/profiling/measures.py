@@ -1,61 +1,53 @@
 """Lengths, customer counts and the raw monthly series."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.concurrency import for_each
-from darkhours.operators.profiling import customer_counts, series, sketches
+from darkhours.operators.profiling import series
+from darkhours.plans.profile import profile
 from darkhours.queries import inputs
 from darkhours.sources.releases import per_release
 
 
-def _each_year(
-    spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    return per_release(inputs.releases(spark, data_dir), lambda release: profile(release.rows))
-
-
 def duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage lengths in each release, impossible and extreme ones included."""
-    return _each_year(spark, data_dir, series.duration_profile)
+    return profile(inputs.releases(spark, data_dir), "lengths")
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme outage lengths, per utility and for each whole release."""
-    return _each_year(spark, data_dir, sketches.duration_quantiles)
+    return profile(inputs.releases(spark, data_dir), "lengths-by-utility")
 
 
 def affected_over_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an outage affects more customers than its unit has."""
-    check = partial(customer_counts.bound_violations, part="affected", whole="active")
-    return _each_year(spark, data_dir, check)
+    return profile(inputs.releases(spark, data_dir), "bounds")
 
 
 def active_mode_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common, least and greatest customer count of each unit and month."""
-    return _each_year(spark, data_dir, customer_counts.mode_range)
+    return profile(inputs.releases(spark, data_dir), "counts")
 
 
 def active_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady customer counts are within a month and over a year, and who swings most."""
-    return _each_year(spark, data_dir, customer_counts.stability)
+    return profile(inputs.releases(spark, data_dir), "count-stability")
 
 
 def active_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-months whose customer count is more than three times off the unit's usual one."""
-    return _each_year(spark, data_dir, customer_counts.outlier_report)
+    return profile(inputs.releases(spark, data_dir), "count-outliers")
 
 
 def start_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season and the thinly covered edge months of each release."""
-    return series.month_profile(_each_year(spark, data_dir, series.raw_series), "release_name")
+    monthly = per_release(inputs.releases(spark, data_dir), lambda one: series.raw_series(one.rows))
+    return series.month_profile(monthly, "release_name")
 
 
 def dec_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the monthly outage hours per customer of each release are of a believable size."""
-    return _each_year(spark, data_dir, lambda rows: series.dec_quantiles(series.raw_series(rows)))
+    return profile(inputs.releases(spark, data_dir), "dec")
 
 
 def release_comparability(spark: SparkSession, data_dir: str) -> DataFrame:

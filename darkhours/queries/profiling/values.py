@@ -2,25 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhours.functions.domain import municipality_prefix
 from darkhours.operators.profiling import values
+from darkhours.plans.profile import profile
 from darkhours.queries import inputs
 from darkhours.sources.frames import union_all
-from darkhours.sources.layouts import CAUSE_LEVELS, NEW
-from darkhours.sources.releases import Release, per_release
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of each release's category fields, most frequent first."""
-
-    def counted(release: Release) -> DataFrame:
-        if release.layout is NEW:
-            rows = release.rows.withColumn("state_prefix", municipality_prefix())
-            return values.value_counts(rows, "outage_type", "exclusion_reason", "state_prefix")
-        return values.value_counts(release.rows, "outage_type", "motive", "cause")
-
-    counts = per_release(inputs.releases(spark, data_dir), counted)
-    return values.ranked_frequencies(counts, "release_name")
+    return profile(inputs.releases(spark, data_dir), "values")
 
 
 def exclusion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +26,7 @@ def cause_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cause_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of legacy cause spellings, raw and normalized, beside the new cause taxonomy."""
-
-    def counted(release: Release) -> DataFrame:
-        if release.layout is NEW:
-            return values.distinct_counts(release.rows, *CAUSE_LEVELS)
-        causes = values.cause_spellings(release.rows)
-        renamed = causes.withColumnRenamed("normalized", "cause_normalized")
-        return values.distinct_counts(renamed, "cause", "cause_normalized")
-
-    return per_release(inputs.releases(spark, data_dir), counted)
+    return profile(inputs.releases(spark, data_dir), "causes")
 
 
 def municipality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

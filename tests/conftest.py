@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the folders they read and write."""
 
+import json
 import os
 from pathlib import Path
 
 import pytest
 
 from darkhours import Store, read_release, session_builder
+from darkhours.cli import main
 from darkhours.operators.skew import LARGE_GROUP_SETTING
 from darkhours.sources.states import read_state_prefixes
 from tests.builders import write_release
@@ -58,6 +60,19 @@ def make_release(spark, tmp_path_factory):
     return make
 
 
+@pytest.fixture
+def run_command(spark, tmp_path_factory):
+    """Run a command that must succeed, and return the documents it wrote."""
+
+    def run(*arguments) -> list[dict]:
+        output = tmp_path_factory.mktemp("command") / "output"
+        assert main([*map(str, arguments), "--output", str(output)]) == 0
+        texts = [path.read_text("utf-8") for path in sorted(output.glob("*.json"))]
+        return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+    return run
+
+
 @pytest.fixture
 def tiny_group_limit(spark):
     """Treat a few dozen rows as a large group, so that small inputs take the large-group paths."""

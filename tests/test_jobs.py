@@ -1,6 +1,5 @@
 """The jobs end to end on the sample releases: ingest, recovery, reports and the command line."""
 
-import json
 import shutil
 from pathlib import Path
 
@@ -82,9 +81,10 @@ def test_a_restarted_ingest_reaches_the_right_tables(loaded, data_dir):
         assert_matches_sql(rows, connect(data_dir), statement(name))
 
 
-def test_a_backfill_equals_ingesting_one_by_one(spark, loaded, store, history, data_dir):
-    states = inputs.state_prefixes(spark, data_dir)
-    backfill(store, history, states)
+def test_a_backfill_is_sound_and_equals_ingesting(spark, loaded, store, history, data_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(inputs, "new_store", lambda _: store)
+        assert set(tuples(ingestion.backfill_audit(spark, data_dir), "violations")) == {(0,)}
     for name in ("facts", "units", "utilities", "last_submissions", "municipalities", "indicators"):
         assert tuples(store.tables[name].read()) == tuples(loaded.tables[name].read()), name
     at_once, in_turn = (
@@ -93,7 +93,7 @@ def test_a_backfill_equals_ingesting_one_by_one(spark, loaded, store, history, d
     )
     assert at_once == in_turn
     with pytest.raises(StoreStateError):
-        backfill(store, history, states)
+        backfill(store, history, inputs.state_prefixes(spark, data_dir))
 
 
 def test_a_rejected_release_changes_only_the_ledger_and_ends_the_job(own_copy, make_release):
@@ -191,19 +191,20 @@ def test_unknown_periods_and_units_are_errors(loaded):
         reports.unit_detail(-1)
 
 
-def test_the_command_line_serves_reports_and_signals_errors(spark, loaded, tmp_path):
+def test_the_command_line_serves_reports_from_a_store(spark, loaded, run_command, tmp_path):
     def run(*arguments: str) -> list[dict]:
-        output = tmp_path / arguments[0]
-        assert main(["--store", loaded.root, "--output", str(output), *arguments]) == 0
-        texts = [path.read_text("utf-8") for path in sorted(output.glob("*.json"))]
-        return [json.loads(line) for text in texts for line in text.split("\n") if line]
+        return run_command(*arguments, "--store", loaded.root)
 
     (bulletin,) = run("bulletin", "--period", "2026-07")
     assert (bulletin["label"], bulletin["run"]["release_name"]) == ("2026-07", "outages_2026")
-    assert [item["place"] for item in run("queue", "--page", "2", "--size", "3")] == [4, 5, 6]
+    page = run("queue", "--page", "2", "--size", "3")
+    assert [item["place"] for item in page] == [4, 5, 6]
+    groups = run("queue", "--page", "2", "--size", "3", "--view", "utilities")
+    grouped = sorted(item["unit"]["id"] for group in groups for item in group["items"])
+    assert grouped == sorted(item["unit"]["id"] for item in page)
     assert run("periods")[0]["place"] == 1
-    assert main(["--store", loaded.root, "queue", "--period", "2020-01"]) == 1
-    assert main(["--store", loaded.root, "export", str(tmp_path / "csv")]) == 0
+    assert main(["queue", "--store", loaded.root, "--period", "2020-01"]) == 1
+    run("export", str(tmp_path / "csv"))
     counts = read_export(spark, str(tmp_path / "csv")).customers
     assert tuples(counts) == tuples(loaded.customers.read(), *counts.columns)
 

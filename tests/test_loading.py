@@ -1,6 +1,7 @@
 """Merging facts and dimensions into a store."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,7 +9,7 @@ from darkhours import ReleaseHistory
 from darkhours.errors import UnknownState
 from darkhours.operators.cleaning import clean
 from darkhours.operators.dimensions import municipalities
-from darkhours.plans import loading
+from darkhours.plans import aggregate, loading
 from darkhours.sources.layouts import LEGACY, NEW
 from tests.builders import lookup, outage, tuples
 
@@ -63,6 +64,21 @@ def test_a_moved_fact_leaves_its_old_period_and_no_other_is_rewritten(store, mak
     assert store.superseded_paths() == [f"{store.facts.path}/version=1/period=202611"]
 
 
+def test_a_refresh_sums_only_the_periods_that_changed(store, make_release, monkeypatch):
+    bystander = outage("bystander", start=JANUARY)
+    first = make_release(NEW, [bystander, outage("moved", declared_month=11)])
+    merge(store, first)
+    loading.upsert_units(store, ReleaseHistory([first]).namings)
+    assert aggregate.refresh_indicators(store).periods == (202601, 202611)
+
+    merge(store, make_release(NEW, [bystander, outage("moved", affected=30)]))
+    rollup = Mock(wraps=aggregate.rollup)
+    monkeypatch.setattr(aggregate, "rollup", rollup)
+    aggregate.refresh_indicators(store)
+    assert tuples(rollup.call_args.args[0], "outage_code") == [("moved",)]
+    assert lookup(store.indicators.read(), "period", "customer_hours") == {202601: 10, 202603: 30}
+
+
 def test_one_legacy_correction_renumbers_its_sibling_stages(store, make_release):
     merge(store, make_release(LEGACY, [outage(affected=count) for count in (1, 2, 3)]))
     corrected = make_release(LEGACY, [outage(affected=count) for count in (1, 9, 3)])
