@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames. None of them changes a stored table.
+
+Most are lazy. Those that must first size up their groups, or that read a result twice, run small
+jobs when they are called and may write to the session's shared folder.
+"""

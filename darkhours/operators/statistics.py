@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.functions.arrays import sorted_quantile
-from darkhours.operators.skew import MAX_BROADCAST_ROWS, GroupSizes
+from darkhours.operators.skew import MAX_BROADCAST_ROWS, GroupSizes, look_up
+from darkhours.sources.scratch import materialize
 
 Quantiles = Mapping[str, tuple[str, float]]
 
@@ -55,17 +56,20 @@ def _with_brackets(
         fractions = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
         sketched = F.percentile_approx(column, fractions, _SKETCH_ACCURACY)
         bounds.append(F.when(F.count(column) > sizes.limit, sketched).alias(name))
-    brackets = (
+    sketched_groups = (
         rows.where(sizes.is_large())
         .groupBy(*keys)
         .agg(F.struct(*bounds).alias("_brackets"), F.expr("count(*) AS _size"))
         .where(f"_size > {sizes.limit}")
         .drop("_size")
     )
+    # A sketch depends on the order of its input, and every task must see the same bounds.
+    brackets = materialize(sketched_groups, "brackets")
     if not keys:
         return rows.withColumn("_brackets", brackets.scalar())
-    are_few = sizes.total // sizes.limit <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(brackets) if are_few else brackets, list(keys), "left")
+    if sizes.total // sizes.limit <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(brackets), list(keys), "left")
+    return look_up(rows, brackets, keys, "left")
 
 
 def _bracketed_quantile(name: str, value: str, fraction: float) -> Column:

@@ -43,10 +43,12 @@ def values(spark, groups, tmp_path_factory):
     return spark.read.parquet(path)
 
 
-@pytest.fixture(params=["ordinary", "large"])
-def either_path(request):
-    if request.param == "large":
+@pytest.fixture(params=["ordinary", "large", "too many to broadcast"])
+def every_path(request, monkeypatch):
+    if request.param != "ordinary":
         request.getfixturevalue("tiny_group_limit")
+    if request.param == "too many to broadcast":
+        monkeypatch.setattr("darkhours.operators.statistics.MAX_BROADCAST_ROWS", 0)
 
 
 def numbered(groups: dict) -> Counter:
@@ -69,7 +71,7 @@ def test_nothing_is_large_in_small_data(values):
     assert GroupSizes.of(values, ["key"]).is_large() is None
 
 
-def test_rows_are_numbered_in_order(values, groups, either_path):
+def test_rows_are_numbered_in_order(values, groups, every_path):
     result = number_rows(values, ["key"], [F.desc_nulls_last("value")])
     assert Counter(map(tuple, result.collect())) == numbered(groups)
 
@@ -116,7 +118,7 @@ def exact_quantiles(group: list) -> list:
     return [pytest.approx(numpy.quantile(known, part), rel=1e-12) for part in FRACTIONS.values()]
 
 
-def test_group_quantiles_are_exact(values, groups, either_path):
+def test_group_quantiles_are_exact(values, groups, every_path):
     wanted = {name: ("value", fraction) for name, fraction in FRACTIONS.items()}
     result = summarize(values, ["key"], wanted, F.count("*")).collect()
     assert len(result) == len(groups)
@@ -125,7 +127,7 @@ def test_group_quantiles_are_exact(values, groups, either_path):
         assert quantiles == exact_quantiles(groups[key]), key
 
 
-def test_overall_quantiles_are_exact(values, groups, either_path):
+def test_overall_quantiles_are_exact(values, groups, every_path):
     wanted = {name: ("value", fraction) for name, fraction in FRACTIONS.items()}
     everything = [value for group in groups.values() for value in group]
     assert list(summarize(values, [], wanted).first()) == exact_quantiles(everything)
