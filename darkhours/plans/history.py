@@ -143,9 +143,8 @@ class ReleaseHistory:
     @computed_once
     def detections(self) -> DataFrame:
         """The verdicts of the periods under review."""
-        verdicts = detection.detect(
-            self.timelines, self.seasonal_index, self.reconfigurations, self.rules
-        )
+        timelines, index = together(self.spark, lambda: self.timelines, lambda: self.seasonal_index)
+        verdicts = detection.detect(timelines, index, self.reconfigurations, self.rules)
         return materialize(verdicts, "detections").selectExpr("bigint(NULL) AS run_id", "*")
 
     @property

@@ -43,8 +43,15 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.new_store(spark)
     publish_results(store, inputs.history(spark, data_dir))
     return StoredHistory(store).detections.select(
-        *("period", "unit_id", "utility_id", "status", "severity", "absence_reason"),
-        *("affected", "dec_approx", "dec_norm"),
+        "period",
+        "unit_id",
+        "utility_id",
+        "status",
+        "severity",
+        "absence_reason",
+        "affected",
+        "dec_approx",
+        "dec_norm",
     )
 
 

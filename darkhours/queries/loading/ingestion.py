@@ -30,10 +30,21 @@ def ingest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     with _rejection_logged():
         ingest(store, inputs.releases(spark, data_dir), inputs.state_prefixes(spark, data_dir))
     return store.ledger.read().select(
-        *("run_id", "release_name", "layout", "status"),
-        *("rows_read", "undated", "duplicates", "null_feeder", "bad_municipality", "long_duration"),
+        "run_id",
+        "release_name",
+        "layout",
+        "status",
+        "rows_read",
+        "undated",
+        "duplicates",
+        "null_feeder",
+        "bad_municipality",
+        "long_duration",
         *ACTIONS,
-        *("unit_months", "periods_detected", "alerts", "absent_utilities"),
+        "unit_months",
+        "periods_detected",
+        "alerts",
+        "absent_utilities",
     )
 
 
@@ -81,8 +92,15 @@ def ingest_rejected_release(spark: SparkSession, data_dir: str) -> DataFrame:
         store.ledger.read()
         .join(union_all(sizes), "run_id")
         .select(
-            *("run_id", "release_name", "status", "broken_rules", "inserted", "updated"),
-            *("stored_facts", "stored_units", "error"),
+            "run_id",
+            "release_name",
+            "status",
+            "broken_rules",
+            "inserted",
+            "updated",
+            "stored_facts",
+            "stored_units",
+            "error",
         )
     )
 
@@ -120,8 +138,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a store from all years in one run, and count the breaches of every table constraint."""
     store = inputs.new_store(spark)
-    with _rejection_logged():
-        backfill(store, inputs.history(spark, data_dir), inputs.state_prefixes(spark, data_dir))
+    backfill(store, inputs.history(spark, data_dir), inputs.state_prefixes(spark, data_dir))
     return audit(store)
 
 

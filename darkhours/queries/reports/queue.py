@@ -23,9 +23,17 @@ def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     pages = {name: reports.queue(wanted, inputs.REPORT_PERIOD) for name, wanted in requests.items()}
     return stack("request", pages).selectExpr(
-        *("request", "bigint(place) AS place", "total"),
-        *("unit_id", "unit_name", "utility_id", "utility_code"),
-        *("status", "severity", "affected", "dec_approx"),
+        "request",
+        "bigint(place) AS place",
+        "total",
+        "unit_id",
+        "unit_name",
+        "utility_id",
+        "utility_code",
+        "status",
+        "severity",
+        "affected",
+        "dec_approx",
     )
 
 

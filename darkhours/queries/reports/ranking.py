@@ -24,6 +24,17 @@ def utility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     history = inputs.named_history(spark, data_dir)
     worst = Reports(history).ranking(list(ranking.RANKING_ORDERS), period=history.detected)
     return worst.select(
-        *("period", "sort_by", "place", "utility_id", "utility_code", "units"),
-        *("median_dec", "median_fec", "change_pct", "overlap", "high", "moderate", "saturation"),
+        "period",
+        "sort_by",
+        "place",
+        "utility_id",
+        "utility_code",
+        "units",
+        "median_dec",
+        "median_fec",
+        "change_pct",
+        "overlap",
+        "high",
+        "moderate",
+        "saturation",
     )

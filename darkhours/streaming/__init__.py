@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while new-layout files arrive.
 
 Corrections come months late, so there is no watermark and no row is ever too late. State lives in
-stored tables instead, and each batch recomputes the start months that it touches from the best
-copies seen so far. The result therefore does not depend on order, batch boundaries or replays.
+stored tables instead: each batch logs its outages, looks up their earlier copies, and revises the
+job's tables for those outages alone. Order, batch boundaries and replays do not change the result.
 """
