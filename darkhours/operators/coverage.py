@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.functions.periods import period_array
+from darkhours.functions.periods import by_period, in_periods, period_array
 from darkhours.rules import DEFAULT_RULES, Rules
 
 
@@ -25,12 +25,12 @@ class Calendar:
     @classmethod
     def of(cls, unit_months: DataFrame, rules: Rules = DEFAULT_RULES) -> "Calendar":
         """The calendar of any table with one row per unit and period."""
-        sizes = unit_months.groupBy("period").agg(F.expr("count(*) AS units"))
-        months = sorted(_with_coverage(sizes, rules).collect(), key=lambda month: month.period)
+        units = dict(sorted(unit_months.groupBy("period").count().collect()))
+        enough = rules.min_period_coverage * max(units.values(), default=0)
         return cls(
-            units={month.period: month.units for month in months},
-            covered=tuple(month.period for month in months if month.period_covered),
-            detectable=tuple(month.period for month in months if month.detectable),
+            units=units,
+            covered=tuple(period for period, count in units.items() if count >= enough),
+            detectable=tuple(units)[rules.min_baseline_points :],
         )
 
     @property
@@ -43,42 +43,28 @@ class Calendar:
         """The rows of all periods."""
         return sum(self.units.values())
 
+    @property
+    def most_units(self) -> int:
+        """The rows of the fullest period."""
+        return max(self.units.values(), default=0)
+
     def detectable_in(self, year: int | None) -> tuple[int, ...]:
         """The detectable periods of one year, or of all years if it is None."""
         return tuple(period for period in self.detectable if year in (None, period // 100))
 
 
-def _with_coverage(periods: DataFrame, rules: Rules) -> DataFrame:
-    """Compare periods with each other. The windows see one row per period."""
-    return periods.selectExpr(
-        "*",
-        "units / max(units) OVER () AS coverage",
-        "row_number() OVER (ORDER BY period) - 1 AS earlier_periods",
-    ).selectExpr(
-        "*",
-        f"coverage >= {rules.min_period_coverage} AS period_covered",
-        f"earlier_periods >= {rules.min_baseline_points} AS detectable",
-    )
-
-
-def period_coverage(indicators: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def period_coverage(indicators: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per period: its size against the fullest period, its unusable rows, its history."""
-    sizes = indicators.groupBy("period").agg(
+    earlier_periods = {period: position for position, period in enumerate(calendar.periods)}
+    return indicators.groupBy("period").agg(
         F.expr("count(*) AS units"),
         F.expr("count(DISTINCT utility_id) AS utilities"),
+        F.expr(f"count(*) / {calendar.most_units} AS coverage"),
+        in_periods("period", calendar.covered).alias("period_covered"),
         F.expr("count_if(active_outlier) AS outlier_units"),
         F.expr("count_if(dec_approx IS NULL) AS units_without_dec"),
-    )
-    return _with_coverage(sizes, rules).select(
-        "period",
-        "units",
-        "utilities",
-        "coverage",
-        "period_covered",
-        "outlier_units",
-        "units_without_dec",
-        "earlier_periods",
-        "detectable",
+        by_period(earlier_periods).alias("earlier_periods"),
+        in_periods("period", calendar.detectable).alias("detectable"),
     )
 
 

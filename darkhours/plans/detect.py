@@ -49,8 +49,8 @@ def _store_verdicts(
         lambda: unit_timelines(indicators, calendar, periods, rules),
     )
     verdicts = detect(timelines, index, store.reconfigurations.read(), rules)
-    sizes = {period: calendar.units.get(period, 0) for period in periods}
-    store.write_verdicts(run_id, verdicts, index, sizes)
+    # Absent units get a verdict too, so even a thin period has about as many as the fullest.
+    store.write_verdicts(run_id, verdicts, index, dict.fromkeys(periods, calendar.most_units))
 
 
 def _counters(store: Store, run_id: int, periods: Collection[int]) -> dict[str, int]:

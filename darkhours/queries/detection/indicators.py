@@ -34,7 +34,8 @@ def indicator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and usable each month is, and whether it has enough history for detection."""
-    return coverage.period_coverage(inputs.history(spark, data_dir).indicators)
+    history = inputs.history(spark, data_dir)
+    return coverage.period_coverage(history.indicators, history.calendar)
 
 
 def submission_failures(spark: SparkSession, data_dir: str) -> DataFrame:
