@@ -83,11 +83,21 @@ def _earlier(rng: random.Random, rows: list[dict]) -> list[dict]:
     return [row | rng.choice(changes) for row in rows[: len(rows) * 3 // 4] if rng.random() < 0.9]
 
 
-def write_rough_data(folder: Path, seed: int = 1) -> None:
-    """Write every outage table and the state prefixes."""
+def _keeps_the_rules(row: dict) -> bool:
+    in_a_known_state = row["municipality"] != 9_999_999
+    has_one_owner = row["utility_id"] == _owner(row["unit_id"])
+    return in_a_known_state and has_one_owner and 1 <= row["declared_month"] <= 12
+
+
+def write_rough_data(folder: Path, seed: int = 1, loadable: bool = False) -> None:
+    """Write every outage table and the state prefixes.
+
+    With ``loadable``, only the faulty publication breaks the rules that stop an ingest.
+    """
     rng = random.Random(seed)
     years = {2024: _year(rng, 2024, 12), 2025: _year(rng, 2025, 12), 2026: _year(rng, 2026, 8)}
-    for year, rows in years.items():
+    for year, published in years.items():
+        rows = list(filter(_keeps_the_rules, published)) if loadable else published
         layout = NEW if year == 2026 else LEGACY
         write_release(folder / f"outages_{year}.parquet", layout, rows)
         write_release(folder / f"outages_{year}_prior.parquet", layout, _earlier(rng, rows))

@@ -1,4 +1,4 @@
-"""The jobs end to end on the sample releases: ingest, recovery, reports and the command line."""
+"""The jobs end to end on rough releases: ingest, recovery, reports and the command line."""
 
 import shutil
 from pathlib import Path
@@ -27,11 +27,14 @@ from darkhours.sources.layouts import NEW
 from tests.builders import lookup, outage, tuples
 from tests.comparison import assert_matches_sql, connect
 from tests.plans import executed_plan
+from tests.rough_data import write_rough_data
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+def data_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_data(folder, seed=4, loadable=True)
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -75,11 +78,25 @@ def test_a_restarted_ingest_reaches_the_right_tables(loaded, data_dir):
         "unit_dimension": loaded.units.read(),
         "monthly_active_customers": loaded.customers.read(),
         "aggregate_indicators": loaded.indicators.read(),
-        "unit_reconfigurations": loaded.reconfigurations.read().drop("release_name"),
     }
     for name, rows in tables.items():
         assert_matches_sql(rows, connect(data_dir), statement(name))
 
+    as_first_found = f"""
+        SELECT DISTINCT ON (unit_id, period) * EXCLUDE (history)
+        FROM ({statement("reconfigurations_by_history")})
+        WHERE history IN ('first', 'legacy', 'yearly')
+        ORDER BY list_position(['first', 'legacy', 'yearly'], history)"""
+    register = loaded.reconfigurations.read().drop("note", "release_name")
+    assert assert_matches_sql(register, connect(data_dir), as_first_found) > 0
+
+
+def test_the_run_after_a_restart_counts_as_if_nothing_had_happened(loaded, data_dir):
+    expected = f"SELECT * EXCLUDE (run_id) FROM ({statement('ingest_releases')}) WHERE run_id = 3"
+    connection = connect(data_dir)
+    last_run = loaded.ledger.read().where("run_id = 4").select(*connection.sql(expected).columns)
+    assert assert_matches_sql(last_run, connection, expected) == 1
+
 
 def test_a_backfill_is_sound_and_equals_ingesting(spark, loaded, store, history, data_dir):
     with pytest.MonkeyPatch.context() as patch:
@@ -223,14 +240,14 @@ def test_the_rejection_scenario_agrees_with_a_plain_merge(spark, data_dir):
 
 
 def test_the_restart_scenario_agrees_with_a_real_interruption(spark, data_dir, loaded):
-    def of_run(run_id: int) -> tuple:
-        run = loaded.ledger.read().where(f"run_id = {run_id}").first()
-        detections = loaded.detections.read().where(f"run_id <= {run_id}").count()
-        return run.kept, run.unit_months, detections
+    def of_run(run_id: int) -> tuple[int, int]:
+        unit_months = lookup(loaded.ledger.read(), "run_id", "unit_months")[run_id]
+        return unit_months, loaded.detections.read().where(f"run_id <= {run_id}").count()
 
-    (first, *before), (second, *after) = of_run(1), of_run(3)
+    by_history = f"SELECT history, count(*) FROM ({statement('facts_by_history')}) GROUP BY ALL"
+    facts = dict(connect(data_dir).sql(by_history).fetchall())
     assert tuples(ingestion.ingest_restart_after_stop(spark, data_dir)) == [
-        (1, True, first, 0, first, *before),
-        (2, False, 0, 0, first + second, *before),
-        (3, True, 0, 0, first + second, *after),
+        (1, True, facts["first"], 0, facts["first"], *of_run(1)),
+        (2, False, 0, 0, facts["legacy"], *of_run(1)),
+        (3, True, 0, 0, facts["legacy"], *of_run(3)),
     ]
