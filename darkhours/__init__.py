@@ -13,6 +13,7 @@ from darkhours.plans.stored import StoredHistory
 from darkhours.rules import Rules
 from darkhours.session import session_builder
 from darkhours.sources.releases import read_release, read_releases
+from darkhours.sources.states import read_state_prefixes
 from darkhours.sources.store import Store
 
 __all__ = [
@@ -29,6 +30,7 @@ __all__ = [
     "publish_results",
     "read_release",
     "read_releases",
+    "read_state_prefixes",
     "rebuild_indicators",
     "redetect",
     "session_builder",
