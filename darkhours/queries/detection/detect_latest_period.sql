@@ -1,4 +1,4 @@
--- Holds wherever the latest covered period has twelve periods before it.
+-- Holds only where the latest covered period has twelve periods before it.
 -- uses: detect_anomalies, period_coverage
 SELECT period, coalesce(severity, status) AS outcome, count(*) AS units
 FROM detect_anomalies

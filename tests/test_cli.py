@@ -4,6 +4,7 @@ import pytest
 
 from darkhours.cli import main
 from darkhours.sources.layouts import LEGACY, NEW
+from darkhours.streaming.arrivals import Inbox
 from tests.builders import outage
 
 
@@ -23,6 +24,18 @@ def test_a_dry_run_honours_the_cutoff(run_command, make_release, store):
     assert (counters["past_cutoff"], counters["kept"]) == (1, 0)
 
 
+def test_a_store_can_be_filled_rebuilt_and_tidied(run_command, make_release, store, capsys):
+    release = make_release(NEW, [outage(municipality=3_550_308), outage()])
+    (run,) = run_command("backfill", release.path, "--store", store.root)
+    assert (run["rows_read"], run["duplicates"], run["inserted"]) == (2, 1, 1)
+    run_command("aggregate", "--store", store.root)
+    run_command("superseded", "--store", store.root)
+    assert capsys.readouterr().out.split() == [
+        f"{store.ledger.table.path}/version=1/run_id=1",
+        f"{store.indicators.path}/version=1",
+    ]
+
+
 def test_any_release_can_be_profiled(run_command, make_release):
     release = make_release(LEGACY, [outage(), outage(seconds=61)], "sample")
     (repeats,) = run_command("profile", release.path, "--show", "repeats")
@@ -43,6 +56,12 @@ def test_a_stream_catches_up_and_stops(run_command, make_release, tmp_path):
     assert (totals["events"], totals["customer_hours"]) == (2, 20)
 
 
+def test_a_fact_stream_follows_its_inbox(spark, run_command, make_release, tmp_path):
+    Inbox(spark, str(tmp_path / "inbox")).deliver(make_release(NEW, [outage()], "march"))
+    (fact,) = run_command("follow-facts", tmp_path / "inbox", "--state", tmp_path / "state")
+    assert (fact["outage_code"], fact["release_name"]) == ("A", "march")
+
+
 @pytest.mark.parametrize("arguments", [[], ["queue"], ["queue", "--store", "x", "--period", "7"]])
 def test_bad_arguments_end_in_a_usage_error(arguments):
     with pytest.raises(SystemExit, match="2"):

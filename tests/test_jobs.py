@@ -219,6 +219,12 @@ def test_the_command_line_serves_reports_from_a_store(spark, loaded, run_command
     groups = run("queue", "--page", "2", "--size", "3", "--view", "utilities")
     grouped = sorted(item["unit"]["id"] for group in groups for item in group["items"])
     assert grouped == sorted(item["unit"]["id"] for item in page)
+    blocks = run("queue", "--period", "2026-07", "--view", "blocks")
+    assert sum(block["units"] for block in blocks) == bulletin["changes"]["alerts"] > 0
+    absences = run("queue", "--period", "2026-07", "--view", "absences")
+    assert sum(group["units"] for group in absences) == bulletin["coverage"]["absent"] > 0
+    assert [row["place"] for row in run("ranking", "--period", "2026-06", "--limit", "2")] == [1, 2]
+    assert [document["unit"]["id"] for document in run("unit", "0")] == [0]
     assert run("periods")[0]["place"] == 1
     assert main(["queue", "--store", loaded.root, "--period", "2020-01"]) == 1
     run("export", str(tmp_path / "csv"))
