@@ -4,32 +4,35 @@ A written table cuts the lineage, outlives any executor, can be read column by c
 true size from which Spark decides whether a join may broadcast it.
 """
 
+import re
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.errors import MissingSharedFolder
 from darkhours.sources.folders import WITHOUT_SUCCESS_FILE, Folder
 
-_choosing_folder = threading.Lock()
+Materializer = Callable[[DataFrame, str], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
-    with _choosing_folder:
-        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if named:
-            return named
-        if not context.master.startswith("local"):
-            raise MissingSharedFolder("Set spark.checkpoint.dir to a folder all executors reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="darkhours-"))
-        return context.getCheckpointDir()
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise MissingSharedFolder("Set spark.checkpoint.dir to a folder all executors reach")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='darkhours-')}"
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
@@ -55,24 +58,32 @@ class _Intermediate(Folder):
 _scoped_tables: ContextVar[list[_Intermediate] | None] = ContextVar("scoped_tables", default=None)
 
 
+def _write_into(scope: list[_Intermediate] | None, rows: DataFrame, label: str) -> DataFrame:
+    table = _Intermediate(rows, label)
+    if scope is not None:
+        scope.append(table)
+    return table.rows
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once for several readers.
 
     The copy lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    table = _Intermediate(rows, label)
-    if (scope := _scoped_tables.get()) is not None:
-        scope.append(table)
-    return table.rows
+    return _write_into(_scoped_tables.get(), rows, label)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables that a block, or a decorated function, materializes when it ends."""
+def scratch_scope() -> Iterator[Materializer]:
+    """Remove the tables that a block, or a decorated function, materializes when it ends.
+
+    It yields a :func:`materialize` for results that must outlast the block.
+    """
     tables = []
+    keep = partial(_write_into, _scoped_tables.get())
     outer = _scoped_tables.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(outer)
         for table in tables:
