@@ -12,10 +12,25 @@ class UnknownLayout(DarkhoursError):
 
 
 class RejectedRelease(DarkhoursError):
-    """A release breaks a rule that must stop its load."""
-
-    def __init__(self, release_name: str, violations: Mapping[str, int]):
-        self.violations = dict(sorted(violations.items()))
+    """A release breaks a rule that must stop its load.
+
+    ``damaged_columns`` names the published columns that are missing, with 0, or that hold values
+    which do not fit their type, with the number of those. Each is one of the ``violations`` too.
+    """
+
+    def __init__(
+        self,
+        release_name: str,
+        violations: Mapping[str, int],
+        damaged_columns: Mapping[str, int] | None = None,
+    ):
+        self.release_name = release_name
+        self.damaged_columns = dict(damaged_columns or {})
+        damage = {
+            f"{'bad_value' if count else 'missing_column'}:{column}": count or 1
+            for column, count in self.damaged_columns.items()
+        }
+        self.violations = dict(sorted({**violations, **damage}.items()))
         breaches = ", ".join(f"{rule} ({count})" for rule, count in self.violations.items())
         super().__init__(f"{release_name} breaks these rules: {breaches}")
 
@@ -38,3 +53,7 @@ class NotFound(DarkhoursError, LookupError):
 
 class MissingSharedFolder(DarkhoursError):
     """A cluster session names no folder that all executors can reach."""
+
+
+class NoConvergence(DarkhoursError):
+    """A model's fit was stopped before it had settled."""

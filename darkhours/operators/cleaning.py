@@ -11,7 +11,7 @@ from darkhours.functions.times import clock_minutes, elapsed_minutes, is_dated
 from darkhours.operators.numbering import drop_repeats, number_rows
 from darkhours.operators.skew import GroupSizes
 from darkhours.rules import DEFAULT_RULES, Rules
-from darkhours.schemas import FACTS, OUTAGE_KEY, STAGE_KEY, column_names
+from darkhours.schemas import FACTS, OUTAGE_KEY, STAGE_KEY, UNIT_MONTH_KEY, column_names
 from darkhours.sources.layouts import CAUSE_LEVELS, LEGACY, NEW
 from darkhours.sources.releases import Release
 
@@ -28,6 +28,8 @@ CLEANED_COLUMNS = [
     "bad_municipality",
 ]
 
+KEPT_COUNTERS = ("kept", "null_feeder", "bad_municipality", "long_duration")
+
 _STAGE_ORDER = ("ended_at", "affected", "active", "outage_type", "cause")
 
 
@@ -112,6 +114,26 @@ def _as_cleaned(rows: DataFrame, *keep: str, **by_layout: Column) -> DataFrame:
     return rows.withColumns(by_layout).withColumns(derived).selectExpr(*CLEANED_COLUMNS, *keep)
 
 
+def _kept_counters(rules: Rules) -> list[Column]:
+    return [
+        F.expr("count(*) AS kept"),
+        F.expr("count_if(null_feeder) AS null_feeder"),
+        F.expr("count_if(bad_municipality) AS bad_municipality"),
+        F.count_if(clock_minutes() > rules.long_outage_minutes).alias("long_duration"),
+    ]
+
+
+def digest(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What cleaned rows say about units, utilities and places, with the :data:`KEPT_COUNTERS`.
+
+    Outages repeat these values, so the result is about as small as the unit-month table, and all
+    dimensions can be made from it without reading the release again.
+    """
+    names = ("unit_name", "utility_code", "utility_name")
+    statements = cleaned.groupBy(*UNIT_MONTH_KEY, "utility_id", *names, "active", "municipality")
+    return statements.agg(*_kept_counters(rules))
+
+
 def cleaning_counters(
     rows: DataFrame, cleaned: DataFrame, cutoff: int | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -125,12 +147,7 @@ def cleaning_counters(
         F.count_if(is_dated()).alias("dated"),
         F.count_if(is_loadable(cutoff)).alias("loadable"),
     )
-    after = cleaned.agg(
-        F.expr("count(*) AS kept"),
-        F.expr("count_if(null_feeder) AS null_feeder"),
-        F.expr("count_if(bad_municipality) AS bad_municipality"),
-        F.count_if(clock_minutes() > rules.long_outage_minutes).alias("long_duration"),
-    )
+    after = cleaned.agg(*_kept_counters(rules))
     return before.unionByName(after, allowMissingColumns=True).selectExpr(
         "max(rows_read) AS rows_read",
         "max(rows_read) - max(dated) AS undated",

@@ -12,14 +12,18 @@ from darkhours.operators.statistics import most_frequent
 from darkhours.rules import DEFAULT_RULES, Rules
 
 
-def monthly_customers(loads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def monthly_customers(
+    loads: DataFrame, rules: Rules = DEFAULT_RULES, outages: str = "1"
+) -> DataFrame:
     """One ``active`` count per unit and period, flagged if it is far from the year's median.
 
     Every outage repeats its unit's count, and the copies disagree, so the most frequent one is
-    taken. Each release is judged alone, and the last one that gives a unit-month wins.
+    taken. Each release is judged alone, and the last one that gives a unit-month wins. If a row
+    stands for several outages, ``outages`` names the column that counts them.
     """
     unit_month = ["unit_id", "load_order", "period"]
-    frequencies = loads.where("active IS NOT NULL").groupBy(*unit_month, "active").count()
+    given = loads.where("active IS NOT NULL").groupBy(*unit_month, "active")
+    frequencies = given.agg(F.expr(f"sum({outages}) AS count"))
     monthly = frequencies.groupBy(*unit_month).agg(most_frequent("active", "count").alias("active"))
     unit_year = Window.partitionBy("unit_id", "load_order", calendar_year("period"))
     is_outlier = is_far_from("active", "year_median", rules.active_outlier_ratio)

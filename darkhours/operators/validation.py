@@ -1,14 +1,24 @@
 """The rules that a release must keep before it may change any table."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import RejectedRelease
 from darkhours.functions.domain import is_valid_municipality
+from darkhours.functions.periods import period_of
 from darkhours.functions.times import is_dated
 from darkhours.operators.dimensions import with_state
 from darkhours.sources.layouts import LEGACY
-from darkhours.sources.releases import Release
+from darkhours.sources.releases import Release, Span
+
+
+class Inspection(NamedTuple):
+    """What the check of a sound release has counted on the way."""
+
+    rows_read: int
+    span: Span
 
 
 def release_violations(release: Release, state_prefixes: DataFrame) -> DataFrame:
@@ -18,8 +28,50 @@ def release_violations(release: Release, state_prefixes: DataFrame) -> DataFrame
     ``shared_unit`` counts units under several utilities; the rest count rows. One scan serves
     all rules, because the row counts are summed per unit on the way.
     """
+    breaches = _breaches()
+    counts = [F.count_if(breach).alias(rule) for rule, breach in breaches.items()]
+    per_unit = _checked_rows(release, state_prefixes).groupBy("unit_id").agg(*counts, _is_shared())
+    rules = [*breaches, "shared_unit"]
+    totals = per_unit.agg(*map(_total, rules))
+    judged = totals.withColumn("loadable", F.expr(f"{' + '.join(rules)} = 0"))
+    listed = judged.unpivot("loadable", rules, "rule", "violations")
+    return listed.select("rule", "violations", "loadable")
+
+
+def require_loadable(release: Release, state_prefixes: DataFrame) -> Inspection:
+    """Raise :class:`~darkhours.errors.RejectedRelease` unless the release is fit to be loaded.
+
+    It must keep the rules of :func:`release_violations`, have every column that a load uses, and
+    hold no value there that its type cannot take. All this takes one scan.
+    """
+    misfits = list(release.layout.misfits(release.as_published))
+    breaches = _breaches()
+    start_month = F.when(is_dated(), period_of("started_at"))
+    rows = _checked_rows(release, state_prefixes).withColumns(breaches)
+    months = ["start_month", "period"]
+    groups = rows.withColumn("start_month", start_month).groupingSets(
+        [["unit_id"], months], "unit_id", *months
+    )
+    counts = [F.count_if(name).alias(name) for name in (*breaches, *misfits)]
+    cells = groups.agg(
+        F.grouping("unit_id").alias("by_month"), F.count("*").alias("size"), *counts, _is_shared()
+    )
+    counted = [*breaches, *misfits, "shared_unit", "size"]
+    sums = cells.groupBy("by_month", *months).agg(*map(_total, counted)).collect()
+
+    totals = {name: sum(row[name] for row in sums if not row.by_month) for name in counted}
+    broken = {rule: totals[rule] for rule in (*breaches, "shared_unit") if totals[rule]}
+    damaged = dict.fromkeys(release.layout.missing_columns(release.as_published), 0)
+    damaged |= {column: totals[column] for column in misfits if totals[column]}
+    if broken or damaged:
+        raise RejectedRelease(release.name, broken, damaged)
+    dated = [row for row in sums if row.start_month is not None]
+    return Inspection(totals["size"], Span({(r.start_month, r.period): r.size for r in dated}))
+
+
+def _breaches() -> dict[str, Column]:
     dated = is_dated()
-    breaches = {
+    return {
         "bad_time": F.expr("(has_start AND started_at IS NULL) OR (has_end AND ended_at IS NULL)"),
         "null_utility": dated & F.isnull("utility_id"),
         "null_unit": dated & F.isnull("unit_id"),
@@ -28,20 +80,10 @@ def release_violations(release: Release, state_prefixes: DataFrame) -> DataFrame
         "bad_period": dated & F.isnull("period"),
         "unknown_state": dated & is_valid_municipality() & F.isnull("state"),
     }
-    owner = F.when(dated & F.isnotnull("unit_id"), F.col("utility_id"))
-    per_unit = (
-        _checked_rows(release, state_prefixes)
-        .groupBy("unit_id")
-        .agg(
-            *(F.count_if(breach).alias(rule) for rule, breach in breaches.items()),
-            (F.min(owner) != F.max(owner)).cast("bigint").alias("shared_unit"),
-        )
-    )
-    rules = [*breaches, "shared_unit"]
-    totals = per_unit.agg(*map(_total, rules))
-    judged = totals.withColumn("loadable", F.expr(f"{' + '.join(rules)} = 0"))
-    listed = judged.unpivot("loadable", rules, "rule", "violations")
-    return listed.select("rule", "violations", "loadable")
+
+
+def _is_shared() -> Column:
+    return F.expr("bigint(min(owner) != max(owner)) AS shared_unit")
 
 
 def _total(counter: str) -> Column:
@@ -49,24 +91,20 @@ def _total(counter: str) -> Column:
 
 
 def _checked_rows(release: Release, state_prefixes: DataFrame) -> DataFrame:
-    """Typed rows with their state, which remember whether they had times before parsing."""
-    given = release.as_published.withColumns(
-        {"has_start": F.isnotnull("started_at"), "has_end": F.isnotnull("ended_at")}
-    )
-    rows = release.layout.conform(given)
+    """Typed rows with their state and claimed ``owner``, which remember what typing them lost."""
+    published = release.as_published
+    had_times = {
+        flag: F.isnotnull(field) if field in published.columns else F.lit(False)
+        for flag, field in (("has_start", "started_at"), ("has_end", "ended_at"))
+    }
+    given = published.withColumns(had_times | release.layout.misfits(published))
+    owner = F.when(is_dated() & F.isnotnull("unit_id"), F.col("utility_id"))
+    rows = release.layout.conform(given).withColumn("owner", owner)
     if release.layout is LEGACY:
         return rows.selectExpr("*", "bigint(NULL) AS municipality", "string(NULL) AS state")
     return with_state(rows, state_prefixes)
 
 
-def require_loadable(release: Release, state_prefixes: DataFrame) -> None:
-    """Raise :class:`~darkhours.errors.RejectedRelease` if the release breaks any rule."""
-    counts = release_violations(release, state_prefixes).collect()
-    broken = {row.rule: row.violations for row in counts if row.violations}
-    if broken:
-        raise RejectedRelease(release.name, broken)
-
-
 def ownership_claims(rows: DataFrame) -> DataFrame:
     """How many rows with both times put each unit under each utility."""
     claims = rows.where(is_dated() & F.expr("unit_id IS NOT NULL AND utility_id IS NOT NULL"))

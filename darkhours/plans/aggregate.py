@@ -45,5 +45,6 @@ def _rebuild(store: Store, earlier_sums: DataFrame, rules: Rules) -> Calendar:
     sums = store.rollup.read()
     calendar = Calendar.of(sums, rules)
     units, customers = store.units.read(), store.customers.read()
-    store.indicators.write(indicators(sums, units, customers, calendar, rules))
+    rebuilt = indicators(sums, units, customers, calendar, rules)
+    store.write_indicators(rebuilt, calendar.unit_months)
     return calendar

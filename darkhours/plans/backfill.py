@@ -12,8 +12,9 @@ from darkhours.operators.dimensions import municipalities
 from darkhours.operators.validation import require_loadable
 from darkhours.plans.detect import detect_periods
 from darkhours.plans.history import ReleaseHistory
-from darkhours.plans.loading import Counters, upsert_municipalities
+from darkhours.plans.loading import Counters, register_reconfigurations, upsert_municipalities
 from darkhours.sources.frames import union_all
+from darkhours.sources.ledger import COUNTERS, Run
 from darkhours.sources.store import Store
 
 
@@ -22,60 +23,67 @@ def backfill(store: Store, history: ReleaseHistory, state_prefixes: DataFrame) -
 
     Whatever unsuccessful runs have left in the store is replaced, so it can simply be run again.
     """
-    if not store.ledger.read().where("status = 'success'").isEmpty():
+    if store.ledger.successes():
         raise StoreStateError("The store is already in use; merge releases with ingest instead")
+    draft = store.draft()
 
     def store_facts() -> int:
-        leftovers = {int(period): 0 for (period,) in store.facts.partitions()}
-        store.write_facts(history.facts, {**leftovers, **history.period_rows})
-        facts = store.facts.read()
-        upsert_municipalities(store, municipalities(facts, state_prefixes))
+        leftovers = {int(period): 0 for (period,) in draft.facts.partitions()}
+        draft.write_facts(history.facts, {**leftovers, **history.period_rows})
+        facts = draft.facts.read()
+        upsert_municipalities(draft, municipalities(facts, state_prefixes))
         return facts.count()
 
-    published = union_all(
-        release.rows.select("started_at", "ended_at", "period") for release in history.releases
-    )
+    def count_rows() -> Counters:
+        times = (one.rows.select("started_at", "ended_at", "period") for one in history.releases)
+        counters = cleaning_counters(union_all(times), history.loads, rules=history.rules)
+        return counters.first().asDict()
+
     checks = [partial(require_loadable, release, state_prefixes) for release in history.releases]
-    with store.ledger.start(history.releases[-1]) as run:
+    with store.ledger.start(history.releases) as run:
         together(store.spark, *checks, lambda: history.facts)
+        if draft.reconfigurations.partitions():
+            draft.reconfigurations.write(draft.reconfigurations.read().limit(0))
         inserted, cleaned, results = together(
-            store.spark,
-            store_facts,
-            lambda: cleaning_counters(published, history.loads, rules=history.rules).first(),
-            lambda: _store_results(store, history, run.id),
+            store.spark, store_facts, count_rows, lambda: _store_results(draft, history, run)
         )
-        run.succeed(**cleaned.asDict(), inserted=inserted, **results)
+        draft.publish()
+        run.succeed(**(results | cleaned | {"inserted": inserted}))
 
 
 def publish_results(store: Store, history: ReleaseHistory) -> None:
     """Store everything but the facts, as a new run, where the release files stay the archive.
 
     That is enough for every report except the causes and feeders of a drill-down. The releases
-    are taken as they are, without validation, and the run counts no cleaned or merged rows.
+    are taken as they are, without validation, and the counters of cleaning and merging are null.
     """
     if store.facts.partitions():
         raise StoreStateError("The store holds facts; merge releases with ingest instead")
-    with store.ledger.start(history.releases[-1]) as run:
+    draft = store.draft()
+    with store.ledger.start(history.releases) as run:
         rows_read, results = together(
             store.spark,
             lambda: sum(release.raw.count() for release in history.releases),
-            lambda: _store_results(store, history, run.id),
+            lambda: _store_results(draft, history, run),
         )
-        run.succeed(rows_read=rows_read, **results)
+        draft.publish()
+        run.succeed(**(results | {"rows_read": rows_read}))
+
+
+def _store_results(store: Store, history: ReleaseHistory, run: Run) -> dict[str, int | None]:
+    """Write the dimensions and indicators, and detect. Counters of other steps are left null."""
 
+    def store_counts() -> int:
+        store.customers.write(history.customers)
+        return register_reconfigurations(store, run.release_name, history.rules)
 
-def _store_results(store: Store, history: ReleaseHistory, run_id: int) -> Counters:
-    """Write the dimensions and indicators, and detect the history's periods under review."""
-    found_in = F.lit(history.releases[-1].name)
-    together(
+    registered, *_ = together(
         store.spark,
-        lambda: store.indicators.write(history.indicators),
+        store_counts,
+        lambda: store.write_indicators(history.indicators, history.calendar.unit_months),
         lambda: store.units.write(history.units),
         lambda: store.utilities.write(history.utility_names),
-        lambda: store.customers.write(history.customers),
-        lambda: store.reconfigurations.write(
-            history.reconfigurations.withColumn("release_name", found_in)
-        ),
     )
-    detected = detect_periods(store, run_id, history.calendar, history.detected, history.rules)
-    return {"unit_months": history.calendar.unit_months, **detected}
+    detected = detect_periods(store, run.id, history.calendar, history.detected, history.rules)
+    sizes = {"reconfigurations": registered, "unit_months": history.calendar.unit_months}
+    return dict.fromkeys(COUNTERS) | sizes | detected

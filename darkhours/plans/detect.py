@@ -13,7 +13,6 @@ from darkhours.operators.detection import detect
 from darkhours.operators.dimensions import last_submissions
 from darkhours.operators.seasonality import seasonal_index
 from darkhours.operators.timelines import unit_timelines
-from darkhours.operators.versions import served_by
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.sources.scratch import materialize, scratch_scope
 from darkhours.sources.store import Store
@@ -35,7 +34,7 @@ def detect_periods(
     if periods:
         steps.append(lambda: _store_verdicts(store, run_id, calendar, periods, rules))
     together(store.spark, *steps)
-    return _counters(store, run_id, periods) if periods else {}
+    return _counters(store, run_id, periods)
 
 
 @scratch_scope()
@@ -55,8 +54,8 @@ def _store_verdicts(
 
 def _counters(store: Store, run_id: int, periods: Collection[int]) -> dict[str, int]:
     """Alerts over all periods, and the utilities that are absent from the last one."""
-    is_silent = f"period = {max(periods)} AND absence_reason = 'utility_absent'"
-    counts = served_by(store.detections.read(), dict.fromkeys(periods, run_id)).agg(
+    is_silent = f"period = {max(periods, default=0)} AND absence_reason = 'utility_absent'"
+    counts = store.detections.read({(run_id, period) for period in periods}).agg(
         F.count_if(is_alert()).alias("alerts"),
         F.expr(f"count(DISTINCT IF({is_silent}, utility_id, NULL)) AS absent_utilities"),
     )
@@ -80,4 +79,4 @@ def redetect(store: Store, period: int | None = None, rules: Rules = DEFAULT_RUL
         raise NotFound(f"The store has no indicators for {period or 'any period'}")
     counters = detect_periods(store, run.id, calendar, [period], rules)
     run.update(absent_utilities=counters["absent_utilities"])
-    return served_by(store.detections.read(), {period: run.id})
+    return store.detections.read({(run.id, period)})

@@ -42,39 +42,56 @@ def load_release(
 ) -> Counters:
     """Validate a release, merge it into the facts and dimensions, and return its counters.
 
-    The cleaned rows are not staged. Each table reads just its own few columns of the release, and
-    only the facts themselves are shuffled whole.
+    All its tables become visible at once, so a load that breaks off shows readers nothing. The
+    cleaned rows are not staged: one narrow pass feeds every dimension and counter, and only the
+    facts themselves are shuffled whole.
     """
-    cleaned, *_ = together(
+    inspection, cleaned = together(
         store.spark,
-        lambda: cleaning.clean(release, cutoff),
-        lambda: release.span,
         lambda: require_loadable(release, state_prefixes),
+        lambda: cleaning.clean(release, cutoff),
+    )
+    release.require_year_in(inspection.span)
+    span, draft = inspection.span.up_to(cutoff), store.draft()
+    merged, counters = together(
+        store.spark,
+        lambda: merge_facts(draft, cleaned, span),
+        lambda: _load_dimensions(draft, release, cleaned, state_prefixes, rules),
     )
-    load = merge.in_load_order([(release.name, cleaned)])
+    draft.publish()
+    left_out = {
+        "rows_read": inspection.rows_read,
+        "undated": inspection.rows_read - inspection.span.total,
+        "past_cutoff": inspection.span.total - span.total,
+        "duplicates": span.total - counters["kept"],
+    }
+    return left_out | counters | merged.counts
+
+
+def _load_dimensions(
+    store: Store, release: Release, cleaned: DataFrame, state_prefixes: DataFrame, rules: Rules
+) -> Counters:
+    digest = materialize(cleaning.digest(cleaned, rules), "digest")
+    load = merge.in_load_order([(release.name, digest)])
 
     def update_counts() -> int:
-        upsert_customers(store, customers.monthly_customers(load, rules))
+        upsert_customers(store, customers.monthly_customers(load, rules, outages="kept"))
         return register_reconfigurations(store, release.name, rules)
 
-    def update_names() -> None:
-        names = materialize(dimensions.namings(load), "namings")
-        upsert_units(store, names)
-        upsert_utilities(store, names)
-
     def update_places() -> None:
         if release.layout is NEW:
-            places = dimensions.municipalities(cleaned, state_prefixes)
-            upsert_municipalities(store, materialize(places, "municipalities"))
+            upsert_municipalities(store, dimensions.municipalities(digest, state_prefixes))
 
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in cleaning.KEPT_COUNTERS)
     counters, registered, *_ = together(
         store.spark,
-        lambda: load_facts(store, release, cleaned, cutoff, rules),
+        digest.selectExpr(*sums).first,
         update_counts,
-        update_names,
+        lambda: upsert_units(store, dimensions.namings(load)),
+        lambda: upsert_utilities(store, dimensions.namings(load)),
         update_places,
     )
-    return counters | {"reconfigurations": registered}
+    return counters.asDict() | {"reconfigurations": registered}
 
 
 @scratch_scope()
@@ -104,40 +121,40 @@ def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
     """
     stored = store.facts.read()
     held = stored.where(in_periods("start_month", span.start_months)).select("start_month")
-    shared_months, stored_rows = together(
-        store.spark,
-        lambda: {month for (month,) in held.distinct().collect()},
-        lambda: Counter(dict(stored.groupBy("period").count().collect())),
-    )
+    shared_months = {month for (month,) in held.distinct().collect()}
     unseen = cleaned.where(in_periods("start_month", span.start_months - shared_months))
     changes, growth = merge.as_inserts(unseen), span.period_rows(except_started_in=shared_months)
+    counts = dict.fromkeys(merge.ACTIONS, 0)
     if shared_months:
         shared = in_periods("start_month", shared_months)
         compared = materialize(merge.change_log(cleaned.where(shared), stored.where(shared)), "log")
         changes = changes.unionByName(compared)
-        growth.update(_growth(compared))
-
-    def rewrite_periods() -> None:
-        if growth:
-            merged = merge.apply_changes(stored.where(in_periods("period", growth)), changes)
-            sizes = {period: stored_rows[period] + growth[period] for period in growth}
-            store.write_facts(merged, sizes)
-
-    actions, _ = together(store.spark, changes.groupBy("action").count().collect, rewrite_periods)
-    counts = dict.fromkeys(merge.ACTIONS, 0) | dict(actions)
+        actions, moves = _account_for(compared)
+        counts.update(actions)
+        growth.update(moves)
+
+    if growth:
+        touched = in_periods("period", growth)
+        before = Counter(dict(stored.where(touched).groupBy("period").count().collect()))
+        sizes = {period: before[period] + growth[period] for period in growth}
+        store.write_facts(merge.apply_changes(stored.where(touched), changes), sizes)
+        # Nothing is ever deleted, and the new files' footers are cheaper to read than the release.
+        counts["inserted"] = store.facts.read().where(touched).count() - before.total()
     log.info("Merged facts: %s; %d periods rewritten", counts, len(growth))
     return Merge(counts, changes)
 
 
-def _growth(changes: DataFrame) -> Counter[int]:
-    """The periods that a change log touches, each with the facts that it gains on balance."""
-    moves = changes.where("action != 'unchanged'").groupBy("period", "previous_period").count()
-    growth = Counter()
-    for period, previous_period, facts in moves.collect():
-        growth[period] += facts
-        if previous_period is not None:
+def _account_for(changes: DataFrame) -> tuple[Counter[str], Counter[int]]:
+    """A change log's facts by action, and what each period that it touches gains on balance."""
+    actions, growth = Counter(), Counter()
+    moves = changes.groupBy("action", "period", "previous_period").count()
+    for action, period, previous_period, facts in moves.collect():
+        actions[action] += facts
+        if action != "unchanged":
+            growth[period] += facts
+        if action == "updated":
             growth[previous_period] -= facts
-    return growth
+    return actions, growth
 
 
 def upsert_units(store: Store, names: DataFrame) -> None:

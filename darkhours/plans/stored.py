@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.concurrency import computed_once
-from darkhours.operators.versions import newest_runs, served_by
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.sources.store import Store
 
@@ -46,16 +45,18 @@ class StoredHistory:
         """DEC and FEC per unit and period, with quality flags."""
         return self._store.indicators.read()
 
+    @computed_once
+    def _successes(self) -> set[int]:
+        return self._store.ledger.successes()
+
     @computed_once
     def detection_versions(self) -> DataFrame:
         """The verdicts of all successful runs."""
-        successes = self.runs.where("status = 'success'").select("run_id").collect()
-        is_visible = F.col("run_id").isin([run.run_id for run in successes])
-        return self._store.detections.read().where(is_visible)
+        return self._store.detections.read().where(F.col("run_id").isin(sorted(self._successes)))
 
     @computed_once
     def _serving_runs(self) -> dict[int, int]:
-        return newest_runs(self.detection_versions)
+        return self._store.serving_runs(self._successes)
 
     @property
     def detected(self) -> tuple[int, ...]:
@@ -65,9 +66,12 @@ class StoredHistory:
     @computed_once
     def detections(self) -> DataFrame:
         """The current verdicts of every detected period."""
-        return served_by(self.detection_versions, self._serving_runs)
+        return self._store.detections.read(self._served_partitions())
 
     @computed_once
     def seasonal_index(self) -> DataFrame:
         """The seasonal factors that the current verdicts were made with."""
-        return served_by(self._store.seasonal_index.read(), self._serving_runs)
+        return self._store.seasonal_index.read(self._served_partitions())
+
+    def _served_partitions(self) -> set[tuple[int, int]]:
+        return {(run_id, period) for period, run_id in self._serving_runs.items()}

@@ -18,6 +18,7 @@ RELEASE_2024 = "outages_2024"
 RELEASE_2025 = "outages_2025"
 RELEASE_2026 = "outages_2026"
 PRIOR_2025 = "outages_2025_prior"
+FIRST_2026 = "outages_2026_first"
 PRIOR_2026 = "outages_2026_prior"
 FAULTY_2026 = "outages_2026_faulty"
 
@@ -34,14 +35,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _year_of(name: str) -> int:
+    return int(name.split("_")[1])
+
+
 def release(spark: SparkSession, data_dir: str, name: str) -> Release:
     """One release."""
-    return read_release(spark, table_path(data_dir, name))
+    return read_release(spark, table_path(data_dir, name), _year_of(name))
 
 
 def releases(spark: SparkSession, data_dir: str, names: Sequence[str] = ALL_YEARS) -> list[Release]:
     """Some releases in load order, by default the latest publication of each year."""
-    return read_releases(spark, [table_path(data_dir, name) for name in names])
+    paths = [table_path(data_dir, name) for name in names]
+    return read_releases(spark, paths, [_year_of(name) for name in names])
 
 
 def history(

@@ -67,6 +67,11 @@ DETECTIONS = """
     concentrated boolean
 """
 
+OUTBOX = """
+    run_id bigint, period int, unit_id bigint, utility_id bigint, kind string,
+    previous_severity string, severity string, affected bigint
+"""
+
 
 def column_names(schema: str) -> list[str]:
     """Names of the columns of a flat schema such as those above."""

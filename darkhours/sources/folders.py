@@ -1,5 +1,7 @@
 """Folders on whichever file system the session uses: HDFS, an object store or a local disk."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Writer options for folders whose completeness is known by other means.
@@ -28,6 +30,19 @@ class Folder:
         """Create this folder or one below it, unless it exists."""
         self._files.mkdirs(self._child(relative))
 
-    def touch(self, relative: str) -> None:
-        """Create an empty file below this folder; an existing one is an error."""
-        self._files.create(self._child(relative), False).close()
+    def has(self, relative: str) -> bool:
+        """Whether a file or folder exists below this one."""
+        return self._files.exists(self._child(relative))
+
+    def read_text(self, relative: str) -> str:
+        """The content of a small file below this folder."""
+        with closing(self._files.open(self._child(relative))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, relative: str, text: str) -> None:
+        """Create a small file below this folder, which appears whole or not at all."""
+        unfinished = self._child(f"{relative}.unfinished")
+        with closing(self._files.create(unfinished, False)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(unfinished, self._child(relative)):
+            raise OSError(f"Cannot create {self.path}/{relative}")

@@ -3,13 +3,24 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import UnknownLayout
 from darkhours.functions.periods import declared_period, period_of
 from darkhours.functions.times import parse_time
 
+# Fields that no stored table is made from, so that a load can do without them.
+_UNLOADED_FIELDS = (
+    "published_on",
+    "file_year",
+    "substation",
+    "voltage",
+    "device",
+    "locality",
+    "motive",
+)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -38,9 +49,9 @@ class Layout:
     def conform(self, renamed: DataFrame) -> DataFrame:
         """Give each field its declared type, and add ``period``.
 
-        A missing field, or a value that does not fit its type, becomes null; validation then
-        decides whether the release can be loaded. The new layout declares the period, whatever
-        the start time; the legacy layout has only the start time to go by.
+        A missing field, or a value that does not fit its type, becomes null, so that a damaged file
+        can still be profiled; a load refuses it by :meth:`missing_columns` and :meth:`misfits`. The
+        new layout declares the period; the legacy layout has only the start time to go by.
         """
         found = dict(renamed.dtypes)
         repairs = {}
@@ -56,6 +67,28 @@ class Layout:
             return typed.withColumn("period", period_of("started_at"))
         return typed.withColumn("period", declared_period("declared_year", "declared_month"))
 
+    def missing_columns(self, renamed: DataFrame) -> list[str]:
+        """The published columns that a load needs and the file lacks."""
+        return [column for column, field, _ in self._loaded() if field not in renamed.columns]
+
+    def misfits(self, renamed: DataFrame) -> dict[str, Column]:
+        """For each needed column of another type: whether converting it would lose the value.
+
+        Times written as text are not among them, because they have a rule of their own.
+        """
+        found, tests = dict(renamed.dtypes), {}
+        for column, field, kind in self._loaded():
+            given, value = found.get(field, kind), F.col(field)
+            if given != kind and (given, kind) != ("string", "timestamp_ntz"):
+                converted = value.try_cast(kind)
+                is_cut = converted != value if kind == "bigint" and given != "string" else False
+                tests[column] = value.isNotNull() & (converted.isNull() | is_cut)
+        return tests
+
+    def _loaded(self) -> list[tuple[str, str, str]]:
+        entries = [(column, field, kind) for column, (field, kind) in self.columns.items()]
+        return [entry for entry in entries if entry[1] not in _UNLOADED_FIELDS]
+
 
 # The published columns of each layout, in file order.
 LEGACY = Layout(

@@ -1,6 +1,6 @@
 """The record of every load: what was read, what changed, and how it ended."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -48,12 +48,17 @@ class Run:
         self._record = record
         self.id: int = record["run_id"]
 
+    @property
+    def release_name(self) -> str:
+        """What the run reads."""
+        return self._record["release_name"]
+
     def update(self, **values) -> None:
         """Store the row with some of its values changed."""
         self._record = {**self._record, **values}
         self._table.write(literal_frame(self._table.spark, [self._record], RUNS))
 
-    def succeed(self, **counters: int) -> None:
+    def succeed(self, **counters: int | None) -> None:
         """Mark the run successful. Reports see its detections only from here on."""
         self.update(status="success", finished=datetime.now(UTC), **counters)
 
@@ -78,18 +83,23 @@ class Ledger:
         return self.table.read()
 
     @contextmanager
-    def start(self, release: Release, cutoff: int | None = None) -> Iterator[Run]:
+    def start(
+        self, source: Release | Sequence[Release], cutoff: int | None = None
+    ) -> Iterator[Run]:
         """Open a run under the next id; an error inside the block is recorded and raised again.
 
         The block must call :meth:`Run.succeed` itself, so a job that is cut off stays ``running``.
+        A run over several releases lists them all, and has a year or layout only if they share it.
         """
+        releases = [source] if isinstance(source, Release) else source
+        years, layouts = {one.year for one in releases}, {one.layout.name for one in releases}
         last_id = max((int(run_id) for (run_id,) in self.table.partitions()), default=0)
         run = Run(self.table, {"run_id": last_id + 1, **dict.fromkeys(COUNTERS, 0)})
         run.update(
-            release_name=release.name,
-            file=release.path,
-            year=release.year,
-            layout=release.layout.name,
+            release_name=", ".join(release.name for release in releases),
+            file=", ".join(release.path for release in releases),
+            year=years.pop() if len(years) == 1 else None,
+            layout=layouts.pop() if len(layouts) == 1 else None,
             cutoff=cutoff,
             status="running",
             started=datetime.now(UTC),
@@ -101,6 +111,11 @@ class Ledger:
             run.fail(error)
             raise
 
+    def successes(self) -> set[int]:
+        """The ids of the runs that succeeded."""
+        succeeded = self.read().where("status = 'success'").select("run_id")
+        return {run_id for (run_id,) in succeeded.collect()}
+
     def last_successful(self) -> Run:
         """The newest run that succeeded."""
         newest = self.read().where("status = 'success'").orderBy("run_id", ascending=False)

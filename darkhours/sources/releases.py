@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -10,6 +10,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.concurrency import computed_once, for_each
+from darkhours.errors import InvalidRequest
 from darkhours.functions.periods import period_of
 from darkhours.functions.times import is_dated
 from darkhours.sources.frames import stack
@@ -22,6 +23,11 @@ class Span:
 
     rows: Mapping[tuple[int, int], int]
 
+    @property
+    def total(self) -> int:
+        """All the rows."""
+        return sum(self.rows.values())
+
     @property
     def start_months(self) -> set[int]:
         """The months in which outages began. Releases can share facts only in such months."""
@@ -50,12 +56,19 @@ class Release:
     path: str
     layout: Layout
     raw: DataFrame
+    stated_year: int | None = None
 
     @property
     def year(self) -> int | None:
-        """The year in the release's name, if it has one."""
-        match = re.search(r"(?<!\d)\d{4}(?!\d)", self.name)
-        return int(match[0]) if match else None
+        """The year that the caller stated, or else the last one in the release's name, if any."""
+        named = [int(year) for year in re.findall(r"(?<!\d)(?:19|20)\d\d(?!\d)", self.name)]
+        return named[-1] if named and self.stated_year is None else self.stated_year
+
+    def require_year_in(self, span: Span) -> None:
+        """Refuse a year that was only read from the name and in which the release has no period."""
+        years = {period // 100 for period in span.period_rows()}
+        if self.stated_year is None and self.year is not None and years and self.year not in years:
+            raise InvalidRequest(f"{self.name} has no period in {self.year}; state its year")
 
     @cached_property
     def as_published(self) -> DataFrame:
@@ -74,19 +87,25 @@ class Release:
         return Span({(start, period): rows for start, period, rows in counts.collect() if period})
 
 
-def read_release(spark: SparkSession, path: str) -> Release:
+def read_release(spark: SparkSession, path: str, year: int | None = None) -> Release:
     """Open a Parquet file or folder, and name the release after it.
 
-    Raises :class:`~darkhours.errors.UnknownLayout` if its columns fit neither layout.
+    ``year`` selects the periods that an ingest detects; without it the name is consulted. Raises
+    :class:`~darkhours.errors.UnknownLayout` if the columns fit neither layout.
     """
     raw = spark.read.parquet(path)
     name = PurePosixPath(path).name.removesuffix(".parquet")
-    return Release(name, path, recognize_layout(raw.columns), raw)
+    return Release(name, path, recognize_layout(raw.columns), raw, year)
 
 
-def read_releases(spark: SparkSession, paths: Iterable[str]) -> list[Release]:
-    """Open several releases, keeping their order."""
-    return for_each(spark, lambda path: read_release(spark, path), paths)
+def read_releases(
+    spark: SparkSession, paths: Sequence[str], years: Sequence[int] | None = None
+) -> list[Release]:
+    """Open several releases, keeping their order. ``years`` has one entry for each, if given."""
+    if years is not None and len(years) != len(paths):
+        raise InvalidRequest(f"{len(paths)} releases need as many years, not {len(years)}")
+    stated = zip(paths, years or [None] * len(paths))
+    return for_each(spark, lambda entry: read_release(spark, *entry), stated)
 
 
 def per_release(releases: Sequence[Release], step: Callable[[Release], DataFrame]) -> DataFrame:

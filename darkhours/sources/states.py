@@ -7,19 +7,40 @@ from darkhours.sources.frames import literal_frame
 STATE_PREFIXES = "state_prefix bigint, state_code string"
 
 # The official two-digit codes of the Brazilian states and the federal district.
-BRAZILIAN_STATES = """
-    11 RO, 12 AC, 13 AM, 14 RR, 15 PA, 16 AP, 17 TO,
-    21 MA, 22 PI, 23 CE, 24 RN, 25 PB, 26 PE, 27 AL, 28 SE, 29 BA,
-    31 MG, 32 ES, 33 RJ, 35 SP,
-    41 PR, 42 SC, 43 RS,
-    50 MS, 51 MT, 52 GO, 53 DF
-"""
+BRAZILIAN_STATES = {
+    11: "RO",
+    12: "AC",
+    13: "AM",
+    14: "RR",
+    15: "PA",
+    16: "AP",
+    17: "TO",
+    21: "MA",
+    22: "PI",
+    23: "CE",
+    24: "RN",
+    25: "PB",
+    26: "PE",
+    27: "AL",
+    28: "SE",
+    29: "BA",
+    31: "MG",
+    32: "ES",
+    33: "RJ",
+    35: "SP",
+    41: "PR",
+    42: "SC",
+    43: "RS",
+    50: "MS",
+    51: "MT",
+    52: "GO",
+    53: "DF",
+}
 
 
 def read_state_prefixes(spark: SparkSession, path: str | None = None) -> DataFrame:
     """The lookup in a Parquet table, or the Brazilian states if no path is given."""
     if path is not None:
         return spark.read.schema(STATE_PREFIXES).parquet(path)
-    entries = (entry.split() for entry in BRAZILIAN_STATES.split(","))
-    records = [{"state_prefix": int(prefix), "state_code": code} for prefix, code in entries]
+    records = [{"state_prefix": n, "state_code": code} for n, code in BRAZILIAN_STATES.items()]
     return literal_frame(spark, records, STATE_PREFIXES)

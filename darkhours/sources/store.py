@@ -1,7 +1,7 @@
 """The stored tables of one outage history."""
 
-from collections.abc import Mapping
-from itertools import accumulate
+import uuid
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from darkhours import schemas
 from darkhours.concurrency import together
 from darkhours.functions.periods import by_period
+from darkhours.sources.folders import Folder
 from darkhours.sources.ledger import Ledger
-from darkhours.sources.tables import VersionedTable
+from darkhours.sources.tables import Drafts, VersionedTable
 
 # Files keep every core busy, within a size of a few megabytes up to about 128 MB.
 _TASKS_PER_CORE = 3
@@ -21,9 +22,10 @@ _MAX_FILE_ROWS = 4_000_000
 class Store:
     """A folder with the facts, their dimensions, the derived tables and the run ledger."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, draft_id: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._drafts = Drafts(Folder(spark, f"{self.root}/_published"), draft_id)
         self.ledger = Ledger(spark, f"{self.root}/runs")
         self.tables = {"runs": self.ledger.table}
         self.facts = self._table("facts", schemas.FACTS, "period")
@@ -39,16 +41,32 @@ class Store:
         self.seasonal_index = self._table(
             "seasonal_index", schemas.SEASONAL_INDEX, "run_id", "period"
         )
+        self.outbox = self._table("outbox", schemas.OUTBOX, "run_id")
 
     def _table(self, name: str, schema: str, *partition_by: str) -> VersionedTable:
-        self.tables[name] = VersionedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+        path = f"{self.root}/{name}"
+        self.tables[name] = VersionedTable(self.spark, path, schema, partition_by, self._drafts)
         return self.tables[name]
 
+    def draft(self) -> "Store":
+        """This store for a writer whose changes no one else sees before :meth:`publish`."""
+        return Store(self.spark, self.root, uuid.uuid4().hex)
+
+    def publish(self) -> None:
+        """Show everything that this draft has written, in one step."""
+        self._drafts.folder.write_text(self._drafts.own, "")
+
     def write_facts(self, facts: DataFrame, period_rows: Mapping[int, int]) -> None:
         """Replace whole periods of facts. ``period_rows`` names them, each with its rough size."""
         files = _deal_into_files(facts, period_rows, schemas.FACT_KEY)
         self.facts.write(files, replacing=[(period,) for period in period_rows])
 
+    def write_indicators(self, indicators: DataFrame, rows: int) -> None:
+        """Replace the indicators, of which there are about ``rows``, in files by ranges of units."""
+        files = rows // _file_rows(self.spark, rows) + 1
+        clustered = indicators.repartitionByRange(files, "unit_id")
+        self.indicators.write(clustered.sortWithinPartitions(*schemas.UNIT_MONTH_KEY))
+
     def write_verdicts(
         self, run_id: int, verdicts: DataFrame, index: DataFrame, period_rows: Mapping[int, int]
     ) -> None:
@@ -64,22 +82,33 @@ class Store:
             lambda: replace(self.seasonal_index, index),
         )
 
+    def serving_runs(self, run_ids: Collection[int]) -> dict[int, int]:
+        """For each period, the newest of some runs that has detected it. No file is opened."""
+        detected = sorted(tuple(map(int, values)) for values in self.detections.partitions())
+        return {period: run_id for run_id, period in detected if run_id in run_ids}
+
     def superseded_paths(self) -> list[str]:
         """Replaced folders of all tables. The library lists them and never removes them."""
         return [path for table in self.tables.values() for path in table.superseded_paths()]
 
 
+def _file_rows(spark: SparkSession, rows: int) -> int:
+    fair_share = rows // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(max(fair_share, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
+
+
 def _deal_into_files(rows: DataFrame, period_rows: Mapping[int, int], key: list[str]) -> DataFrame:
-    """One partition per file to be written, sorted by unit so that a drill-down can skip pages.
+    """One partition per file to be written, so that a drill-down can skip the files of other units.
 
-    Each period gets as many equal files as its size calls for. Rows are dealt among them by a hash
-    of their unique key, so that neither a giant month nor a giant unit falls to one task.
+    Files hold ranges of period and unit. A hash of the unique key comes last in that order, so an
+    ordinary unit lies in one or two files and only a giant one is spread over many. Finding the
+    ranges takes a sampling pass, which is spared if every period fits one file.
     """
-    tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    fair_share = sum(period_rows.values()) // tasks
-    file_rows = min(max(fair_share, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
-    files = {period: size // file_rows + 1 for period, size in period_rows.items()}
-    first_file = dict(zip(files, accumulate(files.values(), initial=0)))
-    file_number = by_period(first_file) + F.pmod(F.hash(*key), by_period(files))
-    dealt = rows.repartitionById(sum(files.values()) or 1, file_number)
+    file_rows = _file_rows(rows.sparkSession, sum(period_rows.values()))
+    files = sum(size // file_rows + 1 for size in period_rows.values())
+    if files > len(period_rows):
+        dealt = rows.repartitionByRange(files, "period", "unit_id", F.hash(*key))
+    else:
+        numbers = {period: number for number, period in enumerate(period_rows)}
+        dealt = rows.repartitionById(max(files, 1), by_period(numbers))
     return dealt.sortWithinPartitions("period", "unit_id")

@@ -1,6 +1,8 @@
 """Parquet tables that are replaced by writing a new folder beside the old one."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +18,53 @@ def _value(folder_name: str) -> str:
     return folder_name.partition("=")[2]
 
 
+@dataclass(frozen=True)
+class Drafts:
+    """Lets the writes to several tables show at once: when one file, named after them, appears."""
+
+    folder: Folder
+    own: str | None = None
+
+    def shows(self, draft: str) -> bool:
+        """Whether a draft is this writer's own, or has been published."""
+        return draft == self.own or self.folder.has(draft)
+
+
 class VersionedTable:
     """A table laid out as ``<path>/version=<n>/<partition folders>``.
 
     Overwriting Parquet in place deletes before it renames, so a job that dies in between loses
     rows, and a merge cannot read the files it replaces. Here each write goes to a new version,
-    which counts only once it is marked complete. A reader takes each partition from the newest
-    complete version that holds it. One writer per table is assumed.
+    which counts only once it is marked complete. The mark lists the folder that holds each
+    partition, so a reader need not look into older versions. One writer per table is assumed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        drafts: Drafts | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = column_names(schema)
         self.partition_by = list(partition_by)
+        self._drafts = drafts
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        paths = [self._path_of(folder) for folder in self._current_folders()]
+    def read(self, only: Collection[tuple[int, ...]] | None = None) -> DataFrame:
+        """The current rows, of ``only`` some partitions if given. Later writes do not show."""
+        paths = [
+            self._path_of(folder)
+            for folder in self._current_folders()
+            if only is None or tuple(int(_value(name)) for name in folder[1:]) in only
+        ]
         if not paths:
             return literal_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -51,14 +75,16 @@ class VersionedTable:
 
         The partitions in ``replacing`` are replaced even if ``rows`` leaves them empty.
         """
-        taken = [int(_value(name)) for (name,) in self._folder.find("version=*")]
-        version = f"version={max(taken, default=0) + 1}"
+        earlier = self._current_folders()
+        version = f"version={max(self._versions(), default=0) + 1}"
         writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by)
         writer.options(**WITHOUT_SUCCESS_FILE).parquet(self._path_of([version]))
         for values in replacing:
             names = (f"{column}={value}" for column, value in zip(self.partition_by, values))
             self._folder.make("/".join([version, *names]))
-        self._folder.touch(f"{version}/{_COMPLETE}")
+        newest = {tuple(folder[1:]): folder for folder in (*earlier, *self._folders_of(version))}
+        mark = {"draft": self._drafts and self._drafts.own, "folders": list(newest.values())}
+        self._folder.write_text(f"{version}/{_COMPLETE}", json.dumps(mark))
 
     def partitions(self) -> dict[tuple[str, ...], int]:
         """The partitions written so far, as in their folder names, with their current versions."""
@@ -67,18 +93,24 @@ class VersionedTable:
 
     def superseded_paths(self) -> list[str]:
         """Replaced folders, which a retention job may remove once their readers have finished."""
-        current = self._current_folders()
-        return [self._path_of(found) for found in self._complete_folders() if found not in current]
+        current = set(map(tuple, self._current_folders()))
+        newest = max((int(_value(version)) for version, *_ in current), default=0)
+        others = sorted(set(map(tuple, self._folders_of("version=*"))) - current)
+        return [self._path_of(folder) for folder in others if int(_value(folder[0])) < newest]
+
+    def _versions(self) -> list[int]:
+        return [int(_value(name)) for (name,) in self._folder.find("version=*")]
 
-    def _complete_folders(self) -> list[list[str]]:
-        complete = {version for version, _ in self._folder.find(f"version=*/{_COMPLETE}")}
-        pattern = "/".join(f"{column}=*" for column in ["version", *self.partition_by])
-        folders = [folder for folder in self._folder.find(pattern) if folder[0] in complete]
-        return sorted(folders, key=lambda folder: int(_value(folder[0])))
+    def _folders_of(self, version: str) -> list[list[str]]:
+        return self._folder.find("/".join([version, *(f"{name}=*" for name in self.partition_by)]))
 
     def _current_folders(self) -> list[list[str]]:
-        newest = {tuple(folder[1:]): folder for folder in self._complete_folders()}
-        return list(newest.values())
+        for number in sorted(self._versions(), reverse=True):
+            if self._folder.has(place := f"version={number}/{_COMPLETE}"):
+                mark = json.loads(self._folder.read_text(place))
+                if mark["draft"] is None or self._drafts.shows(mark["draft"]):
+                    return mark["folders"]
+        return []
 
     def _path_of(self, folder: Sequence[str]) -> str:
         return "/".join([self.path, *folder])

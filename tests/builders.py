@@ -52,6 +52,13 @@ def write_release(path: Path, layout: Layout, outages: list[dict]) -> None:
     pyarrow.parquet.write_table(pyarrow.table(columns), path)
 
 
+def fact(code="A", start=START, minutes=60, **fields) -> dict:
+    """One stored fact."""
+    month = start.year * 100 + start.month
+    stored = {"seq": 1, "layout": "new", "period": month, "start_month": month, "minutes": minutes}
+    return outage(code, start, 60 * minutes) | stored | fields
+
+
 def unit_month(unit_id: int, period: int, dec: float | None = 1.0, **fields) -> dict:
     """One sound indicator row."""
     defaults = {
@@ -85,6 +92,10 @@ def verdict(unit_id: int, period: int, severity: str | None = "normal", **fields
     return defaults | fields
 
 
+def fact_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return literal_frame(spark, rows, schemas.FACTS)
+
+
 def indicator_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return literal_frame(spark, rows, schemas.INDICATORS)
 

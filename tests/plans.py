@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -11,3 +13,32 @@ def executed_plan(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as output:
         frame.explain("formatted")
     return output.getvalue()
+
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a query, and return what its shuffles wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and return the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

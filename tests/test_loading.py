@@ -4,6 +4,7 @@ from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from darkhours import ReleaseHistory
 from darkhours.errors import UnknownState
@@ -11,7 +12,7 @@ from darkhours.operators.cleaning import clean
 from darkhours.operators.dimensions import municipalities
 from darkhours.plans import aggregate, loading
 from darkhours.sources.layouts import LEGACY, NEW
-from tests.builders import lookup, outage, tuples
+from tests.builders import fact, fact_frame, lookup, outage, tuples
 
 JANUARY = datetime(2026, 1, 5)
 
@@ -132,3 +133,13 @@ def test_the_first_record_of_a_reconfiguration_stands(store, make_release):
     assert load("third", [1000] * 3 + [5000] * 4) == 1
     register = tuples(store.reconfigurations.read(), "period", "median_after", "release_name")
     assert register == [(202603, 4000.0, "first"), (202604, 5000.0, "third")]
+
+
+def test_only_a_giant_unit_is_spread_over_many_files(spark, store):
+    template = fact_frame(spark, [fact()]).withColumn("n", F.expr("explode(sequence(1, 900000))"))
+    varied = {"unit_id": F.expr("bigint(IF(n % 3 = 0, 500, n % 1000))"), "seq": F.col("n")}
+    store.write_facts(template.withColumns(varied), {202603: 900_000})
+    placed = store.facts.read().select("unit_id", F.input_file_name()).distinct()
+    files = lookup(placed.groupBy("unit_id").count(), "unit_id", "count")
+    assert files.pop(500) >= 3
+    assert max(files.values()) <= 2

@@ -29,7 +29,7 @@ def test_layout_follows_from_marker_columns_in_any_case():
         recognize_layout(["codinterrupcao", "other"])
 
 
-def test_a_release_may_have_extra_missing_and_retyped_columns(spark, make_release, tmp_path):
+def test_a_release_opens_with_extra_missing_and_retyped_columns(spark, make_release, tmp_path):
     raw = make_release(NEW, [outage(started_at=str(START))]).raw
     changed = raw.drop("codevento").selectExpr(
         "* EXCEPT (qtdconsumidoresafetados)",
@@ -82,6 +82,25 @@ def test_unfinished_writes_are_never_read(spark, table):
     assert tuples(table.read()) == [(1, "b")]
 
 
+def test_a_draft_shows_all_its_tables_at_once_or_never(spark, store):
+    def write(draft, unit_id: int) -> None:
+        for table in (draft.units, draft.customers):
+            table.write(literal_frame(spark, [{"unit_id": unit_id}], table.schema))
+
+    def seen(reader) -> list:
+        return [tuples(table.read(), "unit_id") for table in (reader.units, reader.customers)]
+
+    write(store, 1)
+    write(store.draft(), 2)
+    draft = store.draft()
+    assert seen(draft) == [[(1,)]] * 2
+    write(draft, 3)
+    assert (seen(store), seen(draft)) == ([[(1,)]] * 2, [[(3,)]] * 2)
+    draft.publish()
+    assert seen(store) == [[(3,)]] * 2
+    assert store.units.superseded_paths() == [f"{store.units.path}/version={n}" for n in (1, 2)]
+
+
 def test_the_ledger_tells_finished_failed_and_abandoned_runs_apart(store, make_release):
     release = make_release(NEW, [outage()])
     with pytest.raises(StoreStateError):
@@ -111,8 +130,10 @@ def fake_session(master: str, settings: dict) -> SimpleNamespace:
 def test_a_cluster_must_name_its_shared_folder():
     named = fake_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
-    with pytest.raises(MissingSharedFolder):
-        shared_folder(fake_session("yarn", {}))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(MissingSharedFolder):
+            shared_folder(fake_session(master, {}))
+    assert shared_folder(fake_session("local[2]", {})).startswith("file:")
 
 
 def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
