@@ -4,6 +4,7 @@ Exemptions go mostly to storms and to faults on the customer's side. Both leave
 layout has: the length, the customers hit, the words of the cause, and how busy the day was.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,13 +14,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.errors import InvalidRequest
+from darkhours.errors import NoConvergence
 from darkhours.functions.text import strip_accents
 from darkhours.operators.skew import look_up
 from darkhours.sources.scratch import materialize
 
-_WORD_BUCKETS = 2048
-_SCORE_BINS = 10_000
+log = logging.getLogger(__name__)
+
+# The probability of every outage when there is nothing to learn from.
+_PRIOR = 0.5
 
 _MEASURES = {
     "log_minutes": "ln(1 + greatest(minutes, 0))",
@@ -57,27 +60,42 @@ def _with_words(rows: DataFrame) -> DataFrame:
 class ExclusionModel:
     """A logistic regression over the output of :func:`with_features`.
 
-    Millions of outages share a few hundred descriptions, so neither fitting nor scoring handles
-    text once per outage.
+    Millions of outages share a few hundred descriptions, so scoring handles each text only once.
     """
 
-    classifier: PipelineModel
+    classifier: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "ExclusionModel":
-        """Learn from facts whose ``excluded`` is known. Alike ones become one weighted example."""
-        to_nearest_half = (F.expr(f"floor(2 * {name} + 0.5) / 2 AS {name}") for name in _MEASURES)
-        label = F.expr("double(excluded) AS label")
-        alike = examples.groupBy("description", label, *to_nearest_half)
-        cells = materialize(alike.count(), "examples")
+    def fit(
+        cls,
+        examples: DataFrame,
+        word_buckets: int = 2048,
+        tolerance: float = 1e-6,
+        max_iterations: int = 1000,
+    ) -> "ExclusionModel":
+        """Learn from all facts whose ``excluded`` is known. Equal ones become one weighted example.
+
+        The words of a description are hashed into ``word_buckets`` features. The fit runs until it
+        converges to ``tolerance``, and raises :class:`~darkhours.errors.NoConvergence` if that
+        takes ``max_iterations``. Without examples, every outage gets a probability of one half.
+        """
+        equal = examples.groupBy("description", F.expr("double(excluded) AS label"), *_MEASURES)
+        cells = materialize(equal.count(), "examples")
         if cells.isEmpty():
-            raise InvalidRequest("No outage records an exemption to learn from")
+            log.warning("No outage records an exemption to learn from; using a constant prior")
+            return cls(None)
+        regression = LogisticRegression(
+            family="binomial", weightCol="count", regParam=0.01, tol=tolerance
+        )
         stages = [
-            HashingTF(inputCol="words", outputCol="bag", numFeatures=_WORD_BUCKETS, binary=True),
+            HashingTF(inputCol="words", outputCol="bag", numFeatures=word_buckets, binary=True),
             VectorAssembler(inputCols=[*_MEASURES, "bag"], outputCol="features"),
-            LogisticRegression(family="binomial", weightCol="count", regParam=0.01, maxIter=15),
+            regression.setMaxIter(max_iterations),
         ]
-        return cls(Pipeline(stages=stages).fit(_with_words(cells)))
+        classifier = Pipeline(stages=stages).fit(_with_words(cells))
+        if classifier.stages[-1].summary.totalIterations >= max_iterations:
+            raise NoConvergence(f"The fit has not converged in {max_iterations} iterations")
+        return cls(classifier)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the chance that the outage is exempted.
@@ -85,6 +103,8 @@ class ExclusionModel:
         The model is linear, so each description is scored once with all measures at zero, and
         every outage then adds the terms of its own measures.
         """
+        if self.classifier is None:
+            return rows.withColumn("probability", F.lit(_PRIOR))
         zeros = dict.fromkeys(_MEASURES, F.lit(0.0))
         texts = _with_words(rows.select("description").distinct()).withColumns(zeros)
         text_scores = self.classifier.transform(texts).select(
@@ -97,14 +117,15 @@ class ExclusionModel:
         return scored.select(*rows.columns, chance.alias("probability"))
 
 
-def ranking_quality(scored: DataFrame) -> float | None:
+def ranking_quality(scored: DataFrame, score_bins: int = 10_000) -> float | None:
     """The chance that an exempted outage outscores another one; None without both kinds.
 
-    This is the area under the ROC curve, from a fixed-size histogram of the scores.
+    This is the area under the ROC curve, from a histogram of all scores. Two scores in the same
+    one of its ``score_bins`` count as a tie.
     """
     bins = (
         scored.where("excluded IS NOT NULL")
-        .groupBy(F.expr(f"floor(probability * {_SCORE_BINS}) AS bin"))
+        .groupBy(F.expr(f"floor(probability * {score_bins}) AS bin"))
         .agg(
             F.expr("double(count_if(excluded)) AS hits"), F.expr("count_if(NOT excluded) AS others")
         )
