@@ -23,12 +23,11 @@ def number_rows(
     Ordinary groups use a window. Hot groups, if there are any, are sorted across many tasks.
     Pass ``sizes`` if the groups, or coarser ones, have been measured already.
     """
-    is_hot = (sizes or GroupSizes.of(rows, keys)).is_hot()
-    in_window = _row_number(keys, order).cast("bigint")
-    if is_hot is None:
-        return rows.withColumn(name, in_window)
-    ordinary = rows.where(~is_hot).withColumn(name, in_window)
-    return ordinary.unionByName(_number_in_slices(rows.where(is_hot), keys, order, name))
+    ordinary, hot = (sizes or GroupSizes.of(rows, keys)).split(rows)
+    numbered = ordinary.withColumn(name, _row_number(keys, order).cast("bigint"))
+    if hot is None:
+        return numbered
+    return numbered.unionByName(_number_in_slices(hot, keys, order, name))
 
 
 def top_rows(

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from darkhours.sources.scratch import materialize
+
 LARGE_GROUP_SETTING = "spark.darkhours.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 100_000
 
@@ -17,13 +19,10 @@ _BUCKETS = 4096
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Row counts per hash bucket of a key, which bound the size of every group in the bucket.
-
-    The conditions it gives hold for all rows of the groups in question, and for the small groups
-    that share a bucket with them. They are None if there are no such groups.
-    """
+    """Row counts per hash bucket of a key, which bound the size of every group in the bucket."""
 
-    bucket: str
+    measured: DataFrame
+    key_hash: str
     counts: Mapping[int, int]
     limit: int
 
@@ -35,11 +34,11 @@ class GroupSizes:
         """
         setting = rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS))
         limit = max(int(setting), 1)
-        bucket = f"pmod(xxhash64({', '.join(keys) or 'NULL'}), {_BUCKETS})"
+        key_hash = f"xxhash64({', '.join(keys) or 'NULL'})"
         if at_most is not None and at_most <= limit:
-            return cls(bucket, {}, limit)
-        counts = rows.selectExpr(f"{bucket} AS bucket").groupBy("bucket").count()
-        return cls(bucket, dict(counts.collect()), limit)
+            return cls(rows, key_hash, {}, limit)
+        counts = rows.groupBy(F.expr(f"pmod({key_hash}, {_BUCKETS})")).count()
+        return cls(rows, key_hash, dict(counts.collect()), limit)
 
     @property
     def total(self) -> int:
@@ -47,16 +46,28 @@ class GroupSizes:
         return sum(self.counts.values())
 
     def is_large(self) -> Column | None:
-        """Groups of more than ``limit`` rows, which should not be held in memory."""
-        return self._exceeds(self.limit)
+        """True in every group of more than ``limit`` rows, and in those that share its bucket.
 
-    def is_hot(self) -> Column | None:
-        """Large groups with over a thousandth of all rows, which would hold up a whole stage."""
-        return self._exceeds(max(self.limit, self.total // 1000))
+        It is None if there can be no such group.
+        """
+        buckets = [str(bucket) for bucket, count in self.counts.items() if count > self.limit]
+        listed = f"pmod({self.key_hash}, {_BUCKETS}) IN ({', '.join(buckets)})"
+        return F.expr(listed) if buckets else None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary groups, and those of groups above ``limit`` rows if there are any.
 
-    def _exceeds(self, rows: int) -> Column | None:
-        buckets = ", ".join(str(bucket) for bucket, count in self.counts.items() if count > rows)
-        return F.expr(f"{self.bucket} IN ({buckets})") if buckets else None
+        The keys in overfull buckets are counted exactly, so the bound is absolute: it holds however
+        large the table is, and takes in no small group.
+        """
+        if (is_candidate := self.is_large()) is None:
+            return rows, None
+        counts = self.measured.where(is_candidate).groupBy(F.expr(f"{self.key_hash} AS _hot"))
+        hot = materialize(counts.count().where(f"count > {self.limit}").drop("count"), "hot-keys")
+        if hot.isEmpty():
+            return rows, None
+        is_hot = F.expr(f"{self.key_hash} = _hot")
+        return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
 def look_up(

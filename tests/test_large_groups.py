@@ -61,12 +61,19 @@ def numbered(groups: dict) -> Counter:
 
 
 def test_only_oversized_groups_are_called_hot(values, tiny_group_limit):
-    hot = values.where(GroupSizes.of(values, ["key"]).is_hot()).select("key").distinct().collect()
-    assert {key for (key,) in hot} == {
+    _, hot = GroupSizes.of(values, ["key"]).split(values)
+    assert {key for (key,) in hot.select("key").distinct().collect()} == {
         "spread", "ties", "two_halves", "identical", "mostly_null", "all_null", None
     }
 
 
+def test_the_bound_on_a_group_does_not_grow_with_the_table(spark, tiny_group_limit):
+    rows = spark.range(200_000).selectExpr("IF(id < 21, -1, IF(id < 41, -2, id)) AS key")
+    ordinary, hot = GroupSizes.of(rows, ["key"]).split(rows)
+    assert lookup(hot.groupBy("key").count(), "key", "count") == {-1: 21}
+    assert ordinary.count() == 200_000 - 21
+
+
 def test_nothing_is_large_in_small_data(values):
     assert GroupSizes.of(values, ["key"]).is_large() is None
 
