@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from darkhours.functions.periods import in_periods
 from darkhours.operators.coverage import Calendar, submission_failures
+from darkhours.operators.numbering import top_rows
 from darkhours.operators.skew import look_up
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import FLEET_KEY, INDICATORS, UNIT_MONTH_KEY, column_names
@@ -17,35 +18,24 @@ from darkhours.schemas import FLEET_KEY, INDICATORS, UNIT_MONTH_KEY, column_name
 def rollup(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sum the facts of each unit and period; ``top_share`` is the part of its largest outages.
 
-    Each input partition is first reduced to its own totals and largest impacts, and those are then
-    combined. So the facts are read once, and no task sees more of a giant unit than one
-    partition holds.
+    The facts' four numeric columns are read twice. Each task sends one row of sums and at most
+    ``top_events`` impacts per unit and period, so the shuffles do not grow with the facts.
     """
-
-    def largest(impacts: str) -> str:
-        return f"slice(sort_array({impacts}, false), 1, {rules.top_events}) AS largest"
-
-    impacts = facts.selectExpr(
-        *UNIT_MONTH_KEY, "affected", "affected * minutes AS impact", "spark_partition_id() AS part"
-    )
-    parts = impacts.groupBy(*UNIT_MONTH_KEY, "part").agg(
+    impacts = facts.selectExpr(*UNIT_MONTH_KEY, "affected", "affected * minutes AS impact")
+    totals = impacts.groupBy(*UNIT_MONTH_KEY).agg(
         F.expr("count(*) AS events"),
         F.expr("sum(affected) AS affected"),
         F.expr("sum(impact) AS impact"),
-        F.expr(largest("collect_list(impact)")),
-    )
-    totals = parts.groupBy(*UNIT_MONTH_KEY).agg(
-        F.expr("sum(events) AS events"),
-        F.expr("sum(affected) AS affected"),
-        F.expr("sum(impact) AS impact"),
-        F.expr(largest("flatten(collect_list(largest))")),
     )
-    return totals.selectExpr(
+    largest = top_rows(impacts, UNIT_MONTH_KEY, [F.desc("impact")], rules.top_events)
+    top_sums = largest.groupBy(*UNIT_MONTH_KEY).agg(F.expr("sum(impact) AS top_impact"))
+    # Both sides are already dealt by the key, so merging them needs no further exchange.
+    return totals.join(top_sums.hint("merge"), UNIT_MONTH_KEY).selectExpr(
         *UNIT_MONTH_KEY,
         "events",
         "affected",
         "impact / 60 AS customer_hours",
-        "try_divide(aggregate(largest, 0L, (total, one) -> total + one), impact) AS top_share",
+        "try_divide(top_impact, impact) AS top_share",
     )
 
 
