@@ -1,39 +1,39 @@
 """The monthly bulletin: one nested document per period that gathers the other reports."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhours.concurrency import for_each
-from darkhours.functions.arrays import ordered_list
-from darkhours.functions.domain import is_alert
+from darkhours.concurrency import together
 from darkhours.functions.periods import month_number, period_label
-from darkhours.operators.dimensions import with_names, with_utility
+from darkhours.operators.dimensions import with_unit_name, with_utility
 from darkhours.operators.numbering import top_rows
 from darkhours.operators.reports import trends
-from darkhours.operators.reports.fleets import absent_utilities, fleet_saturation, most_saturated
+from darkhours.operators.reports.fleets import fleet_saturation
 from darkhours.operators.reports.queue import queue_order, unit_label, utility_label, with_item
 from darkhours.rules import DEFAULT_RULES, STATUSES, Rules
+from darkhours.schemas import FLEET_KEY
 from darkhours.sources.scratch import materialize
 
-_HEADLINE_ALERTS = 3
+HEADLINE_ALERTS = 3
 
 # The column that counts each severity.
 _SEVERITY_COUNTS = {"high": "high", "moderate": "moderate", "normal": "normal", "drop": "drops"}
 
+# Each count of a period's units, and the units that it covers.
+_COUNTS = {
+    "considered": "true",
+    **{status: f"status = '{status}'" for status in STATUSES},
+    **{column: f"severity = '{severity}'" for severity, column in _SEVERITY_COUNTS.items()},
+}
+
+
+def _counts() -> list[Column]:
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()]
+
 
 def detection_counts(detections: DataFrame) -> DataFrame:
     """Per period, its units by status and by severity, and each severity's share."""
-    counts = detections.groupBy("period").agg(
-        F.expr("count(*) AS considered"),
-        *(F.expr(f"count_if(status = '{status}') AS {status}") for status in STATUSES),
-        *(
-            F.expr(f"count_if(severity = '{severity}') AS {column}")
-            for severity, column in _SEVERITY_COUNTS.items()
-        ),
-    )
+    counts = detections.groupBy("period").agg(*_counts())
     shares = (
         f"coalesce(try_divide({column}, evaluated), 0) AS {severity}_share"
         for severity, column in _SEVERITY_COUNTS.items()
@@ -51,17 +51,32 @@ def bulletins(
     """One document per period of ``detections``, which must carry their ``run_id``.
 
     ``recurrence.periods_detected`` tells "no repeat offenders" from "too few months to know".
+    The detections are read twice: into one row per fleet, and for the alerts with their trends.
     """
-    builders = [
-        partial(_overview, detections, runs, rules),
-        *_named_sections(detections, units, utilities, rules),
-    ]
-    # Six small plans run side by side much faster than one plan that joins them all.
-    parts, *sections = for_each(
-        detections.sparkSession, lambda build: materialize(build(), "bulletin-section"), builders
+    per_fleet = fleet_saturation(
+        detections,
+        rules,
+        F.struct(*_counts()).alias("counts"),
+        F.expr("count_if(absence_reason = 'utility_absent') AS silent_units"),
+        F.expr("max(run_id) AS run_id"),
+    )
+    fleets, alerts = together(
+        detections.sparkSession,
+        lambda: materialize(with_utility(per_fleet, utilities), "bulletin-fleets"),
+        lambda: materialize(trends.alerts_with_trends(detections, rules), "bulletin-alerts"),
+    )
+    records = runs.selectExpr(
+        "run_id",
+        """struct(run_id, status, finished, release_name, file, rows_read, inserted, updated,
+                  absent_utilities) AS run""",
+    )
+    lately = Window.orderBy(month_number("period")).rangeBetween(1 - rules.recurrence_months, 0)
+    lists = _unit_lists(alerts, fleets, units).hint("merge")
+    parts = (
+        trends.with_turnover(_overview(fleets, rules).join(lists, "period", "left"), alerts)
+        .withColumn("periods_detected", F.count("*").over(lately).cast("int"))
+        .join(records, "run_id", "left")
     )
-    for section in sections:
-        parts = parts.join(section, "period", "left")
     return parts.withColumn("label", period_label("period")).selectExpr(
         "period",
         "label",
@@ -73,48 +88,52 @@ def bulletins(
         f"""struct({rules.recurrence_months} AS months, periods_detected,
                    coalesce(recurring, array()) AS units) AS recurrence""",
         "most_saturated",
-        "coalesce(absent_utilities, array()) AS absent_utilities",
+        "absent_utilities",
         "coalesce(top_alerts, array()) AS top_alerts",
     )
 
 
-def _overview(detections: DataFrame, runs: DataFrame, rules: Rules) -> DataFrame:
-    """One row per period with its counts, its turnover and the ledger record of its run."""
-    records = runs.selectExpr(
-        "run_id",
-        """struct(run_id, status, finished, release_name, file, rows_read, inserted, updated,
-                  absent_utilities) AS run""",
-    )
-    served_by = detections.select("period", "run_id").distinct().join(records, "run_id", "left")
-    lately = Window.orderBy(month_number("period")).rangeBetween(1 - rules.recurrence_months, 0)
-    return (
-        detection_counts(detections)
-        .withColumn("periods_detected", F.count("*").over(lately).cast("int"))
-        .join(trends.queue_turnover(detections), "period")
-        .join(served_by, "period")
-    )
+def _ranked(condition: str, order: str, entry: Column) -> Column:
+    """Where a condition holds, a struct that sorts by ``order`` and carries an ``entry``."""
+    return F.when(F.expr(condition), F.struct(F.expr(f"struct({order})"), entry.alias("entry")))
 
 
-def _listed(rows: DataFrame, name: str, entry: Column) -> DataFrame:
-    return rows.groupBy("period").agg(ordered_list(entry, by="place").alias(name))
+def _in_order(ranked: Column) -> Column:
+    return F.sort_array(F.collect_list(ranked))["entry"]
 
 
-def _named_sections(
-    detections: DataFrame, units: DataFrame, utilities: DataFrame, rules: Rules
-) -> list[Callable[[], DataFrame]]:
-    """Builders of the sections that name units or utilities, each with one row per period."""
-    named = partial(with_names, unit_table=units, utility_table=utilities)
-    fleets = fleet_saturation(detections, rules)
-    headlines = top_rows(detections.where(is_alert()), ["period"], queue_order(), _HEADLINE_ALERTS)
+def _overview(fleets: DataFrame, rules: Rules) -> DataFrame:
+    """One row per period with its counts, its silent utilities and its most saturated one."""
+    silent = _ranked(
+        "silent_units > 0",
+        "-silent_units, utility_id",
+        F.struct(utility_label(), F.expr("silent_units AS units"), "last_submission"),
+    )
+    saturated = _ranked(
+        f"evaluated >= {rules.regional_fleet}",
+        "-saturation, -alerts, utility_id",
+        F.struct(utility_label(), "saturation", "alerts", "evaluated", "regional_event"),
+    )
+    return fleets.groupBy("period").agg(
+        *(F.expr(f"sum(counts.{name}) AS {name}") for name in _COUNTS),
+        F.expr("sum(alerts) AS alerts"),
+        F.expr("max(run_id) AS run_id"),
+        _in_order(silent).alias("absent_utilities"),
+        F.min(saturated)["entry"].alias("most_saturated"),
+    )
+
+
+def _unit_lists(alerts: DataFrame, fleets: DataFrame, units: DataFrame) -> DataFrame:
+    """One row per period with alerts: its biggest ones, of all and of each trend."""
+    sections = "map('all', true, 'escalated', escalated, 'recurring', recurring)"
+    entries = alerts.selectExpr("*", f"explode({sections}) AS (section, belongs)").where("belongs")
+    leading = top_rows(entries, ["period", "section"], queue_order(), trends.LISTED_UNITS)
+    owners = fleets.select(*FLEET_KEY, "utility_code", "last_submission")
+    items = with_item(with_unit_name(leading, units).join(owners, FLEET_KEY), fleets)
     brief = F.struct(unit_label(), utility_label(), "severity", "affected")
-    silent = F.struct(utility_label(), "units", "last_submission")
-    saturated = F.struct(utility_label(), "saturation", "alerts", "evaluated", "regional_event")
-    return [
-        lambda: _listed(named(trends.escalations(detections)), "escalated", brief),
-        lambda: _listed(named(trends.recurring_alerts(detections, rules)), "recurring", brief),
-        lambda: _listed(with_item(named(headlines), fleets), "top_alerts", F.col("item")),
-        lambda: _listed(absent_utilities(detections, utilities), "absent_utilities", silent),
-        lambda: with_utility(most_saturated(fleets, rules), utilities).select(
-            "period", saturated.alias("most_saturated")
-        ),
-    ]
+    headline = _ranked(f"section = 'all' AND place <= {HEADLINE_ALERTS}", "place", F.col("item"))
+    return items.groupBy("period").agg(
+        _in_order(headline).alias("top_alerts"),
+        _in_order(_ranked("section = 'escalated'", "place", brief)).alias("escalated"),
+        _in_order(_ranked("section = 'recurring'", "place", brief)).alias("recurring"),
+    )

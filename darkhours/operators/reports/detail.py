@@ -102,3 +102,22 @@ def unit_documents(
         *(F.expr(f"coalesce({name}, array()) AS {name}") for name in lists),
         F.lit(period >= rules.new_layout_since).alias("feeders_available"),
     )
+
+
+def outage_contributions(facts: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Each fact with its ``customer_hours``, and as ``dec_part`` its share of its month's DEC."""
+    counts = indicators.select(*UNIT_MONTH_KEY, "active")
+    return facts.join(counts, UNIT_MONTH_KEY).selectExpr(
+        "period",
+        "utility_id",
+        "outage_code",
+        "unit_id",
+        "feeder",
+        "started_at",
+        "seq",
+        "ended_at",
+        "affected",
+        "cause",
+        "affected * minutes / 60 AS customer_hours",
+        "try_divide(customer_hours, active) AS dec_part",
+    )

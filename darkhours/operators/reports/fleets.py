@@ -12,17 +12,21 @@ from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import FLEET_KEY
 
 
-def fleet_saturation(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fleet_saturation(
+    detections: DataFrame, rules: Rules = DEFAULT_RULES, *aggregates: Column
+) -> DataFrame:
     """Per period and utility: ``saturation``, the share of its evaluated units that alert.
 
     Most of a fleet alerting at once points to a storm and not to local faults, but only if there
-    is a fleet to speak of: a utility with one unit is saturated by a single alert.
+    is a fleet to speak of: a utility with one unit is saturated by a single alert. Any further
+    ``aggregates`` are taken in the same pass.
     """
     counts = detections.groupBy(*FLEET_KEY).agg(
         F.expr("count_if(status = 'evaluated') AS evaluated"),
         F.expr("count_if(severity = 'high') AS high"),
         F.expr("count_if(severity = 'moderate') AS moderate"),
         F.count_if(is_alert()).alias("alerts"),
+        *aggregates,
     )
     regional = f"""evaluated >= {rules.regional_fleet}
                    AND coalesce(round(saturation, 4), 0) >= {rules.regional_saturation}"""

@@ -66,19 +66,18 @@ def queue_page(detections: DataFrame, request: QueueRequest) -> DataFrame:
     return leading.where(f"place > {last_place - request.size}").join(F.broadcast(totals), "period")
 
 
-def group_by_utility(page: DataFrame, fleets: DataFrame, member: str = "unit_id") -> DataFrame:
-    """A queue page as one row per utility, most alerts first.
+def group_by_utility(page: DataFrame, member: str = "unit_id") -> DataFrame:
+    """A queue page that carries its fleets' saturation, as one row per utility, most alerts first.
 
     The page's ``member`` column is listed in queue order, under the plural of its name.
     """
-    groups = page.groupBy(*FLEET_KEY, "total").agg(
+    groups = page.groupBy(*FLEET_KEY, "total", "saturation", "regional_event").agg(
         F.count_if(is_alert()).alias("alerts"),
         F.expr("min(place) AS first_place"),
         ordered_list(F.col(member), by="place").alias(f"{member}s"),
     )
     within_page = Window.partitionBy("period").orderBy(F.desc("alerts"), "first_place")
-    placed = groups.withColumn("place", F.row_number().over(within_page))
-    return with_saturation(placed, fleets).selectExpr(
+    return groups.withColumn("place", F.row_number().over(within_page)).selectExpr(
         *FLEET_KEY, "place", "alerts", "saturation", "regional_event", f"{member}s", "total"
     )
 

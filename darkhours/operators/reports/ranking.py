@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import InvalidRequest
-from darkhours.functions.periods import in_periods, shift_period
+from darkhours.functions.arrays import ordered_list
+from darkhours.functions.periods import in_periods, period_label, shift_period
 from darkhours.operators.numbering import top_rows
+from darkhours.operators.reports.queue import utility_label
 from darkhours.operators.skew import GroupSizes
 from darkhours.operators.statistics import summarize
 from darkhours.rules import DEFAULT_RULES, Rules
@@ -49,13 +51,12 @@ def paired_year_on_year(
     too few units can be paired, no change is given.
     """
     measured = indicators.where("dec_approx IS NOT NULL")
-    a_year_before = measured.select(
+    current = measured.where(in_periods("period", periods))
+    a_year_before = measured.where(in_periods("period", (now - 100 for now in periods))).select(
         "unit_id", shift_period("period", 12).alias("period"), F.expr("dec_approx AS dec_then")
     )
-    pairs = (
-        measured.where(in_periods("period", periods))
-        .join(a_year_before, UNIT_MONTH_KEY, "left")
-        .withColumn("dec_now", F.expr("IF(dec_then IS NULL, NULL, dec_approx)"))
+    pairs = current.join(a_year_before, UNIT_MONTH_KEY, "left").withColumn(
+        "dec_now", F.expr("IF(dec_then IS NULL, NULL, dec_approx)")
     )
     medians = summarize(
         pairs,
@@ -63,7 +64,7 @@ def paired_year_on_year(
         {"median_now": ("dec_now", 0.5), "median_then": ("dec_then", 0.5)},
         F.expr("count(dec_then) AS paired_units"),
         F.expr("count(dec_then) / count(*) AS overlap"),
-        sizes=GroupSizes.of(measured, FLEET_KEY),
+        sizes=GroupSizes.of(current, FLEET_KEY),
     )
     comparable = f"coalesce(overlap >= {rules.min_overlap} AND median_then > 0, false)"
     return medians.withColumn("comparable", F.expr(comparable)).selectExpr(
@@ -95,3 +96,19 @@ def rank_utilities(
     )
     worst_first = [F.desc_nulls_last("sort_key"), F.desc("median_dec"), "utility_id"]
     return top_rows(entries, ["period", "sort_by"], worst_first, limit).drop("sort_key")
+
+
+def ranking_documents(ranked: DataFrame) -> DataFrame:
+    """Ranked and named utilities as one rounded document per period and order, for readers."""
+    fields = (
+        "units",
+        "active",
+        "round(median_dec, 2) AS dec_approx",
+        "round(median_fec, 2) AS fec_approx",
+        """struct(round(previous_dec, 2) AS previous_dec, round(change_pct, 1) AS change_pct,
+                  paired_units, round(overlap, 3) AS overlap, reason) AS previous_year""",
+        "struct(high, moderate, round(saturation, 4) AS saturation) AS alerts",
+    )
+    item = F.struct("place", utility_label(), *map(F.expr, fields))
+    documents = ranked.groupBy("period", "sort_by").agg(ordered_list(item, "place").alias("items"))
+    return documents.select("period", period_label("period").alias("label"), "sort_by", "items")

@@ -12,6 +12,8 @@ from darkhours.operators.numbering import top_rows
 from darkhours.operators.reports.queue import queue_order
 from darkhours.rules import DEFAULT_RULES, Rules
 
+LISTED_UNITS = 5
+
 _BY_UNIT = "OVER (PARTITION BY unit_id ORDER BY period)"
 
 
@@ -20,40 +22,47 @@ def _unbroken_for(months: int, window: str = _BY_UNIT) -> Column:
     return months_apart("period", f"lag(period, {months}) {window}").eqNullSafe(months)
 
 
-def queue_turnover(detections: DataFrame) -> DataFrame:
-    """Per period, its alerts and how many units entered and left the queue since a month ago."""
-    flagged = detections.withColumn("alerting", is_alert())
-    alerting_again = F.expr(f"alerting AND lag(alerting) {_BY_UNIT}") & _unbroken_for(1)
-    periods = (
-        flagged.withColumn("stayed", alerting_again)
-        .groupBy("period")
-        .agg(F.expr("count_if(alerting) AS alerts"), F.expr("count_if(stayed) AS stayed"))
+def alerts_with_trends(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The alerts, with whether each ``stayed`` from last month, ``escalated`` or is ``recurring``."""
+    worsened = F.expr(f"severity = 'high' AND lag(severity) {_BY_UNIT} = 'moderate'")
+    return detections.where(is_alert()).withColumns(
+        {
+            "stayed": _unbroken_for(1),
+            "escalated": _unbroken_for(1) & worsened,
+            "recurring": _unbroken_for(rules.recurrence_months - 1),
+        }
     )
+
+
+def with_turnover(periods: DataFrame, alerts: DataFrame) -> DataFrame:
+    """To one row per period with its count of ``alerts``, add who entered and left the queue."""
+    stays = alerts.groupBy("period").agg(F.expr("count_if(stayed) AS stayed"))
     by_period = "OVER (ORDER BY period)"
     previous = F.when(_unbroken_for(1, by_period), F.expr(f"lag(alerts) {by_period}"))
-    return periods.withColumn("previous_alerts", previous).selectExpr(
-        "period",
-        "alerts",
-        "previous_alerts",
+    counted = periods.join(stays.hint("merge"), "period", "left").fillna(0, ["stayed"])
+    return counted.withColumn("previous_alerts", previous).selectExpr(
+        "* EXCEPT (stayed)",
         "alerts - previous_alerts AS alert_change",
         "IF(previous_alerts IS NULL, NULL, alerts - stayed) AS entered",
         "previous_alerts - stayed AS departed",
     )
 
 
-def escalations(detections: DataFrame, count: int = 5) -> DataFrame:
+def queue_turnover(detections: DataFrame) -> DataFrame:
+    """Per period, its alerts and how many units entered and left the queue since a month ago."""
+    periods = detections.groupBy("period").agg(F.count_if(is_alert()).alias("alerts"))
+    return with_turnover(periods, alerts_with_trends(detections))
+
+
+def escalations(detections: DataFrame, count: int = LISTED_UNITS) -> DataFrame:
     """Each period's biggest units that went from a moderate alert to a high one."""
-    worsened = F.expr(f"severity = 'high' AND lag(severity) {_BY_UNIT} = 'moderate'")
-    return _biggest_alerts(detections, worsened & _unbroken_for(1), count)
+    escalated = alerts_with_trends(detections).where("escalated")
+    return top_rows(escalated, ["period"], queue_order(), count)
 
 
 def recurring_alerts(
-    detections: DataFrame, rules: Rules = DEFAULT_RULES, count: int = 5
+    detections: DataFrame, rules: Rules = DEFAULT_RULES, count: int = LISTED_UNITS
 ) -> DataFrame:
     """Each period's biggest units that have alerted for several months running."""
-    return _biggest_alerts(detections, _unbroken_for(rules.recurrence_months - 1), count)
-
-
-def _biggest_alerts(detections: DataFrame, condition: Column, count: int) -> DataFrame:
-    chosen = detections.where(is_alert()).withColumn("chosen", condition).where("chosen")
-    return top_rows(chosen.drop("chosen"), ["period"], queue_order(), count)
+    recurring = alerts_with_trends(detections, rules).where("recurring")
+    return top_rows(recurring, ["period"], queue_order(), count)

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import NotFound
@@ -40,7 +40,7 @@ class Reports:
     ) -> DataFrame:
         """The same page with one row per utility, which lists its ``unit_ids``."""
         page = queue.queue_page(self._verdicts(period), request)
-        return queue.group_by_utility(page, self.fleets(period))
+        return queue.group_by_utility(fleets.with_saturation(page, self.fleets(period)))
 
     def queue_items(self, request: QueueRequest | None = None, period: Periods = None) -> DataFrame:
         """Nested, rounded documents for readers: of one page, or of all verdicts by default."""
@@ -55,7 +55,7 @@ class Reports:
     ) -> DataFrame:
         """A page as one document per utility, which holds its ``items``."""
         page = queue.with_item(self.queue(request, period), self.fleets(period))
-        return queue.group_by_utility(page, self.fleets(period), member="item")
+        return queue.group_by_utility(page, member="item")
 
     def regional_blocks(
         self, request: QueueRequest = _UNFILTERED, period: Periods = None
@@ -88,6 +88,12 @@ class Reports:
         worst = ranking.rank_utilities(self.scorecard(period), changes, orders, limit)
         return with_utility(worst, self.history.utilities)
 
+    def ranking_documents(
+        self, order: str | Sequence[str] = "dec", limit: int = 20, period: Periods = None
+    ) -> DataFrame:
+        """The same ranking for readers: one nested, rounded document per period and order."""
+        return ranking.ranking_documents(self.ranking(order, limit, period))
+
     def bulletin(self, period: Periods = None) -> DataFrame:
         """One nested bulletin per period. Only the months that it looks back on are read."""
         periods = self._resolve(period)
@@ -106,16 +112,16 @@ class Reports:
         """The drill-down document of one unit, or of every unit. An unknown unit is an error."""
         history, periods = self.history, self._resolve(period)
         wanted = F.lit(bool(periods))
+        peers = self._verdicts(periods)
         if unit_id is not None:
-            is_unit = F.col("unit_id") == unit_id
-            if history.units.where(is_unit).isEmpty():
-                raise NotFound(f"There is no unit {unit_id}")
-            wanted &= is_unit
+            wanted &= self._known_units({unit_id})
+            owners = [owner for (owner,) in peers.where(wanted).select("utility_id").collect()]
+            peers = peers.where(F.col("utility_id").isin(owners))
         month = max(periods, default=0)
-        verdicts = self._verdicts(periods).where(wanted)
+        verdicts = peers.where(wanted)
         return detail.unit_documents(
             with_utility(history.units.where(wanted), history.utilities),
-            queue.with_item(self._named(verdicts), self.fleets(periods)),
+            queue.with_item(self._named(verdicts), fleets.fleet_saturation(peers, self.rules)),
             detail.series_band(
                 history.indicators.where(wanted), verdicts, history.seasonal_index, month
             ),
@@ -124,6 +130,27 @@ class Reports:
             self.rules,
         )
 
+    def outages(self, unit_months: Collection[tuple[int, int]]) -> DataFrame:
+        """All outages of some pairs of unit and period. An unknown unit is an error.
+
+        Facts are stored by period and by ranges of units, so those of other units are skipped.
+        """
+        pairs = ", ".join(f"({int(unit)}L, {int(period)})" for unit, period in unit_months)
+        wanted = (
+            self._known_units({unit for unit, _ in unit_months})
+            & in_periods("period", {period for _, period in unit_months})
+            & F.expr(f"(unit_id, period) IN ({pairs})" if pairs else "false")
+        )
+        facts, indicators = self.history.facts, self.history.indicators
+        return detail.outage_contributions(facts.where(wanted), indicators.where(wanted))
+
+    def _known_units(self, unit_ids: set[int]) -> Column:
+        is_wanted = F.col("unit_id").isin(sorted(unit_ids))
+        found = self.history.units.where(is_wanted).select("unit_id").collect()
+        if unknown := sorted(unit_ids - {unit_id for (unit_id,) in found}):
+            raise NotFound(f"There are no units {unknown}")
+        return is_wanted
+
     def _resolve(self, period: Periods) -> list[int]:
         detected = self.history.detected
         if period is None:

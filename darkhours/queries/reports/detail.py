@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from darkhours.concurrency import together
 from darkhours.operators.reports import detail
+from darkhours.operators.reports.bulletin import HEADLINE_ALERTS
+from darkhours.operators.reports.queue import QueueRequest, queue_page
 from darkhours.plans.reports import Reports
+from darkhours.plans.stored import StoredHistory
 from darkhours.queries import inputs
 from darkhours.sources.exports import write_documents
 
@@ -48,3 +52,17 @@ def top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty feeders that cost each unit the most customer-hours in each month."""
     return detail.top_feeders(inputs.history(spark, data_dir).facts)
+
+
+def alert_outage_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store facts and indicators, and fetch the outages behind each month's leading alerts."""
+    history, store = inputs.history(spark, data_dir), inputs.new_store(spark)
+    headlines = QueueRequest(severities=("high", "moderate"), size=HEADLINE_ALERTS)
+    leading, *_ = together(
+        spark,
+        lambda: queue_page(history.detections, headlines).select("unit_id", "period").collect(),
+        lambda: store.write_facts(history.facts, history.period_rows),
+        lambda: store.write_indicators(history.indicators, history.calendar.unit_months),
+        lambda: store.units.write(history.units),
+    )
+    return Reports(StoredHistory(store)).outages(leading)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from darkhours.operators.reports import ranking
 from darkhours.plans.reports import Reports
 from darkhours.queries import inputs
+from darkhours.sources.exports import write_documents
 
 
 def utility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,24 @@ def utility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         "moderate",
         "saturation",
     )
+
+
+def ranking_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each month's three rankings as JSON documents for readers, and return their items."""
+    history, orders = inputs.named_history(spark, data_dir), list(ranking.RANKING_ORDERS)
+    documents = Reports(history).ranking_documents(orders, period=history.detected)
+    written = write_documents(documents, inputs.output_path(spark, "rankings"), "period")
+    return written.selectExpr("*", "inline(items)").selectExpr(
+        "period",
+        "sort_by",
+        "place",
+        "label AS period_label",
+        "utility.code AS utility_code",
+        "utility.tax_id AS utility_tax_id",
+        "units",
+        "active",
+        "dec_approx",
+        "fec_approx",
+        "previous_year",
+        "alerts.*",
+    )

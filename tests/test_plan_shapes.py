@@ -8,7 +8,7 @@ from darkhours import Reports
 from darkhours.operators import customers, detection, indicators
 from darkhours.operators.reports import detail
 from darkhours.queries import inputs
-from tests.plans import executed_plan
+from tests.plans import executed_plan, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -34,11 +34,26 @@ def test_core_plans_have_no_cross_join_and_no_python(history):
         assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", executed_plan(frame))
 
 
-def test_a_rollup_reads_no_text_and_shuffles_no_outage(history):
+def test_a_rollup_reads_no_text_and_sums_in_generated_code(history):
     for cleaned in history.cleaned:
         plan = executed_plan(indicators.rollup(cleaned))
-        assert "dscfatogerador" not in plan
-        assert shuffle_keys(plan) == [{"unit_id", "period", "part"}, {"unit_id", "period"}]
+        assert not re.search("dscfatogerador|ObjectHashAggregate", plan)
+        assert shuffle_keys(plan) == [{"unit_id", "period"}] * 2
+
+
+def test_a_rollup_shuffles_no_more_for_four_times_the_facts(spark):
+    def shuffled(count: int) -> int:
+        columns = ["id % 10 AS unit_id", "202601 AS period", "id AS affected", "id % 97 AS minutes"]
+        return shuffled_bytes(indicators.rollup(spark.range(0, count, 1, 4).selectExpr(*columns)))
+
+    assert 0 < shuffled(400_000) < 1.2 * shuffled(100_000)
+
+
+def test_every_indicator_scan_of_a_ranking_is_limited_to_its_periods(history):
+    nodes = executed_plan(Reports(history).ranking(period=202607)).split("\n\n")
+    scans = [node for node in nodes if re.search("ReadSchema: .*dec_approx", node)]
+    periods = [re.findall(r"EqualTo\(period,(\d+)\)", scan) for scan in scans]
+    assert sorted(periods) == [["202507"], ["202607"], ["202607"]]
 
 
 def test_verdicts_need_no_shuffle_by_unit_and_period(history):
