@@ -102,11 +102,8 @@ def _factors(medians: DataFrame, targets: Collection[int]) -> DataFrame:
     )
 
 
-def deseasonalize(timelines: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``dec_norm``, and the unit's trusted past on the same scale as the sorted ``levels``.
-
-    A value whose calendar month has no factor, or a factor of zero, is left out.
-    """
+def with_factors(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``factors``: the index of the row's period, as an array by calendar month."""
     by_month = "map_from_entries(collect_list(struct(calendar_month, factor))) AS by_month"
     # One row per period under review, so the factors are always small enough to broadcast.
     factors = (
@@ -114,9 +111,17 @@ def deseasonalize(timelines: DataFrame, index: DataFrame) -> DataFrame:
         .agg(F.expr(by_month))
         .selectExpr("period", "transform(sequence(0, 12), month -> by_month[month]) AS factors")
     )
+    return rows.join(F.broadcast(factors), "period", "left")
+
+
+def deseasonalize(timelines: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``dec_norm``, and the unit's trusted past on the same scale as the sorted ``levels``.
+
+    A value whose calendar month has no factor, or a factor of zero, is left out.
+    """
     adjusted = """month -> IF(month.period < period,
                               try_divide(month.dec_approx, factors[month.period % 100]), NULL)"""
-    return timelines.join(F.broadcast(factors), "period", "left").selectExpr(
+    return with_factors(timelines, index).selectExpr(
         "* EXCEPT (factors)",
         "try_divide(dec_approx, factors[period % 100]) AS dec_norm",
         f"sort_array(array_compact(transform(trusted, {adjusted}))) AS levels",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from darkhours.functions.arrays import sorted_quantile
 from darkhours.functions.domain import is_alert
 from darkhours.operators.detection import judge, outcome
+from darkhours.operators.seasonality import with_factors
 from darkhours.operators.statistics import summarize
 from darkhours.rules import DEFAULT_RULES, Rules
 
@@ -48,6 +49,43 @@ def log_scale_verdicts(
     )
 
 
+def baseline_windows(
+    timelines: DataFrame, index: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per period, how three choices of past months would serve as baselines without an index.
+
+    ``same_month`` takes the same calendar month of earlier years, ``adjacent_months`` the months
+    beside those too, and ``whole_history`` all. The narrow ones have few points; the wide one has a
+    ``seasonal_bias``, the mean factor of its points over the period's own. ``flagged`` units pass
+    the fence of their unadjusted window, and ``confirmed`` ones are real alerts as well.
+    """
+    months_ago = "((period div 100 - past.period div 100) * 12 + period % 100 - past.period % 100)"
+    windows = {
+        "same_month": f"{months_ago} >= 12 AND {months_ago} % 12 = 0",
+        "adjacent_months": f"{months_ago} >= 11 AND ({months_ago} + 1) % 12 <= 2",
+        "whole_history": f"{months_ago} >= 1",
+    }
+    chosen = ", ".join(f"'{name}', filter(trusted, past -> {ok})" for name, ok in windows.items())
+    quartiles = {"raw_q1": sorted_quantile("raw", 0.25), "raw_q3": sorted_quantile("raw", 0.75)}
+    bias = """aggregate(window, 0d, (total, past) ->
+                        total + try_divide(factors[past.period % 100], factors[period % 100]))"""
+    flagged = F.expr(f"dec_approx > raw_q3 + {rules.moderate_fence} * (raw_q3 - raw_q1)")
+    return (
+        with_factors(judge(timelines, index, rules).where("status = 'evaluated'"), index)
+        .selectExpr("*", f"explode(map({chosen})) AS (window_name, window)")
+        .withColumn("raw", F.sort_array("window.dec_approx"))
+        .withColumns({**quartiles, "bias": F.expr(f"IF(size(window) > 0, {bias}, NULL)")})
+        .groupBy("period", "window_name")
+        .agg(
+            F.expr("count(*) AS units"),
+            F.expr("avg(size(window)) AS mean_points"),
+            F.expr("try_divide(sum(bias), sum(size(window))) AS seasonal_bias"),
+            F.count_if(flagged).alias("flagged"),
+            F.count_if(flagged & is_alert()).alias("confirmed"),
+        )
+    )
+
+
 def concentration_sweep(
     detections: DataFrame, percents: Sequence[int] = (50, 60, 70, 80, 90)
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """What republications change, what they leave behind, and how late outages are reported."""
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.functions.domain import outage_totals
+from darkhours.functions.domain import is_alert, outage_totals
 from darkhours.functions.periods import months_apart
 from darkhours.operators.merge import missing_from
 from darkhours.operators.skew import look_up
@@ -34,18 +37,51 @@ def corrected_fields(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def leftover_facts(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Per utility and period: the facts that a merge keeps though the later publication lacks them.
 
-    A ``rekeyed`` outage is still published under another unit, feeder or stage, so it now counts
-    twice. A ``withdrawn`` one is gone, or has a new start. Both inflate the indicators.
+    A ``rekeyed`` outage is still published under another unit, feeder or stage. One whose start was
+    corrected has a successor: a fact new to the later publication with the same code, unit, feeder
+    and end. Both now count twice. Codes are reused, so any other is taken as ``withdrawn``.
     """
-    published = later.select(*OUTAGE_KEY).distinct().withColumn("fate", F.lit("rekeyed"))
+    same_but_start = ["ended_at", "outage_code", "utility_id", "unit_id", "feeder"]
+    published = later.select(*OUTAGE_KEY).distinct().withColumn("rekeyed", F.lit(True))
+    successors = missing_from(earlier, later, FACT_KEY).select(*same_but_start).distinct()
+    leftovers = look_up(missing_from(later, earlier, FACT_KEY), published, OUTAGE_KEY, "left")
+    fate = "CASE WHEN rekeyed THEN 'rekeyed' WHEN moved THEN 'start_corrected' ELSE 'withdrawn' END"
     return (
-        look_up(missing_from(later, earlier, FACT_KEY), published, OUTAGE_KEY, "left")
-        .fillna("withdrawn", ["fate"])
-        .groupBy("utility_id", "period", "fate")
+        look_up(leftovers, successors.withColumn("moved", F.lit(True)), same_but_start, "left")
+        .groupBy("utility_id", "period", F.expr(f"{fate} AS fate"))
         .agg(*outage_totals())
     )
 
 
+def period_states(facts: DataFrame, indicators: DataFrame, detections: DataFrame) -> DataFrame:
+    """What a store holds for each period that any of three tables knows."""
+    parts = (
+        facts.groupBy("period").agg(F.expr("count(*) AS facts")),
+        indicators.groupBy("period").agg(
+            F.expr("count(*) AS units"), F.expr("sum(customer_hours) AS customer_hours")
+        ),
+        detections.groupBy("period").agg(
+            F.expr("max(run_id) AS served_by"), F.count_if(is_alert()).alias("alerts")
+        ),
+    )
+    return reduce(lambda left, right: left.join(right, "period", "full"), parts)
+
+
+def period_revisions(states: DataFrame, run_ids: Collection[int]) -> DataFrame:
+    """Follow each period through some runs, given their :func:`period_states` by ``run_id``.
+
+    A period has a row for every run from its first, with zeros while corrections leave it empty.
+    """
+    runs = F.lit(sorted(run_ids)).cast("array<bigint>")
+    states = states.where(F.array_contains(runs, F.col("run_id")))
+    firsts = states.where("facts > 0").groupBy("period").agg(F.expr("min(run_id) AS first_run"))
+    grid = firsts.withColumn("run_id", F.explode(runs)).where("run_id >= first_run")
+    totals = ["facts", "units", "customer_hours"]
+    filled = grid.join(states, ["run_id", "period"], "left").fillna(0, totals)
+    previous = "lag(customer_hours) OVER (PARTITION BY period ORDER BY run_id) AS previous_hours"
+    return filled.selectExpr("run_id", "period", *totals, previous, "served_by", "alerts")
+
+
 def reporting_delays(facts: DataFrame) -> DataFrame:
     """Per utility: its facts by the months from their start to the period they are declared in."""
     delay = months_apart("period", "start_month").cast("int").alias("months_late")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.operators.studies import calibration, impact
 from darkhours.operators.studies.lineage import unit_families
+from darkhours.operators.studies.peaks import monthly_peaks
 from darkhours.operators.studies.polish import median_polish
 from darkhours.queries import inputs
 
@@ -45,3 +46,14 @@ def unit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_median_polish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's own level and the season, fitted together so that neither distorts the other."""
     return median_polish(inputs.history(spark, data_dir).indicators)
+
+
+def baseline_window_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How same-month, adjacent-month and whole-history baselines would do without an index."""
+    history = inputs.history(spark, data_dir)
+    return calibration.baseline_windows(history.timelines, history.seasonal_index)
+
+
+def peak_customers_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in each month most of a utility's customers were without supply at once."""
+    return monthly_peaks(inputs.history(spark, data_dir).facts)
