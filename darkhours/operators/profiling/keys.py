@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.operators.skew import look_up
-from darkhours.sources.frames import union_all
+from darkhours.sources.frames import literal_frame, union_all
 
 NamedKeys = Mapping[str, Sequence[str]]
 
@@ -31,15 +31,21 @@ def _per_key(rows: DataFrame, keys: NamedKeys, *aggregates: Column) -> DataFrame
 
 
 def candidate_keys(rows: DataFrame, candidates: NamedKeys) -> DataFrame:
-    """For each candidate key: its distinct values, and how many rows share one."""
+    """For each candidate key: its distinct values, and how many rows share one.
+
+    In an empty table every key is unique, and has no mean or maximum.
+    """
     sizes = _per_key(rows, candidates, F.expr("count(*) AS size"))
-    return sizes.groupBy(F.expr("key_name AS candidate")).agg(
-        F.expr("sum(size) AS row_count"),
-        F.expr("count(*) AS distinct_keys"),
+    names = [{"key_name": name} for name in candidates]
+    every_key = literal_frame(rows.sparkSession, names, "key_name string")
+    listed = sizes.unionByName(every_key, allowMissingColumns=True)
+    return listed.groupBy(F.expr("key_name AS candidate")).agg(
+        F.expr("coalesce(sum(size), 0) AS row_count"),
+        F.expr("count(size) AS distinct_keys"),
         F.expr("count_if(size = 1) AS single_row_keys"),
-        F.expr("sum(size) / count(*) AS mean_rows"),
+        F.expr("try_divide(sum(size), count(size)) AS mean_rows"),
         F.expr("max(size) AS max_rows"),
-        F.expr("max(size) = 1 AS is_unique"),
+        F.expr("count_if(size > 1) = 0 AS is_unique"),
     )
 
 

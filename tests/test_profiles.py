@@ -1,13 +1,18 @@
-"""Profiles of releases with nothing, or almost nothing, in them."""
+"""Profiles of small and of empty releases, against values worked out by hand."""
+
+from datetime import datetime
 
 import pytest
+from pytest import approx
 
 from darkhours import profile
 from darkhours.errors import InvalidRequest
+from darkhours.operators.profiling import series, structure, values
 from darkhours.operators.profiling.keys import duplicate_rows, key_continuity
+from darkhours.operators.validation import ownership_claims, ownership_conflicts
 from darkhours.schemas import OUTAGE_KEY
 from darkhours.sources.layouts import LEGACY, NEW
-from tests.builders import outage, tuples
+from tests.builders import START, lookup, outage, tuples
 
 EMPTY_PROFILES = {
     "overview": ("new", 26, 0, 0, 0, 0, None, None, None, None),
@@ -38,3 +43,127 @@ def test_null_equals_only_null_in_a_key(make_release):
     assert tuples(duplicate_rows(old, OUTAGE_KEY), "started_at", "copies") == [(None, 2)] * 2
     continuity = key_continuity({"a": old, "b": new}, [("a", "b")], {"feeder": ["feeder"]})
     assert tuples(continuity, "in_both", "only_old", "only_new") == [(1, 1, 1)]
+
+
+@pytest.fixture
+def profile_of(make_release):
+    def run(name: str, outages: list[dict], layout=NEW) -> list[tuple]:
+        return tuples(profile([make_release(layout, outages)], name).drop("release_name"))
+
+    return run
+
+
+def in_month(month: int, year: int = 2026, **fields) -> dict:
+    return outage(start=datetime(year, month, 1), **fields)
+
+
+def test_the_overview_tells_start_months_from_periods(profile_of):
+    rows = [outage(), in_month(1, unit_id=11, declared_month=5), outage(started_at=None)]
+    expected = ("new", 26, 3, 2, 1, 2, datetime(2026, 1, 1), START, 202603, 202605)
+    assert profile_of("overview", rows) == [expected]
+
+
+def test_columns_are_compared_in_lower_case(spark):
+    old = spark.range(1).selectExpr("1 AS Kept", "1 AS changed", "1 AS gone")
+    new = spark.range(1).selectExpr("2 AS kept", "'1' AS changed", "1 AS fresh")
+    drift = lookup(structure.schema_drift(old, new), "column_name", "drift")
+    assert drift == {"kept": "same", "changed": "retyped", "gone": "removed", "fresh": "added"}
+
+
+def test_longer_keys_tell_more_rows_apart(profile_of):
+    rows = [outage(), outage(unit_id=11), outage(feeder=None), outage(started_at=None)]
+    assert profile_of("keys", rows, LEGACY) == [
+        ("code", 4, 1, 0, 4, 4, False),
+        ("feeder", 4, 3, 2, 4 / 3, 2, False),
+        ("full", 4, 4, 4, 1, 1, True),
+        ("start", 4, 2, 1, 2, 3, False),
+        ("unit", 4, 3, 2, 4 / 3, 2, False),
+    ]
+    assert [row[1:] for row in profile_of("keys", [])] == [(0, 0, 0, None, None, True)] * 6
+
+
+def test_repeats_are_split_by_the_precision_of_their_end(profile_of):
+    rows = [outage(), outage(seconds=3601), outage(ended_at=None), outage("single")]
+    assert profile_of("repeats", rows) == [(1, 1, 3, 1, 1)]
+
+
+def test_affected_may_equal_active(profile_of):
+    rows = [outage(affected=1000), outage(affected=1001), outage(affected=5000, active=None)]
+    assert profile_of("bounds", rows) == [(3, 1, 5000, 1000)]
+
+
+def test_a_tied_mode_is_the_larger_count_and_never_null(profile_of):
+    rows = [outage(active=count) for count in (1, 5, 5, 7, 7, 9, None, None, None)]
+    assert profile_of("counts", rows) == [(10, 202603, 4, 7, 1, 9)]
+
+
+def test_a_swing_of_exactly_three_is_not_wide(profile_of):
+    counts = [(1, 1, 100), (1, 1, 300), (2, 1, 100), (2, 2, 400), (3, 1, 50), (3, 2, 0)]
+    rows = [in_month(month, unit_id=unit_id, active=count) for unit_id, month, count in counts]
+    assert profile_of("count-stability", rows) == [(5, 1, 3, 3, approx(3.9), approx(3.98), 4, 1, [2])]
+
+
+def test_a_count_is_an_outlier_beyond_three_times_the_median(profile_of):
+    counts = (99, 100, 300, 900, 901, 0)
+    rows = [in_month(month, active=count) for month, count in enumerate(counts, start=1)]
+    assert profile_of("count-outliers", rows) == [
+        (10, 202601, 99, 300, 0.33, 1),
+        (10, 202605, 901, 300, 901 / 300, 1),
+    ]
+
+
+def test_lengths_on_both_sides_of_a_day_and_a_week(profile_of):
+    rows = [outage(seconds=60 * minutes) for minutes in (-1, 0, 1440, 1441, 10_080, 10_081)]
+    expected = (1, 6, 1, 1, 3, 1, 1440.5, approx(10_080.75), 10_081)
+    assert profile_of("lengths", [*rows, outage(ended_at=None)]) == [expected]
+
+
+def test_raw_series_by_month_by_quantile_and_against_the_year_before(make_release):
+    def series_of(*rows: dict):
+        return series.raw_series(make_release(NEW, list(rows)).rows)
+
+    backwards, uncounted = in_month(1, seconds=-60), in_month(1, unit_id=11, active=0)
+    new = series_of(*[in_month(1)] * 3, backwards, uncounted, in_month(2))
+    old = series_of(in_month(1, 2025, seconds=7200), in_month(1, 2025, unit_id=11), in_month(2, 2025))
+    months = tuples(series.month_profile(new))
+    assert months == [(202601, 2, 2, 0.03, 100), (202602, 1, 1, 0.01, 50)]
+    assert tuples(series.dec_quantiles(new)) == [approx((2, 0.02, 0.028, 0.0298, 0.03))]
+    assert tuples(series.comparability(old, new, months=[1])) == [(2, 2, 1.25)]
+
+
+def test_null_is_a_value_and_comes_last_in_a_tie(make_release):
+    rows = make_release(LEGACY, [outage(motive=m) for m in (0, 0, None, 10, 9)]).rows
+    found = tuples(values.frequencies(rows, "motive"), "place", "field_value", "pct")
+    assert found == [(1, "0", 40), (2, "10", 20), (3, "9", 20), (4, None, 20)]
+
+
+def test_any_reason_but_the_exact_marker_is_an_exemption(profile_of):
+    reasons = [(1, "Não houve Expurgo"), (1, "não houve expurgo"), (2, None), (2, None)]
+    rows = [outage(unit_id=unit_id, exclusion_reason=reason) for unit_id, reason in reasons]
+    assert profile_of("exclusions", rows) == [approx((4, 2, 1, 25, 0.25, 0.45, 0.495))]
+
+
+def test_spellings_of_one_cause_share_a_form(make_release, profile_of):
+    causes = ["Rede - Árvore", "REDE;arvore", "REDE;arvore", "Raio", None]
+    rows = [outage(cause=cause) for cause in causes]
+    assert tuples(values.cause_normalization(make_release(LEGACY, rows).rows)) == [
+        ("REDE;arvore", "REDE|ARVORE", 2, 2),
+        ("Raio", "RAIO", 1, 1),
+        ("Rede - Árvore", "REDE|ARVORE", 1, 2),
+    ]
+    assert profile_of("causes", rows, LEGACY) == [("cause", 3), ("cause_normalized", 2)]
+
+
+def test_municipality_codes_need_seven_digits(make_release, profile_of):
+    codes = [(1, 1_000_000), (1, 9_999_999), (1, None), (1, 999_999), *[(2, 35_000_000)] * 2]
+    rows = [outage(utility_id=utility_id, municipality=code) for utility_id, code in codes]
+    assert profile_of("municipalities", rows) == [(4, 3, 2, 2, 3, 1, [2, 1], [2, 1])]
+    lengths = values.code_lengths(make_release(NEW, rows).rows, "municipality")
+    assert lookup(lengths, "digits", "row_count") == {0: 1, 6: 1, 7: 2, 8: 2}
+
+
+def test_only_dated_rows_make_an_ownership_conflict(make_release):
+    shared = [outage(utility_id=2), outage(), outage(), outage(utility_id=None)]
+    undisputed = [outage(unit_id=11), outage(unit_id=11, utility_id=2, ended_at=None)]
+    claims = ownership_claims(make_release(NEW, shared + undisputed).rows)
+    assert tuples(ownership_conflicts(claims)) == [(10, [1, 2], 3)]
