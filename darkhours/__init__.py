@@ -7,6 +7,7 @@ from darkhours.plans.detect import redetect
 from darkhours.plans.history import ReleaseHistory
 from darkhours.plans.ingest import ingest
 from darkhours.plans.integrity import audit
+from darkhours.plans.notify import notify
 from darkhours.plans.profile import profile
 from darkhours.plans.reports import Reports
 from darkhours.plans.stored import StoredHistory
@@ -26,6 +27,7 @@ __all__ = [
     "audit",
     "backfill",
     "ingest",
+    "notify",
     "profile",
     "publish_results",
     "read_release",

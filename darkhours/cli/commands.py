@@ -28,7 +28,7 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load releases in order: validate, merge, aggregate and detect."""
     return darkhours.ingest(
         _store(spark, args),
-        darkhours.read_releases(spark, args.releases),
+        darkhours.read_releases(spark, args.releases, args.years),
         read_state_prefixes(spark, args.states),
         cutoff=args.cutoff,
         dry_run=args.dry_run,
@@ -52,6 +52,11 @@ def detect(spark: SparkSession, args: Namespace) -> DataFrame:
     return detection_counts(darkhours.redetect(_store(spark, args), args.period))
 
 
+def notify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put the alerts that a run raised, changed or cleared into the outbox."""
+    return darkhours.notify(_store(spark, args), args.run).orderBy("period", "unit_id")
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the facts and customer counts as CSV."""
     store = _store(spark, args)
@@ -100,7 +105,7 @@ def queue(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ranking(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank the worst utilities."""
-    return _reports(spark, args).ranking(args.order, args.limit, args.period).orderBy("place")
+    return _reports(spark, args).ranking_documents(args.order, args.limit, args.period)
 
 
 def unit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,6 +113,12 @@ def unit(spark: SparkSession, args: Namespace) -> DataFrame:
     return _reports(spark, args).unit_detail(args.unit_id, args.period)
 
 
+def outages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the outages of some units in one month, costliest first."""
+    found = _reports(spark, args).outages([(unit_id, args.period) for unit_id in args.unit_ids])
+    return found.orderBy("customer_hours", ascending=False)
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile raw releases without loading them."""
     return darkhours.profile(darkhours.read_releases(spark, args.releases), args.show)

@@ -65,16 +65,30 @@ def _parser() -> ArgumentParser:
         options = subcommands.add_parser(name, help=text, description=text)
         options.set_defaults(command=command)
         options.add_argument("--output", help="new folder for the whole result, as JSON lines")
+        options.add_argument(
+            "--rows",
+            type=int,
+            default=_SHOWN_ROWS,
+            help="the most rows to print without --output; default: %(default)s",
+        )
         for add_group in option_groups:
             add_group(options)
         return options
 
     ingest = add(commands.ingest, _store, _releases, _states)
     ingest.add_argument("--cutoff", type=parse_period, metavar="YYYY-MM", help="last month to load")
+    ingest.add_argument(
+        "--year",
+        type=int,
+        action="append",
+        dest="years",
+        help="the year to detect, once for each release; default: the one in its name",
+    )
     ingest.add_argument("--dry-run", action="store_true", help="count, and store nothing")
     add(commands.backfill, _store, _releases, _states)
     add(commands.aggregate, _store)
     add(commands.detect, _store, _period)
+    add(commands.notify, _store).add_argument("--run", type=int, help="default: the last success")
 
     add(commands.queue, _store, _period, _queue_request)
     add(commands.bulletin, _store, _period)
@@ -82,6 +96,9 @@ def _parser() -> ArgumentParser:
     ranking.add_argument("--order", choices=list(RANKING_ORDERS), default="dec")
     ranking.add_argument("--limit", type=int, default=20)
     add(commands.unit, _store, _period).add_argument("unit_id", type=int, nargs="?")
+    outages = add(commands.outages, _store)
+    outages.add_argument("--period", type=parse_period, required=True, metavar="YYYY-MM")
+    outages.add_argument("unit_ids", type=int, nargs="+")
 
     for command in (commands.periods, commands.runs, commands.audit, commands.superseded):
         add(command, _store)
@@ -109,5 +126,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result is not None and args.output:
         write_documents(result, args.output)
     elif result is not None:
-        result.show(_SHOWN_ROWS, truncate=False, vertical=len(result.columns) > _MAX_TABLE_COLUMNS)
+        result.show(args.rows, truncate=False, vertical=len(result.columns) > _MAX_TABLE_COLUMNS)
     return 0

@@ -1,12 +1,13 @@
 """Auditing a store: keys, required values, allowed values and references between tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.concurrency import for_each
+from darkhours.errors import RejectedRelease
 from darkhours.operators.constraints import Constraints, violations
 from darkhours.rules import ABSENCE_REASONS, SEVERITIES, STATUSES
 from darkhours.schemas import FACT_KEY, UNIT_MONTH_KEY
-from darkhours.sources.frames import stack
+from darkhours.sources.frames import literal_frame, stack
 from darkhours.sources.layouts import LEGACY, NEW
 from darkhours.sources.ledger import RUN_STATUSES
 from darkhours.sources.scratch import materialize
@@ -52,6 +53,7 @@ STORE_CONSTRAINTS = {
         checks={"valid_month": "calendar_month BETWEEN 1 AND 12"},
         parents={"run_id": "runs"},
     ),
+    "outbox": Constraints(["run_id", *UNIT_MONTH_KEY], ["kind"], parents={"run_id": "runs"}),
     "runs": Constraints(
         key=["run_id"],
         required=["file", "status", "started"],
@@ -69,3 +71,11 @@ def audit(store: Store) -> DataFrame:
 
     results = for_each(store.spark, check, STORE_CONSTRAINTS)
     return stack("table_name", dict(zip(STORE_CONSTRAINTS, results)))
+
+
+def rejection_report(spark: SparkSession, error: RejectedRelease) -> DataFrame:
+    """A rejected load in the shape of :func:`audit`: its failed run, and each rule that broke."""
+    breaches = [("runs", "failed_run", 1)]
+    breaches += [(error.release_name, rule, count) for rule, count in error.violations.items()]
+    records = [dict(zip(("table_name", "rule", "violations"), breach)) for breach in breaches]
+    return literal_frame(spark, records, "table_name string, rule string, violations bigint")

@@ -12,12 +12,17 @@ from darkhours.errors import RejectedRelease
 from darkhours.functions.domain import outage_totals
 from darkhours.operators.cleaning import clean
 from darkhours.operators.merge import ACTIONS, with_action
+from darkhours.operators.studies.corrections import period_revisions, period_states
+from darkhours.operators.validation import require_loadable
 from darkhours.plans.backfill import backfill
 from darkhours.plans.ingest import ingest
-from darkhours.plans.integrity import audit
+from darkhours.plans.integrity import audit, rejection_report
 from darkhours.plans.loading import load_facts, load_release, merge_facts
+from darkhours.plans.notify import notify
+from darkhours.plans.stored import StoredHistory
 from darkhours.queries import inputs
 from darkhours.sources.frames import union_all
+from darkhours.sources.scratch import materialize
 from darkhours.sources.store import Store
 from darkhours.sources.tables import VersionedTable
 
@@ -135,13 +140,84 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(union_all(sizes), "run_id")
 
 
+def ingest_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break off the second load once its facts are written, and count what readers see each time."""
+    store, states = inputs.new_store(spark), inputs.state_prefixes(spark, data_dir)
+    first, second = inputs.releases(spark, data_dir, [inputs.RELEASE_2025, inputs.RELEASE_2026])
+
+    def stop_after_the_facts() -> None:
+        with store.ledger.start(second):
+            span = require_loadable(second, states).span
+            merge_facts(store.draft(), clean(second), span)
+
+    attempts = [
+        lambda: ingest(store, [first], states),
+        stop_after_the_facts,
+        lambda: ingest(Store(spark, store.root), [second], states),
+    ]
+    sizes = []
+    for run_id, attempt in enumerate(attempts, start=1):
+        with _rejection_logged():
+            attempt()
+        reader = Store(spark, store.root)
+        tables = {
+            "outage_facts": reader.facts,
+            "utility_dimension": reader.utilities,
+            "unit_dimension": reader.units,
+            "municipality_dimension": reader.municipalities,
+            "monthly_active_customers": reader.customers,
+            "reconfiguration_history": reader.reconfigurations,
+        }
+        sizes.append(_sizes_after(run_id, **tables))
+    visible = union_all(sizes).unpivot("run_id", None, "table_name", "visible_rows")
+    return visible.join(store.ledger.read(), "run_id").selectExpr(
+        "run_id", "table_name", "status = 'success' AS succeeded", "visible_rows"
+    )
+
+
+def ingest_monthly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a year through three publications, and show how each month's totals are revised."""
+    store, states = inputs.new_store(spark), []
+    for run_id in _ingest_every_publication(store, data_dir):
+        now = StoredHistory(store)
+        state = period_states(now.facts, now.indicators, now.detections)
+        states.append(state.selectExpr("*", f"bigint({run_id}) AS run_id"))
+    return period_revisions(materialize(union_all(states), "states"), store.ledger.successes())
+
+
+def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each publication, put the alerts that it raised, changed or cleared in the outbox."""
+    store = inputs.new_store(spark)
+    for run_id in _ingest_every_publication(store, data_dir):
+        if run_id in store.ledger.successes():
+            notify(store, run_id)
+    return store.outbox.read()
+
+
 def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a store from all years in one run, and count the breaches of every table constraint."""
+    """Fill a store from all years in one run, and count the breaches of every table constraint.
+
+    If a release is rejected there is no store to audit. The rows then give the failed run, and
+    the release's broken rules under its name.
+    """
     store = inputs.new_store(spark)
-    backfill(store, inputs.history(spark, data_dir), inputs.state_prefixes(spark, data_dir))
+    try:
+        backfill(store, inputs.history(spark, data_dir), inputs.state_prefixes(spark, data_dir))
+    except RejectedRelease as error:
+        return rejection_report(spark, error)
     return audit(store)
 
 
+def _ingest_every_publication(store: Store, data_dir: str) -> Iterator[int]:
+    """Ingest the legacy years and each sound publication of the last; yield each run's id."""
+    names = (*inputs.LEGACY_YEARS, inputs.FIRST_2026, inputs.PRIOR_2026, inputs.RELEASE_2026)
+    states = inputs.state_prefixes(store.spark, data_dir)
+    for run_id, release in enumerate(inputs.releases(store.spark, data_dir, names), start=1):
+        with _rejection_logged():
+            ingest(store, [release], states)
+        yield run_id
+
+
 @contextmanager
 def _rejection_logged() -> Iterator[None]:
     """Carry on after a rejected release; the ledger has its failed run."""

@@ -26,7 +26,7 @@ from darkhours.queries.statements import statement
 from darkhours.sources.layouts import NEW
 from tests.builders import lookup, outage, tuples
 from tests.comparison import assert_matches_sql, connect
-from tests.plans import executed_plan
+from tests.plans import count_jobs, executed_plan
 from tests.rough_data import write_rough_data
 
 
@@ -206,6 +206,14 @@ def test_unknown_periods_and_units_are_errors(loaded):
         assert getattr(lenient, report)(period=202001).isEmpty()
     with pytest.raises(NotFound):
         reports.unit_detail(-1)
+    with pytest.raises(NotFound):
+        reports.outages([(-1, 202607)])
+    assert reports.outages([]).isEmpty()
+
+
+def test_a_bulletin_takes_few_jobs(spark, loaded):
+    reports = Reports(StoredHistory(loaded))
+    assert count_jobs(spark, lambda: reports.bulletin(202607).collect()) <= 20
 
 
 def test_the_command_line_serves_reports_from_a_store(spark, loaded, run_command, tmp_path):
@@ -223,7 +231,10 @@ def test_the_command_line_serves_reports_from_a_store(spark, loaded, run_command
     assert sum(block["units"] for block in blocks) == bulletin["changes"]["alerts"] > 0
     absences = run("queue", "--period", "2026-07", "--view", "absences")
     assert sum(group["units"] for group in absences) == bulletin["coverage"]["absent"] > 0
-    assert [row["place"] for row in run("ranking", "--period", "2026-06", "--limit", "2")] == [1, 2]
+    (ranking,) = run("ranking", "--period", "2026-06", "--limit", "2")
+    assert [item["place"] for item in ranking["items"]] == [1, 2]
+    first = bulletin["top_alerts"][0]
+    assert len(run("outages", str(first["unit"]["id"]), "--period", "2026-07")) == first["events"]
     assert [document["unit"]["id"] for document in run("unit", "0")] == [0]
     assert run("periods")[0]["place"] == 1
     assert main(["queue", "--store", loaded.root, "--period", "2020-01"]) == 1

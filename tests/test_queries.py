@@ -75,12 +75,15 @@ def test_query_matches_its_statement(comparisons, name):
 
 def test_only_estimates_models_and_store_scenarios_lack_a_statement():
     assert set(QUERIES) - set(STATED) == {
+        "alert_notifications",
         "approx_duration_quantiles",
         "approx_key_cardinality",
         "approx_seasonal_index",
         "backfill_audit",
         "cause_taxonomy_model",
         "exclusion_model",
+        "ingest_all_or_nothing",
+        "ingest_monthly_publications",
         "ingest_rejected_release",
         "ingest_restart_after_stop",
     }
