@@ -6,6 +6,7 @@ The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The plain DuckDB SQL that states the result of the named job a second time."""
+    return Path(__file__).with_name(f"{name}.sql").read_text("utf-8")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the known shapes, and all spans."""
     scanned = scan_secrets(read_table(spark, data_dir, "documents"))

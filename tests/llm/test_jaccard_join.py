@@ -116,9 +116,8 @@ ODD_ROWS = [(None, "a b"), (1, None), (2, ""), (3, ""), (4, "A b"), (4, "A b"),
 
 def test_odd_rows_and_columns(spark):
     groups = similar_groups(with_clashes(documents(spark, [*ODD_ROWS, (None, "d")])))
-    assert bag(groups) == Counter(
-        [(None, 1, 4), (1, 0, 1), (2, 0, 2), (3, 0, 3), *[(4, 1, 4)] * 3, (5, 1, 4), (None, 1, None)]
-    )
+    alone = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (None, 1, None)]
+    assert bag(groups) == Counter([*alone, (None, 1, 4), *[(4, 1, 4)] * 3, (5, 1, 4)])
     assert similar_groups(documents(spark, [])).collect() == []
 
 
@@ -126,4 +125,5 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter([(1, None), (2, ""), (3, ""), (4, "A b"), (4, "c")])
+    expected = [(1, None), (2, ""), (3, ""), (4, "A b"), (4, "c")]
+    assert bag(kept, "doc_id", "text") == Counter(expected)

@@ -30,8 +30,8 @@ def plain_ids(path, texts) -> list[list[int]]:
 def test_ids_equal_those_of_whole_texts(tokenizer_dir, name):
     rng = random.Random(14)
     parts = ["Hello", "WORLD", "it", "'s", "'", ".", ",", "?!", "É", "ß", "İ", "Σ", "J", "42", "😀"]
-    parts += [" ", " ", " ", "\n", "\x0b", "\x1c", "\x00", "\u0085", " ", " ", "​"]
-    parts += ["́", "̌", "한", "ᅡ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += [" ", " ", " ", "\n", "\x0b", "\x1c", "\x00", "\u0085", "\u00a0", "\u2003", "\u200b"]
+    parts += ["\u0301", "\u030c", "한", "\u1161", "<|endoftext|>", "<|ENDOFTEXT|>"]
     encoder = Encoder((tokenizer_dir / name).read_text("utf-8"), END)
     for size in (400, 1, 400):
         texts = ["", *("".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(size - 1))]

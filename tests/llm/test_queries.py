@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from darkhours.llm import queries
 from darkhours.llm.neighbours import exact_neighbours, measure_recall
+from tests.comparison import assert_matches_sql, connect
 from tests.llm.corpus import documents, table
+from tests.test_lost_work import losing_shuffle_output
 
 
 def sha256(text: str) -> str:
@@ -36,6 +38,14 @@ def held_out_accuracy(result, truth, predicted: str, actual: str) -> float:
     return min(share for _, share in classes.collect())
 
 
+@pytest.mark.parametrize("job", [queries.near_duplicate_groups, queries.benchmark_overlap])
+def test_exact_joins_match_their_statements_although_shuffle_output_is_lost(spark, data_root, job):
+    data_dir = str(data_root / "sf0.01")
+    with losing_shuffle_output(spark):
+        result = job(spark, data_dir)
+    assert assert_matches_sql(result, connect(data_dir), queries.statement(job.__name__)) > 0
+
+
 def test_held_out_languages(spark, sample):
     result = queries.document_languages(spark, sample)
     truth = queries.read_table(spark, sample, "documents")
@@ -83,7 +93,8 @@ def test_item_digest_sorts_ids_as_text(spark, folder_with):
     folder = folder_with("One two, three")
     items = table(spark, [(9, "one"), (10, "TWO"), (11, "four")], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
-    assert queries.benchmark_overlap(spark, folder).collect() == [(1, 3, 2, 2, sha256("10,9"), True)]
+    expected = (1, 3, 2, 2, sha256("10,9"), True)
+    assert queries.benchmark_overlap(spark, folder).collect() == [expected]
 
 
 def test_piece_checksum(spark, folder_with):

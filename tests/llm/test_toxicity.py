@@ -23,7 +23,7 @@ def learn(spark, rows, labels):
         ("idio7$$$", "idiot"),
         ("іdіоt", "idiot"),
         ("ｉｄｉｏｔ", "idiot"),
-        ("id​iot", "idiot"),
+        ("id\u200biot", "idiot"),
         ("$tup!d", "stupid"),
         ("1053r", "loser"),
         ("Shut...\n up", "shut up"),
