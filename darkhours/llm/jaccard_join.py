@@ -127,7 +127,9 @@ class _Join:
         seats = materialize(seats.distinct(), "seats")
 
         wanted = docs.select(_text_key(), "text").join(lookup_side(seats), "text_key", "left_semi")
-        texts = materialize(wanted.distinct().select("*", _node()), "cohort-texts")
+        # Without the key nothing relies on the join's partitioning, so Spark may split a hot text.
+        texts = wanted.select("text").distinct().select("text", _text_key(), _node())
+        texts = materialize(texts, "cohort-texts")
         weight = (F.octet_length("text") + _TEXT_OVERHEAD).alias("weight")
         members = seats.join(texts.select("text_key", "node", weight), "text_key")
         return cls(rows, texts, materialize(members, "cohorts"), similarity, block_bytes)

@@ -48,7 +48,7 @@ def deduplicate_lines(
         firsts = materialize(firsts, "distinct-lines")
 
         places = materialize(_sharing_a_segment(firsts, max_edits), "suspect-places")
-        suspects = lines.join(lookup_side(places), ["doc_key", "line_no"], "left_semi")
+        suspects = lines.join(lookup_side(places), ["doc_key", "line_no"], "left_semi").distinct()
         suspects = suspects.select("*", keys, bigram_sketch(F.col("line")).alias("sketch"))
         near = _near_repeats(materialize(suspects, "suspect-lines"), max_edits, tile_lines)
 
