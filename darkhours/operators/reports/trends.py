@@ -23,7 +23,7 @@ def _unbroken_for(months: int, window: str = _BY_UNIT) -> Column:
 
 
 def alerts_with_trends(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The alerts, with whether each ``stayed`` from last month, ``escalated`` or is ``recurring``."""
+    """Alerts, flagged if they ``stayed`` from last month, ``escalated`` or are ``recurring``."""
     worsened = F.expr(f"severity = 'high' AND lag(severity) {_BY_UNIT} = 'moderate'")
     return detections.where(is_alert()).withColumns(
         {

@@ -38,10 +38,8 @@ def _peak_moments(outages: DataFrame) -> DataFrame:
 
     What earlier days left open shifts a whole day's loads equally, so it can be added afterwards.
     """
-    steps = outages.selectExpr(
-        "utility_id",
-        "stack(2, started_at, affected, true, ended_at, -affected, false) AS (moment, step, starts)",
-    )
+    both_ends = "stack(2, started_at, affected, true, ended_at, -affected, false)"
+    steps = outages.selectExpr("utility_id", f"{both_ends} AS (moment, step, starts)")
     moments = steps.groupBy("utility_id", "moment").agg(
         F.expr("sum(step) AS step"), F.expr("bool_or(starts) AS starts")
     )

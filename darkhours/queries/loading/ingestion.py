@@ -141,7 +141,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break off the second load once its facts are written, and count what readers see each time."""
+    """Break off the second load once its facts are written, and count what readers then see."""
     store, states = inputs.new_store(spark), inputs.state_prefixes(spark, data_dir)
     first, second = inputs.releases(spark, data_dir, [inputs.RELEASE_2025, inputs.RELEASE_2026])
 

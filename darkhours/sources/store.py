@@ -62,7 +62,7 @@ class Store:
         self.facts.write(files, replacing=[(period,) for period in period_rows])
 
     def write_indicators(self, indicators: DataFrame, rows: int) -> None:
-        """Replace the indicators, of which there are about ``rows``, in files by ranges of units."""
+        """Replace the indicators, about ``rows`` of them, with files that hold ranges of units."""
         files = rows // _file_rows(self.spark, rows) + 1
         clustered = indicators.repartitionByRange(files, "unit_id")
         self.indicators.write(clustered.sortWithinPartitions(*schemas.UNIT_MONTH_KEY))

@@ -100,7 +100,8 @@ def test_a_tied_mode_is_the_larger_count_and_never_null(profile_of):
 def test_a_swing_of_exactly_three_is_not_wide(profile_of):
     counts = [(1, 1, 100), (1, 1, 300), (2, 1, 100), (2, 2, 400), (3, 1, 50), (3, 2, 0)]
     rows = [in_month(month, unit_id=unit_id, active=count) for unit_id, month, count in counts]
-    assert profile_of("count-stability", rows) == [(5, 1, 3, 3, approx(3.9), approx(3.98), 4, 1, [2])]
+    expected = (5, 1, 3, 3, approx(3.9), approx(3.98), 4, 1, [2])
+    assert profile_of("count-stability", rows) == [expected]
 
 
 def test_a_count_is_an_outlier_beyond_three_times_the_median(profile_of):
@@ -124,7 +125,8 @@ def test_raw_series_by_month_by_quantile_and_against_the_year_before(make_releas
 
     backwards, uncounted = in_month(1, seconds=-60), in_month(1, unit_id=11, active=0)
     new = series_of(*[in_month(1)] * 3, backwards, uncounted, in_month(2))
-    old = series_of(in_month(1, 2025, seconds=7200), in_month(1, 2025, unit_id=11), in_month(2, 2025))
+    last_january = [in_month(1, 2025, seconds=7200), in_month(1, 2025, unit_id=11)]
+    old = series_of(*last_january, in_month(2, 2025))
     months = tuples(series.month_profile(new))
     assert months == [(202601, 2, 2, 0.03, 100), (202602, 1, 1, 0.01, 50)]
     assert tuples(series.dec_quantiles(new)) == [approx((2, 0.02, 0.028, 0.0298, 0.03))]

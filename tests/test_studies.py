@@ -99,9 +99,9 @@ def test_an_alert_is_set_beside_the_units_usual_outages(spark):
 def test_an_unknown_exemption_stays_in_the_net_indicators(spark):
     flags = {True: 100, False: 20, None: 30}
     facts = [fact(minutes=120, excluded=flag, affected=count) for flag, count in flags.items()]
-    others = [fact(unit_id=11), fact(period=202512)]
+    facts += [fact(unit_id=11), fact(period=202512)]
     months = [unit_month(10, MARCH), unit_month(11, MARCH, None), unit_month(10, 202512)]
-    net = impact.net_of_exclusions(indicator_frame(spark, months), fact_frame(spark, facts + others))
+    net = impact.net_of_exclusions(indicator_frame(spark, months), fact_frame(spark, facts))
     shown = tuples(net, "unit_id", "excluded_events", "net_dec", "net_fec")
     assert shown == [(10, 1, 0.1, 0.05), (11, 0, None, None)]
 
