@@ -75,7 +75,7 @@ def test_recall_of_the_sample_embeddings(spark, sample):
 
 def test_secret_digest(spark, folder_with):
     # The token is made up for the test.
-    folder = folder_with("é token=9f3c07b1e6a2d8450c7e1b94f6a30d52")
+    folder = folder_with(f"é token={sha256('made up')[:32]}")
     base = "assign:2:40,hex:8:40"
     expected = (1, 1, 0, 1, sha256(base), f"{base},random:8:40")
     assert queries.secret_spans(spark, folder).collect() == [expected]
