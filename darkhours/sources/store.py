@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from darkhours import schemas
 from darkhours.concurrency import together
+from darkhours.errors import StoreStateError
 from darkhours.functions.periods import by_period
 from darkhours.sources.folders import Folder
 from darkhours.sources.ledger import Ledger
@@ -54,6 +55,8 @@ class Store:
 
     def publish(self) -> None:
         """Show everything that this draft has written, in one step."""
+        if self._drafts.own is None:
+            raise StoreStateError("Only a draft can be published")
         self._drafts.folder.write_text(self._drafts.own, "")
 
     def write_facts(self, facts: DataFrame, period_rows: Mapping[int, int]) -> None:

@@ -60,11 +60,10 @@ def numbered(groups: dict) -> Counter:
     )
 
 
-def test_only_oversized_groups_are_called_hot(values, tiny_group_limit):
+def test_exactly_the_oversized_groups_are_called_hot(values, groups, tiny_group_limit):
     _, hot = GroupSizes.of(values, ["key"]).split(values)
-    assert {key for (key,) in hot.select("key").distinct().collect()} == {
-        "spread", "ties", "two_halves", "identical", "mostly_null", "all_null", None
-    }
+    oversized = {key for key, group in groups.items() if len(group) > 20}
+    assert {key for (key,) in hot.select("key").distinct().collect()} == oversized != set(groups)
 
 
 def test_the_bound_on_a_group_does_not_grow_with_the_table(spark, tiny_group_limit):
