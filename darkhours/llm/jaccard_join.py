@@ -123,7 +123,8 @@ class _Join:
             F.min("text_key").alias("cohort"), F.max("text_key").alias("last")
         )
         shared = materialize(buckets.where("cohort != last").drop("last"), "shared-signatures")
-        seats = entries.join(lookup_side(shared), "signature").select("cohort", "text_key")
+        # Every near copy adds hundreds of shared signatures, so they are never broadcast.
+        seats = entries.join(shared.hint("shuffle_hash"), "signature").select("cohort", "text_key")
         seats = materialize(seats.distinct(), "seats")
 
         wanted = docs.select(_text_key(), "text").join(lookup_side(seats), "text_key", "left_semi")
