@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.llm.support.expressions import record
+from darkhours.llm.support.tables import workspace
 from darkhours.llm.tokens import ID_BYTES
-from darkhours.sources.scratch import materialize
 
 
 def cut_into_pieces(tokenized: DataFrame, window: int) -> DataFrame:
@@ -46,7 +46,8 @@ def pack(pieces: DataFrame, window: int, shard_pieces: int = 20_000) -> DataFram
     are carried along, and any named like the two new ones is replaced.
     """
     number = F.monotonically_increasing_id().alias("n")
-    numbered = materialize(pieces.select(F.struct("*").alias("piece"), number), "pieces")
+    with workspace(pieces.sparkSession) as keep:
+        numbered = keep(pieces.select(F.struct("*").alias("piece"), number), "pieces")
     shards = math.ceil(max(numbered.count(), 1) / shard_pieces)
 
     def place(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:

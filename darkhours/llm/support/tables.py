@@ -11,22 +11,26 @@ from darkhours.sources.scratch import Materializer, scratch_scope
 BROADCAST_SETTING = "spark.darkhours.corpus.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Later steps recover from a step's table, so its shuffle files can go once that is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds a batch, and a result of up to several times its size, twice over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Materializer]:
-    """A :func:`scratch_scope` that also frees each step's shuffle files once its table is written.
-
-    Later steps recover from the table, so disk use is that of the largest step and not their sum.
-    """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """A :func:`scratch_scope` whose steps run with settings that spare disk and memory."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope() as keep:
             yield keep
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def is_small(table: DataFrame) -> bool:
