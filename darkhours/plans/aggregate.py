@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.functions.periods import by_period, in_periods
+from darkhours.functions.periods import by_period
 from darkhours.operators.coverage import Calendar
 from darkhours.operators.indicators import indicator_totals, indicators, rollup
 from darkhours.rules import DEFAULT_RULES, Rules
@@ -39,7 +39,7 @@ def _rebuild(store: Store, earlier_sums: DataFrame, rules: Rules) -> Calendar:
     versions = {int(period): version for (period,), version in store.facts.partitions().items()}
     valid = earlier_sums.where(F.col("facts_version") == by_period(versions))
     stale = versions.keys() - {period for (period,) in valid.select("period").distinct().collect()}
-    fresh = rollup(store.facts.read().where(in_periods("period", stale)), rules)
+    fresh = rollup(store.facts.read({(period,) for period in stale}), rules)
     store.rollup.write(valid.unionByName(fresh.withColumn("facts_version", by_period(versions))))
 
     sums = store.rollup.read()

@@ -26,10 +26,16 @@ Counters = dict[str, int]
 
 
 class Merge(NamedTuple):
-    """What a merge did: its incoming facts counted by action, and its change log."""
+    """What a merge did: its change log, and how many incoming facts it found already stored."""
 
-    counts: Counters
     changes: DataFrame
+    updated: int
+    unchanged: int
+
+    def counts(self, incoming: int) -> Counters:
+        """So many incoming facts by action. The inserts are the rest, and need no scan to count."""
+        inserted = incoming - self.updated - self.unchanged
+        return {"inserted": inserted, "updated": self.updated, "unchanged": self.unchanged}
 
 
 @scratch_scope()
@@ -65,7 +71,7 @@ def load_release(
         "past_cutoff": inspection.span.total - span.total,
         "duplicates": span.total - counters["kept"],
     }
-    return left_out | counters | merged.counts
+    return left_out | counters | merged.counts(counters["kept"])
 
 
 def _load_dimensions(
@@ -108,7 +114,7 @@ def load_facts(
         lambda: merge_facts(store, cleaned, release.span.up_to(cutoff)),
         lambda: cleaning.cleaning_counters(release.rows, cleaned, cutoff, rules).first(),
     )
-    return counters.asDict() | merged.counts
+    return counters.asDict() | merged.counts(counters.kept)
 
 
 def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
@@ -124,13 +130,12 @@ def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
     shared_months = {month for (month,) in held.distinct().collect()}
     unseen = cleaned.where(in_periods("start_month", span.start_months - shared_months))
     changes, growth = merge.as_inserts(unseen), span.period_rows(except_started_in=shared_months)
-    counts = dict.fromkeys(merge.ACTIONS, 0)
+    actions = Counter()
     if shared_months:
         shared = in_periods("start_month", shared_months)
         compared = materialize(merge.change_log(cleaned.where(shared), stored.where(shared)), "log")
         changes = changes.unionByName(compared)
         actions, moves = _account_for(compared)
-        counts.update(actions)
         growth.update(moves)
 
     if growth:
@@ -138,10 +143,8 @@ def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
         before = Counter(dict(stored.where(touched).groupBy("period").count().collect()))
         sizes = {period: before[period] + growth[period] for period in growth}
         store.write_facts(merge.apply_changes(stored.where(touched), changes), sizes)
-        # Nothing is ever deleted, and the new files' footers are cheaper to read than the release.
-        counts["inserted"] = store.facts.read().where(touched).count() - before.total()
-    log.info("Merged facts: %s; %d periods rewritten", counts, len(growth))
-    return Merge(counts, changes)
+    log.info("Merged facts into %d periods", len(growth))
+    return Merge(changes, actions["updated"], actions["unchanged"])
 
 
 def _account_for(changes: DataFrame) -> tuple[Counter[str], Counter[int]]:

@@ -67,8 +67,8 @@ class Store:
     def write_indicators(self, indicators: DataFrame, rows: int) -> None:
         """Replace the indicators, about ``rows`` of them, with files that hold ranges of units."""
         files = rows // _file_rows(self.spark, rows) + 1
-        clustered = indicators.repartitionByRange(files, "unit_id")
-        self.indicators.write(clustered.sortWithinPartitions(*schemas.UNIT_MONTH_KEY))
+        ranges = indicators.repartitionByRange(files, "unit_id") if files > 1 else indicators
+        self.indicators.write(ranges.coalesce(files).sortWithinPartitions(*schemas.UNIT_MONTH_KEY))
 
     def write_verdicts(
         self, run_id: int, verdicts: DataFrame, index: DataFrame, period_rows: Mapping[int, int]

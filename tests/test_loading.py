@@ -35,7 +35,7 @@ def test_corrections_update_and_new_keys_insert(store, make_release):
             outage("late", start=JANUARY, declared_month=3),
         ],
     )
-    assert merge(store, republished).counts == {"inserted": 2, "updated": 2, "unchanged": 2}
+    assert merge(store, republished).counts(6) == {"inserted": 2, "updated": 2, "unchanged": 2}
     assert tuples(store.facts.read(), "outage_code", "feeder", "minutes", "excluded") == [
         ("late", "F1", 60, None),
         ("longer", "F1", 120, None),
@@ -48,7 +48,7 @@ def test_corrections_update_and_new_keys_insert(store, make_release):
     ]
 
     files = store.facts.read().inputFiles()
-    assert merge(store, republished).counts == {"inserted": 0, "updated": 0, "unchanged": 6}
+    assert merge(store, republished).counts(6) == {"inserted": 0, "updated": 0, "unchanged": 6}
     assert store.facts.read().inputFiles() == files
 
 
@@ -83,7 +83,7 @@ def test_a_refresh_sums_only_the_periods_that_changed(store, make_release, monke
 def test_one_legacy_correction_renumbers_its_sibling_stages(store, make_release):
     merge(store, make_release(LEGACY, [outage(affected=count) for count in (1, 2, 3)]))
     corrected = make_release(LEGACY, [outage(affected=count) for count in (1, 9, 3)])
-    assert merge(store, corrected).counts == {"inserted": 0, "updated": 2, "unchanged": 1}
+    assert merge(store, corrected).counts(3) == {"inserted": 0, "updated": 2, "unchanged": 1}
 
 
 def test_a_history_equals_loading_its_releases_in_order(store, make_release):
