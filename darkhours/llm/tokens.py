@@ -1,6 +1,7 @@
 """Turning texts into token ids with a public ``tokenizers`` vocabulary."""
 
 import json
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -66,6 +67,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, closed by the end id, as binary."""
         ids, bounds = self._by_word(texts) if self._is_wordwise else self._by_text(texts)
+        # Arrow would keep the freed pages, which count against the executor's memory.
+        pa.default_memory_pool().release_unused()
         closed = np.insert(ids, bounds[1:], self._end_id).astype("<u4", copy=False)
         return from_byte_buffer(closed, ID_BYTES * (bounds + np.arange(len(bounds))))
 
@@ -103,13 +106,13 @@ class Encoder:
         """Encode a line of words at a time, and give each token to the word that it starts in."""
         spellings = words.to_numpy(zero_copy_only=False)
         word_starts = np.cumulative_sum(pc.utf8_length(words).to_numpy() + 1, include_initial=True)
-        ids, token_starts = [], []
+        ids, token_starts = array("I"), array("q")
         for first in range(0, len(words), _WORDS_AT_ONCE):
             line = " ".join(spellings[first : first + _WORDS_AT_ONCE])
             encoding = self._tokenizer.encode(line, add_special_tokens=False)
             line_start = int(word_starts[first])
-            ids += encoding.ids
-            token_starts += [line_start + start for start, _ in encoding.offsets]
+            ids.fromlist(encoding.ids)
+            token_starts.fromlist([line_start + start for start, _ in encoding.offsets])
         bounds = np.searchsorted(token_starts, word_starts).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.array(ids, np.uint32))
 
