@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.llm.support.tables import doc_key, is_small, lookup_side
+from darkhours.operators.skew import look_up
 from darkhours.sources.scratch import materialize
 
 # A word is a run of ASCII letters, ASCII digits and any characters beyond ASCII.
@@ -53,7 +54,9 @@ class PositionalIndex:
             "doc", "doc_id", "doc_key", F.posexplode(words).alias("position", "word")
         )
         owner = [F.when(F.col("word") == _END, F.col(n)).alias(n) for n in ("doc_id", "doc_key")]
-        postings = placed.select(_term(F.col("word")).alias("term"), "doc", "position", *owner)
+        # A term that cannot be null spares the join a null filter, which would compute it again.
+        term = F.coalesce(_term(F.col("word")), F.lit(_END)).alias("term")
+        postings = placed.select(term, "doc", "position", *owner)
         if vocabulary is not None and is_small(vocabulary):
             wanted = vocabulary.union(docs.sparkSession.range(1).select(F.lit(_END)))
             postings = postings.join(F.broadcast(wanted), "term")
@@ -99,7 +102,7 @@ class PositionalIndex:
         """Each phrase's ``steps`` of term and offset, unless one of its terms never occurs."""
         frequencies = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
         terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        counted = terms.join(frequencies, "term", "left").fillna(0, ["frequency"])
+        counted = look_up(terms, frequencies, ["term"], "left").fillna(0, ["frequency"])
         steps = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
         plans = counted.groupBy("phrase_id").agg(steps.alias("steps"))
         return plans.where("steps[0].frequency > 0")
