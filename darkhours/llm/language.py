@@ -183,4 +183,5 @@ def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
     histogram = nodes.groupBy("lang", "n").count().withColumn("size", so_far)
     cuts = histogram.where(F.col("size") <= share).groupBy("lang").agg(F.min("n").alias("least"))
-    return nodes.join(cuts, "lang").where("n >= least").drop("least")
+    # A language with a cut has at least one node, so there are no more than max_nodes of them.
+    return nodes.join(F.broadcast(cuts), "lang").where("n >= least").drop("least")
