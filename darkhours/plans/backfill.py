@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from darkhours.concurrency import together
 from darkhours.errors import StoreStateError
