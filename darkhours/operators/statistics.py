@@ -14,6 +14,9 @@ Quantiles = Mapping[str, tuple[str, float]]
 # The sketch that brackets a quantile is off by at most one rank in this many.
 _SKETCH_ACCURACY = 10_000
 
+# A further pass cuts a bracket into so many equal steps, and keeps at most five of them.
+_STEPS = 1000
+
 
 def summarize(
     rows: DataFrame,
@@ -28,7 +31,8 @@ def summarize(
     Pass ``sizes`` if the groups have been measured already.
 
     Small groups are sorted whole. For a large one, a sketch first finds two values that are
-    certain to enclose the quantile. Only the values between them, about one in 2,500, are then
+    certain to enclose the quantile, with about one value in 2,500 between them. Further passes
+    narrow that bracket until it holds no more than a small group does. Only its values are then
     shuffled and sorted; the others are just counted where they lie.
     """
     sizes = sizes or GroupSizes.of(rows, keys)
@@ -56,31 +60,73 @@ def _with_brackets(
         fractions = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
         sketched = F.percentile_approx(column, fractions, _SKETCH_ACCURACY)
         bounds.append(F.when(F.count(column) > sizes.limit, sketched).alias(name))
-    sketched_groups = (
-        rows.where(sizes.is_large())
-        .groupBy(*keys)
-        .agg(F.struct(*bounds).alias("_brackets"), F.expr("count(*) AS _size"))
-        .where(f"_size > {sizes.limit}")
-        .drop("_size")
+    large = rows.where(sizes.is_large())
+    brackets = _bracket_table(large, keys, bounds, sizes)
+
+    most_enclosed = 3 * margin * max(sizes.counts.values())
+    while most_enclosed > sizes.limit:
+        bounds = [_narrower_bounds(name, *wanted) for name, wanted in quantiles.items()]
+        brackets = _bracket_table(_attach(large, keys, brackets, sizes), keys, bounds, sizes)
+        most_enclosed *= 5 / _STEPS
+    return _attach(rows, keys, brackets, sizes)
+
+
+def _bracket_table(
+    rows: DataFrame, keys: Sequence[str], bounds: Sequence[Column], sizes: GroupSizes
+) -> DataFrame:
+    """The ``_brackets`` of each large group, written down because a sketch depends on row order."""
+    groups = rows.groupBy(*keys).agg(
+        F.struct(*bounds).alias("_brackets"), F.expr("count(*) AS _size")
     )
-    # A sketch depends on the order of its input, and every task must see the same bounds.
-    brackets = materialize(sketched_groups, "brackets")
+    return materialize(groups.where(f"_size > {sizes.limit}").drop("_size"), "brackets")
+
+
+def _attach(
+    rows: DataFrame, keys: Sequence[str], brackets: DataFrame, sizes: GroupSizes
+) -> DataFrame:
     if not keys:
         return rows.withColumn("_brackets", brackets.scalar())
+    # Nulls inside a struct are equal, so a large group with a null key finds its bracket too.
+    group = F.struct(*keys).alias("_group")
+    rows, brackets = rows.select("*", group), brackets.select(group, "_brackets")
     if sizes.total // sizes.limit <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(brackets), list(keys), "left")
-    return look_up(rows, brackets, keys, "left")
+        return rows.join(F.broadcast(brackets), "_group", "left")
+    return look_up(rows, brackets, ["_group"], "left")
+
+
+class _Bracket:
+    """SQL fragments about one quantile's bracket. A null bound leaves that side open."""
+
+    def __init__(self, name: str, value: str, fraction: float):
+        low, high = f"_brackets.{name}[0]", f"_brackets.{name}[1]"
+        self.inside = f"IF({value} <= {low} OR {value} >= {high}, NULL, {value})"
+        self.low, self.high = f"max({low})", f"max({high})"
+        self.below = f"count_if({value} <= {low})"
+        self.position = f"(double({fraction}) * (count({value}) - 1))"
+
+
+def _narrower_bounds(name: str, value: str, fraction: float) -> Column:
+    """Aggregate: the steps of the bracket around the quantile, and one more on each side."""
+    old = _Bracket(name, value, fraction)
+    fractions = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
+    edges = f"percentile_approx({old.inside}, array({fractions}), {_SKETCH_ACCURACY})"
+    first, last = (
+        f"try_divide({rank} - {old.below}, count({old.inside})) * {_STEPS}"
+        for rank in (f"floor({old.position})", f"ceil({old.position}) + 1")
+    )
+    low = f"get({edges}, try_cast(least(floor({first}) - 1, {_STEPS}) AS int))"
+    high = f"get({edges}, try_cast(greatest(ceil({last}) + 1, 0) AS int))"
+    return F.expr(f"array(coalesce({low}, {old.low}), coalesce({high}, {old.high})) AS {name}")
 
 
 def _bracketed_quantile(name: str, value: str, fraction: float) -> Column:
     """Aggregate over :func:`_with_brackets`. Ties on a bound are counted too, however many."""
-    low, high = f"_brackets.{name}[0]", f"_brackets.{name}[1]"
-    below = f"count_if({value} <= {low})"
-    between = f"sort_array(collect_list(IF({value} <= {low} OR {value} >= {high}, NULL, {value})))"
-    position = f"(double({fraction}) * (count({value}) - 1))"
+    bracket = _Bracket(name, value, fraction)
+    below, position = bracket.below, bracket.position
+    between = f"sort_array(collect_list({bracket.inside}))"
     lower, upper = (
-        f"""IF({rank} < {below}, max({low}),
-               coalesce(get({between}, try_cast({rank} - {below} AS int)), max({high})))"""
+        f"""IF({rank} < {below}, {bracket.low},
+               coalesce(get({between}, try_cast({rank} - {below} AS int)), {bracket.high}))"""
         for rank in (f"floor({position})", f"ceil({position})")
     )
     return F.expr(f"{lower} + ({position} - floor({position})) * ({upper} - {lower}) AS {name}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from darkhours.operators.components import connected_components
 from darkhours.operators.numbering import drop_repeats, number_rows, top_rows
 from darkhours.operators.skew import GroupSizes, look_up
-from darkhours.operators.statistics import summarize
+from darkhours.operators.statistics import _Bracket, summarize
 from darkhours.sources.frames import literal_frame
 from tests.builders import lookup
 from tests.plans import executed_plan
@@ -133,6 +133,13 @@ def test_group_quantiles_are_exact(values, groups, every_path):
         assert quantiles == exact_quantiles(groups[key]), key
 
 
+def test_no_quantile_gathers_more_values_than_a_small_group_has(values, tiny_group_limit):
+    wanted = {name: ("value", fraction) for name, fraction in FRACTIONS.items()}
+    gathered = [F.count(F.expr(_Bracket(name, *wanted[name]).inside)) for name in wanted]
+    result = summarize(values, ["key"], wanted, F.greatest(*gathered).alias("gathered"))
+    assert max(lookup(result, "key", "gathered").values()) <= 20
+
+
 def test_overall_quantiles_are_exact(values, groups, every_path):
     wanted = {name: ("value", fraction) for name, fraction in FRACTIONS.items()}
     everything = [value for group in groups.values() for value in group]
