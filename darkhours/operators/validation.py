@@ -57,7 +57,8 @@ def require_loadable(release: Release, state_prefixes: DataFrame) -> Inspection:
         F.grouping("unit_id").alias("by_month"), F.count("*").alias("size"), *counts, _is_shared()
     )
     counted = [*breaches, *misfits, "shared_unit", "size"]
-    sums = cells.groupBy("by_month", *months).agg(*map(_total, counted)).collect()
+    sums = cells.groupBy("by_month", *months).agg(*map(_total, counted))
+    sums = release.collect_month_pairs(sums)
 
     totals = {name: sum(row[name] for row in sums if not row.by_month) for name in counted}
     broken = {rule: totals[rule] for rule in (*breaches, "shared_unit") if totals[rule]}

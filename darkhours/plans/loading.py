@@ -150,13 +150,12 @@ def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
 def _account_for(changes: DataFrame) -> tuple[Counter[str], Counter[int]]:
     """A change log's facts by action, and what each period that it touches gains on balance."""
     actions, growth = Counter(), Counter()
-    moves = changes.groupBy("action", "period", "previous_period").count()
-    for action, period, previous_period, facts in moves.collect():
+    departures = changes.where("action = 'updated'").select(F.lit("replaced"), "previous_period")
+    moves = changes.select("action", "period").union(departures)
+    for action, period, facts in moves.groupBy("action", "period").count().collect():
         actions[action] += facts
         if action != "unchanged":
-            growth[period] += facts
-        if action == "updated":
-            growth[previous_period] -= facts
+            growth[period] += -facts if action == "replaced" else facts
     return actions, growth
 
 

@@ -7,15 +7,18 @@ from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from darkhours.concurrency import computed_once, for_each
-from darkhours.errors import InvalidRequest
+from darkhours.errors import InvalidRequest, RejectedRelease
 from darkhours.functions.periods import period_of
 from darkhours.functions.times import is_dated
 from darkhours.sources.frames import stack
 from darkhours.sources.layouts import Layout, recognize_layout
 
+# More than all pairs of months in eighty years, which only garbled times can add up to.
+MAX_MONTH_PAIRS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Span:
@@ -84,7 +87,15 @@ class Release:
     def span(self) -> Span:
         """The months that the release covers, from one pass over its time columns."""
         counts = self.rows.where(is_dated()).groupBy(period_of("started_at"), "period").count()
-        return Span({(start, period): rows for start, period, rows in counts.collect() if period})
+        pairs = self.collect_month_pairs(counts)
+        return Span({(start, period): rows for start, period, rows in pairs if period})
+
+    def collect_month_pairs(self, counts: DataFrame) -> list[Row]:
+        """All rows of an aggregate by start month and period. Too many reject the release."""
+        pairs = counts.take(MAX_MONTH_PAIRS + 1)
+        if len(pairs) > MAX_MONTH_PAIRS:
+            raise RejectedRelease(self.name, {"too_many_month_pairs": counts.count()})
+        return pairs
 
 
 def read_release(spark: SparkSession, path: str, year: int | None = None) -> Release:

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from darkhours import read_release
 from darkhours.concurrency import together
-from darkhours.errors import MissingSharedFolder, StoreStateError, UnknownLayout
+from darkhours.errors import MissingSharedFolder, RejectedRelease, StoreStateError, UnknownLayout
 from darkhours.operators.cleaning import clean
+from darkhours.operators.validation import require_loadable
 from darkhours.sources.frames import literal_frame
 from darkhours.sources.layouts import LEGACY, NEW, recognize_layout
 from darkhours.sources.scratch import materialize, scratch_scope, shared_folder
@@ -29,6 +30,16 @@ def test_layout_follows_from_marker_columns_in_any_case():
         recognize_layout(["codinterrupcao", "other"])
 
 
+def test_too_many_month_pairs_reject_a_release_and_are_never_cut(make_release, states, monkeypatch):
+    monkeypatch.setattr("darkhours.sources.releases.MAX_MONTH_PAIRS", 3)
+    outages = [outage(declared_month=month) for month in (3, 4, 5, 6)]
+    assert make_release(NEW, outages[:3]).span.total == 3
+    release = make_release(NEW, outages)
+    for measure in (lambda: release.span, lambda: require_loadable(release, states)):
+        with pytest.raises(RejectedRelease, match="too_many_month_pairs"):
+            measure()
+
+
 def test_a_release_opens_with_extra_missing_and_retyped_columns(spark, make_release, tmp_path):
     raw = make_release(NEW, [outage(started_at=str(START))]).raw
     changed = raw.drop("codevento").selectExpr(
