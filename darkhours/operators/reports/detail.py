@@ -86,7 +86,6 @@ def unit_documents(
     point = F.struct("period", *_SERIES_MEASURES, "band_median", "band_limit")
     lists = {
         "series": (series, point, "period"),
-        "same_month": (same_month(series, period), F.struct("period", "dec_approx"), "period"),
         "causes": (top_causes(month_facts), F.struct("cause", *_TOTALS), "place"),
         "feeders": (top_feeders(month_facts, rules=rules), F.struct("feeder", *_TOTALS), "place"),
     }
@@ -94,12 +93,17 @@ def unit_documents(
     for name, (rows, entry, order) in lists.items():
         gathered = rows.groupBy("unit_id").agg(ordered_list(entry, by=order).alias(name))
         parts = parts.join(gathered, "unit_id", "left")
+    parts = parts.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    in_month = f"filter(series, point -> point.period % 100 = {period % 100})"
     return parts.select(
         unit_label(),
         utility_label(),
         F.lit(period).alias("period"),
         "summary",
-        *(F.expr(f"coalesce({name}, array()) AS {name}") for name in lists),
+        "series",
+        F.expr(f"transform({in_month}, p -> struct(p.period, p.dec_approx)) AS same_month"),
+        "causes",
+        "feeders",
         F.lit(period >= rules.new_layout_since).alias("feeders_available"),
     )
 
