@@ -83,12 +83,15 @@ class PositionalIndex:
         anchors = plans.select("phrase_id", first.alias("first"), second.alias("step"))
         postings = self.postings.select("term", "doc", "position")
 
+        # Terms are far fewer than phrases, so common terms are not shuffled even if phrases are.
+        rare_terms = anchors.select(F.explode(F.array("first.term", "step.term")).alias("term"))
+        rare_terms = lookup_side(materialize(rare_terms.distinct(), "rare-terms"))
+        rare_lists = materialize(postings.join(rare_terms, "term", "left_semi"), "rare-postings")
+
         start = (F.col("position") - F.col("first.offset")).alias("start")
-        anchored = postings.join(lookup_side(anchors), F.col("term") == F.col("first.term"))
+        anchored = rare_lists.join(lookup_side(anchors), F.col("term") == F.col("first.term"))
         anchored = anchored.select("phrase_id", "doc", start, "step.term", "step.offset")
-        seconds = materialize(anchors.select("step.term").distinct(), "second-terms")
-        second_lists = postings.join(lookup_side(seconds), "term", "left_semi")
-        candidates = _confirmed(anchored, second_lists, slack).drop("term", "offset")
+        candidates = _confirmed(anchored, rare_lists, slack).drop("term", "offset")
         candidates = materialize(candidates, "phrase-candidates")
 
         suspects = materialize(candidates.select("doc").distinct(), "candidate-docs")

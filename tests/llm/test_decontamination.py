@@ -3,12 +3,16 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from darkhours.llm.decontamination import drop_contaminated, find_contamination
 from darkhours.llm.postings import PositionalIndex
+from darkhours.llm.support.tables import BROADCAST_SETTING
+from darkhours.sources.scratch import materialize
 from tests.llm.corpus import bag, documents, table, uses_python, with_clashes
+from tests.plans import shuffled_bytes
 
 ITEM = " ".join(f"w{n}" for n in range(13))
 
@@ -74,6 +78,24 @@ def test_slack_finds_padded_and_reordered_phrases(spark):
         assert not uses_python(found)
 
 
+def test_common_terms_stay_put_when_phrases_are_shuffled(spark, no_broadcasts, monkeypatch):
+    rare = [f"r{n}" for n in range(20)]
+    texts = [" ".join([*rare, "the"]), *["the " * 10_000] * 30]
+    index = PositionalIndex.build(documents(spark, enumerate(texts)))
+    wanted = enumerate([*pair, "the"] for pair in product(rare, rare))
+    phrases = table(spark, wanted, "phrase_id bigint, terms array<string>")
+    shuffled = []
+
+    def measured(rows, label):
+        shuffled.append(shuffled_bytes(rows))
+        return materialize(rows, label)
+
+    spark.conf.set(BROADCAST_SETTING, "100")
+    monkeypatch.setattr("darkhours.llm.postings.materialize", measured)
+    assert bag(index.search(phrases), "phrase_id", "start") == {(18 * len(rare) + 19, 18): 1}
+    assert sum(shuffled) < 300_000
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(None, ITEM), (1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (4, "unnamed")]
     docs = with_clashes(documents(spark, rows), "item_id", "hits")
