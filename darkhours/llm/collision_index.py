@@ -38,14 +38,20 @@ class CollisionIndex:
         least = projections * chance - NormalDist().inv_cdf(recall) * spread
         self._threshold = min(max(round(least), 1), projections)
 
-    def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def search(
+        self, queries: np.ndarray, k: int, limits: np.ndarray | float = np.inf
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, the rows that were verified and their distances.
 
-        A query's radius grows until ``k`` verified vectors lie within it, or all are verified.
+        A query's radius grows until ``k`` verified vectors lie within it, or all are verified, or
+        it reaches the query's limit: a distance beyond which no vector is of interest.
         """
         centres = queries @ self._axes.T
         lows = highs = self._places(centres, "left")
-        radii = self._first_radii(centres, lows)
+        # Even a copy of the query projects a rounding error away from it.
+        least = np.maximum(1e-9 * np.abs(centres).max(axis=1), np.finfo(float).tiny)
+        limits = np.maximum(limits, least)
+        radii = self._first_radii(centres, lows).clip(least, limits)
         collisions = np.zeros((len(queries), len(self._vectors)), np.int32)
         verified = np.full(collisions.shape, np.nan)
         searching = set(range(len(queries)))
@@ -60,10 +66,11 @@ class CollisionIndex:
                 verified[q, fresh] = distances(self._vectors[fresh], queries[q])
                 known = verified[q, frequent]
                 kth = np.partition(known, k - 1)[k - 1] if len(known) >= k else np.inf
-                if kth <= radii[q] or frequent.all():
+                reach = min(kth, limits[q])
+                if reach <= radii[q] or frequent.all():
                     searching.remove(q)
                 else:
-                    radii[q] = min(GROWTH * radii[q], kth)
+                    radii[q] = min(GROWTH * radii[q], reach)
         rows = [np.flatnonzero(~np.isnan(own)) for own in verified]
         return [(found, own[found]) for found, own in zip(rows, verified, strict=True)]
 
@@ -79,8 +86,7 @@ class CollisionIndex:
         nearby = np.where(places + step < size, places + step, (places - step).clip(0, size - 1))
         gaps = np.abs(np.take_along_axis(self._sorted, nearby.T, axis=1).T - centres)
         extent = np.median(self._sorted[:, -1] - self._sorted[:, 0])
-        radii = np.median(gaps, axis=1) / WINDOW
-        return np.maximum(radii, max(extent * 1e-6, np.finfo(float).tiny))
+        return np.maximum(np.median(gaps, axis=1) / WINDOW, extent * 1e-6)
 
     def _count(self, *edges: np.ndarray) -> np.ndarray:
         """Collisions in the two strips by which each window has just grown."""

@@ -1,25 +1,33 @@
-"""Nearest neighbours among embeddings: every block of queries visits every shard of vectors."""
+"""Nearest neighbours among embeddings: bounded blocks of queries are sent to the stored vectors.
+
+A task indexes its vectors one shard at a time and keeps each query's nearest so far. The last of
+those limits the query's windows in the next shard, and only those few leave the task.
+"""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from darkhours.errors import InvalidRequest
 from darkhours.llm.collision_index import CollisionIndex, distances
 from darkhours.llm.support.tables import workspace
 from darkhours.operators.numbering import first_row, top_rows
+from darkhours.sources.frames import union_all
 from darkhours.sources.scratch import materialize
 
-TILE_ROWS = 8192
+SHARD_ROWS = 8192
+BLOCK_BYTES = 64 << 20
 
-# Gives, for each query in turn, some rows of the vectors and their distances from it.
-Searcher = Callable[[np.ndarray, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
+# Takes vectors, queries and a distance limit for each. Gives, for each query in turn, some rows of
+# the vectors and their distances from it.
+Searcher = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 _QUERIES_AT_ONCE = 256
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
 def nearest_neighbours(
@@ -28,7 +36,8 @@ def nearest_neighbours(
     k: int = 10,
     projections: int = 96,
     recall: float = 0.95,
-    tile_rows: int = TILE_ROWS,
+    shard_rows: int = SHARD_ROWS,
+    block_bytes: int = BLOCK_BYTES,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id, rank, vec_id, score``.
@@ -36,31 +45,39 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Every vector is in
     one shard's :class:`CollisionIndex`, which finds a true neighbour with probability ``recall``
     or more. ``score`` is the exact Euclidean distance in double precision, and ties go to the
-    smaller id. A task holds about ``tile_rows`` vectors and as many queries; shards are dealt by
-    id, so equal vectors spread like any others.
+    smaller id. A task holds ``shard_rows`` vectors and about ``block_bytes`` of queries with their
+    results. Both are dealt by id, so equal vectors spread like any others. The vectors are
+    shuffled once, and read again for each block.
 
     A query is not its own neighbour, meets only vectors of its own length, and gets all of them if
     there are fewer than ``k``. Rows take no part if their id is null or their vector is null, zero
     or has a null or non-finite component. Of rows that share an id, the smallest vector counts.
+    An empty table on either side gives no rows.
     """
 
-    def search(shard: np.ndarray, block: np.ndarray, count: int):
+    def search(shard: np.ndarray, block: np.ndarray, limits: np.ndarray):
         index = CollisionIndex(shard, projections, recall, seed)
         for start in range(0, len(block), _QUERIES_AT_ONCE):
-            yield from index.search(block[start : start + _QUERIES_AT_ONCE], count)
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            # One more than k, in case the query finds itself.
+            yield from index.search(block[some], k + 1, limits[some])
 
-    return _search_in_tiles(vectors, queries, k, tile_rows, search)
+    return _search_in_blocks(vectors, queries, k, shard_rows, block_bytes, search)
 
 
 def exact_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, tile_rows: int = TILE_ROWS
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    shard_rows: int = SHARD_ROWS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """:func:`nearest_neighbours` by brute force, to measure it against."""
 
-    def search(shard: np.ndarray, block: np.ndarray, _count: int):
+    def search(shard: np.ndarray, block: np.ndarray, _limits: np.ndarray):
         return ((np.arange(len(shard)), distances(shard, query)) for query in block)
 
-    return _search_in_tiles(vectors, queries, k, tile_rows, search)
+    return _search_in_blocks(vectors, queries, k, shard_rows, block_bytes, search)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -77,47 +94,88 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialize(first_row(rows, ["vec_id"], ["embedding"]), "vectors")
 
 
-def _search_in_tiles(
-    vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int, search: Searcher
+def _search_in_blocks(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    shard_rows: int,
+    block_bytes: int,
+    search: Searcher,
 ) -> DataFrame:
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def tiles(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        tile = [F.size("embedding").alias("size"), shard.alias("shard"), block.alias("block")]
-        return rows.select("*", *tile).groupBy("size", "shard", "block")
-
+    if min(k, shard_rows, block_bytes) < 1:
+        raise InvalidRequest("k, shard_rows and block_bytes must be positive")
     with workspace(vectors.sparkSession) as keep:
         vectors, queries = _usable(vectors), _usable(queries)
-        shards, blocks = (math.ceil(max(t.count(), 1) / tile_rows) for t in (vectors, queries))
-        paired = tiles(vectors, own(shards), every(blocks)).cogroup(
-            tiles(queries, every(shards), own(blocks))
-        )
-        found = paired.applyInArrow(
-            lambda shard, block: _search_tile(shard, block, k, search),
-            "query_id long, vec_id long, score double",
-        )
-        nearest = top_rows(found, ["query_id"], ["score", "vec_id"], k, "rank")
-        return keep(nearest.select("query_id", "rank", "vec_id", "score"), "neighbours")
+        # Eight bytes for each component, and for the id and the score of each neighbour.
+        query_bytes = queries.agg(F.sum(8 * (F.size("embedding") + 2 * k))).first()[0] or 1
+        count = math.ceil(query_bytes / block_bytes)
+        block_number = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+        blocks = (queries.where(block_number == number).toArrow() for number in range(count))
+        found = union_all(_search_block(vectors, block, k, shard_rows, search) for block in blocks)
+        return keep(found.select("query_id", "rank", "vec_id", "score"), "neighbours")
+
+
+def _search_block(
+    vectors: DataFrame, block: pa.Table, k: int, shard_rows: int, search: Searcher
+) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast(block)
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = {size: _Nearest(queries, k) for size, queries in _by_size(shared.value)}
+        for shard in _shards(batches, shard_rows):
+            for size, rows in _by_size(shard):
+                if size in nearest:
+                    nearest[size].meet(rows, search)
+        yield from (found.rows() for found in nearest.values())
+
+    found = vectors.mapInArrow(search_partition, "query_id long, vec_id long, score double")
+    try:
+        return materialize(top_rows(found, ["query_id"], ["score", "vec_id"], k, "rank"), "nearest")
+    finally:
+        shared.destroy()
+
+
+class _Nearest:
+    """The ``k`` nearest vectors so far of some queries of one length. An open place scores NaN."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self._query_ids, self._queries = queries["vec_id"].to_numpy(), _matrix(queries)
+        self._ids = np.zeros((len(queries), k), np.int64)
+        self._scores = np.full((len(queries), k), np.nan)
+
+    def meet(self, shard: pa.Table, search: Searcher) -> None:
+        shard_ids, limits = shard["vec_id"].to_numpy(), np.fmin(self._scores[:, -1], np.inf)
+        for q, (rows, scores) in enumerate(search(_matrix(shard), self._queries, limits)):
+            rivals = (scores <= limits[q]) & (shard_ids[rows] != self._query_ids[q])
+            ids = np.append(self._ids[q], shard_ids[rows[rivals]])
+            scores = np.append(self._scores[q], scores[rivals])
+            best = np.lexsort((ids, scores))[: self._ids.shape[1]]
+            self._ids[q], self._scores[q] = ids[best], scores[best]
+
+    def rows(self) -> pa.RecordBatch:
+        taken = np.nonzero(~np.isnan(self._scores))
+        columns = [self._query_ids[taken[0]], self._ids[taken], self._scores[taken]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+def _shards(batches: Iterable[pa.RecordBatch], shard_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``shard_rows``; the last one may be shorter."""
+    rest = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*rest, batch])
+        while len(rows) > shard_rows:
+            yield rows[:shard_rows]
+            rows = rows[shard_rows:]
+        rest = rows.to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _by_size(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    sizes = pc.list_value_length(rows["embedding"])
+    return ((size, rows.filter(pc.equal(sizes, size))) for size in sizes.unique().to_pylist())
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
     return values.astype(np.float64).reshape(len(rows), -1)
-
-
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, search: Searcher) -> pa.Table:
-    if not len(shard) or not len(block):
-        return _FOUND.empty_table()
-    shard = shard.sort_by("vec_id")
-    ids, parts = shard["vec_id"].to_numpy(), []
-    # One more than k, in case the query finds itself.
-    results = search(_matrix(shard), _matrix(block), k + 1)
-    for query_id, (rows, scores) in zip(block["vec_id"].to_numpy(), results, strict=True):
-        best = np.argsort(scores, kind="stable")[: k + 1]
-        best = best[ids[rows[best]] != query_id][:k]
-        parts.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*parts, strict=True)], schema=_FOUND)

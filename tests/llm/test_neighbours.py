@@ -14,12 +14,12 @@ def embeddings(spark, rows):
     return table(spark, rows, "vec_id bigint, embedding array<double>")
 
 
-def test_recall_and_exact_scores_across_tiles(spark):
+def test_recall_and_exact_scores_across_shards_and_blocks(spark):
     points = np.random.default_rng(7).standard_normal((1500, 24))
     vectors = embeddings(spark, enumerate(points.tolist()))
     queries = vectors.where("vec_id % 2 = 0")
-    found = nearest_neighbours(vectors, queries, tile_rows=600)
-    exact = exact_neighbours(vectors, queries, tile_rows=600)
+    found = nearest_neighbours(vectors, queries, shard_rows=600, block_bytes=150_000)
+    exact = exact_neighbours(vectors, queries, shard_rows=600)
     assert found.count() == 7500
     assert measure_recall(found, exact) >= 0.95
 
@@ -39,9 +39,23 @@ def test_few_vectors_are_verified_at_any_scale(scale):
     assert all(10 <= len(rows) <= 80 for rows, _ in results)
 
 
+def test_a_limit_spares_farther_vectors_and_still_finds_copies():
+    points = np.random.default_rng(9).standard_normal((2000, 32))
+    index = CollisionIndex(np.vstack([points, points[:20]]), 96, 0.95, seed=0)
+    assert all(len(rows) >= 10 for rows, _ in index.search(points[:20], 10))
+    limited = index.search(points[:20], 10, np.zeros(20))
+    assert [rows.tolist() for rows, _ in limited] == [[n, 2000 + n] for n in range(20)]
+
+
+def test_shards_smaller_than_k_still_give_k_neighbours(spark):
+    vectors = embeddings(spark, [(n, [1.0, float(n)]) for n in range(9)])
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), k=8, shard_rows=2)
+    assert sorted(found.collect()) == [(0, n, n, n) for n in range(1, 9)]
+
+
 def test_ties_go_to_the_smaller_id_among_very_many_copies(spark):
     vectors = embeddings(spark, [(n, [1.0, 2.0 + (n % 3 == 0)]) for n in range(900)])
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 3"), k=4, tile_rows=200)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 3"), k=4, shard_rows=200)
     assert sorted(found.collect()) == [(3, 1, 0, 0), (3, 2, 6, 0), (3, 3, 9, 0), (3, 4, 12, 0)]
 
 
