@@ -31,8 +31,7 @@ def find_contamination(
         windows = materialize(_windows(benchmark, window), "benchmark-windows")
         number = F.monotonically_increasing_id().alias("phrase_id")
         phrases = materialize(windows.select("terms").distinct().select("*", number), "phrases")
-        vocabulary = phrases.select(F.explode("terms").alias("term")).distinct()
-        index = PositionalIndex.build(docs, materialize(vocabulary, "benchmark-terms"))
+        index = PositionalIndex.build(docs, phrases.select(F.explode("terms").alias("term")))
 
         sources = windows.join(phrases, "terms").select("phrase_id", "item_id", F.size("terms"))
         sources = materialize(sources.toDF("phrase_id", "item_id", "length"), "phrase-items")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from darkhours.llm.partenum import Similarity
 from darkhours.llm.support.batches import over_texts
-from darkhours.llm.support.tables import doc_key, join_decisions, lookup_side, workspace
+from darkhours.llm.support.tables import doc_key, join_decisions, lookup_side, sieve, workspace
 from darkhours.operators.components import connected_components
 from darkhours.operators.numbering import first_row
 from darkhours.operators.skew import look_up
@@ -127,8 +127,8 @@ class _Join:
         seats = entries.join(shared.hint("shuffle_hash"), "signature").select("cohort", "text_key")
         seats = materialize(seats.distinct(), "seats")
 
-        wanted = docs.select(_text_key(), "text").join(lookup_side(seats), "text_key", "left_semi")
-        # Without the key nothing relies on the join's partitioning, so Spark may split a hot text.
+        # Each task merges its copies of a text before any text is shuffled.
+        wanted = sieve(docs.select(_text_key(), "text"), seats, "text_key")
         texts = wanted.select("text").distinct().select("text", _text_key(), _node())
         texts = materialize(texts, "cohort-texts")
         weight = (F.octet_length("text") + _TEXT_OVERHEAD).alias("weight")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from darkhours.errors import InvalidRequest
 from darkhours.llm.edit_distance import banded_distance, bigram_sketch, may_be_within
 from darkhours.llm.support.expressions import let
-from darkhours.llm.support.tables import doc_key, join_decisions, lookup_side, workspace
+from darkhours.llm.support.tables import doc_key, join_decisions, lookup_side, sieve, workspace
 from darkhours.operators.numbering import first_row
 from darkhours.sources.scratch import materialize
 
@@ -48,7 +48,8 @@ def deduplicate_lines(
         firsts = materialize(firsts, "distinct-lines")
 
         places = materialize(_sharing_a_segment(firsts, max_edits), "suspect-places")
-        suspects = lines.join(lookup_side(places), ["doc_key", "line_no"], "left_semi").distinct()
+        suspects = sieve(lines, places, *places.columns).distinct()
+        suspects = suspects.join(places.hint("shuffle_hash"), places.columns)
         suspects = suspects.select("*", keys, bigram_sketch(F.col("line")).alias("sketch"))
         near = _near_repeats(materialize(suspects, "suspect-lines"), max_edits, tile_lines)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.llm.support.tables import doc_key, is_small, lookup_side
+from darkhours.llm.support.tables import doc_key, lookup_side, sieve
 from darkhours.operators.skew import look_up
 from darkhours.sources.scratch import materialize
 
@@ -45,8 +45,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, vocabulary: DataFrame | None = None) -> "PositionalIndex":
         """Write the postings of every row of ``docs``, without a shuffle.
 
-        If only phrases over a known ``vocabulary`` (a written table of distinct ``term``) will be
-        searched, and it is small enough to broadcast, the other terms' postings are not stored.
+        If only phrases over a known ``vocabulary`` (a table of ``term``) will be searched, most
+        other terms' postings are not stored.
         """
         number = F.monotonically_increasing_id().alias("doc")
         words = F.concat(_raw_words(F.col("text")), F.array(F.lit(_END)))
@@ -54,12 +54,10 @@ class PositionalIndex:
             "doc", "doc_id", "doc_key", F.posexplode(words).alias("position", "word")
         )
         owner = [F.when(F.col("word") == _END, F.col(n)).alias(n) for n in ("doc_id", "doc_key")]
-        # A term that cannot be null spares the join a null filter, which would compute it again.
-        term = F.coalesce(_term(F.col("word")), F.lit(_END)).alias("term")
-        postings = placed.select(term, "doc", "position", *owner)
-        if vocabulary is not None and is_small(vocabulary):
+        postings = placed.select(_term(F.col("word")).alias("term"), "doc", "position", *owner)
+        if vocabulary is not None:
             wanted = vocabulary.union(docs.sparkSession.range(1).select(F.lit(_END)))
-            postings = postings.join(F.broadcast(wanted), "term")
+            postings = sieve(postings, wanted, "term")
         return cls(materialize(postings, "postings"))
 
     def documents(self) -> DataFrame:
@@ -85,8 +83,7 @@ class PositionalIndex:
 
         # Terms are far fewer than phrases, so common terms are not shuffled even if phrases are.
         rare_terms = anchors.select(F.explode(F.array("first.term", "step.term")).alias("term"))
-        rare_terms = lookup_side(materialize(rare_terms.distinct(), "rare-terms"))
-        rare_lists = materialize(postings.join(rare_terms, "term", "left_semi"), "rare-postings")
+        rare_lists = materialize(sieve(postings, rare_terms, "term"), "rare-postings")
 
         start = (F.col("position") - F.col("first.offset")).alias("start")
         anchored = rare_lists.join(lookup_side(anchors), F.col("term") == F.col("first.term"))
@@ -94,8 +91,7 @@ class PositionalIndex:
         candidates = _confirmed(anchored, rare_lists, slack).drop("term", "offset")
         candidates = materialize(candidates, "phrase-candidates")
 
-        suspects = materialize(candidates.select("doc").distinct(), "candidate-docs")
-        their_lists = postings.join(lookup_side(suspects), "doc", "left_semi")
+        their_lists = sieve(postings, candidates, "doc")
         steps = plans.select("phrase_id", F.size("steps").alias("length"), F.inline("steps"))
         needed = candidates.join(lookup_side(steps.drop("frequency")), "phrase_id")
         met = _confirmed(needed, their_lists, slack).groupBy("phrase_id", "doc", "start", "length")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +34,32 @@ def workspace(spark: SparkSession) -> Iterator[Materializer]:
             spark.conf.set(name, value)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a written table of narrow rows is short enough to broadcast."""
-    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return table.count() <= int(limit)
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare a written, narrow table for a join in which the other side should not be sorted."""
-    return F.broadcast(table) if is_small(table) else table.hint("shuffle_hash")
+    is_small = table.count() <= _broadcast_rows(table.sparkSession)
+    return F.broadcast(table) if is_small else table.hint("shuffle_hash")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and by chance some others. None is shuffled.
+
+    This thins out wide or numerous rows ahead of an exact step. It is a Bloom filter in which each
+    key sets three bits of one 64-bit word, and there are never more words than rows may be
+    broadcast. At four keys a word, one stray row in a hundred passes; with far more, all do. The
+    keys must have the same types on both sides.
+    """
+    key_hash = F.col("_hash")
+    word = F.pmod(key_hash, F.lit(max(_broadcast_rows(rows.sparkSession), 1)))
+    bits = [F.expr(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))") for at in (46, 52, 58)]
+    mask = reduce(Column.bitwiseOR, bits)
+    hashed, wanted = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, wanted))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return hashed.join(F.broadcast(words), passes).drop("_hash", "_word", "_bits")
 
 
 def doc_key() -> Column:
