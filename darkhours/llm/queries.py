@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhours.llm.decontamination import find_contamination
+from darkhours.llm.fill_in_middle import fill_in_middle, restore
 from darkhours.llm.jaccard_join import similar_groups
 from darkhours.llm.language import fit_language_model, identify_languages
 from darkhours.llm.line_dedup import deduplicate_lines
@@ -21,8 +22,11 @@ from darkhours.llm.partenum import Similarity
 from darkhours.llm.personal_data import RECOGNIZERS, scan_personal_data
 from darkhours.llm.quality import QualityModel, fit_quality_model, score_quality
 from darkhours.llm.secret_scan import SHAPES, scan_secrets
+from darkhours.llm.suffix_tree import fit_suffix_tree, score_texts
 from darkhours.llm.tokens import tokenize
 from darkhours.llm.toxicity import INSULTS, Lexicon, learn_weights, score_toxicity
+from darkhours.llm.whitening import Whitening, fit_whitening, whiten
+from darkhours.sources.scratch import materialize, scratch_scope
 
 NEAR_DUPLICATES = Similarity(width=4, threshold=0.85)
 MIN_QUALITY = 0.7
@@ -31,6 +35,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 4096
 
+# Embeddings are whitened on a grid of whole numbers: so many steps to 1, counted from an offset.
+GRID_STEPS = 64
+GRID_OFFSET = 1_000_000
+WHITENED_COMPONENTS = 16
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -53,6 +62,7 @@ class Fold:
 LANGUAGE_FOLD = Fold(3, 1)
 QUALITY_FOLD = Fold(4, 2)
 TOXICITY_FOLD = Fold(5, 0)
+LIKELIHOOD_FOLD = Fold(10, 0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -140,6 +150,58 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", *_verdict(TOXICITY_FOLD, F.col("toxicity.score"), MIN_TOXICITY))
 
 
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the result and of its undoing."""
+    infills = fill_in_middle(read_table(spark, data_dir, "documents")).select("doc_id", "infill.*")
+    return infills.select(
+        *infills.drop("output").columns,
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened coordinates, fitted on the distinct points of the grid.
+
+    Vectors that cannot be whitened, or lie beyond a grid of 64-bit numbers, are left out.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    points = vectors.select("vec_id", F.transform("embedding", _on_grid).alias("point"))
+    with scratch_scope():
+        whole = points.select("point").where(F.forall("point", lambda x: x.isNotNull()))
+        distinct = materialize(whole.distinct(), "grid-points")
+        model = fit_whitening(distinct, WHITENED_COMPONENTS, "point")
+        deviation = _exact_deviation(distinct, model)
+    rows = whiten(points.withColumn("deviation", deviation), model, "point")
+    rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned from all documents outside the held-out tenth."""
+    docs = read_table(spark, data_dir, "documents")
+    with scratch_scope() as keep:
+        tree = fit_suffix_tree(docs.where(~LIKELIHOOD_FOLD.held_out()))
+        scores = score_texts(docs, tree).select(
+            "doc_id",
+            LIKELIHOOD_FOLD.held_out(),
+            "n_tokens",
+            "n_known",
+            F.lit(tree.tokens).cast("bigint").alias("train_tokens"),
+            "base_score",
+            "score",
+        )
+        return keep(scores, "likelihoods")
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The quality model of those ``docs`` that the folder labels, outside the held-out fold."""
     labels = QUALITY_FOLD.training_labels(docs.sparkSession, data_dir, "quality")
@@ -154,6 +216,28 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
+def _on_grid(entry: Column) -> Column:
+    steps = entry.cast("double") * GRID_STEPS
+    return F.when(F.abs(steps) < 2.0**61, F.floor(steps) + GRID_OFFSET)
+
+
+def _exact_deviation(distinct: DataFrame, model: Whitening) -> Column:
+    """A point's squared distance from the mean, times ``n`` squared; null beyond 64 bits."""
+    entries = distinct.where(F.size("point") == model.dimensions).select(F.posexplode("point"))
+    sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)"))).collect()
+    means = [divmod(int(total), model.n) for _, total in sorted(sums)]
+    wholes, rests = (F.lit([mean[part] for mean in means]).cast("array<bigint>") for part in (0, 1))
+
+    def scaled(entry: Column, at: Column) -> Column:
+        steps = F.try_multiply(F.lit(model.n), entry - F.get(wholes, at))
+        return F.try_subtract(steps, F.get(rests, at))
+
+    def add_square(total: Column, term: Column) -> Column:
+        return F.try_add(total, F.try_multiply(term, term))
+
+    return F.aggregate(F.transform("point", scaled), F.expr("0L"), add_square)
+
+
 def _verdict(fold: Fold, score: Column, threshold: float) -> list[Column]:
     predicted = (score >= threshold).cast("int").alias("predicted")
     return [fold.held_out(), score.alias("score"), predicted]

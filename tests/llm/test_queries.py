@@ -10,6 +10,7 @@ from darkhours.llm import queries
 from darkhours.llm.neighbours import exact_neighbours, measure_recall
 from tests.comparison import assert_matches_sql, connect
 from tests.llm.corpus import documents, table
+from tests.llm.test_fill_in_middle import plain_infill
 from tests.test_lost_work import losing_shuffle_output
 
 
@@ -73,6 +74,20 @@ def test_recall_of_the_sample_embeddings(spark, sample):
     assert measure_recall(queries.embedding_neighbours(spark, sample), exact) >= 0.9
 
 
+def test_contexts_make_held_out_texts_likelier_although_shuffle_output_is_lost(spark, data_root):
+    with losing_shuffle_output(spark):
+        rows = queries.text_likelihoods(spark, str(data_root / "sf0.01")).collect()
+    assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
+    assert all(row.held_out or row.n_known == row.n_tokens for row in rows)
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_infill_digests(spark, folder_with):
+    *cuts, output = plain_infill(1, "é😀 text")
+    expected = (1, *cuts, sha256(output), sha256("é😀 text"))
+    assert queries.infilled_texts(spark, folder_with("é😀 text")).collect() == [expected]
+
+
 def test_secret_digest(spark, folder_with):
     # The token is made up for the test.
     folder = folder_with(f"é token={sha256('made up')[:32]}")
