@@ -13,12 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import InvalidRequest
 from darkhours.llm.support.batches import SLICE_BYTES, byte_buffer, over_texts, slices
+from darkhours.llm.support.examples import draw_examples, text_key
 from darkhours.llm.support.tables import workspace
+from darkhours.operators.skew import look_up
 from darkhours.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -126,23 +128,24 @@ class LanguageModel:
 
 
 def fit_language_model(
-    examples: DataFrame, order: int = 3, max_nodes: int = 1_000_000
+    examples: DataFrame, order: int = 3, max_examples: int = 20_000
 ) -> LanguageModel:
-    """Count the contexts of up to ``order`` bytes in every ``text`` under its ``lang``.
+    """Count the contexts of up to ``order`` bytes in whole ``text`` values under their ``lang``.
 
-    All examples are counted in full, repeated ones as often as they occur; those with a null in
-    either column are ignored. The languages share ``max_nodes`` evenly, which bounds the model: a
-    tree that is larger loses its rarest nodes, and codes those bytes from shorter contexts.
+    At most ``max_examples`` rows are used, picked by a hash of the text, and every context in them
+    is kept. The languages get about equal shares, so a rare one is not crowded out. A text counts
+    once for a language however often it is repeated, and rows with a null in either column are
+    ignored. An empty table gives a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise InvalidRequest(f"order must be from 0 to {MAX_ORDER}")
-    texts = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    grams = texts.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
+    count_grams = partial(_count_grams, order=order)
     suffixes = F.array(*(_node(F.col("gram"), depth) for depth in range(order + 1)))
-    nodes = grams.select("lang", F.explode(suffixes).alias("node"), "n")
     with workspace(examples.sparkSession):
-        nodes = materialize(nodes.groupBy("lang", "node").agg(F.sum("n").alias("n")), "contexts")
-        table = _most_frequent(nodes, max_nodes).toArrow()
+        sample = _even_sample(examples, max_examples)
+        grams = sample.mapInArrow(count_grams, "lang string, gram long, n long")
+        nodes = grams.select("lang", F.explode(suffixes).alias("node"), "n")
+        table = nodes.groupBy("lang", "node").agg(F.sum("n").alias("n")).toArrow()
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == lang)
@@ -155,7 +158,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. A tie goes to the language that sorts first. Every row stays, whatever its
-    id, and nothing is shuffled; a column named ``language`` is replaced.
+    id, so an empty table stays empty. Nothing is shuffled; a column named ``language`` is replaced.
     """
     prediction = over_texts(docs.sparkSession, model.predict, "lang string, score double")
     return docs.withColumn("language", prediction)
@@ -177,11 +180,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
 
 
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Cut each tree at a count. No node outnumbers its parent, so what is left is a tree."""
-    share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    histogram = nodes.groupBy("lang", "n").count().withColumn("size", so_far)
-    cuts = histogram.where(F.col("size") <= share).groupBy("lang").agg(F.min("n").alias("least"))
-    # A language with a cut has at least one node, so there are no more than max_nodes of them.
-    return nodes.join(F.broadcast(cuts), "lang").where("n >= least").drop("least")
+def _even_sample(examples: DataFrame, count: int) -> DataFrame:
+    """Texts in the order of the place that their hash can expect within their language."""
+    texts = examples.select(F.col("lang").cast("string"), "text").dropna()
+    keys = materialize(texts.select("lang", text_key()).distinct(), "labelled-keys")
+    sized = look_up(keys, keys.groupBy("lang").count(), ["lang"])
+    expected_place = F.abs(F.col("text_key").cast("double")) * F.col("count")
+    return draw_examples(texts, sized, expected_place, count).select("lang", "text")

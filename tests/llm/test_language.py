@@ -66,14 +66,26 @@ def test_code_lengths_are_exact(spark, order):
         assert lengths[:, column] == pytest.approx(expected)
 
 
-def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
-    for tree in fit(spark, EXAMPLES, max_nodes=200).trees.values():
-        assert 20 < len(tree) <= 100
+def test_every_context_gives_a_distribution(model):
+    for tree in model.trees.values():
         for context in (b"ab ", b" de", b"zzz"):
             grams = (int.from_bytes(context) << 8) + np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_a_rich_language_keeps_every_node_beside_poor_ones(spark):
+    rich = "".join(map(chr, random.Random(5).choices(range(33, 127), k=150_000)))
+    trees = fit(spark, [("rich", rich), *((f"poor{n}", "aaa") for n in range(9))]).trees
+    nodes = {(one, byte) for contexts, byte in contexts_and_bytes(rich, 3) for one in contexts}
+    assert len(trees["rich"]) == len(nodes) > 200_000
+
+
+def test_the_sample_is_bounded_and_spares_a_rare_language(spark):
+    common = [("common", chr(code)) for code in range(33, 127)] + [("common", "!")] * 500
+    trees = fit(spark, [*common, ("rare", "a"), ("rare", "b")], order=0, max_examples=12).trees
+    assert {lang: len(tree) for lang, tree in trees.items()} == {"common": 10, "rare": 2}
+
+
 def test_a_very_long_text_is_coded_whole(model):
     once, twice, many = model.code_lengths(pa.array(["abcé " * n for n in (1, 2, 800_000)]))
     assert many == pytest.approx(once + 799_999 * (twice - once))
