@@ -3,7 +3,8 @@
 Texts that share a PartEnum signature form a bucket, and buckets with the same smallest member are
 merged into a *cohort*, so every similar pair lies in some cohort. Cohorts are cut into tiles of
 bounded size, and each tile is compared exactly in one task. Candidate pairs never become rows, and
-exact copies enter once.
+exact copies enter once. A large cohort of dissimilar texts, such as pages with one template, is
+first broken up by its rarest shingles.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.llm.partenum import Similarity
+from darkhours.llm.rare_shingles import seats_by_rare_shingles
 from darkhours.llm.support.batches import over_texts
 from darkhours.llm.support.tables import doc_key, join_decisions, lookup_side, sieve, workspace
 from darkhours.operators.components import connected_components
@@ -27,6 +29,9 @@ BLOCK_BYTES = 2_000_000
 # What a text weighs in a block besides its bytes, so that blocks of short texts are bounded too.
 _TEXT_OVERHEAD = 4000
 
+# Up to so many blocks of a cohort are simply compared with all its others.
+_FEW_BLOCKS = 2
+
 
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -36,9 +41,10 @@ def similar_groups(
     ``component_id`` is the smallest id that a chain of similar texts reaches, the row's own
     included. No link is lost: ``block_bytes`` only sets how much text a task compares at once.
 
-    A null or wordless text has no shingles and is a component of its own. Rows are linked by their
-    texts alone, so ids may be repeated or null; a component with only null ids has a null id.
-    Other columns are ignored.
+    A null or wordless text has no shingles and is a component of its own, and a very long one is
+    compared whole. Rows are linked by their texts alone, so ids may be repeated or null; a
+    component with only null ids has a null id. An empty table gives no rows, and other columns are
+    ignored.
     """
     with workspace(docs.sparkSession) as keep:
         rows = _Join.of(docs, similarity, block_bytes).grouped_rows()
@@ -49,15 +55,23 @@ def similar_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_bytes: int = BLOCK_BYTES,
+    known_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Keep one row of each of the :func:`similar_groups`, with all its columns.
 
     It is the row with the smallest id (null last, ties by a hash of the text), and it stays once
     even if it is repeated. Rows without words are similar to nothing and all stay.
+
+    ``known_groups`` (``doc_id``, ``component_id``) adds links that the texts no longer show, such
+    as those between their earlier versions.
     """
     with workspace(docs.sparkSession) as keep:
         rows = _Join.of(docs, similarity, block_bytes).grouped_rows().where("n_shingles > 0")
+        if known_groups is not None:
+            rows = _merge_groups(rows, known_groups)
         versions = rows.groupBy("group", "doc_id", "doc_key").count()
         leaders = first_row(versions, ["group"], [F.col("doc_id").asc_nulls_last(), "doc_key"])
         judged = look_up(versions, leaders.selectExpr("group", "doc_key AS leader"), ["group"])
@@ -90,6 +104,16 @@ def similar_pairs(
         return keep(pairs.selectExpr(*ends, "jaccard").distinct(), "pairs")
 
 
+def _merge_groups(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Give one ``group`` to the rows of all groups that the ``known`` ones connect."""
+    ties = look_up(rows, known.select("doc_id", "component_id").distinct(), ["doc_id"])
+    ties = materialize(ties.select("component_id", "group").distinct(), "known-groups")
+    firsts = ties.groupBy("component_id").agg(F.min("group").alias("first"))
+    roots = connected_components(look_up(ties, firsts, ["component_id"]).select("group", "first"))
+    merged = look_up(rows, roots.toDF("group", "root"), ["group"], "left")
+    return materialize(merged.withColumn("group", F.coalesce("root", "group")), "merged-groups")
+
+
 def _node() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("node")
 
@@ -131,9 +155,7 @@ class _Join:
         wanted = sieve(docs.select(_text_key(), "text"), seats, "text_key")
         texts = wanted.select("text").distinct().select("text", _text_key(), _node())
         texts = materialize(texts, "cohort-texts")
-        weight = (F.octet_length("text") + _TEXT_OVERHEAD).alias("weight")
-        members = seats.join(texts.select("text_key", "node", weight), "text_key")
-        return cls(rows, texts, materialize(members, "cohorts"), similarity, block_bytes)
+        return cls(rows, texts, _seated(texts, seats), similarity, block_bytes)
 
     def grouped_rows(self) -> DataFrame:
         """The rows with ``group``, the root node of their text's component."""
@@ -143,30 +165,47 @@ class _Join:
         return materialize(grouped, "grouped-rows")
 
     def _components(self) -> DataFrame:
-        """Compare within blocks first, and across blocks only what that has not yet connected.
+        """Compare within blocks first, and across blocks only what that has not yet connected."""
+        no_links = self.members.selectExpr("node", "node AS root").limit(0)
+        roots, marked = self._connect_blocks(self.members, no_links)
+        if marked.isEmpty():
+            return roots
+
+        sizes = marked.groupBy("cohort").agg(self._blocks(F.col("open")).alias("blocks"))
+        crowds = materialize(sizes.where(F.col("blocks") > _FEW_BLOCKS).select("cohort"), "crowds")
+        if not crowds.isEmpty():
+            crowded = marked.join(crowds, "cohort").select("node").distinct()
+            texts = materialize(self.texts.join(crowded, "node"), "crowded-texts")
+            members = _seated(texts, seats_by_rare_shingles(texts, self.similarity))
+            roots, regrouped = self._connect_blocks(members, roots)
+            marked = marked.join(crowds, "cohort", "left_anti").unionByName(regrouped)
+
+        further = self.compare(self.crossed_tiles(marked), _spanning).drop("jaccard")
+        further = materialize(further, "further-links")
+        return roots if further.isEmpty() else connected_components(roots.union(further))
+
+    def _connect_blocks(self, members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The roots under ``links`` and all links within blocks, and the split cohorts' members.
 
         Every block also holds its cohort's smallest member, so a large group of near copies falls
-        into one component in the first step, at a cost in proportion to its size.
+        into one component at a cost in proportion to its size. The members outside their cohort's
+        largest component are ``open``.
         """
-        sizes = self.members.groupBy("cohort").agg(self._blocks(F.lit(True)).alias("blocks"))
+        sizes = members.groupBy("cohort").agg(self._blocks(F.lit(True)).alias("blocks"))
         split = materialize(sizes.where("blocks > 1"), "split-cohorts")
-        members = self.members.join(lookup_side(split), "cohort", "left").fillna(1, ["blocks"])
+        members = members.join(lookup_side(split), "cohort", "left").fillna(1, ["blocks"])
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
         blocks = F.when(F.col("text_key") == F.col("cohort"), every_block)
         blocks = blocks.otherwise(F.array(_block_among(F.col("blocks"))))
         tiles = members.select("cohort", "node", F.explode(blocks).alias("tile"))
-        roots = connected_components(self.compare(tiles, _spanning).drop("jaccard"))
-        if split.isEmpty():
-            return roots
+        roots = connected_components(links.union(self.compare(tiles, _spanning).drop("jaccard")))
 
         rooted = members.where("blocks > 1").join(roots, "node", "left")
         rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "split-members")
         shares = rooted.groupBy("cohort", F.col("root").alias("main")).count()
         mains = first_row(shares, ["cohort"], [F.desc("count"), "main"])
         marked = look_up(rooted, mains, ["cohort"]).withColumn("open", F.expr("root != main"))
-        tiles = self.crossed_tiles(materialize(marked, "open-members"))
-        further = materialize(self.compare(tiles, _spanning).drop("jaccard"), "further-links")
-        return roots if further.isEmpty() else connected_components(roots.union(further))
+        return roots, materialize(marked.select("cohort", "node", "weight", "open"), "open-members")
 
     def crossed_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles of two blocks, in which each ``open`` member meets all others of its cohort."""
@@ -198,6 +237,12 @@ class _Join:
         return F.ceil(F.sum(F.when(counts, F.col("weight")).otherwise(0)) / self.block_bytes)
 
 
+def _seated(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """The members of cohorts: their ``seats`` with the ``node`` and ``weight`` of their texts."""
+    weight = (F.octet_length("text") + _TEXT_OVERHEAD).alias("weight")
+    return materialize(seats.join(texts.select("text_key", "node", weight), "text_key"), "cohorts")
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("cohort", "node"), blocks)
 

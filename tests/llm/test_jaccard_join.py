@@ -9,9 +9,11 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from darkhours.llm import jaccard_join
 from darkhours.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from darkhours.llm.partenum import Similarity
-from tests.llm.corpus import bag, documents, prose, random_words, with_clashes
+from darkhours.llm.rare_shingles import seats_by_rare_shingles
+from tests.llm.corpus import bag, documents, prose, random_words, table, with_clashes
 
 STRICT = Similarity(width=4, threshold=0.85)
 
@@ -92,6 +94,40 @@ def test_no_link_is_lost_when_cohorts_are_cut_into_tiles(spark, no_broadcasts):
     assert bag(groups) == plain_groups(texts, STRICT)
 
 
+@pytest.mark.parametrize("similarity", [STRICT, Similarity(1, 0.5)])
+def test_similar_texts_always_share_a_cohort_of_rare_shingles(spark, similarity):
+    texts = drifting_copies(14)
+    rows = table(spark, enumerate(texts), "text_key bigint, text string")
+    seats = bag(seats_by_rare_shingles(rows, similarity))
+    cohorts = [{cohort for cohort, key in seats if key == n} for n in range(len(texts))]
+    assert all(cohorts[i] & cohorts[j] for i, j in plain_links(texts, similarity))
+
+
+def test_pages_of_one_template_cost_tile_rows_in_proportion(spark, monkeypatch):
+    rng, compare, tile_rows = random.Random(15), jaccard_join._Join.compare, Counter()
+    template = prose(rng, 150)
+
+    def counted(join, tiles, choose):
+        tile_rows[size] += tiles.count()
+        return compare(join, tiles, choose)
+
+    monkeypatch.setattr(jaccard_join._Join, "compare", counted)
+    for size in (1000, 4000):
+        pages = [f"{template} {prose(rng, 50)}" for _ in range(size)]
+        pages += [f"{page} {prose(rng, 3)}" for page in pages[: size // 10]]
+        groups = similar_groups(documents(spark, enumerate(pages)), STRICT, block_bytes=250_000)
+        expected = Counter((n, n % size) for n in range(len(pages)))
+        assert bag(groups, "doc_id", "component_id") == expected
+    assert tile_rows[4000] <= 5 * tile_rows[1000]
+
+
+def test_known_groups_join_those_of_the_texts(spark):
+    docs = documents(spark, [(1, "a"), (2, "b"), (3, "B"), (4, "c"), (5, None), (6, "d")])
+    known = table(spark, [(1, 0), (2, 0), (5, 0), (4, 4), (9, 4)], "doc_id long, component_id long")
+    kept = drop_near_duplicates(docs, known_groups=known)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5, 6]
+
+
 def test_pairs_link_representatives_and_attach_copies(spark):
     texts = drifting_copies(13)
     firsts = [texts.index(text) for text in texts]
