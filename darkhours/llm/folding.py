@@ -28,8 +28,11 @@ HOMOGLYPHS = {
     "z": "Ζ",
 }
 
+# The digit 1 is written for both i and l. It folds to this bare stroke, which stands for either.
+STROKE = "\N{LATIN LETTER DENTAL CLICK}"
+
 # Digits and signs that are written in place of letters.
-SUBSTITUTES = str.maketrans("01345789@$!", "oieastbgasi")
+SUBSTITUTES = str.maketrans("01345789@$!", f"o{STROKE}eastbgasi")
 
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
 
@@ -59,6 +62,16 @@ def fold_words(text: str) -> list[str]:
     return text.translate(_LETTERS).split()
 
 
+def blur(folded: str) -> str:
+    """One spelling for all the folded texts that could :func:`read_alike`."""
+    return folded.replace("l", "i").replace(STROKE, "i")
+
+
+def read_alike(one: str, other: str) -> bool:
+    """Whether two texts with the same :func:`blur` differ only where one has a :data:`STROKE`."""
+    return all(pair[0] == pair[1] or STROKE in pair for pair in zip(one, other, strict=True))
+
+
 def _unsubstitute(match: re.Match) -> str:
     text, (start, end), run = match.string, match.span(), match[0]
     if text[end : end + 1].isalpha():

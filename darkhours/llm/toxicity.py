@@ -1,6 +1,7 @@
 """Scoring toxicity by the density of a weighted lexicon, matched by Aho-Corasick."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import ahocorasick
@@ -8,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.llm.folding import fold_words
-from darkhours.llm.partenum import Similarity
+from darkhours.llm.folding import blur, fold_words, read_alike
+from darkhours.llm.jaccard_join import similar_groups
 from darkhours.llm.support.batches import over_texts
-from darkhours.llm.support.tables import lookup_side, workspace
-from darkhours.operators.numbering import first_row
+from darkhours.llm.support.examples import draw_examples, text_key
+from darkhours.llm.support.tables import workspace
 from darkhours.sources.scratch import materialize
 
 # Common English insults to start from. Words that also have a harmless sense weigh less.
@@ -79,14 +80,14 @@ class Lexicon:
         padding_words: int = 200,
     ):
         self._half_density, self._padding_words = half_density, padding_words
-        listed = [*weights.items(), *((phrase, None) for phrase in exceptions)]
-        entries = {_spaced(fold_words(term)): (term, weight) for term, weight in listed}
-        # The digit 1 folds to i, but it is written for l as well.
-        variants = {key.replace("l", "i"): entry for key, entry in entries.items()}
+        heaviest_first = sorted(weights.items(), key=lambda entry: (-entry[1], entry[0]))
+        readings = defaultdict(list)
+        for term, weight in [*((phrase, None) for phrase in exceptions), *heaviest_first]:
+            if words := fold_words(term):
+                readings[blur(_spaced(words))].append((_spaced(words), term, weight))
         self._automaton = ahocorasick.Automaton()
-        for key, entry in (variants | entries).items():
-            if key.strip():
-                self._automaton.add_word(key, (len(key), *entry))
+        for key, entries in readings.items():
+            self._automaton.add_word(key, (len(key), entries))
         self._automaton.make_automaton()
 
     def assess(self, text: str) -> dict:
@@ -107,56 +108,65 @@ class Lexicon:
 
     def _matches(self, folded: str) -> Iterator[tuple[str, float]]:
         """Sweep the matches from left to right, with an exception before a term at one start."""
-        found = self._automaton.iter(folded) if len(self._automaton) else ()
-        spans = [(end - size, w is not None, end, term, w) for end, (size, term, w) in found]
         excused_until = -1
-        for _, is_term, end, term, weight in sorted(spans):
+        for _, is_term, end, term, weight in sorted(self._spans(folded)):
             if not is_term:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
                 yield term, weight
 
+    def _spans(self, folded: str) -> Iterator[tuple[int, bool, int, str, float | None]]:
+        """What the automaton finds in the blurred text, under the first entry that really fits."""
+        found = self._automaton.iter(blur(folded)) if len(self._automaton) else ()
+        for last, (size, entries) in found:
+            start, end = last + 1 - size, last + 1
+            for spelling, term, weight in entries:
+                if read_alike(spelling, folded[start:end]):
+                    yield start, weight is not None, end, term, weight
+                    break
+
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``toxicity``: a struct of the whole text's ``score`` (0 to 1), ``n_matches``, ``terms``.
 
-    Terms match whole words after :func:`fold_words`, and overlapping terms each count. A null or
-    empty text scores 0. Every row stays, whatever its id, and nothing is shuffled; a column named
-    ``toxicity`` is replaced.
+    Terms match whole words after :func:`fold_words`, where each 1 may be an i or an l. Overlapping
+    terms each count; of several that fit the very same words, only the heaviest. A null or empty
+    text scores 0. Every row stays, whatever its id, so an empty table stays empty. Nothing is
+    shuffled; a column named ``toxicity`` is replaced.
     """
     schema = "score double, n_matches long, terms array<string>"
     return docs.withColumn("toxicity", over_texts(docs.sparkSession, lexicon.assess_all, schema))
 
 
 def learn_weights(
-    docs: DataFrame, labels: DataFrame, expected_terms: int = 200, max_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, expected_terms: int = 200, max_examples: int = 10_000
 ) -> dict[str, float]:
-    """Learn abusive words from all documents whose ``doc_id`` has a ``label`` (1 toxic, 0 not).
+    """Learn abusive words from the documents whose ``doc_id`` has a ``label`` (1 toxic, 0 not).
 
-    A word is either abusive, and then mostly found in toxic texts, or found in them by chance;
-    ``expected_terms`` of the vocabulary are presumed abusive. Its weight is the probability of the
-    former, times the toxic share of its texts. The ``max_terms`` heaviest are returned. Copies and
-    most near copies count once, so that a much-copied text cannot taint its ordinary words.
+    At most ``max_examples`` distinct texts are used, whole, picked by their hash. A word is either
+    abusive, and then mostly found in toxic texts, or found in them by chance; ``expected_terms`` of
+    the vocabulary are presumed abusive. Its weight is the probability of the former, times the
+    toxic share of its texts, and every word of weight 0.1 or more is returned. A word counts once
+    in a group of verified near copies, so that a much-copied text cannot taint its ordinary words.
 
-    Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both
-    classes nothing is learned.
+    Null ids, texts and labels are ignored, and an id with both labels is toxic. Without examples of
+    both classes, as from an empty table, nothing is learned.
     """
     marks = labels.select("doc_id", "label").dropna()
     marks = marks.groupBy("doc_id").agg((F.max("label") > 0).alias("toxic"))
-    described = over_texts(docs.sparkSession, _describe, "family long, words string")
+    texts = docs.select("doc_id", "text").dropna()
+    keys = texts.select("doc_id", text_key()).join(marks, "doc_id").drop("doc_id").distinct()
+    words = F.explode(over_texts(docs.sparkSession, _distinct_words, "array<string>")).alias("word")
     with workspace(docs.sparkSession):
-        marks = lookup_side(materialize(marks, "toxicity-labels"))
-        examples = docs.select("doc_id", "text").join(marks, "doc_id")
-        examples = examples.select("doc_id", "toxic", described.alias("text"))
-        examples = examples.select("doc_id", "toxic", "text.*")
-        examples = first_row(examples, ["family", "toxic"], ["doc_id", "words"])
-        uses = examples.select("toxic", F.explode(F.split("words", " ")).alias("word"))
-        counts = uses.where("word != ''").groupBy("word")
+        sample = materialize(draw_examples(texts, keys, F.col("text_key"), max_examples), "sample")
+        sample = sample.select(F.xxhash64("text_key", "toxic").alias("doc_id"), "text", "toxic")
+        uses = sample.join(similar_groups(sample), "doc_id").select("component_id", "toxic", words)
+        counts = uses.distinct().groupBy("word")
         counts = counts.agg(F.count_if("toxic").alias("bad"), F.expr("count_if(NOT toxic) AS good"))
-        return _weigh(materialize(counts, "word-labels"), expected_terms, max_terms)
+        return _weigh(materialize(counts, "word-labels"), expected_terms)
 
 
-def _weigh(counts: DataFrame, expected_terms: int, max_terms: int) -> dict[str, float]:
+def _weigh(counts: DataFrame, expected_terms: int) -> dict[str, float]:
     bad, good = F.col("bad"), F.col("good")
     words, all_bad, all_good = counts.agg(F.count("*"), F.sum(bad), F.sum(good)).first()
     if not all_bad or not all_good:
@@ -170,17 +180,13 @@ def _weigh(counts: DataFrame, expected_terms: int, max_terms: int) -> dict[str,
     )
     weight = F.round(bad / (bad + good) / (1 + F.exp(-log_odds)), 6).alias("weight")
     weighted = counts.where(bad > 1).select("word", weight).where("weight >= 0.1")
-    return dict(weighted.orderBy(F.desc("weight"), "word").limit(max_terms).collect())
+    return dict(weighted.collect())
 
 
 def _spaced(words: list[str]) -> str:
     return f" {' '.join(words)} "
 
 
-def _describe(texts: pa.Array) -> pa.StructArray:
-    """Each text's distinct ``words``, and as ``family`` its smallest shingle hash."""
-    sets = Similarity().shingle_sets(texts)
-    families = [int(shingles[0] >> 1) if len(shingles) else 0 for shingles in sets]
-    words = [" ".join(dict.fromkeys(fold_words(text))) for text in texts.to_pylist()]
-    fields = [pa.array(families, pa.int64()), pa.array(words, pa.string())]
-    return pa.StructArray.from_arrays(fields, ["family", "words"])
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    words = [list(set(fold_words(text))) for text in texts.to_pylist()]
+    return pa.array(words, pa.list_(pa.string()))

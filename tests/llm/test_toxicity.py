@@ -1,18 +1,19 @@
 """Lexicon matching and learning. The insults and their disguises are made up for the test."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from darkhours.llm.folding import fold_words
-from darkhours.llm.toxicity import Lexicon, learn_weights, score_toxicity
+from darkhours.llm.folding import HOMOGLYPHS, fold_words
+from darkhours.llm.toxicity import HARMLESS_PHRASES, INSULTS, Lexicon, learn_weights, score_toxicity
 from tests.llm.corpus import bag, documents, random_words, table, with_clashes
 
 
-def learn(spark, rows, labels):
+def learn(spark, rows, labels, **settings):
     marks = with_clashes(table(spark, labels, "doc_id bigint, label int"))
-    return learn_weights(with_clashes(documents(spark, rows)), marks)
+    return learn_weights(with_clashes(documents(spark, rows)), marks, **settings)
 
 
 @pytest.mark.parametrize(
@@ -26,6 +27,9 @@ def learn(spark, rows, labels):
         ("id\u200biot", "idiot"),
         ("$tup!d", "stupid"),
         ("1053r", "loser"),
+        ("ki11 yourself", "kill yourself"),
+        ("k1l1 yourse1f", "kill yourself"),
+        ("go to he1l", "go to hell"),
         ("Shut...\n up", "shut up"),
     ],
 )
@@ -33,6 +37,44 @@ def test_disguises_are_seen_through(disguised, term):
     assert Lexicon().assess(f"you {disguised} there")["terms"] == [term]
 
 
+def test_only_the_digit_stands_for_both_i_and_l():
+    lexicon = Lexicon({"fail": 1.0, "fall": 0.5, "mail": 1.0}, ())
+    found = [lexicon.assess(word)["terms"] for word in ("fail", "fall", "fa1l", "mall")]
+    assert found == [["fail"], ["fall"], ["fail"], []]
+
+
+def test_disguised_texts_score_like_a_plain_scan_of_the_undisguised():
+    rng, lexicon = random.Random(22), Lexicon()
+    digits = dict(zip("oileast", "0113457", strict=True))
+    parts = [*INSULTS, *HARMLESS_PHRASES, "proof", "can", "go", "up", "closer", "oxymoron"]
+
+    def disguise(word: str) -> str:
+        signs = [rng.choice(c + HOMOGLYPHS.get(c, "") + 3 * digits.get(c, "")) for c in word]
+        spared = rng.randrange(len(word))
+        signs[spared] = word[spared].upper()
+        return "".join(signs)
+
+    def spans(text: str, phrases) -> list[tuple]:
+        found = ((p, m.start()) for p in phrases for m in re.finditer(rf"\b(?={p}\b)", text))
+        return [(phrase, start, start + len(phrase)) for phrase, start in found]
+
+    for _ in range(500):
+        text = " ".join(rng.choices(parts, k=rng.randint(0, 30)))
+        excuses = spans(text, HARMLESS_PHRASES)
+        terms = [
+            term
+            for term, start, end in spans(text, INSULTS)
+            if not any(first <= start and end <= last for _, first, last in excuses)
+        ]
+        density = sum(map(INSULTS.get, terms)) / (len(text.split()) + 200)
+        disguised = "".join(disguise(word) + rng.choice(" \n,-") for word in text.split())
+        assert lexicon.assess(disguised) == {
+            "score": pytest.approx(density / (density + 0.004)),
+            "n_matches": len(terms),
+            "terms": sorted(set(terms)),
+        }
+
+
 def test_numbers_and_accents_are_left_alone():
     assert fold_words("Ré 455, 2024!") == ["ré", "455", "2024"]
 
@@ -68,6 +110,21 @@ def test_abusive_words_are_learned_and_copies_count_once(spark):
     assert min(weights.values()) > 0.95
 
 
+def test_distinct_texts_with_a_common_footer_all_count_up_to_the_bound(spark):
+    rng = random.Random(24)
+    vocabulary, footer = random_words(rng, 300), random_words(rng, 60)
+    planted = {n: f"zorx{chr(97 + n // 40)}" for n in range(0, 400, 10)}
+    rows = [
+        (n, " ".join([*rng.choices(vocabulary, k=20), planted.get(n, ""), *footer]))
+        for n in range(400)
+    ]
+    labels = [(n, int(n in planted)) for n in range(400)]
+    weights = learn(spark, rows, labels)
+    assert weights.keys() == set(planted.values())
+    assert len(set(weights.values())) == 1
+    assert learn(spark, rows, labels, max_examples=1) == {}
+
+
 def test_nothing_is_learned_from_one_class_or_none(spark):
     assert learn(spark, [(1, "a b"), (2, "a c")], [(1, 1), (2, 1)]) == {}
     assert learn(spark, [], []) == {}
