@@ -15,6 +15,26 @@ CONTEXT_WEIGHT = 0.35
 # Words that mark a number as that of a thing and not of a person.
 IMPERSONAL_WORDS = ("version", "build", "order", "invoice", "serial", "isbn", "sku", "tracking")
 
+# The countries whose IBANs end in a full group of four, by their length. Only there could the next
+# word be taken for a further group.
+WHOLE_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
+
+def _iban_pattern() -> str:
+    group = "(?: [A-Z0-9]{4})"
+    known = (
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}{group}{{{length // 4 - 1}}}"
+        for length, countries in WHOLE_GROUP_IBANS.items()
+    )
+    others = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|" + group + "{2,7}(?: [A-Z0-9]{1,3})?)"
+    return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*known, others])})\b"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -123,13 +143,7 @@ RECOGNIZERS = (
         ("phone", "tel", "mobile", "cell", "call", "fax"),
         always_reported=True,
     ),
-    Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
-        is_iban,
-        0.9,
-        ("iban", "account", "bank", "transfer"),
-    ),
+    Recognizer("iban", _iban_pattern(), is_iban, 0.9, ("iban", "account", "bank", "transfer")),
     Recognizer(
         "cpf", r"\b[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}\b", is_cpf, 0.8, ("cpf", "taxpayer")
     ),
@@ -164,7 +178,8 @@ def scan_personal_data(
     either are passed over.
 
     This is one projection of built-in functions, with no shuffle. Null and empty texts have no
-    spans. Every row stays, whatever its id; a column named ``personal_data`` is replaced.
+    spans. Every row stays, whatever its id, so an empty table stays empty; a column named
+    ``personal_data`` is replaced.
     """
 
     def find(text: Column) -> Column:

@@ -73,6 +73,36 @@ def test_checksums_confirm_or_drop(spark):
     assert kinds == list(texts.values())
 
 
+def test_an_account_number_is_found_whatever_follows(spark):
+    rng, lengths = random.Random(6), {"NO": 15, "BE": 16, "AT": 20, "DE": 22, "ES": 24, "PL": 28}
+
+    def account(country: str) -> str:
+        body = "".join(rng.choices("0123456789", k=lengths[country] - 4))
+        check = 98 - int("".join(str(int(symbol, 36)) for symbol in f"{body}{country}00")) % 97
+        return " ".join(re.findall(".{1,4}", f"{country}{check:02}{body}"))
+
+    cases = {}
+    for country in lengths:
+        first, second = account(country), account(country)
+        cases |= {first + rest: [first] for rest in ("", " BIC GKCCBEBB", " 2024 01", " EUR", ".")}
+        cases[f"{first} {second} OK"] = [first, second]
+    for (text, expected), spans in zip(cases.items(), scan(spark, *cases), strict=True):
+        assert [text[span.start : span.end] for span in spans if span.kind == "iban"] == expected
+
+
+def test_taxpayer_numbers_equal_a_plain_check(spark):
+    def is_valid(number: list[int]) -> bool:
+        sums = (sum(number[at] * (count + 1 - at) for at in range(count)) for count in (9, 10))
+        return [0 if total % 11 < 2 else 11 - total % 11 for total in sums] == number[9:]
+
+    rng = random.Random(7)
+    bodies = [".".join(str(rng.randint(100, 999)) for _ in range(3)) for _ in range(20)]
+    texts = [f"{body}-{check:02}" for body in bodies for check in range(100)]
+    found = [any(span.kind == "cpf" for span in spans) for spans in scan(spark, *texts)]
+    assert found == [is_valid(digits(text)) for text in texts]
+    assert sum(found) == len(bodies)
+
+
 def test_context_moves_the_score(spark):
     texts = {
         "4111111111111111": [0.65],
