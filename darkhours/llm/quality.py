@@ -7,6 +7,7 @@ texts' weighted term matrix.
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +24,34 @@ from darkhours.sources.scratch import materialize
 _CLASSES = (string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?#$%&*+/<=>@[\\]^_`{|}~")
 _CLASS_COUNT = len(_CLASSES) + 1
 
-# The number of terms of each sort: hashed words, shapes, lengths and kinds of repeat.
-_TERM_COUNTS = (320, _CLASS_COUNT << _CLASS_COUNT, 24, 4)
-TERMS = sum(_TERM_COUNTS)
+# The number of terms of the sorts other than words.
+_SHAPES = _CLASS_COUNT << _CLASS_COUNT
+_LENGTHS = 24
+_KINDS_OF_REPEAT = 4
 
 _TEXTS_AT_ONCE = 128
 
 
-def term_shares(texts: pa.Array) -> np.ndarray:
+def _term_counts(word_buckets: int) -> tuple[int, ...]:
+    return word_buckets, _SHAPES, _LENGTHS, _KINDS_OF_REPEAT
+
+
+def term_shares(texts: pa.Array, word_buckets: int) -> np.ndarray:
     """For each text (rows), the root of the share of its words that have each term (columns)."""
     words = Words.of(texts)
     if not len(words.codes):
-        return np.zeros((len(texts), TERMS))
+        return np.zeros((len(texts), sum(_term_counts(word_buckets))))
     owners, hashes = words.owners(), words.hashes()
     data, bounds = byte_buffer(words.vocabulary)
     sorts = (
-        (hashes % _TERM_COUNTS[0]).astype(np.intp),
+        (hashes % word_buckets).astype(np.intp),
         _shapes(data, bounds)[words.codes],
-        np.diff(bounds).clip(max=_TERM_COUNTS[2] - 1)[words.codes],
+        np.diff(bounds).clip(max=_LENGTHS - 1)[words.codes],
         _repeats(hashes + scramble(owners.astype(np.uint64))),
     )
     counts = [
         np.bincount(owners * size + terms, minlength=len(texts) * size).reshape(-1, size)
-        for terms, size in zip(sorts, _TERM_COUNTS, strict=True)
+        for terms, size in zip(sorts, _term_counts(word_buckets), strict=True)
     ]
     return np.sqrt(np.hstack(counts) / np.diff(words.bounds).clip(min=1)[:, None])
 
@@ -85,10 +91,11 @@ class QualityModel:
     labels: np.ndarray
     neighbours: int
     sharpness: float
+    word_buckets: int
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's share of good labels among its neighbours, weighted by their similarity."""
-        shares = term_shares(texts)
+        shares = term_shares(texts, self.word_buckets)
         scores = shares.any(axis=1).astype(float)
         if len(self.labels):
             for start in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -112,18 +119,23 @@ def fit_quality_model(
     dimensions: int = 32,
     neighbours: int = 10,
     sharpness: float = 30.0,
+    word_buckets: int = 1024,
 ) -> QualityModel:
     """Fit on the documents whose ``doc_id`` has a ``label`` (1 good, 0 bad) in ``labels``.
 
     At most ``max_examples`` are used, picked by a hash of the id; this bounds what is collected
     and broadcast. A neighbour's vote falls by a factor of e for every ``1 / sharpness`` of cosine.
+    Words are hashed into ``word_buckets``. More of them tell vocabularies apart better, and cost
+    the fit four bytes each per example.
+
     Null ids and labels and wordless texts are ignored. An id with several labels gets their mean,
-    and one with several texts counts once.
+    and one with several texts counts once. An empty table gives a model without examples.
     """
     marks = labels.select("doc_id", "label").dropna()
     marks = marks.groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    terms = over_texts(docs.sparkSession, _term_lists, "array<float>").alias("terms")
+    term_lists = partial(_term_lists, word_buckets=word_buckets)
+    terms = over_texts(docs.sparkSession, term_lists, "array<float>").alias("terms")
     with workspace(docs.sparkSession):
         chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         chosen = F.broadcast(materialize(chosen, "quality-examples"))
@@ -131,7 +143,8 @@ def fit_quality_model(
         examples = first_row(examples, ["doc_id"], ["text"])
         table = examples.select("doc_id", "label", terms).toArrow().sort_by("doc_id")
 
-    shares = table["terms"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
+    shares = table["terms"].combine_chunks().flatten().to_numpy()
+    shares = shares.reshape(-1, sum(_term_counts(word_buckets)))
     has_words = shares.any(axis=1)
     shares = shares[has_words]
     rarity = 1 + np.log((1 + len(shares)) / (1 + np.count_nonzero(shares, axis=0)))
@@ -139,9 +152,8 @@ def fit_quality_model(
     _, axes = np.linalg.eigh(weighted.T @ weighted)
     axes = axes[:, -max(min(dimensions, len(shares)), 1) :]
     votes = table["label"].to_numpy()[has_words]
-    return QualityModel(
-        rarity[:, None] * axes, _unit_rows(weighted @ axes), votes, neighbours, sharpness
-    )
+    projection, vectors = rarity[:, None] * axes, _unit_rows(weighted @ axes)
+    return QualityModel(projection, vectors, votes, neighbours, sharpness, word_buckets)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -149,7 +161,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Examples that tie with the last neighbour vote too. A null or wordless text scores 0. If the
     model has no examples, nothing speaks against the other texts and they score 1. Every row stays,
-    whatever its id, and nothing is shuffled; a column named ``quality`` is replaced.
+    whatever its id, so an empty table stays empty. Nothing is shuffled; a column named ``quality``
+    is replaced.
     """
     return docs.withColumn("quality", over_texts(docs.sparkSession, model.score, "double"))
 
@@ -160,6 +173,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
     return scored.where(F.col("quality") >= min_score).select("row.*")
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    shares = term_shares(texts).astype(np.float32).ravel()
-    return pa.ListArray.from_arrays(np.arange(0, len(shares) + 1, TERMS, dtype=np.int32), shares)
+def _term_lists(texts: pa.Array, word_buckets: int) -> pa.Array:
+    shares = term_shares(texts, word_buckets).astype(np.float32)
+    bounds = np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, shares.ravel())

@@ -57,13 +57,35 @@ def test_blocked_votes_equal_a_plain_loop(model):
     scores = model.score(pa.array(texts)).to_pylist()
     assert any(0.1 < score < 0.9 for score in scores)
     for text, score in zip(texts, scores, strict=True):
-        vector = term_shares(pa.array([text]))[0] @ model.projection
+        vector = term_shares(pa.array([text]), model.word_buckets)[0] @ model.projection
         cosines = np.array([vector @ other / np.linalg.norm(vector) for other in model.vectors])
         nearest = np.argsort(-cosines)[: model.neighbours]
         weights = np.exp(model.sharpness * cosines[nearest])
         assert score == pytest.approx(np.average(model.labels[nearest], weights=weights), abs=1e-6)
 
 
+def test_the_latent_space_is_that_of_a_singular_value_decomposition(spark):
+    texts, labels = zip(*examples(25, 80), strict=True)
+    model = fit(spark, enumerate(texts), enumerate(labels), dimensions=8)
+    shares = term_shares(pa.array(texts), model.word_buckets)
+    weighted = shares * (1 + np.log(81 / (1 + (shares > 0).sum(axis=0))))
+    left, values, _ = np.linalg.svd(weighted / np.linalg.norm(weighted, axis=1, keepdims=True))
+    latent = left[:, :8] * values[:8]
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    assert model.vectors @ model.vectors.T == pytest.approx(latent @ latent.T, abs=1e-4)
+
+
+def test_labels_that_depend_only_on_vocabulary_are_learned(spark):
+    rng = random.Random(26)
+    common, *topics = (random_words(rng, 1000) for _ in range(3))
+    texts = [
+        " ".join(rng.choices(common, k=60) + rng.choices(topics[n % 2], k=60)) for n in range(1200)
+    ]
+    model = fit(spark, enumerate(texts[:1000]), [(n, n % 2) for n in range(1000)])
+    predicted = model.score(pa.array(texts[1000:])).to_numpy() >= 0.5
+    assert np.mean(predicted == np.arange(200) % 2) > 0.97
+
+
 def test_a_very_long_text_is_judged_whole(model):
     rng = random.Random(19)
     text = f"{prose(rng, 2000)} {' | '.join(random_words(rng, 300_000))}"
