@@ -3,8 +3,11 @@
 Near repeats are found by the partition join of Li et al., "Pass-Join" (VLDB 2012). A line is cut
 into one segment more than edits are allowed, so a close line contains one of them intact and
 almost in place. Only hashes are shuffled, until the few lines that share a segment are known.
+Lines that crowd one segment, as those with a common prefix do, are cut again, more finely.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +15,16 @@ from darkhours.errors import InvalidRequest
 from darkhours.llm.edit_distance import banded_distance, bigram_sketch, may_be_within
 from darkhours.llm.support.expressions import let
 from darkhours.llm.support.tables import doc_key, join_decisions, lookup_side, sieve, workspace
-from darkhours.operators.numbering import first_row
+from darkhours.operators.numbering import first_row, top_rows
+from darkhours.operators.skew import look_up
 from darkhours.sources.scratch import materialize
 
 _DOCUMENT = ("doc_id", "doc_key")
 _PLACE = (*_DOCUMENT, "line_no")
+_LINE_KEY = ["doc_key", "line_no"]
+
+# The characters in a fine segment: few enough to fit between shared passages, yet seldom equal.
+_FINE_WIDTH = 6
 
 
 def deduplicate_lines(
@@ -32,7 +40,8 @@ def deduplicate_lines(
 
     Every row stays, with its other columns; any named like a count is replaced. A null text stays
     null. Rows with the same id and text are one document and get the same result, and different
-    texts under one id are ordered by their hash. Only built-in functions are used.
+    texts under one id are ordered by their hash. Very long texts and lines are compared whole, and
+    an empty table stays empty. Only built-in functions are used.
     """
     if not 0 <= max_edits <= 30 or min_length <= 2 * max_edits:
         raise InvalidRequest("max_edits must be from 0 to 30, and min_length above twice that")
@@ -51,7 +60,8 @@ def deduplicate_lines(
         suspects = sieve(lines, places, *places.columns).distinct()
         suspects = suspects.join(places.hint("shuffle_hash"), places.columns)
         suspects = suspects.select("*", keys, bigram_sketch(F.col("line")).alias("sketch"))
-        near = _near_repeats(materialize(suspects, "suspect-lines"), max_edits, tile_lines)
+        suspects = materialize(suspects, "suspect-lines")
+        near = _near_repeats(suspects, max_edits, min_length, tile_lines)
 
         marks = firsts.select(*_DOCUMENT, F.col("line_no").alias("first")).unionByName(
             near.withColumnRenamed("line_no", "near"), allowMissingColumns=True
@@ -62,6 +72,21 @@ def deduplicate_lines(
         return _rewrite(docs, keep(decisions, "line-decisions"))
 
 
+def ids_cut_from(originals: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` of those ``docs`` that hold only lines of the original with their id.
+
+    An id that is null, or stands for several texts in either table, has no clear original.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
+
+    def only_version(table: DataFrame, name: str) -> DataFrame:
+        versions = table.select("doc_id", lines).groupBy("doc_id")
+        return versions.agg(F.expr(f"IF(min(lines) = max(lines), min(lines), NULL) AS {name}"))
+
+    both = only_version(docs, "kept").join(only_version(originals, "given"), "doc_id")
+    return both.where("array_size(array_except(kept, given)) = 0").select("doc_id")
+
+
 def _is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
@@ -124,22 +149,31 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
     return found.select("doc_key", "line_no").distinct()
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
     """The places, possibly repeated, of the lines that have a close earlier line.
 
     A semi-join stops at a line's first verified partner and emits no pairs. The entries of a
-    crowded segment are dealt over tiles, each of which its probes visit.
+    segment that is still crowded after the finer cut are dealt over tiles, which its probes visit.
     """
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_PLACE).alias("place")
-    facts = [order, "line", "length", "sketch"]
+    facts = [*_LINE_KEY, order, "line", "length", "sketch"]
     entries = lines.select(*facts, _own_segments(max_edits))
-    tiles = entries.groupBy("key").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
-    crowded = lookup_side(materialize(tiles.where("tiles > 1"), "crowded-segments"))
-    tile_count = F.coalesce("tiles", F.lit(1))
+    probes = lines.select(*facts, F.explode("keys").alias("key"))
+    crowded = _crowded(entries, tile_lines)
+    if not crowded.isEmpty():
+        width = min(_FINE_WIDTH, min_length // (max_edits + 1))
+        in_crowds = (side.join(crowded, "key", "left_semi") for side in (entries, probes))
+        entries, probes = (
+            side.join(crowded, "key", "left_anti").unionByName(
+                finer.join(lines.select(*facts), _LINE_KEY)
+            )
+            for side, finer in zip((entries, probes), _cut_finer(*in_crowds, max_edits, width))
+        )
+        crowded = _crowded(entries, tile_lines)
 
-    entries = entries.join(crowded, "key", "left")
+    tile_count = F.coalesce("tiles", F.lit(1))
+    entries, probes = (side.join(crowded, "key", "left") for side in (entries, probes))
     entries = entries.withColumn("tile", F.pmod(F.xxhash64("place"), tile_count))
-    probes = lines.select(*facts, F.explode("keys").alias("key")).join(crowded, "key", "left")
     probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
 
     repeats = (
@@ -154,6 +188,40 @@ def _near_repeats(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFram
     return found.select(*(f"place.{name}" for name in _PLACE))
 
 
+def _crowded(entries: DataFrame, tile_lines: int) -> DataFrame:
+    """The ``key`` of each segment that needs several ``tiles``."""
+    tiles = entries.groupBy("key").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
+    return lookup_side(materialize(tiles.where("tiles > 1"), "crowded-segments"))
+
+
+def _cut_finer(
+    entries: DataFrame, probes: DataFrame, max_edits: int, width: int
+) -> tuple[DataFrame, DataFrame]:
+    """New keys for both sides of crowded segments: the old key together with a fine segment.
+
+    Of any ``max_edits + 1`` segments of a line, a close line keeps one intact and at most that many
+    places off. So an entry needs only its rarest ones, which lie outside the shared passages.
+    """
+
+    def fine_keys(rows: DataFrame, shifts: Iterable[int]) -> DataFrame:
+        padded = F.concat(F.lit("\n" * max_edits), "line")
+        starts = (F.substr(padded, F.lit(max_edits + shift + 1)) for shift in shifts)
+        cuts = (F.regexp_extract_all(text, F.lit(f"(?s).{{{width}}}"), 0) for text in starts)
+        keys = (F.transform(cut, lambda piece, n: F.xxhash64("key", n, piece)) for cut in cuts)
+        return rows.select(*_LINE_KEY, "key", F.explode(F.concat(*keys)).alias("fine"))
+
+    own = fine_keys(entries, [0])
+    repeated = materialize(own.groupBy("fine").count().where("count > 1"), "repeated-segments")
+    rarest_first = [F.asc_nulls_first("count"), "fine"]
+    counted = own.join(repeated.hint("shuffle_hash"), "fine", "left")
+    chosen = top_rows(counted, [*_LINE_KEY, "key"], rarest_first, max_edits + 1)
+    chosen = materialize(chosen.select(*_LINE_KEY, "fine"), "rarest-segments")
+
+    sought = sieve(fine_keys(probes, range(-max_edits, max_edits + 1)), chosen, "fine")
+    sought = look_up(sought, chosen.select("fine").distinct(), ["fine"])
+    return tuple(side.selectExpr(*_LINE_KEY, "fine AS key").distinct() for side in (chosen, sought))
+
+
 def _rewrite(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and its first occurrences that are no near repeats."""
     firsts, nears = (F.coalesce(name, F.array()) for name in ("firsts", "nears"))
