@@ -1,6 +1,23 @@
 """Failures that a caller is expected to handle."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import Literal, NamedTuple
+
+
+class Damage(NamedTuple):
+    """What is wrong with a published column, and in how many ``values`` if those were counted."""
+
+    column: str
+    kind: Literal["missing_column", "bad_type", "bad_value", "mixed_files"]
+    values: int = 0
+    detail: str = ""
+
+
+def describe_faults(violations: Mapping[str, int], damage: Iterable[Damage]) -> str:
+    """Damaged columns and broken rules, as a list in words."""
+    columns = (f"{one.kind}:{one.column} ({one.detail or one.values})" for one in sorted(damage))
+    rules = (f"{rule} ({count})" for rule, count in sorted(violations.items()))
+    return ", ".join([*columns, *rules])
 
 
 class DarkhoursError(Exception):
@@ -14,25 +31,19 @@ class UnknownLayout(DarkhoursError):
 class RejectedRelease(DarkhoursError):
     """A release breaks a rule that must stop its load.
 
-    ``damaged_columns`` names the published columns that are missing, with 0, or that hold values
-    which do not fit their type, with the number of those. Each is one of the ``violations`` too.
+    ``damaged_columns`` names the published columns that are missing or cannot be converted, with
+    the number of values that would be lost. Each is one of the ``violations`` too.
     """
 
     def __init__(
-        self,
-        release_name: str,
-        violations: Mapping[str, int],
-        damaged_columns: Mapping[str, int] | None = None,
+        self, release_name: str, violations: Mapping[str, int], damage: Iterable[Damage] = ()
     ):
-        self.release_name = release_name
-        self.damaged_columns = dict(damaged_columns or {})
-        damage = {
-            f"{'bad_value' if count else 'missing_column'}:{column}": count or 1
-            for column, count in self.damaged_columns.items()
-        }
-        self.violations = dict(sorted({**violations, **damage}.items()))
-        breaches = ", ".join(f"{rule} ({count})" for rule, count in self.violations.items())
-        super().__init__(f"{release_name} breaks these rules: {breaches}")
+        self.release_name, self.damage = release_name, sorted(damage)
+        self.damaged_columns = {one.column: one.values for one in self.damage}
+        as_rules = {f"{one.kind}:{one.column}": one.values or 1 for one in self.damage}
+        self.violations = dict(sorted({**violations, **as_rules}.items()))
+        faults = describe_faults(violations, self.damage)
+        super().__init__(f"{release_name} breaks these rules: {faults}")
 
 
 class UnknownState(DarkhoursError):

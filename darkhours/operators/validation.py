@@ -13,6 +13,17 @@ from darkhours.operators.dimensions import with_state
 from darkhours.sources.layouts import LEGACY
 from darkhours.sources.releases import Release, Span
 
+ROW_RULES = (
+    "bad_time",
+    "null_utility",
+    "null_unit",
+    "null_code",
+    "null_affected",
+    "bad_period",
+    "unknown_state",
+)
+RULES = (*ROW_RULES, "shared_unit")
+
 
 class Inspection(NamedTuple):
     """What the check of a sound release has counted on the way."""
@@ -28,44 +39,41 @@ def release_violations(release: Release, state_prefixes: DataFrame) -> DataFrame
     ``shared_unit`` counts units under several utilities; the rest count rows. One scan serves
     all rules, because the row counts are summed per unit on the way.
     """
-    breaches = _breaches()
-    counts = [F.count_if(breach).alias(rule) for rule, breach in breaches.items()]
-    per_unit = _checked_rows(release, state_prefixes).groupBy("unit_id").agg(*counts, _is_shared())
-    rules = [*breaches, "shared_unit"]
-    totals = per_unit.agg(*map(_total, rules))
-    judged = totals.withColumn("loadable", F.expr(f"{' + '.join(rules)} = 0"))
-    listed = judged.unpivot("loadable", rules, "rule", "violations")
+    counts = [F.count_if(rule).alias(rule) for rule in ROW_RULES]
+    per_unit = checked_rows(release, state_prefixes).groupBy("unit_id").agg(*counts, _is_shared())
+    totals = per_unit.agg(*map(_total, RULES))
+    judged = totals.withColumn("loadable", F.expr(f"{' + '.join(RULES)} = 0"))
+    listed = judged.unpivot("loadable", RULES, "rule", "violations")
     return listed.select("rule", "violations", "loadable")
 
 
 def require_loadable(release: Release, state_prefixes: DataFrame) -> Inspection:
     """Raise :class:`~darkhours.errors.RejectedRelease` unless the release is fit to be loaded.
 
-    It must keep the rules of :func:`release_violations`, have every column that a load uses, and
-    hold no value there that its type cannot take. All this takes one scan.
+    It must keep the rules of :func:`release_violations`, and each of its files must have every
+    column that a load uses, in a type that converts without loss. All this takes one scan.
     """
-    misfits = list(release.layout.misfits(release.as_published))
-    breaches = _breaches()
+    release.require_uniform_files()
+    tests = [*ROW_RULES, *release.layout.misfits(release.as_published)]
     start_month = F.when(is_dated(), period_of("started_at"))
-    rows = _checked_rows(release, state_prefixes).withColumns(breaches)
+    rows = checked_rows(release, state_prefixes)
     months = ["start_month", "period"]
     groups = rows.withColumn("start_month", start_month).groupingSets(
         [["unit_id"], months], "unit_id", *months
     )
-    counts = [F.count_if(name).alias(name) for name in (*breaches, *misfits)]
+    counts = [F.count_if(name).alias(name) for name in tests]
     cells = groups.agg(
         F.grouping("unit_id").alias("by_month"), F.count("*").alias("size"), *counts, _is_shared()
     )
-    counted = [*breaches, *misfits, "shared_unit", "size"]
+    counted = [*tests, "shared_unit", "size"]
     sums = cells.groupBy("by_month", *months).agg(*map(_total, counted))
     sums = release.collect_month_pairs(sums)
 
     totals = {name: sum(row[name] for row in sums if not row.by_month) for name in counted}
-    broken = {rule: totals[rule] for rule in (*breaches, "shared_unit") if totals[rule]}
-    damaged = dict.fromkeys(release.layout.missing_columns(release.as_published), 0)
-    damaged |= {column: totals[column] for column in misfits if totals[column]}
-    if broken or damaged:
-        raise RejectedRelease(release.name, broken, damaged)
+    broken = {rule: totals[rule] for rule in RULES if totals[rule]}
+    damage = release.layout.damage(release.as_published, totals)
+    if broken or damage:
+        raise RejectedRelease(release.name, broken, damage)
     dated = [row for row in sums if row.start_month is not None]
     return Inspection(totals["size"], Span({(r.start_month, r.period): r.size for r in dated}))
 
@@ -91,19 +99,21 @@ def _total(counter: str) -> Column:
     return F.expr(f"coalesce(sum({counter}), 0) AS {counter}")
 
 
-def _checked_rows(release: Release, state_prefixes: DataFrame) -> DataFrame:
-    """Typed rows with their state and claimed ``owner``, which remember what typing them lost."""
+def checked_rows(release: Release, state_prefixes: DataFrame, **labels: Column) -> DataFrame:
+    """Typed rows with their claimed ``owner``, and a flag for each row rule and each misfit."""
     published = release.as_published
     had_times = {
-        flag: F.isnotnull(field) if field in published.columns else F.lit(False)
+        flag: F.isnotnull(field) if (field, "string") in published.dtypes else F.lit(False)
         for flag, field in (("has_start", "started_at"), ("has_end", "ended_at"))
     }
-    given = published.withColumns(had_times | release.layout.misfits(published))
+    given = published.withColumns(had_times | release.layout.misfits(published) | labels)
     owner = F.when(is_dated() & F.isnotnull("unit_id"), F.col("utility_id"))
     rows = release.layout.conform(given).withColumn("owner", owner)
     if release.layout is LEGACY:
-        return rows.selectExpr("*", "bigint(NULL) AS municipality", "string(NULL) AS state")
-    return with_state(rows, state_prefixes)
+        placed = rows.selectExpr("*", "bigint(NULL) AS municipality", "string(NULL) AS state")
+    else:
+        placed = with_state(rows, state_prefixes)
+    return placed.withColumns(_breaches())
 
 
 def ownership_claims(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ class Folder:
     def _child(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark spells those of the files below."""
+        return self._files.makeQualified(self._root).toString()
+
     def find(self, pattern: str) -> list[list[str]]:
         """Entries that match a glob pattern, each as its path components below this folder."""
         depth = pattern.count("/") + 1
@@ -41,8 +45,12 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file below this folder, which appears whole or not at all."""
-        unfinished = self._child(f"{relative}.unfinished")
-        with closing(self._files.create(unfinished, False)) as stream:
+        unfinished = f"{relative}.unfinished"
+        with closing(self._files.create(self._child(unfinished), False)) as stream:
             stream.write(text.encode())
-        if not self._files.rename(unfinished, self._child(relative)):
+        self.rename(unfinished, relative)
+
+    def rename(self, unfinished: str, relative: str) -> None:
+        """Give something that was just written below this folder its final name."""
+        if not self._files.rename(self._child(unfinished), self._child(relative)):
             raise OSError(f"Cannot create {self.path}/{relative}")

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.errors import UnknownLayout
+from darkhours.errors import Damage, UnknownLayout
 from darkhours.functions.periods import declared_period, period_of
-from darkhours.functions.times import parse_time
+from darkhours.sources.conversions import TIME, conversion
 
 # Fields that no stored table is made from, so that a load can do without them.
 _UNLOADED_FIELDS = (
@@ -30,14 +30,9 @@ class Layout:
     markers: tuple[str, ...]
     columns: Mapping[str, tuple[str, str]]
 
-    @property
-    def published_schema(self) -> str:
-        """The schema under the published column names."""
-        return ", ".join(f"{column} {kind}" for column, (_, kind) in self.columns.items())
-
     @property
     def field_schema(self) -> str:
-        """The same schema under the common field names."""
+        """The declared schema, under the common field names."""
         return ", ".join(f"{field} {kind}" for field, kind in self.columns.values())
 
     def rename(self, raw: DataFrame) -> DataFrame:
@@ -49,41 +44,49 @@ class Layout:
     def conform(self, renamed: DataFrame) -> DataFrame:
         """Give each field its declared type, and add ``period``.
 
-        A missing field, or a value that does not fit its type, becomes null, so that a damaged file
-        can still be profiled; a load refuses it by :meth:`missing_columns` and :meth:`misfits`. The
-        new layout declares the period; the legacy layout has only the start time to go by.
+        A missing field, or a value that cannot be converted, becomes null, so that a damaged file
+        can still be profiled; a load refuses it for its :meth:`damage`. The new layout declares the
+        period; the legacy layout has only the start time to go by.
         """
         found = dict(renamed.dtypes)
         repairs = {}
         for field, kind in self.columns.values():
-            if field not in found:
-                repairs[field] = F.lit(None).cast(kind)
-            elif (found[field], kind) == ("string", "timestamp_ntz"):
-                repairs[field] = parse_time(field)
-            elif found[field] != kind:
-                repairs[field] = F.col(field).try_cast(kind)
+            if found.get(field) != kind:
+                way = conversion(field, found.get(field, "void"), kind)
+                repairs[field] = F.lit(None).cast(kind) if way is None else way.value
         typed = renamed.withColumns(repairs) if repairs else renamed
         if self is LEGACY:
             return typed.withColumn("period", period_of("started_at"))
         return typed.withColumn("period", declared_period("declared_year", "declared_month"))
 
-    def missing_columns(self, renamed: DataFrame) -> list[str]:
-        """The published columns that a load needs and the file lacks."""
-        return [column for column, field, _ in self._loaded() if field not in renamed.columns]
+    @property
+    def loaded_columns(self) -> list[str]:
+        """The published columns that a load needs."""
+        return [column for column, _, _ in self._loaded()]
 
     def misfits(self, renamed: DataFrame) -> dict[str, Column]:
-        """For each needed column of another type: whether converting it would lose the value.
+        """For each needed column that may lose values in conversion: whether the row's is lost."""
+        found, tests = dict(renamed.dtypes), {}
+        for column, field, kind in self._loaded():
+            way = conversion(field, found.get(field, kind), kind)
+            tests[column] = F.isnotnull(field) if way is None else way.is_lost
+        return {column: test for column, test in tests.items() if test is not None}
+
+    def damage(self, renamed: DataFrame, lost: Mapping[str, int]) -> list[Damage]:
+        """What is wrong with the needed columns, given the counts of their :meth:`misfits`.
 
-        Times written as text are not among them, because they have a rule of their own.
+        Writers give a column without values any type they like, so that is damage only in a time.
         """
-        found, tests = dict(renamed.dtypes), {}
+        found, faults = dict(renamed.dtypes), []
         for column, field, kind in self._loaded():
-            given, value = found.get(field, kind), F.col(field)
-            if given != kind and (given, kind) != ("string", "timestamp_ntz"):
-                converted = value.try_cast(kind)
-                is_cut = converted != value if kind == "bigint" and given != "string" else False
-                tests[column] = value.isNotNull() & (converted.isNull() | is_cut)
-        return tests
+            count = lost.get(column, 0)
+            if field not in found:
+                faults.append(Damage(column, "missing_column", detail=f"needed as {field}"))
+            elif conversion(field, found[field], kind) is None and (count or kind == TIME):
+                faults.append(Damage(column, "bad_type", count, f"{found[field]} for {kind}"))
+            elif count:
+                faults.append(Damage(column, "bad_value", count))
+        return faults
 
     def _loaded(self) -> list[tuple[str, str, str]]:
         entries = [(column, field, kind) for column, (field, kind) in self.columns.items()]

@@ -10,11 +10,12 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from darkhours.concurrency import computed_once, for_each
-from darkhours.errors import InvalidRequest, RejectedRelease
+from darkhours.errors import Damage, InvalidRequest, RejectedRelease
 from darkhours.functions.periods import period_of
 from darkhours.functions.times import is_dated
-from darkhours.sources.frames import stack
-from darkhours.sources.layouts import Layout, recognize_layout
+from darkhours.sources.files import files_of, group_by_schema, literally
+from darkhours.sources.frames import stack, union_all
+from darkhours.sources.layouts import NEW, Layout, recognize_layout
 
 # More than all pairs of months in eighty years, which only garbled times can add up to.
 MAX_MONTH_PAIRS = 1_000_000
@@ -73,6 +74,21 @@ class Release:
         if self.stated_year is None and self.year is not None and years and self.year not in years:
             raise InvalidRequest(f"{self.name} has no period in {self.year}; state its year")
 
+    def require_uniform_files(self) -> None:
+        """Refuse a folder whose files disagree on the presence or type of a needed column."""
+        spark = self.raw.sparkSession
+        alike, unreadable = group_by_schema(spark, files_of(self.raw))
+        if unreadable:
+            raise RejectedRelease(self.name, {"unreadable_file": len(unreadable)})
+        samples = [spark.read.parquet(literally(paths[0])) for paths in alike if len(alike) > 1]
+        schemas = [{name.lower(): kind for name, kind in sample.dtypes} for sample in samples]
+        damage = []
+        for column in self.layout.loaded_columns:
+            if len(kinds := {schema.get(column, "missing") for schema in schemas}) > 1:
+                damage.append(Damage(column, "mixed_files", detail=" or ".join(sorted(kinds))))
+        if damage:
+            raise RejectedRelease(self.name, {}, damage)
+
     @cached_property
     def as_published(self) -> DataFrame:
         """Every row under the common field names, with unreadable values still in place."""
@@ -109,6 +125,12 @@ def read_release(spark: SparkSession, path: str, year: int | None = None) -> Rel
     return Release(name, path, recognize_layout(raw.columns), raw, year)
 
 
+def read_files(spark: SparkSession, paths: Sequence[str], layout: Layout = NEW) -> Release:
+    """Open files of one schema as a release that ought to have a layout, whether it does or not."""
+    raw = spark.read.option("recursiveFileLookup", True).parquet(*map(literally, paths))
+    return Release(PurePosixPath(paths[0]).name, paths[0], layout, raw)
+
+
 def read_releases(
     spark: SparkSession, paths: Sequence[str], years: Sequence[int] | None = None
 ) -> list[Release]:
@@ -122,4 +144,4 @@ def read_releases(
 def per_release(releases: Sequence[Release], step: Callable[[Release], DataFrame]) -> DataFrame:
     """Apply a step to each release alone, and stack the results under ``release_name``."""
     results = for_each(releases[0].raw.sparkSession, step, releases)
-    return stack("release_name", {one.name: result for one, result in zip(releases, results)})
+    return union_all(stack("release_name", {one.name: own}) for one, own in zip(releases, results))

@@ -40,6 +40,11 @@ def outage(code="A", start=START, seconds=3600, **fields) -> dict:
     return defaults | fields
 
 
+def column_of(layout: Layout, field: str) -> str:
+    """The published name of a field."""
+    return next(column for column, (own, _) in layout.columns.items() if own == field)
+
+
 def write_release(path: Path, layout: Layout, outages: list[dict]) -> None:
     """Write a release file. A time column is text if any of its values is."""
     columns = {}

@@ -11,11 +11,7 @@ from darkhours.errors import InvalidRequest, RejectedRelease, StoreStateError
 from darkhours.operators.validation import require_loadable
 from darkhours.queries.loading import ingestion
 from darkhours.sources.layouts import LEGACY, NEW
-from tests.builders import detection_frame, outage, tuples, verdict, write_release
-
-
-def column_of(layout, field: str) -> str:
-    return next(column for column, (own, _) in layout.columns.items() if own == field)
+from tests.builders import column_of, detection_frame, outage, tuples, verdict, write_release
 
 
 @pytest.fixture
