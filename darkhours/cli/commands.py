@@ -13,6 +13,7 @@ from darkhours.streaming.arrivals import Inbox, follow_release
 from darkhours.streaming.base import OutageStream
 from darkhours.streaming.early_warning import WarningStream
 from darkhours.streaming.facts import FactStream
+from darkhours.streaming.gate import Gate
 from darkhours.streaming.totals import TotalsStream
 
 
@@ -126,25 +127,31 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def follow_facts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a fact table current from an inbox of successive publications."""
-    stream = FactStream(spark, args.state)
+    stream = FactStream(spark, args.state, read_state_prefixes(spark, args.states))
     _run(stream, Inbox(spark, args.source).follow(), args.interval)
     return stream.facts.read()
 
 
 def follow_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep monthly totals current from the arriving files of one publication."""
-    stream = TotalsStream(spark, args.state)
+    stream = TotalsStream(spark, args.state, read_state_prefixes(spark, args.states))
     _run(stream, follow_release(spark, args.source), args.interval)
     return stream.totals.read()
 
 
 def follow_warnings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Warn about arriving months that pass the limits set by a store's earlier ones."""
-    stream = WarningStream(spark, args.state, _store(spark, args).indicators.read(), args.since)
+    past, states = _store(spark, args).indicators.read(), read_state_prefixes(spark, args.states)
+    stream = WarningStream(spark, args.state, past, args.since, state_prefixes=states)
     _run(stream, follow_release(spark, args.source), args.interval)
     return stream.warnings.read()
 
 
+def rejected(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files that a streaming job has rejected, with the reasons."""
+    return Gate(spark, args.state).rejected_files().orderBy("checked", "file")
+
+
 def _run(stream: OutageStream, arrivals: DataFrame, interval: str | None) -> None:
     if interval is None:
         stream.catch_up(arrivals)

@@ -36,9 +36,14 @@ def _states(options: ArgumentParser) -> None:
     options.add_argument("--states", help="Parquet table of state prefixes; default: Brazil's")
 
 
+def _job_state(options: ArgumentParser) -> None:
+    options.add_argument("--state", required=True, help="folder of the job's tables and progress")
+
+
 def _stream(options: ArgumentParser) -> None:
     options.add_argument("source", help="folder where the files arrive")
-    options.add_argument("--state", required=True, help="folder of the job's tables and progress")
+    _job_state(options)
+    _states(options)
     options.add_argument("--interval", help="such as '10 minutes'; default: catch up and stop")
 
 
@@ -110,6 +115,7 @@ def _parser() -> ArgumentParser:
     add(commands.follow_totals, _stream)
     warnings = add(commands.follow_warnings, _stream, _store)
     warnings.add_argument("--since", type=parse_period, required=True, metavar="YYYY-MM")
+    add(commands.rejected, _job_state)
     return parser
 
 

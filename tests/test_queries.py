@@ -38,6 +38,15 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def loadable_dir(data_dir, data_root, tmp_path_factory) -> str:
+    """The same releases without the rows for which a stream would reject them whole."""
+    if data_dir == str(data_root / "sf0.01"):
+        return data_dir
+    write_rough_data(folder := tmp_path_factory.mktemp("loadable"), loadable=True)
+    return str(folder)
+
+
 @pytest.fixture(scope="module", autouse=True)
 def shared_histories():
     """Most queries start from the same history, so the tests build each one only once."""
@@ -53,12 +62,12 @@ def shared_histories():
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir):
+def comparisons(request, spark, data_dir, loadable_dir):
     """The comparison of each selected query. A small job uses one core, so several run at once."""
 
     def compare(name: str) -> int:
-        result = QUERIES[name](spark, data_dir)
-        return assert_matches_sql(result, connect(data_dir), statement(name))
+        folder = loadable_dir if name.startswith("stream_") else data_dir
+        return assert_matches_sql(QUERIES[name](spark, folder), connect(folder), statement(name))
 
     tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
