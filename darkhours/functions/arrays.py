@@ -1,6 +1,6 @@
-"""Statistics of short arrays, such as the monthly series of one unit."""
+"""Working with sorted arrays, such as the monthly series of one unit."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,21 @@ def sorted_quantile(values: str, fraction: float) -> Column:
     return F.expr(f"{lower} + ({position} - floor({position})) * ({upper} - {lower})")
 
 
+def with_count_below(
+    rows: DataFrame, name: str, ascending: Column, value: Column, max_size: int
+) -> DataFrame:
+    """Add the int column ``name``: how many entries of a sorted array are smaller than a value.
+
+    It is a binary search with a projection for each step, which keeps it in generated code.
+    """
+    count, rows = F.col(name), rows.withColumn(name, F.lit(0))
+    for power in reversed(range(max_size.bit_length())):
+        is_below = F.get(ascending, count + (2**power - 1)) < value
+        rows = rows.withColumn(name, F.when(is_below, count + 2**power).otherwise(count))
+    return rows
+
+
 def ordered_list(entry: Column, by: str) -> Column:
-    """Aggregate: the group's entries in the order of the column ``by``, which must be unique."""
-    return F.sort_array(F.collect_list(F.struct(by, entry.alias("entry"))))["entry"]
+    """Aggregate: the group's non-null entries in the order of the unique column ``by``."""
+    placed = F.when(entry.isNotNull(), F.struct(by, entry.alias("entry")))
+    return F.sort_array(F.collect_list(placed))["entry"]

@@ -13,12 +13,12 @@ ACTIONS = ("inserted", "updated", "unchanged")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the stored rows whose key is not among them. Each is read once."""
+    """All incoming rows, and the stored rows whose key is not among them, in one shuffle."""
     values = f"struct({', '.join(column for column in stored.columns if column not in key)})"
-    old = stored.selectExpr(*key, f"{values} AS old")
-    new = incoming.selectExpr(*key, f"{values} AS new")
-    matched = old.join(new, list(key), "full").withColumn("kept", F.coalesce("new", "old"))
-    return matched.selectExpr(*key, "kept.*")
+    old = stored.selectExpr(*key, f"{values} AS given", "0 AS recency")
+    new = incoming.selectExpr(*key, f"{values} AS given", "1 AS recency")
+    latest = old.union(new).groupBy(*key).agg(F.expr("max_by(given, recency) AS kept"))
+    return latest.selectExpr(*key, "kept.*")
 
 
 def missing_from(known: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

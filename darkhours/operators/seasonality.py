@@ -4,7 +4,9 @@ Both are computed for every period under review from strictly earlier months, so
 cannot excuse itself.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from darkhours.operators.skew import GroupSizes
 from darkhours.operators.statistics import summarize
 from darkhours.operators.timelines import IS_TRUSTED_MONTH
 from darkhours.rules import DEFAULT_RULES, Rules
-from darkhours.sources.frames import literal_frame
 
 BASELINE_COLUMNS = ("points", "q1", "baseline_median", "q3", "iqr", "alert_limit")
 
@@ -81,15 +82,14 @@ def _pooled_history(indicators: DataFrame, targets: Collection[int]) -> DataFram
 
 def _factors(medians: DataFrame, targets: Collection[int]) -> DataFrame:
     """Give each target the medians of its thirteen pools, and divide the months by the whole."""
-    pools = [
-        {"period": target, "calendar_month": month, "horizon": _horizon(target, month)}
-        for target in set(targets)
-        for month in range(13)
-    ]
-    used = literal_frame(medians.sparkSession, pools, "period int, calendar_month int, horizon int")
+    users = defaultdict(list)
+    for target, month in product(sorted(set(targets)), range(13)):
+        users[_horizon(target, month) * 100 + month].append(str(target))
+    entries = ", ".join(f"{pool}, array({', '.join(own)})" for pool, own in users.items())
+    by_pool = f"CAST(map({entries}) AS map<int, array<int>>)"
     overall = f"max(IF(calendar_month = {_ALL_MONTHS}, month_median, NULL))"
     return (
-        medians.join(F.broadcast(used), _POOL)
+        medians.withColumn("period", F.expr(f"explode({by_pool}[horizon * 100 + calendar_month])"))
         .selectExpr(
             "period",
             "calendar_month",

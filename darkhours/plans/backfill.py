@@ -26,9 +26,12 @@ def backfill(store: Store, history: ReleaseHistory, state_prefixes: DataFrame) -
         raise StoreStateError("The store is already in use; merge releases with ingest instead")
     draft = store.draft()
 
+    def unit_sizes() -> DataFrame:
+        return history.rollup.selectExpr("period", "unit_id", "events AS rows")
+
     def store_facts() -> int:
         leftovers = {int(period): 0 for (period,) in draft.facts.partitions()}
-        draft.write_facts(history.facts, {**leftovers, **history.period_rows})
+        draft.write_facts(history.facts, {**leftovers, **history.period_rows}, unit_sizes)
         facts = draft.facts.read()
         upsert_municipalities(draft, municipalities(facts, state_prefixes))
         return facts.count()

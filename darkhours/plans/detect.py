@@ -47,7 +47,8 @@ def _store_verdicts(
         lambda: materialize(seasonal_index(indicators, periods, calendar.unit_months), "index"),
         lambda: unit_timelines(indicators, calendar, periods, rules),
     )
-    verdicts = detect(timelines, index, store.reconfigurations.read(), rules)
+    # The index has twelve rows a period. In one task, it is grouped without a shuffle.
+    verdicts = detect(timelines, index.coalesce(1), store.reconfigurations.read(), rules)
     # Absent units get a verdict too, so even a thin period has about as many as the fullest.
     store.write_verdicts(run_id, verdicts, index, dict.fromkeys(periods, calendar.most_units))
 

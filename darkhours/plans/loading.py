@@ -2,18 +2,21 @@
 
 import logging
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.concurrency import together
+from darkhours.concurrency import computed_once, together
 from darkhours.errors import UnknownState
 from darkhours.functions.periods import in_periods
 from darkhours.operators import cleaning, customers, dimensions, merge
 from darkhours.operators.validation import require_loadable
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import UNIT_MONTH_KEY
+from darkhours.sources.clustering import UnitSizes
+from darkhours.sources.files import stored_rows
 from darkhours.sources.layouts import NEW
 from darkhours.sources.releases import Release, Span
 from darkhours.sources.scratch import materialize, scratch_scope
@@ -38,6 +41,31 @@ class Merge(NamedTuple):
         return {"inserted": inserted, "updated": self.updated, "unchanged": self.unchanged}
 
 
+@dataclass
+class _Digest:
+    """The summary of a load's cleaned rows, which its concurrent steps share."""
+
+    store: Store
+    cleaned: DataFrame
+    rules: Rules
+
+    @computed_once
+    def table(self) -> DataFrame:
+        """The digest, written by whichever step needs it first."""
+        return materialize(cleaning.digest(self.cleaned, self.rules), "digest")
+
+    def counters(self) -> Counters:
+        """The counters of the kept rows."""
+        sums = (f"coalesce(sum({name}), 0) AS {name}" for name in cleaning.KEPT_COUNTERS)
+        return self.table.selectExpr(*sums).first().asDict()
+
+    def unit_sizes(self) -> DataFrame:
+        """About how many facts each unit-month has after the load, without reading any fact."""
+        incoming = self.table.selectExpr(*UNIT_MONTH_KEY, "kept", "0 AS events")
+        both = incoming.union(self.store.rollup.read().selectExpr(*UNIT_MONTH_KEY, "0", "events"))
+        return both.groupBy(*UNIT_MONTH_KEY).agg(F.expr("greatest(sum(kept), sum(events)) AS rows"))
+
+
 @scratch_scope()
 def load_release(
     store: Store,
@@ -49,8 +77,8 @@ def load_release(
     """Validate a release, merge it into the facts and dimensions, and return its counters.
 
     All its tables become visible at once, so a load that breaks off shows readers nothing. The
-    cleaned rows are not staged: one narrow pass feeds every dimension and counter, and only the
-    facts themselves are shuffled whole.
+    cleaned rows are not staged: one narrow pass feeds every dimension, counter and file range, and
+    only the facts themselves are shuffled whole.
     """
     inspection, cleaned = together(
         store.spark,
@@ -59,12 +87,15 @@ def load_release(
     )
     release.require_year_in(inspection.span)
     span, draft = inspection.span.up_to(cutoff), store.draft()
-    merged, counters = together(
+    digest = _Digest(store, cleaned, rules)
+    merged, registered, counters = together(
         store.spark,
-        lambda: merge_facts(draft, cleaned, span),
-        lambda: _load_dimensions(draft, release, cleaned, state_prefixes, rules),
+        lambda: merge_facts(draft, cleaned, span, digest.unit_sizes),
+        lambda: _load_dimensions(draft, release, digest.table, state_prefixes, rules),
+        digest.counters,
     )
     draft.publish()
+    counters["reconfigurations"] = registered
     left_out = {
         "rows_read": inspection.rows_read,
         "undated": inspection.rows_read - inspection.span.total,
@@ -75,9 +106,9 @@ def load_release(
 
 
 def _load_dimensions(
-    store: Store, release: Release, cleaned: DataFrame, state_prefixes: DataFrame, rules: Rules
-) -> Counters:
-    digest = materialize(cleaning.digest(cleaned, rules), "digest")
+    store: Store, release: Release, digest: DataFrame, state_prefixes: DataFrame, rules: Rules
+) -> int:
+    """Update every dimension of a validated release, and count the new reconfigurations."""
     load = merge.in_load_order([(release.name, digest)])
 
     def update_counts() -> int:
@@ -86,18 +117,17 @@ def _load_dimensions(
 
     def update_places() -> None:
         if release.layout is NEW:
-            upsert_municipalities(store, dimensions.municipalities(digest, state_prefixes))
+            places = dimensions.municipalities(digest, state_prefixes)
+            _upsert(store.municipalities, places, ["municipality"])
 
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in cleaning.KEPT_COUNTERS)
-    counters, registered, *_ = together(
+    registered, *_ = together(
         store.spark,
-        digest.selectExpr(*sums).first,
         update_counts,
         lambda: upsert_units(store, dimensions.namings(load)),
         lambda: upsert_utilities(store, dimensions.namings(load)),
         update_places,
     )
-    return counters.asDict() | {"reconfigurations": registered}
+    return registered
 
 
 @scratch_scope()
@@ -117,7 +147,9 @@ def load_facts(
     return counters.asDict() | merged.counts(counters.kept)
 
 
-def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
+def merge_facts(
+    store: Store, cleaned: DataFrame, span: Span, unit_sizes: UnitSizes | None = None
+) -> Merge:
     """Upsert cleaned rows, which lie within ``span``, into the stored facts.
 
     A correction may change a fact's period but not its start, so only the start months that both
@@ -126,8 +158,11 @@ def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
     all of them in one version.
     """
     stored = store.facts.read()
-    held = stored.where(in_periods("start_month", span.start_months)).select("start_month")
-    shared_months = {month for (month,) in held.distinct().collect()}
+    periods = span.period_rows().keys()
+    is_own, is_shared = in_periods("period", periods), in_periods("start_month", span.start_months)
+    # Two scans, because an alternative of the two tests could skip neither folders nor files.
+    held = _span_of(stored.where(is_own).union(stored.where(~is_own & is_shared)))
+    shared_months = held.start_months & span.start_months
     unseen = cleaned.where(in_periods("start_month", span.start_months - shared_months))
     changes, growth = merge.as_inserts(unseen), span.period_rows(except_started_in=shared_months)
     actions = Counter()
@@ -139,14 +174,22 @@ def merge_facts(store: Store, cleaned: DataFrame, span: Span) -> Merge:
         growth.update(moves)
 
     if growth:
-        touched = in_periods("period", growth)
-        before = Counter(dict(stored.where(touched).groupBy("period").count().collect()))
+        before = held.period_rows()
+        # A period that only loses facts to others has been counted in part so far.
+        if others := growth.keys() - periods:
+            before |= _span_of(stored.where(in_periods("period", others))).period_rows()
         sizes = {period: before[period] + growth[period] for period in growth}
-        store.write_facts(merge.apply_changes(stored.where(touched), changes), sizes)
+        facts = merge.apply_changes(stored.where(in_periods("period", growth)), changes)
+        store.write_facts(facts, sizes, unit_sizes)
     log.info("Merged facts into %d periods", len(growth))
     return Merge(changes, actions["updated"], actions["unchanged"])
 
 
+def _span_of(facts: DataFrame) -> Span:
+    counts = facts.groupBy("start_month", "period").count().collect()
+    return Span({(start_month, period): rows for start_month, period, rows in counts})
+
+
 def _account_for(changes: DataFrame) -> tuple[Counter[str], Counter[int]]:
     """A change log's facts by action, and what each period that it touches gains on balance."""
     actions, growth = Counter(), Counter()
@@ -192,7 +235,7 @@ def register_reconfigurations(store: Store, release_name: str, rules: Rules = DE
     found = customers.reconfigurations(store.customers.read(), rules)
     new = merge.missing_from(register, found, UNIT_MONTH_KEY)
     added = materialize(new.withColumn("release_name", F.lit(release_name)), "reconfigurations")
-    count = added.count()
+    count = stored_rows(added)
     if count:
         store.reconfigurations.write(register.unionByName(added))
     log.info("%s added %d reconfigurations", release_name, count)

@@ -6,7 +6,7 @@ nulls. Only the files' own footers show such a difference.
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -30,28 +30,29 @@ class FileGroups(NamedTuple):
 
 def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> FileGroups:
     """Sort files by the schema in their footers. No row is read, and no job is run."""
-    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
-    read_footer = parquet.hadoop.ParquetFileReader.readFooter
-    as_path = spark._jvm.org.apache.hadoop.fs.Path
-    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
 
-    def schema_of(path: str) -> str | None:
-        try:
-            footer = read_footer(settings, as_path(path), schema_only)
-        except Py4JJavaError as error:
-            if _MALFORMED.search(error.java_exception.toString()):
-                return None
-            raise
+    def schema_of(footer) -> str:
         return footer.getFileMetaData().getSchema().getFields().toString()
 
     groups = defaultdict(list)
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        for path, schema in zip(paths, pool.map(schema_of, paths)):
-            groups[schema].append(path)
+    for path, schema in zip(paths, _from_footers(spark, paths, schema_of)):
+        groups[schema].append(path)
     unreadable = groups.pop(None, [])
     return FileGroups(list(groups.values()), unreadable)
 
 
+def stored_rows(table: DataFrame) -> int:
+    """The rows of a whole Parquet table. If it has few files, their footers spare two jobs."""
+
+    def rows_of(footer) -> int:
+        groups = footer.getBlocks()
+        return sum(groups.get(at).getRowCount() for at in range(groups.size()))
+
+    if len(paths := files_of(table)) > _FOOTERS_AT_ONCE:
+        return table.count()
+    return sum(_from_footers(table.sparkSession, paths, rows_of))
+
+
 def files_of(rows: DataFrame) -> list[str]:
     """The paths of the files that a DataFrame reads."""
     return sorted(map(unquote, rows.inputFiles()))
@@ -65,3 +66,21 @@ def path_of(uri: str) -> Column:
 def literally(path: str) -> str:
     """A pattern that matches only this path. Spark's readers take every path for a pattern."""
     return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
+
+
+def _from_footers(spark: SparkSession, paths: Sequence[str], describe: Callable) -> list:
+    """What a function makes of each file's footer; None for a file that has none."""
+    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    read_footer = parquet.hadoop.ParquetFileReader.readFooter
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def read(path: str):
+        try:
+            return describe(read_footer(settings, as_path(path)))
+        except Py4JJavaError as error:
+            if _MALFORMED.search(error.java_exception.toString()):
+                return None
+            raise
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(read, paths))

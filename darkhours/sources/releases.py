@@ -76,8 +76,10 @@ class Release:
 
     def require_uniform_files(self) -> None:
         """Refuse a folder whose files disagree on the presence or type of a needed column."""
-        spark = self.raw.sparkSession
-        alike, unreadable = group_by_schema(spark, files_of(self.raw))
+        spark, files = self.raw.sparkSession, files_of(self.raw)
+        if len(files) < 2:
+            return
+        alike, unreadable = group_by_schema(spark, files)
         if unreadable:
             raise RejectedRelease(self.name, {"unreadable_file": len(unreadable)})
         samples = [spark.read.parquet(literally(paths[0])) for paths in alike if len(alike) > 1]

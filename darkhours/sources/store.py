@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 
 from darkhours import schemas
 from darkhours.concurrency import together
-from darkhours.errors import StoreStateError
-from darkhours.functions.periods import by_period
+from darkhours.sources.clustering import UnitSizes, deal_into_files, file_rows
 from darkhours.sources.folders import Folder
 from darkhours.sources.ledger import Ledger
 from darkhours.sources.tables import Drafts, VersionedTable
 
-# Files keep every core busy, within a size of a few megabytes up to about 128 MB.
-_TASKS_PER_CORE = 3
-_MIN_FILE_ROWS = 100_000
-_MAX_FILE_ROWS = 4_000_000
-
 
 class Store:
     """A folder with the facts, their dimensions, the derived tables and the run ledger."""
@@ -55,18 +49,18 @@ class Store:
 
     def publish(self) -> None:
         """Show everything that this draft has written, in one step."""
-        if self._drafts.own is None:
-            raise StoreStateError("Only a draft can be published")
-        self._drafts.folder.write_text(self._drafts.own, "")
+        self._drafts.publish()
 
-    def write_facts(self, facts: DataFrame, period_rows: Mapping[int, int]) -> None:
+    def write_facts(
+        self, facts: DataFrame, period_rows: Mapping[int, int], unit_sizes: UnitSizes | None = None
+    ) -> None:
         """Replace whole periods of facts. ``period_rows`` names them, each with its rough size."""
-        files = _deal_into_files(facts, period_rows, schemas.FACT_KEY)
+        files = deal_into_files(facts, period_rows, schemas.FACT_KEY, unit_sizes)
         self.facts.write(files, replacing=[(period,) for period in period_rows])
 
     def write_indicators(self, indicators: DataFrame, rows: int) -> None:
         """Replace the indicators, about ``rows`` of them, with files that hold ranges of units."""
-        files = rows // _file_rows(self.spark, rows) + 1
+        files = rows // file_rows(self.spark, rows) + 1
         ranges = indicators.repartitionByRange(files, "unit_id") if files > 1 else indicators
         self.indicators.write(ranges.coalesce(files).sortWithinPartitions(*schemas.UNIT_MONTH_KEY))
 
@@ -81,7 +75,7 @@ class Store:
 
         together(
             self.spark,
-            lambda: replace(self.detections, _deal_into_files(verdicts, period_rows, ["unit_id"])),
+            lambda: replace(self.detections, deal_into_files(verdicts, period_rows, ["unit_id"])),
             lambda: replace(self.seasonal_index, index),
         )
 
@@ -93,25 +87,3 @@ class Store:
     def superseded_paths(self) -> list[str]:
         """Replaced folders of all tables. The library lists them and never removes them."""
         return [path for table in self.tables.values() for path in table.superseded_paths()]
-
-
-def _file_rows(spark: SparkSession, rows: int) -> int:
-    fair_share = rows // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return min(max(fair_share, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
-
-
-def _deal_into_files(rows: DataFrame, period_rows: Mapping[int, int], key: list[str]) -> DataFrame:
-    """One partition per file to be written, so that a drill-down can skip the files of other units.
-
-    Files hold ranges of period and unit. A hash of the unique key comes last in that order, so an
-    ordinary unit lies in one or two files and only a giant one is spread over many. Finding the
-    ranges takes a sampling pass, which is spared if every period fits one file.
-    """
-    file_rows = _file_rows(rows.sparkSession, sum(period_rows.values()))
-    files = sum(size // file_rows + 1 for size in period_rows.values())
-    if files > len(period_rows):
-        dealt = rows.repartitionByRange(files, "period", "unit_id", F.hash(*key))
-    else:
-        numbers = {period: number for number, period in enumerate(period_rows)}
-        dealt = rows.repartitionById(max(files, 1), by_period(numbers))
-    return dealt.sortWithinPartitions("period", "unit_id")

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from darkhours.errors import StoreStateError
 from darkhours.schemas import column_names
 from darkhours.sources.folders import WITHOUT_SUCCESS_FILE, Folder
 from darkhours.sources.frames import literal_frame
@@ -29,6 +30,12 @@ class Drafts:
         """Whether a draft is this writer's own, or has been published."""
         return draft == self.own or self.folder.has(draft)
 
+    def publish(self) -> None:
+        """Show everything that this writer has drafted, in one step."""
+        if self.own is None:
+            raise StoreStateError("Only a draft can be published")
+        self.folder.write_text(self.own, "")
+
 
 class VersionedTable:
     """A table laid out as ``<path>/version=<n>/<partition folders>``.
