@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhours.functions.arrays import with_count_below
 from darkhours.operators.skew import MAX_BROADCAST_ROWS, GroupSizes
+from darkhours.sources.files import stored_rows
 from darkhours.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
 
+SHORT_LIST_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+# A slice holds on average this part of the rows that make a group large.
+_SLICES_PER_LARGE_GROUP = 4
+
 
 def number_rows(
     rows: DataFrame,
@@ -30,6 +37,37 @@ def number_rows(
     return numbered.unionByName(_number_in_slices(hot, keys, order, name))
 
 
+def rank_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "place"
+) -> DataFrame:
+    """:func:`number_rows` for readers who may write nothing. ``order`` ascends and has no ties.
+
+    If there are large groups, some rows are picked by a hash of their order, and cut all others
+    into slices. The same rows are picked whenever a task is run, so nothing needs writing down.
+    """
+    sizes = GroupSizes.of(rows, keys)
+    if sizes.is_large() is None:
+        return rows.withColumn(name, _row_number(keys, list(map(F.expr, order))).cast("bigint"))
+
+    ordered = rows.withColumn("_order", F.expr(f"struct({', '.join([*keys, *order])})"))
+    every = max(sizes.limit // _SLICES_PER_LARGE_GROUP, sizes.total // MAX_BROADCAST_ROWS, 1)
+    picked = ordered.where(F.pmod(F.xxhash64("_order"), every) == 0).select("_order")
+    cuts = picked.agg(F.sort_array(F.collect_list("_order"))).scalar()
+    sliced = with_count_below(ordered, "_slice", cuts, F.col("_order"), picked.count())
+    sliced = sliced.withColumn("_piece", F.struct(*keys, "_slice"))
+
+    so_far = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy("_piece._slice")
+    shift = F.sum("count").over(so_far) - F.col("count")
+    shifts = sliced.groupBy("_piece").count().select("_piece", shift.alias("_shift"))
+    number = _row_number(["_piece"], ["_order"]) + F.col("_shift")
+    return sliced.join(shifts, "_piece").select(*rows.columns, number.alias(name))
+
+
+def is_short_list(rows: DataFrame, count: int) -> bool:
+    """Whether Spark cuts each group to so many rows inside each task, before the shuffle."""
+    return count <= int(rows.sparkSession.conf.get(SHORT_LIST_SETTING))
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Ordering, count: int, name: str = "place"
 ) -> DataFrame:
@@ -38,8 +76,7 @@ def top_rows(
     For a small ``count`` Spark cuts every group inside each task before the shuffle, so a hot
     group needs no special care.
     """
-    small = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count <= small:
+    if is_short_list(rows, count):
         return rows.withColumn(name, _row_number(keys, order)).where(f"{name} <= {count}")
     first = number_rows(rows, keys, order, name).where(f"{name} <= {count}")
     return first.withColumn(name, F.col(name).cast("int"))
@@ -62,7 +99,7 @@ def drop_repeats(
     """
     hashed = rows.withColumn("_key", F.xxhash64(*keys))
     repeated = materialize(hashed.groupBy("_key").count().where("count > 1"), "repeated-keys")
-    if repeated.count() > max_keys:
+    if stored_rows(repeated) > max_keys:
         return materialize(first_row(rows, keys, order), "first-rows")
     singles = hashed.join(F.broadcast(repeated), "_key", "left_anti")
     copies = hashed.join(F.broadcast(repeated), "_key", "left_semi")

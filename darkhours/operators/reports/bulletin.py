@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhours.concurrency import together
 from darkhours.functions.periods import month_number, period_label
 from darkhours.operators.dimensions import with_unit_name, with_utility
 from darkhours.operators.numbering import top_rows
 from darkhours.operators.reports import trends
-from darkhours.operators.reports.fleets import fleet_saturation
-from darkhours.operators.reports.queue import queue_order, unit_label, utility_label, with_item
+from darkhours.operators.reports.fleets import fleet_saturation, with_absence_note
+from darkhours.operators.reports.queue import queue_item, queue_order, unit_label, utility_label
 from darkhours.rules import DEFAULT_RULES, STATUSES, Rules
 from darkhours.schemas import FLEET_KEY
-from darkhours.sources.scratch import materialize
 
 HEADLINE_ALERTS = 3
 
@@ -21,7 +19,7 @@ _SEVERITY_COUNTS = {"high": "high", "moderate": "moderate", "normal": "normal",
 
 # Each count of a period's units, and the units that it covers.
 _COUNTS = {
-    "considered": "true",
+    "considered": "status IS NOT NULL",
     **{status: f"status = '{status}'" for status in STATUSES},
     **{column: f"severity = '{severity}'" for severity, column in _SEVERITY_COUNTS.items()},
 }
@@ -51,29 +49,21 @@ def bulletins(
     """One document per period of ``detections``, which must carry their ``run_id``.
 
     ``recurrence.periods_detected`` tells "no repeat offenders" from "too few months to know".
-    The detections are read twice: into one row per fleet, and for the alerts with their trends.
+    It is one lazy plan that writes nothing: the detections are reduced to one row per fleet, and
+    those, with the few alerts that are listed, to one row per period.
     """
-    per_fleet = fleet_saturation(
-        detections,
-        rules,
-        F.struct(*_counts()).alias("counts"),
-        F.expr("count_if(absence_reason = 'utility_absent') AS silent_units"),
-        F.expr("max(run_id) AS run_id"),
-    )
-    fleets, alerts = together(
-        detections.sparkSession,
-        lambda: materialize(with_utility(per_fleet, utilities), "bulletin-fleets"),
-        lambda: materialize(trends.alerts_with_trends(detections, rules), "bulletin-alerts"),
-    )
+    alerts = trends.alerts_with_trends(detections, rules)
+    fleets = with_utility(_fleet_summaries(detections, alerts, rules), utilities)
+    overview = _overview(fleets, _listed_alerts(alerts, units), rules)
     records = runs.selectExpr(
         "run_id",
         """struct(run_id, status, finished, release_name, file, rows_read, inserted, updated,
                   absent_utilities) AS run""",
     )
     lately = Window.orderBy(month_number("period")).rangeBetween(1 - rules.recurrence_months, 0)
-    lists = _unit_lists(alerts, fleets, units).hint("merge")
     parts = (
-        trends.with_turnover(_overview(fleets, rules).join(lists, "period", "left"), alerts)
+        # One row per period is left, which the windows over neighbouring periods need together.
+        trends.with_turnover(overview.coalesce(1))
         .withColumn("periods_detected", F.count("*").over(lately).cast("int"))
         .join(records, "run_id", "left")
     )
@@ -83,57 +73,73 @@ def bulletins(
         "run",
         f"struct(considered, {', '.join(STATUSES)}) AS coverage",
         f"struct({', '.join(_SEVERITY_COUNTS.values())}) AS severities",
-        """struct(alerts, previous_alerts, alert_change, entered, departed,
-                  coalesce(escalated, array()) AS escalated) AS changes""",
+        "struct(alerts, previous_alerts, alert_change, entered, departed, escalated) AS changes",
         f"""struct({rules.recurrence_months} AS months, periods_detected,
-                   coalesce(recurring, array()) AS units) AS recurrence""",
+                   recurring AS units) AS recurrence""",
         "most_saturated",
         "absent_utilities",
-        "coalesce(top_alerts, array()) AS top_alerts",
+        "top_alerts",
+    )
+
+
+def _fleet_summaries(detections: DataFrame, alerts: DataFrame, rules: Rules) -> DataFrame:
+    """Each fleet's saturation and counts, and how many of its alerts ``stayed`` from last month."""
+    verdicts = detections.selectExpr(*FLEET_KEY, "run_id", "status", "severity", "absence_reason")
+    stays = alerts.where("stayed").selectExpr(*FLEET_KEY, "stayed")
+    return fleet_saturation(
+        verdicts.unionByName(stays, allowMissingColumns=True),
+        rules,
+        F.struct(*_counts(), F.expr("count(stayed) AS stayed")).alias("counts"),
+        F.expr("count_if(absence_reason = 'utility_absent') AS silent_units"),
+        F.expr("max(run_id) AS run_id"),
     )
 
 
+def _listed_alerts(alerts: DataFrame, units: DataFrame) -> DataFrame:
+    """Each period's biggest alerts, of all and of each trend: fifteen rows at most."""
+    sections = "map('all', true, 'escalated', escalated, 'recurring', recurring)"
+    entries = alerts.selectExpr("* EXCEPT (run_id)", f"explode({sections}) AS (section, is_listed)")
+    by_section = ["period", "section"]
+    leading = top_rows(entries.where("is_listed"), by_section, queue_order(), trends.LISTED_UNITS)
+    return with_unit_name(leading, units)
+
+
 def _ranked(condition: str, order: str, entry: Column) -> Column:
     """Where a condition holds, a struct that sorts by ``order`` and carries an ``entry``."""
     return F.when(F.expr(condition), F.struct(F.expr(f"struct({order})"), entry.alias("entry")))
 
 
-def _in_order(ranked: Column) -> Column:
-    return F.sort_array(F.collect_list(ranked))["entry"]
-
-
-def _overview(fleets: DataFrame, rules: Rules) -> DataFrame:
-    """One row per period with its counts, its silent utilities and its most saturated one."""
-    silent = _ranked(
-        "silent_units > 0",
-        "-silent_units, utility_id",
-        F.struct(utility_label(), F.expr("silent_units AS units"), "last_submission"),
+def _overview(fleets: DataFrame, listed: DataFrame, rules: Rules) -> DataFrame:
+    """One row per period with its counts, its lists of utilities and its lists of units."""
+    # Each fleet gives one row for its counts, and one more for each of its listed alerts.
+    rows = (
+        fleets.selectExpr("*", "evaluated AS fleet_evaluated", "stack(2, false, true) AS is_listed")
+        .join(F.broadcast(listed), [*FLEET_KEY, "is_listed"], "left")
+        .where("NOT is_listed OR section IS NOT NULL")
     )
+    brief = F.struct(unit_label(), utility_label(), "severity", "affected")
+    is_headline = f"section = 'all' AND place <= {HEADLINE_ALERTS}"
+    lists = {
+        "absent_utilities": _ranked(
+            "NOT is_listed AND silent_units > 0",
+            "-silent_units, utility_id",
+            F.struct(utility_label(), F.expr("silent_units AS units"), "last_submission"),
+        ),
+        "top_alerts": _ranked(is_headline, "place", queue_item()),
+        "escalated": _ranked("section = 'escalated'", "place", brief),
+        "recurring": _ranked("section = 'recurring'", "place", brief),
+    }
     saturated = _ranked(
         f"evaluated >= {rules.regional_fleet}",
         "-saturation, -alerts, utility_id",
         F.struct(utility_label(), "saturation", "alerts", "evaluated", "regional_event"),
     )
-    return fleets.groupBy("period").agg(
-        *(F.expr(f"sum(counts.{name}) AS {name}") for name in _COUNTS),
-        F.expr("sum(alerts) AS alerts"),
+    entries = with_absence_note(rows).withColumns({**lists, "saturated": saturated})
+    once = "FILTER (WHERE NOT is_listed)"
+    return entries.groupBy("period").agg(
+        *(F.expr(f"sum(counts.{name}) {once} AS {name}") for name in (*_COUNTS, "stayed")),
+        F.expr(f"sum(alerts) {once} AS alerts"),
         F.expr("max(run_id) AS run_id"),
-        _in_order(silent).alias("absent_utilities"),
-        F.min(saturated)["entry"].alias("most_saturated"),
-    )
-
-
-def _unit_lists(alerts: DataFrame, fleets: DataFrame, units: DataFrame) -> DataFrame:
-    """One row per period with alerts: its biggest ones, of all and of each trend."""
-    sections = "map('all', true, 'escalated', escalated, 'recurring', recurring)"
-    entries = alerts.selectExpr("*", f"explode({sections}) AS (section, belongs)").where("belongs")
-    leading = top_rows(entries, ["period", "section"], queue_order(), trends.LISTED_UNITS)
-    owners = fleets.select(*FLEET_KEY, "utility_code", "last_submission")
-    items = with_item(with_unit_name(leading, units).join(owners, FLEET_KEY), fleets)
-    brief = F.struct(unit_label(), utility_label(), "severity", "affected")
-    headline = _ranked(f"section = 'all' AND place <= {HEADLINE_ALERTS}", "place", F.col("item"))
-    return items.groupBy("period").agg(
-        _in_order(headline).alias("top_alerts"),
-        _in_order(_ranked("section = 'escalated'", "place", brief)).alias("escalated"),
-        _in_order(_ranked("section = 'recurring'", "place", brief)).alias("recurring"),
+        F.expr("min(saturated).entry AS most_saturated"),
+        *(F.expr(f"sort_array(collect_list({name})).entry AS {name}") for name in lists),
     )

@@ -11,6 +11,9 @@ from darkhours.operators.reports.queue import unit_label, utility_label
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import UNIT_MONTH_KEY
 
+LISTED_CAUSES = 10
+LISTED_FEEDERS = 20
+
 _SERIES_MEASURES = ("events", "affected", "dec_approx", "fec_approx", "active_outlier")
 _TOTALS = ("events", "affected", "customer_hours")
 
@@ -47,26 +50,46 @@ def same_month(indicators: DataFrame, period: int) -> DataFrame:
     return in_month.selectExpr(*UNIT_MONTH_KEY, "dec_approx")
 
 
-def top_causes(facts: DataFrame, count: int = 10) -> DataFrame:
+def top_causes(facts: DataFrame, count: int = LISTED_CAUSES) -> DataFrame:
     """The causes with most customer-hours in each unit and period. The text is taken as it is."""
     return _costliest(facts, "cause", count)
 
 
-def top_feeders(facts: DataFrame, count: int = 20, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def top_feeders(
+    facts: DataFrame, count: int = LISTED_FEEDERS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The feeders with most customer-hours in each unit and period.
 
     About half of all feeder codes changed with the layout, so only new-layout ones are used.
     """
-    usable = f"layout = 'new' AND period >= {rules.new_layout_since} AND feeder != ''"
-    return _costliest(facts.where(usable), "feeder", count)
+    return _costliest(facts.where(_has_usable_feeder(rules)), "feeder", count)
+
 
+def _has_usable_feeder(rules: Rules) -> str:
+    return f"layout = 'new' AND period >= {rules.new_layout_since} AND feeder != ''"
 
-def _costliest(facts: DataFrame, column: str, count: int) -> DataFrame:
-    totals = facts.groupBy(*UNIT_MONTH_KEY, column).agg(
+
+def _costliest(facts: DataFrame, column: str, count: int, *within: str) -> DataFrame:
+    keys = [*UNIT_MONTH_KEY, *within]
+    totals = facts.groupBy(*keys, column).agg(
         F.expr("sum(affected * minutes) AS impact"), *outage_totals()
     )
-    first = top_rows(totals, UNIT_MONTH_KEY, [F.desc("impact"), F.asc_nulls_last(column)], count)
-    return first.selectExpr(*UNIT_MONTH_KEY, "place", column, *_TOTALS)
+    first = top_rows(totals, keys, [F.desc("impact"), F.asc_nulls_last(column)], count)
+    return first.selectExpr(*keys, "place", column, *_TOTALS)
+
+
+def _causes_and_feeders(facts: DataFrame, rules: Rules) -> DataFrame:
+    """The entries of both lists from one pass: a ``place``, and a ``cause`` or a ``feeder``."""
+    facets = facts.selectExpr("*", "stack(2, true, cause, false, feeder) AS (is_cause, label)")
+    facets = facets.where(f"is_cause OR ({_has_usable_feeder(rules)})")
+    totals = ", ".join(_TOTALS)
+    return _costliest(facets, "label", max(LISTED_CAUSES, LISTED_FEEDERS), "is_cause").selectExpr(
+        "unit_id",
+        "place",
+        f"place <= IF(is_cause, {LISTED_CAUSES}, {LISTED_FEEDERS}) AS is_listed",
+        f"IF(is_listed AND is_cause, struct(label AS cause, {totals}), NULL) AS cause",
+        f"IF(is_listed AND NOT is_cause, struct(label AS feeder, {totals}), NULL) AS feeder",
+    )
 
 
 def unit_documents(
@@ -80,24 +103,27 @@ def unit_documents(
     """One nested document for each of ``units``, which must carry their utility's code.
 
     ``items`` are the period's queue items and ``series`` comes from :func:`series_band`. A unit
-    without a verdict has a null ``summary``.
+    without a verdict has a null ``summary``. The parts are not joined: each has a few dozen rows a
+    unit at most, and one shuffle gathers them all.
     """
-    month_facts = facts.where(f"period = {period}")
     point = F.struct("period", *_SERIES_MEASURES, "band_median", "band_limit")
-    lists = {
-        "series": (series, point, "period"),
-        "causes": (top_causes(month_facts), F.struct("cause", *_TOTALS), "place"),
-        "feeders": (top_feeders(month_facts, rules=rules), F.struct("feeder", *_TOTALS), "place"),
-    }
-    parts = units.join(items.selectExpr("unit_id", "item AS summary"), "unit_id", "left")
-    for name, (rows, entry, order) in lists.items():
-        gathered = rows.groupBy("unit_id").agg(ordered_list(entry, by=order).alias(name))
-        parts = parts.join(gathered, "unit_id", "left")
-    parts = parts.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    rows = units.select("unit_id", F.struct(unit_label(), utility_label()).alias("names"))
+    for part in (
+        items.select("unit_id", "item"),
+        series.select("unit_id", F.expr("period AS place"), point.alias("point")),
+        _causes_and_feeders(facts.where(f"period = {period}"), rules),
+    ):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    parts = rows.groupBy("unit_id").agg(
+        F.any_value("names", True).alias("names"),
+        F.any_value("item", True).alias("summary"),
+        ordered_list(F.col("point"), by="place").alias("series"),
+        ordered_list(F.col("cause"), by="place").alias("causes"),
+        ordered_list(F.col("feeder"), by="place").alias("feeders"),
+    )
     in_month = f"filter(series, point -> point.period % 100 = {period % 100})"
-    return parts.select(
-        unit_label(),
-        utility_label(),
+    return parts.where("names IS NOT NULL").select(
+        "names.*",
         F.lit(period).alias("period"),
         "summary",
         "series",

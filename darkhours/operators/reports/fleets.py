@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from darkhours.functions.domain import is_alert
 from darkhours.functions.periods import period_label
 from darkhours.operators.dimensions import with_utility
-from darkhours.operators.numbering import first_row, number_rows
+from darkhours.operators.numbering import first_row, rank_rows
 from darkhours.operators.skew import look_up
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import FLEET_KEY
@@ -58,7 +58,7 @@ def absent_utilities(absences: DataFrame, utilities: DataFrame) -> DataFrame:
         .groupBy(*FLEET_KEY)
         .agg(F.expr("count(*) AS units"))
     )
-    placed = number_rows(counts, ["period"], [F.desc("units"), "utility_id"])
+    placed = rank_rows(counts, ["period"], ["-units", "utility_id"])
     return with_utility(placed, utilities).selectExpr(
         *FLEET_KEY, "utility_code", "units", "last_submission", "int(place) AS place"
     )
@@ -76,7 +76,7 @@ def absence_groups(absences: DataFrame, utilities: DataFrame) -> DataFrame:
             F.expr("min_by(last_seen, unit_id) AS last_seen"),
         )
     )
-    placed = number_rows(groups, ["period"], [F.desc("units"), "first_unit"])
+    placed = rank_rows(groups, ["period"], ["-units", "first_unit"])
     return with_absence_note(with_utility(placed, utilities)).selectExpr(
         *FLEET_KEY, "absence_reason", "place", "units", "unit_ids", "since", "note"
     )

@@ -14,13 +14,15 @@ from darkhours.errors import InvalidRequest
 from darkhours.functions.arrays import ordered_list
 from darkhours.functions.domain import is_alert
 from darkhours.functions.text import tax_id
-from darkhours.operators.numbering import number_rows, top_rows
+from darkhours.operators.numbering import is_short_list, rank_rows, top_rows
 from darkhours.operators.reports.fleets import with_absence_note, with_saturation
 from darkhours.rules import SEVERITIES, STATUSES
 from darkhours.schemas import FLEET_KEY
 
 MAX_PAGE_SIZE = 200
 
+_QUEUE_ORDER = ("affected IS NULL", "-affected", "unit_id")
+
 
 @dataclass(frozen=True)
 class QueueRequest:
@@ -53,14 +55,18 @@ class QueueRequest:
 
 def queue_order() -> list[Column]:
     """Most customers affected first, absent units last, then by unit."""
-    return [F.desc_nulls_last("affected"), F.asc("unit_id")]
+    return list(map(F.expr, _QUEUE_ORDER))
 
 
 def queue_page(detections: DataFrame, request: QueueRequest) -> DataFrame:
     """Each period's requested page, with every row's ``place`` and the unpaged ``total``."""
     matching = request.matching(detections)
     last_place = request.page * request.size
-    leading = top_rows(matching, ["period"], queue_order(), last_place)
+    if is_short_list(matching, last_place):
+        leading = top_rows(matching, ["period"], queue_order(), last_place)
+    else:
+        ranked = rank_rows(matching, ["period"], _QUEUE_ORDER).where(f"place <= {last_place}")
+        leading = ranked.withColumn("place", F.expr("int(place)"))
     # One row per period, so it is always small enough to broadcast.
     totals = matching.groupBy("period").agg(F.expr("count(*) AS total"))
     return leading.where(f"place > {last_place - request.size}").join(F.broadcast(totals), "period")
@@ -95,7 +101,7 @@ def regional_blocks(detections: DataFrame, fleets: DataFrame) -> DataFrame:
             F.expr("sum(affected) AS affected"),
         )
     )
-    return number_rows(entries, ["period"], [F.desc("affected"), "first_in_queue"]).selectExpr(
+    return rank_rows(entries, ["period"], ["-affected", "first_in_queue"]).selectExpr(
         "period",
         "place",
         "utility_id",
@@ -121,6 +127,11 @@ def utility_label() -> Column:
 
 def with_item(named: DataFrame, fleets: DataFrame) -> DataFrame:
     """Add ``item`` to detections that have their names: the verdict, rounded, for readers."""
+    return with_absence_note(with_saturation(named, fleets)).withColumn("item", queue_item())
+
+
+def queue_item() -> Column:
+    """The item of a detection that has its names, its fleet's saturation and its absence note."""
     fields = (
         "status",
         "severity",
@@ -147,5 +158,4 @@ def with_item(named: DataFrame, fleets: DataFrame) -> DataFrame:
                fleet_evaluated,
                regional_event) AS context""",
     )
-    item = F.struct(unit_label(), utility_label(), *map(F.expr, fields))
-    return with_absence_note(with_saturation(named, fleets)).withColumn("item", item)
+    return F.struct(unit_label(), utility_label(), *map(F.expr, fields))

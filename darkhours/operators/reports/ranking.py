@@ -28,18 +28,21 @@ RANKING_ORDERS = {
     "change": "round(change_pct, 1)",
 }
 
+_SCORES = ("units", "active", "median_dec", "median_fec", "high", "moderate", "saturation")
+_CHANGES = (
+    "paired_units",
+    "overlap",
+    "comparable",
+    "previous_dec",
+    "change_pct",
+    "reason",
+    "partial_overlap",
+)
+
 
 def scorecard(indicators: DataFrame, fleets: DataFrame, periods: Collection[int]) -> DataFrame:
     """Per period and utility, over all units with a DEC: its size, median unit and alerts."""
-    typical = summarize(
-        indicators.where(in_periods("period", periods)).where("dec_approx IS NOT NULL"),
-        FLEET_KEY,
-        {"median_dec": ("dec_approx", 0.5), "median_fec": ("fec_approx", 0.5)},
-        F.expr("count(*) AS units"),
-        F.expr("sum(active) AS active"),
-    )
-    alerts = fleets.selectExpr(*FLEET_KEY, "high", "moderate", "saturation")
-    return typical.join(alerts, FLEET_KEY, "left").fillna(0, ["high", "moderate"])
+    return standings(indicators, fleets, periods).select(*FLEET_KEY, *_SCORES)
 
 
 def paired_year_on_year(
@@ -50,6 +53,20 @@ def paired_year_on_year(
     Utilities renumber their fleets, so comparing whole fleets would compare different places. If
     too few units can be paired, no change is given.
     """
+    return _fleet_medians(indicators, periods, rules).select(*FLEET_KEY, *_CHANGES)
+
+
+def standings(
+    indicators: DataFrame, fleets: DataFrame, periods: Collection[int], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The scorecard and the year-on-year change together. Fleets are sized and shuffled once."""
+    alerts = fleets.selectExpr(*FLEET_KEY, "high", "moderate", "saturation")
+    # Both sides are already dealt by fleet, so merging them needs no further exchange.
+    both = _fleet_medians(indicators, periods, rules).join(alerts.hint("merge"), FLEET_KEY, "left")
+    return both.fillna(0, ["high", "moderate"]).select(*FLEET_KEY, *_SCORES, *_CHANGES)
+
+
+def _fleet_medians(indicators: DataFrame, periods: Collection[int], rules: Rules) -> DataFrame:
     measured = indicators.where("dec_approx IS NOT NULL")
     current = measured.where(in_periods("period", periods))
     a_year_before = measured.where(in_periods("period", (now - 100 for now in periods))).select(
@@ -58,20 +75,20 @@ def paired_year_on_year(
     pairs = current.join(a_year_before, UNIT_MONTH_KEY, "left").withColumn(
         "dec_now", F.expr("IF(dec_then IS NULL, NULL, dec_approx)")
     )
+    sources = {"dec": "dec_approx", "fec": "fec_approx", "now": "dec_now", "then": "dec_then"}
     medians = summarize(
         pairs,
         FLEET_KEY,
-        {"median_now": ("dec_now", 0.5), "median_then": ("dec_then", 0.5)},
+        {f"median_{name}": (column, 0.5) for name, column in sources.items()},
+        F.expr("count(*) AS units"),
+        F.expr("sum(active) AS active"),
         F.expr("count(dec_then) AS paired_units"),
-        F.expr("count(dec_then) / count(*) AS overlap"),
         sizes=GroupSizes.of(current, FLEET_KEY),
     )
-    comparable = f"coalesce(overlap >= {rules.min_overlap} AND median_then > 0, false)"
-    return medians.withColumn("comparable", F.expr(comparable)).selectExpr(
-        *FLEET_KEY,
-        "paired_units",
-        "overlap",
-        "comparable",
+    return medians.selectExpr(
+        "*",
+        "paired_units / units AS overlap",
+        f"coalesce(overlap >= {rules.min_overlap} AND median_then > 0, false) AS comparable",
         "IF(comparable, median_then, NULL) AS previous_dec",
         "IF(comparable, 100 * (median_now - median_then) / median_then, NULL) AS change_pct",
         "IF(comparable, NULL, 'insufficient_overlap') AS reason",
@@ -80,7 +97,7 @@ def paired_year_on_year(
 
 
 def rank_utilities(
-    scores: DataFrame, changes: DataFrame, orders: Sequence[str] = ("dec",), limit: int = 20
+    standings: DataFrame, orders: Sequence[str] = ("dec",), limit: int = 20
 ) -> DataFrame:
     """The worst utilities of each period under each of ``orders``, named in ``sort_by``.
 
@@ -91,9 +108,7 @@ def rank_utilities(
     if not 1 <= limit <= MAX_RANKING_LIMIT:
         raise InvalidRequest(f"A ranking holds 1 to {MAX_RANKING_LIMIT} utilities")
     keys = ", ".join(f"'{order}', {RANKING_ORDERS[order]}" for order in dict.fromkeys(orders))
-    entries = scores.join(changes, FLEET_KEY).selectExpr(
-        "*", f"explode(map({keys})) AS (sort_by, sort_key)"
-    )
+    entries = standings.selectExpr("*", f"explode(map({keys})) AS (sort_by, sort_key)")
     worst_first = [F.desc_nulls_last("sort_key"), F.desc("median_dec"), "utility_id"]
     return top_rows(entries, ["period", "sort_by"], worst_first, limit).drop("sort_key")
 

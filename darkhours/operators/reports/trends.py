@@ -34,13 +34,11 @@ def alerts_with_trends(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
-def with_turnover(periods: DataFrame, alerts: DataFrame) -> DataFrame:
-    """To one row per period with its count of ``alerts``, add who entered and left the queue."""
-    stays = alerts.groupBy("period").agg(F.expr("count_if(stayed) AS stayed"))
+def with_turnover(periods: DataFrame) -> DataFrame:
+    """To each period's counts of ``alerts`` and of those that ``stayed``, add the turnover."""
     by_period = "OVER (ORDER BY period)"
     previous = F.when(_unbroken_for(1, by_period), F.expr(f"lag(alerts) {by_period}"))
-    counted = periods.join(stays.hint("merge"), "period", "left").fillna(0, ["stayed"])
-    return counted.withColumn("previous_alerts", previous).selectExpr(
+    return periods.withColumn("previous_alerts", previous).selectExpr(
         "* EXCEPT (stayed)",
         "alerts - previous_alerts AS alert_change",
         "IF(previous_alerts IS NULL, NULL, alerts - stayed) AS entered",
@@ -51,7 +49,9 @@ def with_turnover(periods: DataFrame, alerts: DataFrame) -> DataFrame:
 def queue_turnover(detections: DataFrame) -> DataFrame:
     """Per period, its alerts and how many units entered and left the queue since a month ago."""
     periods = detections.groupBy("period").agg(F.count_if(is_alert()).alias("alerts"))
-    return with_turnover(periods, alerts_with_trends(detections))
+    alerts = alerts_with_trends(detections)
+    stays = alerts.groupBy("period").agg(F.expr("count_if(stayed) AS stayed"))
+    return with_turnover(periods.join(stays.hint("merge"), "period", "left").fillna(0, ["stayed"]))
 
 
 def escalations(detections: DataFrame, count: int = LISTED_UNITS) -> DataFrame:

@@ -17,6 +17,9 @@ _SKETCH_ACCURACY = 10_000
 # A further pass cuts a bracket into so many equal steps, and keeps at most five of them.
 _STEPS = 1000
 
+# The brackets of up to so many large groups become part of the plan, and need no table.
+_MAX_INLINE_BRACKETS = 50_000
+
 
 def summarize(
     rows: DataFrame,
@@ -74,11 +77,14 @@ def _with_brackets(
 def _bracket_table(
     rows: DataFrame, keys: Sequence[str], bounds: Sequence[Column], sizes: GroupSizes
 ) -> DataFrame:
-    """The ``_brackets`` of each large group, written down because a sketch depends on row order."""
+    """The ``_brackets`` of each large group, computed once since a sketch depends on row order."""
     groups = rows.groupBy(*keys).agg(
         F.struct(*bounds).alias("_brackets"), F.expr("count(*) AS _size")
     )
-    return materialize(groups.where(f"_size > {sizes.limit}").drop("_size"), "brackets")
+    brackets = groups.where(f"_size > {sizes.limit}").drop("_size")
+    if sizes.total // sizes.limit > _MAX_INLINE_BRACKETS:
+        return materialize(brackets, "brackets")
+    return rows.sparkSession.createDataFrame(brackets.toArrow(), brackets.schema)
 
 
 def _attach(

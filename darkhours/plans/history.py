@@ -147,6 +147,11 @@ class ReleaseHistory:
         verdicts = detection.detect(timelines, index, self.reconfigurations, self.rules)
         return materialize(verdicts, "detections").selectExpr("bigint(NULL) AS run_id", "*")
 
+    @property
+    def detection_versions(self) -> DataFrame:
+        """The same verdicts, since there has been no other run."""
+        return self.detections
+
     @property
     def runs(self) -> DataFrame:
         """An empty ledger, since nothing was loaded anywhere."""

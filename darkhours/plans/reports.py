@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import NotFound
@@ -10,6 +10,7 @@ from darkhours.functions.periods import in_periods, trailing_periods
 from darkhours.operators.dimensions import with_names, with_utility
 from darkhours.operators.reports import bulletin, detail, fleets, queue, ranking
 from darkhours.operators.reports.queue import QueueRequest
+from darkhours.operators.versions import detected_periods
 from darkhours.plans.history import ReleaseHistory
 from darkhours.plans.stored import StoredHistory
 
@@ -24,6 +25,9 @@ class Reports:
 
     Asking for a period without verdicts raises :class:`~darkhours.errors.NotFound`. With
     ``strict=False`` it gives no rows instead, which suits scheduled extracts.
+
+    Reports over a store are plain reads: they write no table, need no scratch folder and keep no
+    data in the session. Only the drill-down and the list of outages open the facts.
     """
 
     def __init__(self, history: StoredHistory | ReleaseHistory, strict: bool = True):
@@ -31,6 +35,10 @@ class Reports:
         self.rules = history.rules
         self.strict = strict
 
+    def periods(self) -> DataFrame:
+        """The periods that reports can show, each with its ``place``, newest first, and its run."""
+        return detected_periods(self.history.detection_versions)
+
     def queue(self, request: QueueRequest = _UNFILTERED, period: Periods = None) -> DataFrame:
         """A page of the investigation queue: verdicts with names, ``place`` and ``total``."""
         return self._named(queue.queue_page(self._verdicts(period), request))
@@ -81,11 +89,10 @@ class Reports:
         self, order: str | Sequence[str] = "dec", limit: int = 20, period: Periods = None
     ) -> DataFrame:
         """The worst utilities by ``dec``, ``fec`` or ``change``, or by several of those."""
-        changes = ranking.paired_year_on_year(
-            self.history.indicators, self._resolve(period), self.rules
-        )
-        orders = [order] if isinstance(order, str) else order
-        worst = ranking.rank_utilities(self.scorecard(period), changes, orders, limit)
+        periods, orders = self._resolve(period), [order] if isinstance(order, str) else order
+        alerts = self.fleets(periods)
+        standings = ranking.standings(self.history.indicators, alerts, periods, self.rules)
+        worst = ranking.rank_utilities(standings, orders, limit)
         return with_utility(worst, self.history.utilities)
 
     def ranking_documents(
@@ -114,9 +121,8 @@ class Reports:
         wanted = F.lit(bool(periods))
         peers = self._verdicts(periods)
         if unit_id is not None:
-            wanted &= self._known_units({unit_id})
-            owners = [owner for (owner,) in peers.where(wanted).select("utility_id").collect()]
-            peers = peers.where(F.col("utility_id").isin(owners))
+            wanted &= F.col("unit_id") == unit_id
+            peers = peers.where(F.col("utility_id").isin(self._owners({unit_id}, peers)))
         month = max(periods, default=0)
         verdicts = peers.where(wanted)
         return detail.unit_documents(
@@ -136,20 +142,24 @@ class Reports:
         Facts are stored by period and by ranges of units, so those of other units are skipped.
         """
         pairs = ", ".join(f"({int(unit)}L, {int(period)})" for unit, period in unit_months)
+        self._owners(unit_ids := {unit for unit, _ in unit_months})
         wanted = (
-            self._known_units({unit for unit, _ in unit_months})
+            F.col("unit_id").isin(sorted(unit_ids))
             & in_periods("period", {period for _, period in unit_months})
             & F.expr(f"(unit_id, period) IN ({pairs})" if pairs else "false")
         )
         facts, indicators = self.history.facts, self.history.indicators
         return detail.outage_contributions(facts.where(wanted), indicators.where(wanted))
 
-    def _known_units(self, unit_ids: set[int]) -> Column:
-        is_wanted = F.col("unit_id").isin(sorted(unit_ids))
-        found = self.history.units.where(is_wanted).select("unit_id").collect()
-        if unknown := sorted(unit_ids - {unit_id for (unit_id,) in found}):
+    def _owners(self, unit_ids: set[int], verdicts: DataFrame | None = None) -> list[int]:
+        """In one lookup, the utilities that own some units, or did in their ``verdicts``."""
+        claims = self.history.units.selectExpr("unit_id", "utility_id", "true AS is_known")
+        if verdicts is not None:
+            claims = claims.union(verdicts.selectExpr("unit_id", "utility_id", "false"))
+        found = claims.where(F.col("unit_id").isin(sorted(unit_ids))).collect()
+        if unknown := sorted(unit_ids - {row.unit_id for row in found if row.is_known}):
             raise NotFound(f"There are no units {unknown}")
-        return is_wanted
+        return sorted({row.utility_id for row in found})
 
     def _resolve(self, period: Periods) -> list[int]:
         detected = self.history.detected

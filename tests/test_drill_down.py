@@ -1,7 +1,8 @@
 """The parts of a drill-down and of the absence report, against values worked out by hand."""
 
+from darkhours import Reports, StoredHistory
 from darkhours.operators.reports import detail, fleets
-from darkhours.schemas import SEASONAL_INDEX
+from darkhours.schemas import SEASONAL_INDEX, UNITS
 from darkhours.sources.frames import literal_frame
 from tests.builders import (
     detection_frame,
@@ -68,3 +69,15 @@ def test_absences_are_grouped_by_reason_and_dated(spark):
         (2, "unit_isolated", [2], None),
         (3, "utility_absent", [3], 202605),
     ]
+
+
+def test_a_lookup_gives_just_the_pairs_asked_for_with_their_parts_of_the_dec(spark, store):
+    wanted = [fact("A", minutes=90), fact("B", minutes=-30), fact("C", unit_id=11, period=202602)]
+    crossed = [fact("D", period=202602), fact("E", unit_id=11)]
+    store.facts.write(fact_frame(spark, wanted + crossed))
+    months = [unit_month(10, MARCH, active=200), unit_month(11, 202602, active=0)]
+    store.indicators.write(indicator_frame(spark, [*months, unit_month(11, MARCH)]))
+    store.units.write(literal_frame(spark, [{"unit_id": 10}, {"unit_id": 11}], UNITS))
+    found = Reports(StoredHistory(store)).outages([(10, MARCH), (11, 202602)])
+    shown = tuples(found, "outage_code", "customer_hours", "dec_part")
+    assert shown == [("A", 15, 0.075), ("B", -5, -0.025), ("C", 10, None)]

@@ -1,6 +1,7 @@
 """The jobs end to end on rough releases: ingest, recovery, reports and the command line."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,10 @@ from darkhours import (
     redetect,
 )
 from darkhours.cli import main
+from darkhours.concurrency import for_each
 from darkhours.errors import NotFound, RejectedRelease, StoreStateError
+from darkhours.operators.numbering import SHORT_LIST_SETTING
+from darkhours.operators.skew import LARGE_GROUP_SETTING
 from darkhours.plans.detect import detect_periods
 from darkhours.plans.export import read_export
 from darkhours.queries import inputs
@@ -211,9 +215,45 @@ def test_unknown_periods_and_units_are_errors(loaded):
     assert reports.outages([]).isEmpty()
 
 
-def test_a_bulletin_takes_few_jobs(spark, loaded):
+@pytest.mark.parametrize(
+    ("report", "options", "eager_jobs", "all_jobs"),
+    [("bulletin", {}, 0, 11), ("ranking", {}, 2, 9), ("unit_detail", {"unit_id": 1}, 1, 14)],
+)
+def test_a_report_takes_few_jobs(spark, loaded, report, options, eager_jobs, all_jobs):
+    ask = partial(getattr(Reports(StoredHistory(loaded)), report), period=202607, **options)
+    ask()
+    assert count_jobs(spark, ask) == eager_jobs
+    assert count_jobs(spark, lambda: ask().collect()) <= all_jobs
+
+
+def test_reports_write_and_keep_nothing_even_for_large_groups(spark, loaded, request, monkeypatch):
     reports = Reports(StoredHistory(loaded))
-    assert count_jobs(spark, lambda: reports.bulletin(202607).collect()) <= 20
+    asked = {
+        "periods": reports.periods,
+        "bulletin": partial(reports.bulletin, 202607),
+        "ranking": partial(reports.ranking_documents, period=202607),
+        "deep page": partial(reports.queue_items, QueueRequest(page=3, size=8), 202607),
+        "blocks": partial(reports.regional_blocks, period=202607),
+        "absences": partial(reports.absences, period=202608),
+        "detail": partial(reports.unit_detail, 1, 202607),
+    }
+
+    def answers() -> list[list[str]]:
+        return for_each(spark, lambda ask: sorted(map(repr, ask().collect())), asked.values())
+
+    def refuse(_):
+        raise PermissionError("The reader may write nothing")
+
+    monkeypatch.setattr(type(reports.periods()), "write", property(refuse))
+    files, ordinary = set(Path(loaded.root).rglob("*")), answers()
+    readers = [name for name, ask in asked.items() if "/facts/" in str(ask().inputFiles())]
+    assert readers == ["detail"]
+    for setting, value in ((LARGE_GROUP_SETTING, 1), (SHORT_LIST_SETTING, 20)):
+        spark.conf.set(setting, value)
+        request.addfinalizer(partial(spark.conf.unset, setting))
+    assert answers() == ordinary
+    assert set(Path(loaded.root).rglob("*")) == files
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
 def test_the_command_line_serves_reports_from_a_store(spark, loaded, run_command, tmp_path):

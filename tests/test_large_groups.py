@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from darkhours.operators.components import connected_components
-from darkhours.operators.numbering import drop_repeats, number_rows, top_rows
+from darkhours.operators.numbering import drop_repeats, number_rows, rank_rows, top_rows
 from darkhours.operators.skew import GroupSizes, look_up
 from darkhours.operators.statistics import _Bracket, summarize
 from darkhours.sources.frames import literal_frame
@@ -172,3 +172,15 @@ def test_components_match_a_graph_search(spark):
     frame = literal_frame(spark, [{"a": a, "b": b} for a, b in links], "a bigint, b bigint")
     assert lookup(connected_components(frame), "node", "root") == smallest_reachable(links)
     assert connected_components(frame.limit(0)).isEmpty()
+
+
+def test_ranks_without_writing_equal_a_plain_sort_and_spread_a_hot_group(spark, tiny_group_limit):
+    columns = ["IF(id % 5 = 0, id % 3, NULL) AS key", "id * 7919 % 101 AS value", "id"]
+    rows = spark.range(0, 3000, 1, 4).selectExpr(*columns)
+    ranked = rank_rows(rows, ["key"], ["-value", "id"])
+    seen, expected = Counter(), {}
+    for row in sorted(rows.collect(), key=lambda row: (-row.value, row.id)):
+        seen[row.key] += 1
+        expected[row.id] = seen[row.key]
+    assert lookup(ranked, "id", "place") == expected
+    assert "row_number() windowspecdefinition(_piece" in executed_plan(ranked)

@@ -53,7 +53,7 @@ def test_every_indicator_scan_of_a_ranking_is_limited_to_its_periods(history):
     nodes = executed_plan(Reports(history).ranking(period=202607)).split("\n\n")
     scans = [node for node in nodes if re.search("ReadSchema: .*dec_approx", node)]
     periods = [re.findall(r"EqualTo\(period,(\d+)\)", scan) for scan in scans]
-    assert sorted(periods) == [["202507"], ["202607"], ["202607"]]
+    assert sorted(periods) == [["202507"], ["202607"]]
 
 
 def test_verdicts_need_no_shuffle_by_unit_and_period(history):

@@ -40,7 +40,7 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def loadable_dir(data_dir, data_root, tmp_path_factory) -> str:
-    """The same releases without the rows for which a stream would reject them whole."""
+    """The same releases without the rows for which a stream or a store would reject them whole."""
     if data_dir == str(data_root / "sf0.01"):
         return data_dir
     write_rough_data(folder := tmp_path_factory.mktemp("loadable"), loadable=True)
@@ -66,7 +66,7 @@ def comparisons(request, spark, data_dir, loadable_dir):
     """The comparison of each selected query. A small job uses one core, so several run at once."""
 
     def compare(name: str) -> int:
-        folder = loadable_dir if name.startswith("stream_") else data_dir
+        folder = loadable_dir if name.startswith(("stream_", "serve_")) else data_dir
         return assert_matches_sql(QUERIES[name](spark, folder), connect(folder), statement(name))
 
     tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
