@@ -2,6 +2,7 @@
 
 from darkhours.operators.reports.queue import QueueRequest
 from darkhours.plans.aggregate import rebuild_indicators
+from darkhours.plans.archive import Archive
 from darkhours.plans.backfill import backfill, publish_results
 from darkhours.plans.detect import redetect
 from darkhours.plans.history import ReleaseHistory
@@ -18,6 +19,7 @@ from darkhours.sources.states import read_state_prefixes
 from darkhours.sources.store import Store
 
 __all__ = [
+    "Archive",
     "QueueRequest",
     "ReleaseHistory",
     "Reports",

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.operators.cleaning import clean
 from darkhours.operators.studies import corrections
+from darkhours.plans.archive import Archive
 from darkhours.plans.history import ReleaseHistory
 from darkhours.queries import inputs
+from darkhours.schemas import CORRECTABLE_COLUMNS
 
 
 def _both_publications(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -26,3 +28,14 @@ def leftover_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months after their start each utility declares its outages."""
     return corrections.reporting_delays(clean(inputs.release(spark, data_dir, inputs.RELEASE_2026)))
+
+
+def publication_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive three publications one by one, the last of them twice, and return every version."""
+    root = inputs.output_path(spark, "archive")
+    names = (inputs.FIRST_2026, inputs.PRIOR_2026, inputs.RELEASE_2026, inputs.RELEASE_2026)
+    for release in inputs.releases(spark, data_dir, names):
+        Archive(spark, root).record(release)
+    key = ["utility_id", "outage_code", "unit_id", "feeder", "started_at", "seq"]
+    life = ["valid_from", "valid_to", "opened_by", "closed_by"]
+    return Archive(spark, root).versions().select(*key, *life, *CORRECTABLE_COLUMNS).drop("layout")

@@ -110,5 +110,6 @@ def write_rough_data(folder: Path, seed: int = 1, loadable: bool = False) -> Non
     ]
     faulty = [row | rng.choice(faults) for row in years[2026][:300]]
     write_release(folder / "outages_2026_faulty.parquet", NEW, faulty)
+    write_release(folder / "outages_2026_first.parquet", NEW, _earlier(rng, rows))
     prefixes = pyarrow.table({"state_prefix": [10, 35, 3], "state_code": ["AA", " b", "CC"]})
     pyarrow.parquet.write_table(prefixes, folder / "state_prefixes.parquet")
