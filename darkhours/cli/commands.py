@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import darkhours
 from darkhours.operators.reports.bulletin import detection_counts
-from darkhours.operators.versions import detected_periods
+from darkhours.operators.studies.major_events import major_event_days, major_events
+from darkhours.operators.studies.stages import consolidate_stages
 from darkhours.plans.export import export_csv
 from darkhours.sources.states import read_state_prefixes
 from darkhours.streaming.arrivals import Inbox, follow_release
@@ -43,6 +44,19 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return runs(spark, args)
 
 
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep successive publications of one year, so that each can be read again."""
+    kept = darkhours.Archive(spark, args.archive)
+    for release in darkhours.read_releases(spark, args.releases):
+        kept.record(release)
+    return kept.publications().orderBy("publication")
+
+
+def recall(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the facts of an archived publication; by default the latest."""
+    return darkhours.Archive(spark, args.archive).facts(args.publication)
+
+
 def aggregate(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the indicators from the stored facts."""
     darkhours.rebuild_indicators(_store(spark, args))
@@ -82,8 +96,7 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 
 def periods(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the periods that reports can show."""
-    history = darkhours.StoredHistory(_store(spark, args))
-    return detected_periods(history.detection_versions).orderBy("place")
+    return _reports(spark, args).periods().orderBy("place")
 
 
 def bulletin(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,6 +133,17 @@ def outages(spark: SparkSession, args: Namespace) -> DataFrame:
     return found.orderBy("customer_hours", ascending=False)
 
 
+def events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List each utility's runs of days with far more customer-hours than usual, costliest first."""
+    facts = _store(spark, args).facts.read()
+    return major_events(facts, major_event_days(facts)).orderBy("customer_hours", ascending=False)
+
+
+def stages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold the stored rows of each legacy outage into one, and name their pattern."""
+    return consolidate_stages(_store(spark, args).facts.read().where("layout = 'legacy'"))
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile raw releases without loading them."""
     return darkhours.profile(darkhours.read_releases(spark, args.releases), args.show)

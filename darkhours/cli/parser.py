@@ -24,6 +24,10 @@ def _store(options: ArgumentParser) -> None:
     options.add_argument("--store", required=True, help="folder of the stored tables")
 
 
+def _archive(options: ArgumentParser) -> None:
+    options.add_argument("--archive", required=True, help="folder of one year's publications")
+
+
 def _period(options: ArgumentParser) -> None:
     options.add_argument("--period", type=parse_period, metavar="YYYY-MM")
 
@@ -91,6 +95,8 @@ def _parser() -> ArgumentParser:
     )
     ingest.add_argument("--dry-run", action="store_true", help="count, and store nothing")
     add(commands.backfill, _store, _releases, _states)
+    add(commands.archive, _archive, _releases)
+    add(commands.recall, _archive).add_argument("publication", type=int, nargs="?")
     add(commands.aggregate, _store)
     add(commands.detect, _store, _period)
     add(commands.notify, _store).add_argument("--run", type=int, help="default: the last success")
@@ -104,6 +110,8 @@ def _parser() -> ArgumentParser:
     outages = add(commands.outages, _store)
     outages.add_argument("--period", type=parse_period, required=True, metavar="YYYY-MM")
     outages.add_argument("unit_ids", type=int, nargs="+")
+    add(commands.events, _store)
+    add(commands.stages, _store)
 
     for command in (commands.periods, commands.runs, commands.audit, commands.superseded):
         add(command, _store)

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhours.operators.studies import calibration, impact
+from darkhours.operators.cleaning import clean
+from darkhours.operators.studies import calibration, impact, major_events
 from darkhours.operators.studies.lineage import unit_families
 from darkhours.operators.studies.peaks import monthly_peaks
 from darkhours.operators.studies.polish import median_polish
+from darkhours.operators.studies.stages import consolidate_stages
 from darkhours.queries import inputs
+from darkhours.sources.releases import per_release
+from darkhours.sources.scratch import materialize
 
 
 def log_scale_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +61,23 @@ def baseline_window_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_customers_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in each month most of a utility's customers were without supply at once."""
     return monthly_peaks(inputs.history(spark, data_dir).facts)
+
+
+def consolidate_legacy_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each legacy outage as one row, and whether it was restored in stages, split or repeated."""
+    releases = inputs.releases(spark, data_dir, inputs.LEGACY_YEARS)
+    outages = per_release(releases, lambda release: consolidate_stages(clean(release)))
+    key = ["release_name", "utility_id", "outage_code", "unit_id", "feeder", "started_at"]
+    return outages.select(*key, *outages.drop(*key).columns)
+
+
+def major_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each utility's days, and on which it lost far more customer-hours than on earlier ones."""
+    return major_events.major_event_days(inputs.history(spark, data_dir).facts)
+
+
+def major_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of major days: how long it lasted, what it cost, and how far it spread."""
+    facts = inputs.history(spark, data_dir).facts
+    days = materialize(major_events.major_event_days(facts), "utility-days")
+    return major_events.major_events(facts, days)

@@ -67,6 +67,10 @@ class Rules:
     min_overlap: float = 0.5
     full_overlap: float = 0.95
 
+    # A major day lies so many interquartile ranges above a utility's earlier days, given this many.
+    major_day_fence: float = 3.0
+    min_history_days: int = 12
+
     # Consecutive alerts that make a repeat offender.
     recurrence_months: int = 3
 
