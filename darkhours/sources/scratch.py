@@ -43,10 +43,10 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 class _Intermediate(Folder):
     """A table under a fresh path of its own. These are the only files the library ever removes."""
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, label: str, *partition_by: str):
         spark = rows.sparkSession
         super().__init__(spark, fresh_path(spark, label))
-        rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(self.path)
+        rows.write.partitionBy(*partition_by).options(**WITHOUT_SUCCESS_FILE).parquet(self.path)
         self._files.deleteOnExit(self._root)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
@@ -58,19 +58,21 @@ class _Intermediate(Folder):
 _scoped_tables: ContextVar[list[_Intermediate] | None] = ContextVar("scoped_tables", default=None)
 
 
-def _write_into(scope: list[_Intermediate] | None, rows: DataFrame, label: str) -> DataFrame:
-    table = _Intermediate(rows, label)
+def _write_into(
+    scope: list[_Intermediate] | None, rows: DataFrame, label: str, *partition_by: str
+) -> DataFrame:
+    table = _Intermediate(rows, label, *partition_by)
     if scope is not None:
         scope.append(table)
     return table.rows
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once for several readers.
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Compute rows once for several readers, who can skip the partitions they do not need.
 
     The copy lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    return _write_into(_scoped_tables.get(), rows, label)
+    return _write_into(_scoped_tables.get(), rows, label, *partition_by)
 
 
 @contextmanager
