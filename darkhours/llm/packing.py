@@ -23,8 +23,8 @@ def cut_into_pieces(tokenized: DataFrame, window: int) -> DataFrame:
     """Cut each document's ``ids`` into full windows and a remainder.
 
     Gives ``doc_id``, ``start`` (the ids before the piece), ``length``, ``ids`` and ``doc_tokens``.
-    Each row is a document, whatever its id, and one without ids has no piece. Other columns are
-    ignored.
+    Each row is a document, whatever its id, and one without ids has no piece. An empty table
+    gives no rows, and other columns are ignored.
     """
     total = (F.length("ids") / ID_BYTES).cast("bigint")
 
@@ -43,7 +43,7 @@ def pack(pieces: DataFrame, window: int, shard_pieces: int = 20_000) -> DataFram
     Pieces are dealt evenly into shards of about ``shard_pieces``, and each shard is packed by one
     task that sees only their lengths. Sequence ids are unique but not consecutive. Pieces of one
     length are placed by ``doc_id`` and ``start``; repeated ones are each placed. Other columns
-    are carried along, and any named like the two new ones is replaced.
+    are carried along, and any named like the two new ones is replaced. An empty table stays empty.
     """
     number = F.monotonically_increasing_id().alias("n")
     with workspace(pieces.sparkSession) as keep:

@@ -32,7 +32,8 @@ def scan_secrets(
     document's tokens at ``false_discovery_rate``. Spans of different kinds may overlap.
 
     This is one projection of built-in functions, with no shuffle. Null and empty texts have no
-    spans. Every row stays, whatever its id; a column named ``secrets`` is replaced.
+    spans. Every row stays, whatever its id, so an empty table stays empty; a column named
+    ``secrets`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = F.concat(
