@@ -7,7 +7,7 @@ The root gives a word seen ``c`` times ``(c + a) / (N + a(V + 1))``, where all u
 as one more. Any other state discounts each of its counts by one and spreads that mass, its
 ``backoff``, as its parent does. A word that followed it only once thus needs no row.
 
-The tree grows with the corpus, so it is a set of tables that are joined and never collected.
+The tree grows with the corpus, so it is a set of tables, of which no task holds more than a shard.
 """
 
 import math
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import InvalidRequest
-from darkhours.llm.support.tables import sieve, workspace
-from darkhours.llm.word_grams import continuations, extended, gram_uses, symbol_runs, token_count
+from darkhours.llm.gram_lookup import sum_weights
+from darkhours.llm.support.tables import broadcast_rows, workspace
+from darkhours.llm.word_grams import count_repeats, count_words, extended
 from darkhours.operators.skew import look_up
 from darkhours.sources.frames import union_all
 from darkhours.sources.scratch import materialize
@@ -31,9 +32,10 @@ MAX_DEPTH = 8
 class SuffixTree:
     """A tree learned from ``tokens`` tokens, with one table for the grams of each length.
 
-    A gram's ``lift`` is the log10 of the factor by which its last word is likelier than it would be
-    without a row, and null if it has none. Its ``backoff``, a log10 too, is null unless the gram is
-    a state. ``unknown`` is the root's log10 probability of a word never seen.
+    A ``gram`` that was seen ``n`` times has up to two rows. One has its ``lift``, the log10 of the
+    factor by which its last word is likelier than it would be without that row. If the gram is a
+    state, another has the log10 of its ``backoff``. ``unknown`` is the root's log10 probability of
+    a word never seen.
     """
 
     grams: list[DataFrame]
@@ -62,24 +64,29 @@ def fit_suffix_tree(
     if not 0 <= max_depth <= MAX_DEPTH or min_count < 2 or pseudocount <= 0:
         raise InvalidRequest(f"Need max_depth 0 to {MAX_DEPTH}, min_count > 1 and pseudocount > 0")
     with workspace(docs.sparkSession) as keep:
-        words, *repeats = _count(docs, max_depth, min_count)
+        words = materialize(count_words(docs), "word-counts")
         tokens, distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-        mass = tokens + pseudocount * (distinct + 1)
-        share = F.col("n") + pseudocount
-        root = {"suffix": F.expr("0L"), "p": share / mass, "lift": F.log10(share / pseudocount)}
-        levels = [words.withColumns(root)]
-        for counts in repeats:
-            levels.append(_smooth(counts, levels[-1]))
-
-        tables = []
-        deeper = words.selectExpr("gram AS context", "gram AS parent", "0D AS backoff").limit(0)
+        mass, share = tokens + pseudocount * (distinct + 1), F.col("n") + pseudocount
+        root = words.selectExpr("word AS gram", "n", "0L AS suffix")
+        levels = [root.withColumns({"p": share / mass, "lift": F.log10(share / pseudocount)})]
+        # One length is shuffled at a time, so the disk holds about ten bytes a token at most.
+        repeats = (count_repeats(docs, depth + 1, words, tokens) for depth in range(max_depth))
+        for counts in [materialize(rows, "counts") for rows in repeats]:
+            levels.append(_smooth(counts, levels[-1], min_count))
+
+        # A common gram keeps its row even without a lift, so that no shard is flooded with it.
+        is_common = F.col("n").cast("double") * broadcast_rows(docs.sparkSession) >= tokens
+        none = words.selectExpr("word AS context", "word AS parent", "n AS total", "0D AS backoff")
+        tables, deeper = [], none.limit(0)
         for depth in range(max_depth, -1, -1):
             edges = levels[depth]
-            backoffs = deeper.selectExpr("context AS gram", "log10(backoff) AS backoff")
+            states = deeper.selectExpr("context AS gram", "total AS n", "log10(backoff) AS backoff")
             if depth:
                 deeper = materialize(_states(edges, deeper, min_gain), "states")
-                edges = look_up(edges, deeper.select("context"), ["context"])
-            table = edges.select("gram", "lift").join(backoffs, "gram", "full")
+                kept = deeper.selectExpr("context", "true AS kept").hint("shuffle_hash")
+                edges = edges.join(kept, "context", "left").where(F.col("kept") | is_common)
+                edges = edges.withColumn("lift", F.expr("IF(kept, lift, NULL)"))
+            table = edges.select("gram", "n", "lift").unionByName(states, allowMissingColumns=True)
             tables.append(keep(table, "suffix-tree"))
     return SuffixTree(tables[::-1], tokens, math.log10(pseudocount / mass))
 
@@ -90,67 +97,53 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ``score`` is the probability of the whole text under the tree, and ``base_score`` under its root
     alone. The states that match before a token are exactly the path from the root to its longest
     suffix, and along that path the lifts and backoffs add up to that state's probability. So a text
-    only needs to sum them over its distinct grams, and however common a gram is, it is one row per
-    text in a join that Spark can split.
+    only needs to sum them over its grams.
 
     A null or empty text is the end alone, and a very long one is scored whole. Each row is scored
     by its text, so ids may be repeated or null. An empty table gives no rows, and a tree that knows
     no word scores every text 0. Other columns are ignored.
     """
     with workspace(docs.sparkSession) as keep:
-        runs = symbol_runs(docs, "doc_id").withColumn("n_tokens", token_count())
-        # The numbers are stable once they are written.
-        runs = materialize(runs.withColumn("run", F.monotonically_increasing_id()), "symbols")
-        parts = [_sum_grams(runs, table, depth) for depth, table in enumerate(tree.grams)]
-        terms = union_all(parts).unionByName(runs.drop("symbols"), allowMissingColumns=True)
-        names = ("n_tokens", "n_known", "root_lift", "path_lift")
-        sums = terms.groupBy("run").agg(
-            F.max("doc_id").alias("doc_id"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names),
+        words, *longer = (table.fillna(0.0) for table in tree.grams)
+        words = words.selectExpr("*", "double(lift > 0) AS known")
+        rows = sum_weights(docs, 0, words, ["known", "lift", "backoff"], tree.tokens)
+        parts = [rows.selectExpr("doc", "backoff AS gain")]
+        for depth, table in enumerate(longer, start=1):
+            gains = table.selectExpr("*", "lift + backoff AS gain")
+            parts.append(sum_weights(docs, depth, gains, ["gain"], tree.tokens))
+        # Every copy of a repeated row is in every part.
+        gains = union_all(parts).groupBy("doc").agg((F.avg("gain") * len(parts)).alias("gain"))
+        base = F.col("doc.n_tokens") * tree.unknown + F.col("lift")
+        scores = look_up(rows, gains.hint("shuffle_hash"), ["doc"]).select(
+            "doc.doc_id",
+            "doc.n_tokens",
+            F.col("known").cast("bigint").alias("n_known"),
+            base.alias("base_score"),
+            (base + F.col("gain")).alias("score"),
         )
-        all_unknown = F.col("n_tokens") * tree.unknown
-        base, full = (all_unknown + F.col(lift) for lift in ("root_lift", "path_lift"))
-        scores = [base.alias("base_score"), full.alias("score")]
-        return keep(sums.select("doc_id", "n_tokens", "n_known", *scores), "text-scores")
+        return keep(scores, "text-scores")
 
 
-def _count(docs: DataFrame, max_depth: int, min_count: int) -> list[DataFrame]:
-    """All words' counts, and for each depth those of the words that follow a candidate repeatedly.
-
-    One depth is shuffled at a time, and only where the depth before found the context frequent.
-    """
-    with workspace(docs.sparkSession) as keep:
-        runs, tables = materialize(symbol_runs(docs), "symbols"), []
-        for depth in range(max_depth + 1):
-            seen = continuations(runs, depth)
-            if depth:
-                candidates = tables[-1].where(F.col("n") >= min_count).selectExpr("gram AS context")
-                seen = sieve(seen, candidates, "context")
-            counts = seen.groupBy("context", "word").agg(F.sum("n").alias("n"))
-            if depth:
-                counts = counts.where("n > 1").join(candidates.hint("shuffle_hash"), "context")
-            tables.append(keep(counts.withColumn("gram", extended("context", "word")), "counts"))
-    return tables
-
-
-def _smooth(counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Each counted word's probability ``p`` after its context, and ``inherited`` after the parent.
+def _smooth(counts: DataFrame, shorter: DataFrame, min_count: int) -> DataFrame:
+    """Each counted word's probability ``p`` after a candidate, and ``inherited`` after its parent.
 
     A context is itself one of the ``shorter`` grams, and so is the ``suffix`` of each gram.
     """
+    frequent = shorter.where(F.col("n") >= min_count)
+    candidates = frequent.selectExpr("gram AS context", "suffix AS parent", "n AS total")
     own = counts.groupBy("context").agg(F.expr("sum(n - 1) AS own"))
-    contexts = own.join(
-        shorter.selectExpr("gram AS context", "suffix AS parent", "n AS total"), "context"
-    ).withColumn("backoff", F.expr("(total - own) / total"))
+    contexts = own.join(candidates.hint("shuffle_hash"), "context")
     edges = look_up(counts, contexts.hint("shuffle_hash"), ["context"])
     edges = edges.withColumn("suffix", extended("parent", "word"))
     inherited = shorter.selectExpr("gram AS suffix", "p AS inherited").hint("shuffle_hash")
-    smoothed = edges.join(inherited, "suffix").selectExpr(
-        "* EXCEPT (word, own)",
+    smoothed = materialize(edges.join(inherited, "suffix").drop("suffix"), "distributions")
+    names = {"gram": extended("context", "word"), "suffix": extended("parent", "word")}
+    return smoothed.withColumns(names).selectExpr(
+        "*",
+        "(total - own) / total AS backoff",
         "(n - 1) / total + backoff * inherited AS p",
         "log10(p / (backoff * inherited)) AS lift",
     )
-    return materialize(smoothed, "distributions")
 
 
 def _states(edges: DataFrame, deeper: DataFrame, min_gain: float) -> DataFrame:
@@ -161,20 +154,4 @@ def _states(edges: DataFrame, deeper: DataFrame, min_gain: float) -> DataFrame:
     )
     parents = deeper.selectExpr("parent AS context", "true AS has_child").distinct()
     marked = tested.join(parents.hint("shuffle_hash"), "context", "left")
-    return marked.where("diverges OR has_child").select("context", "parent", "backoff")
-
-
-def _sum_grams(runs: DataFrame, table: DataFrame, depth: int) -> DataFrame:
-    """What the grams of one length add to each run. Most long ones are not in the tree."""
-    uses = sieve(gram_uses(runs, depth), table, "gram") if depth else gram_uses(runs, depth)
-    at_root = "0L" if depth else "n"
-    sums = (
-        uses.join(table.hint("shuffle_hash"), "gram")
-        .groupBy("run")
-        .agg(
-            F.expr(f"sum({at_root}) AS n_known"),
-            F.expr(f"sum({at_root} * lift) AS root_lift"),
-            F.expr("sum(n * (coalesce(lift, 0) + coalesce(backoff, 0))) AS path_lift"),
-        )
-    )
-    return materialize(sums, "gram-sums")
+    return marked.where("diverges OR has_child").select("context", "parent", "total", "backoff")

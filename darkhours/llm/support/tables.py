@@ -17,6 +17,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A Python worker holds a batch, and a result of up to several times its size, twice over.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A table of a few partitions is written without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -34,13 +36,14 @@ def workspace(spark: SparkSession) -> Iterator[Materializer]:
             spark.conf.set(name, value)
 
 
-def _broadcast_rows(spark: SparkSession) -> int:
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that may be broadcast."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare a written, narrow table for a join in which the other side should not be sorted."""
-    is_small = table.count() <= _broadcast_rows(table.sparkSession)
+    is_small = table.count() <= broadcast_rows(table.sparkSession)
     return F.broadcast(table) if is_small else table.hint("shuffle_hash")
 
 
@@ -53,7 +56,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     keys must have the same types on both sides.
     """
     key_hash = F.col("_hash")
-    word = F.pmod(key_hash, F.lit(max(_broadcast_rows(rows.sparkSession), 1)))
+    word = F.pmod(key_hash, F.lit(max(broadcast_rows(rows.sparkSession), 1)))
     bits = [F.expr(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))") for at in (46, 52, 58)]
     mask = reduce(Column.bitwiseOR, bits)
     hashed, wanted = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, wanted))

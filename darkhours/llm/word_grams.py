@@ -1,77 +1,150 @@
-"""Texts as runs of hashed words, and the n-grams of those runs as rows.
+"""The word n-grams of texts, as hashes, and their exact counts over a corpus.
 
 A gram is named by a cyclic hash of its words, which NumPy and Spark can both extend by a word. The
 empty gram is 0, so a gram of one word is that word's hash.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.llm.support.batches import Words, byte_buffer, from_byte_buffer, over_texts
+from darkhours.llm.support.batches import byte_buffer, scramble
+from darkhours.llm.support.cells import deal, run_bounds, shard_count, unpack
 
 # Every text's first context and last token. It is no word, since no word has a space.
 _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 
+# Words up to this many bytes are hashed together, eight bytes at a time; longer ones one by one.
+_SHORT_WORD_BYTES = 40
 
-def symbol_runs(docs: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep``, and ``symbols``: the lower-cased words' hashes between boundaries."""
-    return docs.select(*keep, over_texts(docs.sparkSession, _symbols, "binary").alias("symbols"))
+# So many of the commonest words cross a shuffle as two bytes each.
+_CODED_WORDS = 2**16 - 1
+_TALLY = {"contexts": np.uint64, "codes": np.uint16, "uncoded": np.uint64, "counts": np.uint32}
 
 
-def token_count() -> Column:
-    """The words of a run, and its end."""
-    return F.expr("octet_length(symbols) div 8 - 1")
+class Grams(NamedTuple):
+    """The tokens that have some number of symbols before them: ``per_text`` of its ``tokens``."""
 
+    contexts: np.ndarray
+    words: np.ndarray
+    per_text: np.ndarray
+    tokens: np.ndarray
 
-def extended(context: str, word: str) -> Column:
-    """The gram that a context and the word after it form."""
-    return F.expr(f"(shiftleft({context}, 1) | shiftrightunsigned({context}, 63)) ^ {word}")
+    @classmethod
+    def of(cls, texts: pa.Array, depth: int) -> "Grams":
+        """Split at ASCII white space, with A to Z in lower case. A null text is empty."""
+        hashes, bounds = _word_hashes(pc.ascii_lower(texts.fill_null("")))
+        symbols = np.insert(hashes, np.repeat(bounds, 2)[1:-1], _BOUNDARY)
+        bounds, skipped = bounds + 2 * np.arange(len(bounds)), max(depth, 1)
+        is_token = np.ones(len(symbols) + skipped, bool)
+        is_token[bounds[:, None] + np.arange(skipped)] = False
+        is_token = is_token[: len(symbols)]
 
+        contexts = np.zeros_like(symbols)
+        for _ in range(depth):
+            contexts[1:] = _extend(contexts, symbols)[:-1]
+        sizes = np.diff(bounds)
+        return cls(contexts[is_token], symbols[is_token], (sizes - skipped).clip(min=0), sizes - 1)
 
-def continuations(runs: DataFrame, depth: int) -> DataFrame:
-    """``context, word, n``: how often a token follows ``depth`` symbols, summed within a batch."""
-    count = partial(_tally, depth=depth, keys=["context", "word"])
-    return runs.select("symbols").mapInArrow(count, "context long, word long, n long")
+    def hashes(self) -> np.ndarray:
+        """The name of each token's gram, its context included."""
+        return _extend(self.contexts, self.words).view(np.int64)
 
 
-def gram_uses(runs: DataFrame, depth: int) -> DataFrame:
-    """``run, gram, n``: how often each numbered ``run`` has a gram of ``depth + 1`` symbols."""
-    count = partial(_tally, depth=depth, keys=["run", "gram"])
-    return runs.select("run", "symbols").mapInArrow(count, "run long, gram long, n long")
+def extended(context: str, word: str) -> Column:
+    """The gram that a context and the word after it form."""
+    return F.expr(f"(shiftleft({context}, 1) | shiftrightunsigned({context}, 63)) ^ {word}")
 
 
-def _symbols(texts: pa.Array) -> pa.Array:
-    words = Words.of(pc.ascii_lower(texts))
-    framed = np.insert(words.hashes(), np.repeat(words.bounds, 2)[1:-1], _BOUNDARY)
-    return from_byte_buffer(framed, 8 * (words.bounds + 2 * np.arange(len(words.bounds))))
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, n`` for all tokens of all texts."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pc.value_counts(Grams.of(batch["text"], 0).hashes())
+            yield pa.record_batch(counts.flatten(), ["word", "n"])
+
+    tallies = _texts(docs).mapInArrow(tally, "word long, n long")
+    return tallies.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def count_repeats(docs: DataFrame, depth: int, words: DataFrame, tokens: int) -> DataFrame:
+    """``context, word, n`` for every word that follows the same ``depth`` symbols more than once.
+
+    ``words`` are the :func:`count_words` of the texts, and ``tokens`` is their sum. Each batch sums
+    its own uses first, so however common a gram is, it adds to a shard no more than any other.
+    """
+    shards = shard_count(docs.sparkSession, tokens)
+    commonest = words.orderBy(F.desc("n")).limit(_CODED_WORDS).select("word").toArrow()
+    coded = commonest["word"].to_numpy().view(np.uint64)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code_book = pd.Index(coded)
+        for batch in batches:
+            grams = Grams.of(batch["text"], depth)
+            hashes = grams.hashes()
+            order = np.argsort(hashes)
+            bounds = run_bounds(hashes[order])
+            firsts = order[bounds[:-1]]
+            seen = grams.words[firsts]
+            codes = (code_book.get_indexer(seen) + 1).astype(np.uint16)
+            cells = deal(
+                hashes[firsts],
+                shards,
+                contexts=grams.contexts[firsts],
+                codes=codes,
+                uncoded=seen * (codes == 0),
+                counts=np.diff(bounds).astype(np.uint32),
+            )
+            yield pa.record_batch(cells)
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        contexts, codes, uncoded, counts = (
+            unpack(shard[name].combine_chunks(), dtype) for name, dtype in _TALLY.items()
+        )
+        seen = np.insert(coded, 0, 0)[codes] + uncoded
+        hashes = _extend(contexts, seen)
+        order = np.argsort(hashes)
+        bounds = run_bounds(hashes[order])
+        sums = np.diff(np.cumulative_sum(counts[order], include_initial=True)[bounds])
+        repeats = order[bounds[:-1][sums > 1]]
+        columns = (contexts[repeats], seen[repeats], sums[sums > 1])
+        return pa.table([column.view(np.int64) for column in columns], ["context", "word", "n"])
+
+    schema = ", ".join(["shard int", *(f"{name} binary" for name in _TALLY)])
+    cells = _texts(docs).mapInArrow(tally, schema)
+    return cells.groupBy("shard").applyInArrow(add_up, "context long, word long, n long")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("text").cast("string"))
 
 
 def _extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ((contexts << 1) | (contexts >> 63)) ^ words
 
 
-def _tally(
-    batches: Iterator[pa.RecordBatch], depth: int, keys: list[str]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, bounds = byte_buffer(batch["symbols"])
-        symbols, sizes = data.view(np.uint64), np.diff(bounds) // 8
-        positions = np.arange(len(symbols)) - np.repeat(bounds[:-1] // 8, sizes)
-        places = np.flatnonzero(positions >= max(depth, 1))
-        contexts, words = np.zeros(len(places), np.uint64), symbols[places]
-        for back in range(depth, 0, -1):
-            contexts = _extend(contexts, symbols[places - back])
-        if "run" in keys:
-            columns = np.repeat(batch["run"].to_numpy(), sizes)[places], _extend(contexts, words)
-        else:
-            columns = contexts, words
-        table = pa.table([column.view(np.int64) for column in columns], keys)
-        sums = table.group_by(keys, use_threads=False).aggregate([([], "count_all")])
-        yield from sums.select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the bounds between the texts' words."""
+    data, bounds = byte_buffer(texts)
+    spaces = np.append(bounds, np.repeat(bounds[-1], 8))
+    spaced = np.insert(data, spaces, ord(" "))
+    is_space = (spaced == ord(" ")) | (spaced - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+
+    eights = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    hashes, rest = scramble(sizes.view(np.uint64)), slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        surplus = (8 * (done + 8 - sizes[rest]).clip(min=0)).view(np.uint64)
+        hashes[rest] = scramble(hashes[rest] ^ (eights[done:][starts[rest]] << surplus))
+        rest = np.flatnonzero(sizes > done + 8)
+    hashes[rest] = [xxhash.xxh3_64_intdigest(spaced[starts[at] :][: sizes[at]]) for at in rest]
+    return hashes, np.searchsorted(starts, bounds + np.arange(len(bounds)))

@@ -5,9 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from darkhours.llm.suffix_tree import fit_suffix_tree, score_texts
+from darkhours.llm.support.tables import BROADCAST_SETTING
+from darkhours.llm.word_grams import Grams
 from tests.llm.corpus import documents, with_clashes
 
 END = " "
@@ -67,9 +72,9 @@ RNG = random.Random(13)
 TRAINING = [chain(RNG, RNG.randint(0, 60)) for _ in range(150)] + [None, "", "once"] + ["x y z"] * 9
 
 
-def assert_scores_match(spark, **settings) -> PlainTree:
+def assert_scores_match(spark, **options) -> PlainTree:
     docs = with_clashes(documents(spark, enumerate(TRAINING)), "symbols", "run", "gram", "context")
-    tree, plain = fit_suffix_tree(docs, **settings), PlainTree(TRAINING, **settings)
+    tree, plain = fit_suffix_tree(docs, **options), PlainTree(TRAINING, **options)
     odd = [(None, "x y"), (200, "new words"), (201, "a b É c " * 100_000), (202, " \n ")]
     rows = [*enumerate(TRAINING), *odd, odd[1], (203, chain(RNG, 500))]
     found = score_texts(with_clashes(documents(spark, rows), "run", "n_tokens"), tree).collect()
@@ -89,7 +94,22 @@ def test_scores_are_those_of_the_longest_suffix_states(spark):
 
 
 def test_other_settings_match_without_broadcasts(spark, no_broadcasts):
-    assert_scores_match(spark, max_depth=1, min_count=2, min_gain=0.2)
+    assert_scores_match(spark, max_depth=2, min_count=2, min_gain=0.2)
+
+
+def test_common_grams_and_the_shards_add_up(spark, no_broadcasts):
+    spark.conf.set(BROADCAST_SETTING, "60")
+    assert_scores_match(spark, max_depth=2)
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aAé\0 \n\x1c").map(lambda text: text * 7), min_size=1))
+def test_words_have_equal_hashes_only_if_they_are_equal(texts):
+    grams = Grams.of(pa.array(texts, pa.string()), 0)
+    words = [symbols(text)[1:] for text in texts]
+    assert grams.per_text.tolist() == list(map(len, words))
+    pairs = set(zip(sum(words, []), grams.hashes(), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(set(grams.hashes()))
 
 
 def test_empty_tables(spark):
