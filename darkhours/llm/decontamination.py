@@ -25,7 +25,8 @@ def find_contamination(
 
     A null text has no words, in either table. Repeated rows and null ids of ``docs`` are judged
     like any other. Repeated items count once, and an item without an id hits words but is not
-    listed. Other columns are ignored.
+    listed. An empty corpus gives no rows, and an empty benchmark no hits.
+    Other columns are ignored.
     """
     with workspace(docs.sparkSession) as keep:
         windows = materialize(_windows(benchmark, window), "benchmark-windows")

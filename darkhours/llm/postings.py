@@ -16,6 +16,9 @@ _WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 # The term of one more posting after each document's last word, which says whose they were.
 _END = ""
 
+# So many of a vocabulary's most used terms are stored apart, since a search seldom starts there.
+STOP_WORDS = 40
+
 
 def _raw_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
@@ -36,17 +39,19 @@ def terms_of(text: Column) -> Column:
 class PositionalIndex:
     """A table of ``term, doc, position``, where ``doc`` numbers the rows of the corpus.
 
+    It is partitioned by ``shelf`` into the documents' ends, the ``stop_words`` and all other terms.
     The table holds all that a search needs, so it can be saved and wrapped again later.
     """
 
     postings: DataFrame
+    stop_words: tuple[str, ...] = ()
 
     @classmethod
     def build(cls, docs: DataFrame, vocabulary: DataFrame | None = None) -> "PositionalIndex":
         """Write the postings of every row of ``docs``, without a shuffle.
 
-        If only phrases over a known ``vocabulary`` (a table of ``term``) will be searched, most
-        other terms' postings are not stored.
+        If only phrases over a known ``vocabulary`` (a table with a ``term`` for each use) will be
+        searched, most other terms' postings are not stored. Without one there are no stop words.
         """
         number = F.monotonically_increasing_id().alias("doc")
         words = F.concat(_raw_words(F.col("text")), F.array(F.lit(_END)))
@@ -55,14 +60,19 @@ class PositionalIndex:
         )
         owner = [F.when(F.col("word") == _END, F.col(n)).alias(n) for n in ("doc_id", "doc_key")]
         postings = placed.select(_term(F.col("word")).alias("term"), "doc", "position", *owner)
+        stop_words = []
         if vocabulary is not None:
             wanted = vocabulary.union(docs.sparkSession.range(1).select(F.lit(_END)))
             postings = sieve(postings, wanted, "term")
-        return cls(materialize(postings, "postings"))
+            most_used = vocabulary.groupBy("term").count().orderBy(F.desc("count"), "term")
+            stop_words = [row.term for row in most_used.take(STOP_WORDS)]
+        shelf = F.when(F.col("term") == _END, "ends").when(F.col("term").isin(stop_words), "stop")
+        shelved = postings.withColumn("shelf", shelf.otherwise("other"))
+        return cls(materialize(shelved, "postings", "shelf"), tuple(stop_words))
 
     def documents(self) -> DataFrame:
         """``doc``, ``doc_id``, ``doc_key`` and ``n_words`` of every row that was indexed."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where("shelf = 'ends'")
         return ends.selectExpr("doc", "doc_id", "doc_key", "bigint(position) AS n_words")
 
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
@@ -72,37 +82,50 @@ class PositionalIndex:
         start. With ``slack`` above 0 each other term may stand up to so many words from its place,
         which finds reordered and padded copies; the start may then be negative.
 
-        The two rarest posting lists are intersected over the whole corpus. That leaves little but
-        true matches, so the long lists of common terms are needed only for a few documents. Lists
-        meet on document and position, where no key is hot however common a term is.
+        The two rarest posting lists are intersected over the whole corpus, once for all phrases
+        that have them at the same distance. That leaves little but true matches, so the long lists
+        of common terms are needed only for a few documents. Stop words count as the commonest.
         """
-        plans = materialize(self._rarest_first(phrases), "phrase-plans")
-        first, second = F.col("steps")[0], F.coalesce(F.get("steps", 1), F.col("steps")[0])
-        anchors = plans.select("phrase_id", first.alias("first"), second.alias("step"))
-        postings = self.postings.select("term", "doc", "position")
+        leading = self._leading_lists(phrases)
+        plans = materialize(self._rarest_first(phrases, leading), "phrase-plans")
+        anchors = plans.selectExpr(
+            "phrase_id",
+            "steps[0] AS one",
+            "IF(get(steps, 1).is_stop = one.is_stop, steps[1], one) AS two",
+            "struct(one.term AS rarest, two.term, two.offset - one.offset AS offset) AS pair",
+        )
+        pairs = materialize(anchors.select("pair").distinct(), "term-pairs")
 
         # Terms are far fewer than phrases, so common terms are not shuffled even if phrases are.
-        rare_terms = anchors.select(F.explode(F.array("first.term", "step.term")).alias("term"))
-        rare_lists = materialize(sieve(postings, rare_terms, "term"), "rare-postings")
+        rare_terms = pairs.select(F.explode(F.array("pair.rarest", "pair.term")).alias("term"))
+        rare_lists = materialize(sieve(leading, rare_terms, "term"), "rare-postings")
 
-        start = (F.col("position") - F.col("first.offset")).alias("start")
-        anchored = rare_lists.join(lookup_side(anchors), F.col("term") == F.col("first.term"))
-        anchored = anchored.select("phrase_id", "doc", start, "step.term", "step.offset")
-        candidates = _confirmed(anchored, rare_lists, slack).drop("term", "offset")
+        anchored = rare_lists.join(lookup_side(pairs), F.col("term") == F.col("pair.rarest"))
+        anchored = anchored.selectExpr("pair", "pair.*", "doc", "position AS start")
+        candidates = _confirmed(anchored, rare_lists, slack).join(lookup_side(anchors), "pair")
+        candidates = candidates.selectExpr("phrase_id", "doc", "start - one.offset AS start")
         candidates = materialize(candidates, "phrase-candidates")
 
-        their_lists = sieve(postings, candidates, "doc")
+        their_lists = sieve(self.postings.select("term", "doc", "position"), candidates, "doc")
         steps = plans.select("phrase_id", F.size("steps").alias("length"), F.inline("steps"))
         needed = candidates.join(lookup_side(steps.drop("frequency")), "phrase_id")
         met = _confirmed(needed, their_lists, slack).groupBy("phrase_id", "doc", "start", "length")
         return met.count().where("count = length").select("phrase_id", "doc", "start")
 
-    def _rarest_first(self, phrases: DataFrame) -> DataFrame:
-        """Each phrase's ``steps`` of term and offset, unless one of its terms never occurs."""
-        frequencies = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
+    def _leading_lists(self, phrases: DataFrame) -> DataFrame:
+        """The postings that a search may start from. Stop words only if a phrase has no other."""
+        only_stop_words = F.forall("terms", lambda term: term.isin(*self.stop_words))
+        is_avoidable = self.stop_words and phrases.where(only_stop_words).isEmpty()
+        shelves = self.postings.where("shelf = 'other'" if is_avoidable else "shelf != 'ends'")
+        return shelves.select("term", "doc", "position")
+
+    def _rarest_first(self, phrases: DataFrame, postings: DataFrame) -> DataFrame:
+        """Each phrase's ``steps`` of term and offset, unless its rarest term never occurs."""
+        frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        is_stop = F.col("term").isin(*self.stop_words).alias("is_stop")
         terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
         counted = look_up(terms, frequencies, ["term"], "left").fillna(0, ["frequency"])
-        steps = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
+        steps = F.sort_array(F.collect_list(F.struct(is_stop, "frequency", "offset", "term")))
         plans = counted.groupBy("phrase_id").agg(steps.alias("steps"))
         return plans.where("steps[0].frequency > 0")
 

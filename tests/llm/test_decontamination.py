@@ -12,7 +12,7 @@ from darkhours.llm.postings import PositionalIndex
 from darkhours.llm.support.tables import BROADCAST_SETTING
 from darkhours.sources.scratch import materialize
 from tests.llm.corpus import bag, documents, table, uses_python, with_clashes
-from tests.plans import shuffled_bytes
+from tests.plans import executed_plan, shuffled_bytes
 
 ITEM = " ".join(f"w{n}" for n in range(13))
 
@@ -37,8 +37,9 @@ def plain_overlap(text: str, items: list[str], window: int) -> tuple:
     return len(words), len(hit), sorted(sources), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("large_joins", [False, True])
-def test_overlap_equals_a_sliding_search(spark, request, large_joins):
+@pytest.mark.parametrize(("large_joins", "stop_words"), [(False, 40), (True, 3)])
+def test_overlap_equals_a_sliding_search(spark, request, monkeypatch, large_joins, stop_words):
+    monkeypatch.setattr("darkhours.llm.postings.STOP_WORDS", stop_words)
     if large_joins:
         request.getfixturevalue("no_broadcasts")
     rng = random.Random(22)
@@ -96,6 +97,24 @@ def test_common_terms_stay_put_when_phrases_are_shuffled(spark, no_broadcasts, m
     assert sum(shuffled) < 300_000
 
 
+def test_stop_words_are_read_only_to_confirm_candidates(spark, monkeypatch):
+    items = ["the a of the b the", "of the c of the", "the of d e of"]
+    texts = [*items, "the a the the b the", "of the c of", f"x {items[1]} {items[2]} the"]
+    shelves = {}
+
+    def watched(rows, label, *partition_by):
+        shelves[label] = set(re.findall(r"PartitionFilters: .*= (\w+)", executed_plan(rows)))
+        return materialize(rows, label, *partition_by)
+
+    monkeypatch.setattr("darkhours.llm.postings.STOP_WORDS", 2)
+    monkeypatch.setattr("darkhours.llm.postings.materialize", watched)
+    docs, tests = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    report = find_contamination(docs, tests, window=5)
+    rows = sorted(report.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect())
+    assert [row[1:] for row in rows] == [plain_overlap(one, items, 5) for one in texts]
+    assert shelves["phrase-plans"] == shelves["rare-postings"] == {"other"}
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(None, ITEM), (1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (4, "unnamed")]
     docs = with_clashes(documents(spark, rows), "item_id", "hits")
