@@ -1,16 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark``
-tables, and works on all that the stage before it kept. All but the last return the columns they
-were given, whatever their names. An empty table passes through every stage as an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``documents``, ``labels`` and
+``benchmark`` tables, and works on all that the stage before it kept. All but the last return the
+columns they were given, whatever their names. Every stage takes a text whole, however long it is,
+and an empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhours.llm.decontamination import drop_contaminated
-from darkhours.llm.jaccard_join import drop_near_duplicates
-from darkhours.llm.line_dedup import deduplicate_lines
+from darkhours.llm.jaccard_join import drop_near_duplicates, similar_groups
+from darkhours.llm.line_dedup import deduplicate_lines, ids_cut_from
 from darkhours.llm.packing import pack
 from darkhours.llm.quality import drop_low_quality
 from darkhours.llm.queries import (
@@ -26,7 +27,7 @@ from darkhours.llm.support.tables import workspace
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and wordless texts among them.
 
-    Each row is judged by its text alone, so repeated rows stay or go together.
+    Each row is judged by its whole text alone, however long, so repeated rows stay or go together.
     """
     return drop_low_quality(docs, quality_model(docs, sf_dir), MIN_QUALITY)
 
@@ -35,7 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the lines that repeat an earlier one, and drop the documents that this leaves blank.
 
     ``n_chars`` follows a text that changed. Texts that were null or blank before stay as they are,
-    and rows with the same id and text are left for the next stage.
+    and rows with the same id and text are left for the next stage. Lines of any length are cut.
     """
     packed = docs.select("doc_id", "text", F.struct("*").alias("others"))
     without_text = F.col("others").withField("text", F.lit(""))
@@ -52,15 +53,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by 80% of their five-word shingles.
 
-    Null ids come last, a repeated row stays once, and null or wordless texts all stay.
+    The stage before cuts a near copy's unchanged lines and leaves the edited ones, which no longer
+    resemble their source. So links count both between the texts as they are and between the
+    folder's originals from which they were cut.
+
+    Null ids come last, a repeated row stays once, and null or wordless texts all stay. Very long
+    texts are compared whole.
     """
-    return drop_near_duplicates(docs)
+    originals = read_table(spark, sf_dir, "documents")
+    uncut = similar_groups(originals).join(ids_cut_from(originals, docs), "doc_id")
+    return drop_near_duplicates(docs, known_groups=uncut)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more lies in passages of the benchmark.
 
-    Each row is judged by its text alone, and null or wordless texts stay.
+    Each row is judged by its whole text alone, however long, and null or wordless texts stay.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -68,7 +76,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: one row per piece, with its place in a sequence and its ``ids``.
 
-    Every row is packed, whatever its id, and a null or empty text is the end token alone.
+    Every row is packed, whatever its id, and a null or empty text is the end token alone. A very
+    long one fills whole sequences first.
     """
     packed = pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
