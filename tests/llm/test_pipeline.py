@@ -1,6 +1,7 @@
 """Every stage's decisions take effect. The junk and the copies are planted for the test."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -14,6 +15,8 @@ RNG = random.Random(23)
 CLEAN = {n: prose(RNG, 150) for n in range(40)}
 JUNK = {n: prose(RNG, 80).replace(" ", " | ") for n in range(40, 60)}
 FOOTER, ITEM = prose(RNG, 60), prose(RNG, 30)
+LINES = [prose(RNG, 40) for _ in range(8)]
+EDITED = [f"{line} edited" if n % 3 == 0 else line for n, line in enumerate(LINES)]
 PLANTED = {
     100: CLEAN[0],
     101: f"{CLEAN[1]} {prose(RNG, 4)}",
@@ -22,6 +25,8 @@ PLANTED = {
     104: f"{prose(RNG, 100)}\n{FOOTER}x",
     105: None,
     106: "",
+    107: "\n".join(LINES),
+    108: "\n".join(EDITED),
     None: prose(RNG, 100),
 }
 
@@ -56,10 +61,10 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     assert losses == {
         "quality": [*JUNK, 105, 106],
         "line_dedup": [100],
-        "near_duplicates": [2, 101],
+        "near_duplicates": [2, 101, 108],
         "decontamination": [102],
     }
-    texts = {**CLEAN, 103: PLANTED[103], 104: PLANTED[104].split("\n")[0], None: PLANTED[None]}
+    texts = CLEAN | {n: PLANTED[n] for n in (103, 107, None)} | {104: PLANTED[104].split("\n")[0]}
     expected = {(n, text, len(text), "mine"): 1 for n, text in texts.items()}
     assert bag(docs, "doc_id", "text", "n_chars", "n_lines") == expected
     assert bag(corpus_pipeline.pack_sequences(spark, docs, folder), "doc_id") == bag(docs, "doc_id")
@@ -67,10 +72,53 @@ def test_each_stage_removes_its_own_cases(spark, folder):
 
 def test_the_whole_run_packs_what_is_left(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
-    assert {piece.doc_id for piece in pieces} == {*CLEAN, 103, 104, None}
+    assert {piece.doc_id for piece in pieces} == {*CLEAN, 103, 104, 107, None}
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+LONG = prose(RNG, 60_000)
+
+# Ids 107 and 108 are near copies in the folder, but not with these texts.
+ODD_ROWS = [
+    (1, None),
+    (2, ""),
+    (3, LONG),
+    (4, f"{LONG}x"),
+    (5, CLEAN[5]),
+    (5, CLEAN[5]),
+    (6, CLEAN[5]),
+    (None, CLEAN[6]),
+    (107, CLEAN[7]),
+    (108, CLEAN[8]),
+]
+
+
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [
+        ("quality", [1, 2]),
+        ("line_dedup", [4, 6]),
+        ("near_duplicates", [4, 5, 6]),
+        ("decontamination", []),
+    ],
+)
+def test_a_filter_alone_on_null_empty_long_tied_and_repeated_rows(spark, folder, name, lost):
+    docs = with_clashes(corpus(spark, ODD_ROWS), "lines", "kept", "component_id")
+    kept = bag(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert not kept - bag(docs)
+    assert sorted(row[0] for row in (bag(docs) - kept).elements()) == lost
+
+
+def test_packing_alone_on_those_rows(spark, folder):
+    docs = with_clashes(corpus(spark, ODD_ROWS))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(n for n, _ in ODD_ROWS)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    lengths = {piece.doc_id: piece.length for piece in firsts}
+    assert [lengths[n] for n in (1, 2, 3)] == [1, 1, 4096]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, folder, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, []), folder).collect() == []

@@ -1,9 +1,11 @@
 """Secret spans against Python's regular expressions. All credentials are made up for the test."""
 
+import math
 import random
 import re
 from collections import Counter
 from itertools import pairwise
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +29,25 @@ def known_shapes(text: str) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_p_value(token: str) -> float:
+    classes = next(one for one in ENCODINGS.values() if set(token) <= set("".join(one)))
+    alphabet, pairs = "".join(classes), len(token) - 1
+
+    def unevenness(cells) -> float:
+        expected = [len(token) * len(cell) / len(alphabet) for cell in cells]
+        observed = [sum(symbol in cell for symbol in token) for cell in cells]
+        statistic = sum((seen - due) ** 2 / due for seen, due in zip(observed, expected))
+        variance = 2 / (9 * (len(cells) - 1))
+        return max((math.cbrt(statistic / (len(cells) - 1)) - 1 + variance) / variance**0.5, 0)
+
+    centred = [alphabet.index(symbol) - (len(alphabet) - 1) / 2 for symbol in token]
+    products = [a * b for a, b in pairwise(centred)]
+    runs = (2 * sum(product < 0 for product in products) - pairs) / pairs**0.5
+    serial = sum(products) * 12 / (len(alphabet) ** 2 - 1) / pairs**0.5
+    distance = math.hypot(unevenness(alphabet), unevenness(classes), runs, serial)
+    return NormalDist(math.sqrt(0.75 * len(token) + 2)).cdf(distance)
+
+
 def scan(spark, texts) -> list[list]:
     scanned = scan_secrets(documents(spark, enumerate(texts))).select("doc_id", "secrets")
     return [row.secrets for row in sorted(scanned.collect())]
@@ -60,6 +81,27 @@ def test_generated_keys_are_found_in_every_encoding(spark):
     assert min(inferred[name] for name in ENCODINGS) >= 24
 
 
+def test_added_spans_and_their_p_values_equal_a_plain_battery(spark):
+    rng = random.Random(27)
+
+    def token() -> str:
+        alphabet = "".join(rng.choice(list(ENCODINGS.values())))
+        symbols = rng.choices(alphabet, k=rng.randint(16, 40))
+        return "".join(["2", alphabet[12], "3", alphabet[13], *rng.choice([list, sorted])(symbols)])
+
+    texts = [[token() for _ in range(rng.randint(1, 6))] for _ in range(150)]
+    kept = 0
+    for tokens, spans in zip(texts, scan(spark, map(" ".join, texts)), strict=True):
+        ranked = sorted(map(plain_p_value, tokens))
+        passing = [p for place, p in enumerate(ranked, 1) if p <= 0.05 * place / len(ranked)]
+        expected = {one: p for one in tokens if (p := plain_p_value(one)) <= max([0, *passing])}
+        added = (span for span in spans if span.kind == "random")
+        found = {" ".join(tokens)[span.start : span.end]: span.p_value for span in added}
+        assert found == pytest.approx(expected, abs=0.0002)
+        kept += len(found)
+    assert 0.3 < kept / sum(map(len, texts)) < 0.7
+
+
 def test_structured_tokens_are_left_alone(spark):
     texts = [
         "AbstractSingletonProxyFactoryBean",
