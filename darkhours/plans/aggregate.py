@@ -38,7 +38,9 @@ def refresh_indicators(store: Store, rules: Rules = DEFAULT_RULES) -> Calendar:
 def _rebuild(store: Store, earlier_sums: DataFrame, rules: Rules) -> Calendar:
     versions = {int(period): version for (period,), version in store.facts.partitions().items()}
     valid = earlier_sums.where(F.col("facts_version") == by_period(versions))
-    stale = versions.keys() - {period for (period,) in valid.select("period").distinct().collect()}
+    # The sums are always written for all periods, so every version up to their newest is in them.
+    (summed,) = valid.select("facts_version").orderBy(F.desc("facts_version")).first() or (0,)
+    stale = [period for period, version in versions.items() if version > summed]
     fresh = rollup(store.facts.read({(period,) for period in stale}), rules)
     store.rollup.write(valid.unionByName(fresh.withColumn("facts_version", by_period(versions))))
 

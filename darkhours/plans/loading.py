@@ -204,12 +204,12 @@ def _account_for(changes: DataFrame) -> tuple[Counter[str], Counter[int]]:
 
 def upsert_units(store: Store, names: DataFrame) -> None:
     """Store the owner and name of each unit in a release's namings."""
-    _upsert(store.units, dimensions.units(names), ["unit_id"])
+    store.units.write(dimensions.units(_after_stored(store.units, names)))
 
 
 def upsert_utilities(store: Store, names: DataFrame) -> None:
     """Store the code and name of each utility in a release's namings."""
-    _upsert(store.utilities, dimensions.utilities(names), ["utility_id"])
+    store.utilities.write(dimensions.utilities(_after_stored(store.utilities, names)))
 
 
 def upsert_customers(store: Store, counts: DataFrame) -> None:
@@ -242,5 +242,11 @@ def register_reconfigurations(store: Store, release_name: str, rules: Rules = DE
     return count
 
 
+def _after_stored(table: VersionedTable, names: DataFrame) -> DataFrame:
+    """Namings, with a table's rows as an earlier load, so that one shuffle settles and merges."""
+    earlier = table.read().selectExpr("*", "-1 AS load_order")
+    return earlier.unionByName(names.select(*earlier.columns))
+
+
 def _upsert(table: VersionedTable, incoming: DataFrame, key: list[str]) -> None:
     table.write(merge.upsert(table.read(), incoming, key))
