@@ -16,7 +16,12 @@ def namings(loads: DataFrame) -> DataFrame:
     :func:`units` and :func:`utilities` need.
     """
     given = loads.selectExpr("unit_id", "utility_id", "load_order", "release_name", *_NAMES)
-    return given.distinct().withColumns({name: trim_spaces(name) for name in _NAMES})
+    return with_trimmed_names(given.distinct())
+
+
+def with_trimmed_names(loads: DataFrame) -> DataFrame:
+    """Stands in for :func:`namings`, without its shuffle, where the rows are few already."""
+    return loads.withColumns({name: trim_spaces(name) for name in _NAMES})
 
 
 def _greatest_of_last_load(column: str) -> Column:

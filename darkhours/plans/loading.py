@@ -109,7 +109,7 @@ def _load_dimensions(
     store: Store, release: Release, digest: DataFrame, state_prefixes: DataFrame, rules: Rules
 ) -> int:
     """Update every dimension of a validated release, and count the new reconfigurations."""
-    load = merge.in_load_order([(release.name, digest)])
+    load = dimensions.with_trimmed_names(merge.in_load_order([(release.name, digest)]))
 
     def update_counts() -> int:
         upsert_customers(store, customers.monthly_customers(load, rules, outages="kept"))
@@ -123,8 +123,8 @@ def _load_dimensions(
     registered, *_ = together(
         store.spark,
         update_counts,
-        lambda: upsert_units(store, dimensions.namings(load)),
-        lambda: upsert_utilities(store, dimensions.namings(load)),
+        lambda: upsert_units(store, load),
+        lambda: upsert_utilities(store, load),
         update_places,
     )
     return registered
