@@ -1,9 +1,9 @@
 """Dealing rows into files that hold ranges of units, so that a drill-down can skip most files."""
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ _MAX_FILE_ROWS = 4_000_000
 _SAMPLES_PER_FILE = 100
 _MAX_SAMPLES = 1_000_000
 _SPREAD = 2**30
+_CUTS = "cuts array<struct<period: int, unit_id: bigint, spread: int>>"
 
 
 def file_rows(spark: SparkSession, rows: int) -> int:
@@ -53,11 +54,9 @@ def deal_into_files(
         step = max(per_file / _SAMPLES_PER_FILE, sum(period_rows.values()) / _MAX_SAMPLES)
         weights = _sample(counted if unit_sizes is None else unit_sizes(), step)
         cuts = [cut for month in files for cut in _cuts(month, weights[month], files[month])]
-        schema = "array<struct<period: int, unit_id: bigint, spread: int>>"
+        listed = rows.sparkSession.createDataFrame(pyarrow.table({"cuts": [cuts]}), _CUTS).scalar()
         place = F.struct("period", "unit_id", F.pmod(F.hash(*key), _SPREAD).alias("spread"))
-        numbered = with_count_below(
-            rows, "_file", F.from_json(F.lit(json.dumps(cuts)), schema), place, len(cuts)
-        )
+        numbered = with_count_below(rows, "_file", listed, place, len(cuts))
     dealt = numbered.repartitionById(max(sum(files.values()), 1), "_file").drop("_file")
     return dealt.sortWithinPartitions("period", "unit_id")
 
