@@ -13,36 +13,42 @@ CHANGES = ("inserted", "corrected", "restored", "withdrawn")
 
 _VALUES = [column for column in column_names(FACTS) if column not in FACT_KEY]
 
+# A faulty publication has nulls in its keys, and those match each other only inside a struct. The
+# start is never null, and beside the struct it lets Spark sort on a prefix.
+_KEY = ("started_at", f"struct({', '.join(FACT_KEY)}) AS key")
+_ON_KEY = ["started_at", "key"]
+
 
 def revisions(current: DataFrame, withdrawn: DataFrame, published: DataFrame) -> DataFrame:
-    """One row per fact key on which a publication differs from the ``current`` versions.
+    """One row per fact ``key`` on which a publication differs from the ``current`` versions.
 
     It has the ``change``, the version ``before`` and the values ``after``. ``withdrawn`` holds the
     keys that any earlier publication took back. Keys are unique, so neither join has hot ones.
     """
     values = ", ".join(_VALUES)
-    before = current.selectExpr(*FACT_KEY, f"struct({values}, valid_from, opened_by) AS before")
-    after = published.selectExpr(*FACT_KEY, f"struct({values}) AS after")
+    before = current.selectExpr(*_KEY, f"struct({values}, valid_from, opened_by) AS before")
+    after = published.selectExpr(*_KEY, f"struct({values}) AS after")
     is_same = " AND ".join(f"before.{column} <=> after.{column}" for column in CORRECTABLE_COLUMNS)
-    known = withdrawn.selectExpr(*FACT_KEY, "true AS was_withdrawn").distinct()
+    known = withdrawn.selectExpr(*_KEY, "true AS was_withdrawn").distinct()
     change = """
         CASE WHEN after IS NULL THEN 'withdrawn'
              WHEN before IS NOT NULL THEN 'corrected'
              WHEN was_withdrawn THEN 'restored'
              ELSE 'inserted' END AS change"""
-    differing = before.join(after, FACT_KEY, "full").where(f"NOT ({is_same})")
-    return differing.join(known, FACT_KEY, "left").selectExpr(*FACT_KEY, change, "before", "after")
+    differing = before.join(after, _ON_KEY, "full").where(f"NOT ({is_same})")
+    return differing.join(known, _ON_KEY, "left").selectExpr(*_ON_KEY, change, "before", "after")
 
 
 def apply_revisions(current: DataFrame, changes: DataFrame, publication: int) -> DataFrame:
     """The versions that some :func:`revisions` leave current, open or close."""
     opened = changes.where("after IS NOT NULL").selectExpr(
-        *FACT_KEY, "after.*", f"{publication} AS valid_from", "change AS opened_by"
+        "key.*", "after.*", f"{publication} AS valid_from", "change AS opened_by"
     )
     closed = changes.where("before IS NOT NULL").selectExpr(
-        *FACT_KEY, "before.*", f"{publication} AS valid_to", "change AS closed_by"
+        "key.*", "before.*", f"{publication} AS valid_to", "change AS closed_by"
     )
-    untouched = current.join(changes.where("before IS NOT NULL"), FACT_KEY, "left_anti")
+    replaced = changes.where("before IS NOT NULL")
+    untouched = current.selectExpr("*", *_KEY).join(replaced, _ON_KEY, "left_anti").drop("key")
     return untouched.unionByName(closed).unionByName(opened, allowMissingColumns=True)
 
 

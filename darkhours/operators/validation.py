@@ -78,6 +78,16 @@ def require_loadable(release: Release, state_prefixes: DataFrame) -> Inspection:
     return Inspection(totals["size"], Span({(r.start_month, r.period): r.size for r in dated}))
 
 
+def require_sound_columns(release: Release) -> None:
+    """The part of :func:`require_loadable` that concerns columns. Only retyped ones are scanned."""
+    release.require_uniform_files()
+    published, layout = release.as_published, release.layout
+    counts = [F.count_if(test).alias(name) for name, test in layout.misfits(published).items()]
+    lost = published.agg(*counts).first().asDict() if counts else {}
+    if damage := layout.damage(published, lost):
+        raise RejectedRelease(release.name, {}, damage)
+
+
 def _breaches() -> dict[str, Column]:
     dated = is_dated()
     return {

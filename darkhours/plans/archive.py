@@ -11,6 +11,7 @@ from darkhours.errors import NotFound
 from darkhours.functions.periods import period_of
 from darkhours.operators.cleaning import clean
 from darkhours.operators.revisions import CHANGES, apply_revisions, revisions, valid_at
+from darkhours.operators.validation import require_sound_columns
 from darkhours.schemas import FACTS
 from darkhours.sources.folders import Folder
 from darkhours.sources.frames import literal_frame
@@ -69,11 +70,15 @@ class Archive:
 
     @scratch_scope()
     def record(self, release: Release) -> int:
-        """Add a release as the next publication, cleaned but not validated, and return its number.
+        """Add a release's cleaned rows as the next publication, and return its number.
+
+        It need not keep the rules of a load, since the archive shows what was published. But it is
+        rejected if a column is damaged, which would pass for the withdrawal of all its facts.
 
         If it has the name and the facts of the latest publication, it is that one, and nothing
         changes. A load that breaks off shows nothing, so it can always be run again.
         """
+        require_sound_columns(release)
         latest, stored = self.latest, self._versions.read()
         current = stored.where(f"closed_in = {_CURRENT}").drop("closed_in")
         withdrawn = stored.where(f"closed_in != {_CURRENT} AND closed_by = 'withdrawn'")

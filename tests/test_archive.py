@@ -1,17 +1,19 @@
 """The archive of publications, on every course that a fact can take over four of them."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import groupby, product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from darkhours import Archive
-from darkhours.errors import NotFound
+from darkhours.errors import NotFound, RejectedRelease
 from darkhours.operators.cleaning import FACT_COLUMNS, clean
 from darkhours.sources.layouts import LEGACY, NEW
 from darkhours.sources.tables import Drafts
-from tests.builders import outage, tuples
+from tests.builders import column_of, outage, tuples
 
 ABSENT = "absent"
 
@@ -82,6 +84,19 @@ def test_a_load_that_breaks_off_shows_nothing(archive, make_release, monkeypatch
     assert tuples(archive.versions(), "valid_from", "affected") == [(1, 10), (2, 7)]
 
 
+def test_broken_rules_are_archived_and_damaged_columns_are_not(archive, make_release):
+    release = make_release(NEW, [outage(), outage(utility_id=2), outage("B", unit_id=None)])
+    for field, damage in {"started_at": "date({})", "affected": "{} + 0.5"}.items():
+        column = column_of(NEW, field)
+        damaged = release.raw.withColumn(column, F.expr(damage.format(column)))
+        with pytest.raises(RejectedRelease, match=column):
+            archive.record(replace(release, raw=damaged))
+    assert [archive.record(release), archive.record(release)] == [1, 1]
+    archive.record(make_release(NEW, [outage("B", unit_id=None, affected=7)]))
+    assert tuples(archive.facts(), "unit_id", "affected") == [(None, 7)]
+    assert archive.facts(1).count() == 3
+
+
 def test_the_command_line_archives_and_recalls(archive, make_release, run_command):
     with pytest.raises(NotFound):
         archive.facts()
