@@ -141,18 +141,19 @@ def fit_quality_model(
         chosen = F.broadcast(materialize(chosen, "quality-examples"))
         examples = docs.select("doc_id", "text").join(chosen, "doc_id")
         examples = first_row(examples, ["doc_id"], ["text"])
-        table = examples.select("doc_id", "label", terms).toArrow().sort_by("doc_id")
+        table = examples.select("doc_id", "label", terms).toArrow()
 
-    shares = table["terms"].combine_chunks().flatten().to_numpy()
-    shares = shares.reshape(-1, sum(_term_counts(word_buckets)))
-    has_words = shares.any(axis=1)
-    shares = shares[has_words]
+    # The rows stay views of the table until those that are needed are copied, once.
+    rows = table["terms"].to_numpy()
+    used = [at for at in np.argsort(table["doc_id"].to_numpy()) if rows[at].any()]
+    shares = np.array([rows[at] for at in used]).reshape(-1, sum(_term_counts(word_buckets)))
     rarity = 1 + np.log((1 + len(shares)) / (1 + np.count_nonzero(shares, axis=0)))
-    weighted = _unit_rows(shares * rarity)
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
-    axes = axes[:, -max(min(dimensions, len(shares)), 1) :]
-    votes = table["label"].to_numpy()[has_words]
-    projection, vectors = rarity[:, None] * axes, _unit_rows(weighted @ axes)
+    blocks = np.array_split(shares, len(shares) // _TEXTS_AT_ONCE + 1)
+    weighted = (_unit_rows(block * rarity) for block in blocks)
+    _, axes = np.linalg.eigh(sum(block.T @ block for block in weighted))
+    projection = rarity[:, None] * axes[:, -max(min(dimensions, len(shares)), 1) :]
+    vectors = np.vstack([_unit_rows(block @ projection) for block in blocks])
+    votes = table["label"].to_numpy()[used]
     return QualityModel(projection, vectors, votes, neighbours, sharpness, word_buckets)
 
 
