@@ -19,11 +19,11 @@ def with_count_below(
 
     It is a binary search with a projection for each step, which keeps it in generated code.
     """
-    count, rows = F.col(name), rows.withColumn(name, F.lit(0))
+    count, rows = F.col(name), rows.withColumns({name: F.lit(0), "_sought": value})
     for power in reversed(range(max_size.bit_length())):
-        is_below = F.get(ascending, count + (2**power - 1)) < value
+        is_below = F.get(ascending, count + (2**power - 1)) < F.col("_sought")
         rows = rows.withColumn(name, F.when(is_below, count + 2**power).otherwise(count))
-    return rows
+    return rows.drop("_sought")
 
 
 def ordered_list(entry: Column, by: str) -> Column:
