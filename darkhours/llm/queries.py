@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from darkhours.llm.decontamination import find_contamination
 from darkhours.llm.fill_in_middle import fill_in_middle, restore
+from darkhours.llm.grid import exact_deviation, on_grid
 from darkhours.llm.jaccard_join import similar_groups
 from darkhours.llm.language import fit_language_model, identify_languages
 from darkhours.llm.line_dedup import deduplicate_lines
@@ -25,7 +26,7 @@ from darkhours.llm.secret_scan import SHAPES, scan_secrets
 from darkhours.llm.suffix_tree import fit_suffix_tree, score_texts
 from darkhours.llm.tokens import tokenize
 from darkhours.llm.toxicity import INSULTS, Lexicon, learn_weights, score_toxicity
-from darkhours.llm.whitening import Whitening, fit_whitening, whiten
+from darkhours.llm.whitening import fit_whitening, whiten
 from darkhours.sources.scratch import materialize, scratch_scope
 
 NEAR_DUPLICATES = Similarity(width=4, threshold=0.85)
@@ -166,12 +167,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     Vectors that cannot be whitened, or lie beyond a grid of 64-bit numbers, are left out.
     """
     vectors = read_table(spark, data_dir, "embeddings")
-    points = vectors.select("vec_id", F.transform("embedding", _on_grid).alias("point"))
+    points = vectors.select("vec_id", on_grid("embedding", GRID_STEPS, GRID_OFFSET).alias("point"))
     with scratch_scope():
-        whole = points.select("point").where(F.forall("point", lambda x: x.isNotNull()))
-        distinct = materialize(whole.distinct(), "grid-points")
+        distinct = materialize(points.select("point").distinct(), "grid-points")
         model = fit_whitening(distinct, WHITENED_COMPONENTS, "point")
-        deviation = _exact_deviation(distinct, model)
+        deviation = exact_deviation(distinct, "point", model.n, model.dimensions)
     rows = whiten(points.withColumn("deviation", deviation), model, "point")
     rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return rows.select(
@@ -216,28 +216,6 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
-def _on_grid(entry: Column) -> Column:
-    steps = entry.cast("double") * GRID_STEPS
-    return F.when(F.abs(steps) < 2.0**61, F.floor(steps) + GRID_OFFSET)
-
-
-def _exact_deviation(distinct: DataFrame, model: Whitening) -> Column:
-    """A point's squared distance from the mean, times ``n`` squared; null beyond 64 bits."""
-    entries = distinct.where(F.size("point") == model.dimensions).select(F.posexplode("point"))
-    sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)"))).collect()
-    means = [divmod(int(total), model.n) for _, total in sorted(sums)]
-    wholes, rests = (F.lit([mean[part] for mean in means]).cast("array<bigint>") for part in (0, 1))
-
-    def scaled(entry: Column, at: Column) -> Column:
-        steps = F.try_multiply(F.lit(model.n), entry - F.get(wholes, at))
-        return F.try_subtract(steps, F.get(rests, at))
-
-    def add_square(total: Column, term: Column) -> Column:
-        return F.try_add(total, F.try_multiply(term, term))
-
-    return F.aggregate(F.transform("point", scaled), F.expr("0L"), add_square)
-
-
 def _verdict(fold: Fold, score: Column, threshold: float) -> list[Column]:
     predicted = (score >= threshold).cast("int").alias("predicted")
     return [fold.held_out(), score.alias("score"), predicted]

@@ -10,13 +10,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.errors import InvalidRequest
 from darkhours.llm.subspace_iteration import leading_eigenpairs
 from darkhours.llm.support.batches import byte_buffer, from_byte_buffer
 from darkhours.llm.support.tables import workspace
+from darkhours.llm.support.vectors import Vectors
 from darkhours.sources.scratch import materialize
 
 # A variance below this share of the largest cannot be told from rounding errors.
@@ -64,13 +65,11 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
-    def transform(self, vectors: pa.Array) -> pa.Array:
-        """The whitened coordinates of a batch of lists; null stays null."""
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        rows = vectors.flatten().to_numpy().reshape(present.sum(), self.dimensions)
-        whitened = self.centre.subtract_from(rows) @ (self.components / np.sqrt(self.variances))
-        bounds = np.cumulative_sum(present * len(self.variances), include_initial=True)
-        return pa.ListArray.from_arrays(bounds, whitened.ravel(), mask=pa.array(~present))
+    def transform(self, batch: pa.Array) -> pa.Array:
+        """The whitened coordinates of a batch of lists; null for those that are not usable."""
+        vectors = Vectors.of(batch, _LARGEST_ENTRY, self.dimensions)
+        centred = self.centre.subtract_from(vectors.matrix(self.dimensions))
+        return vectors.lists(centred @ (self.components / np.sqrt(self.variances)))
 
 
 def fit_whitening(vectors: DataFrame, components: int = 16, column: str = "embedding") -> Whitening:
@@ -84,9 +83,9 @@ def fit_whitening(vectors: DataFrame, components: int = 16, column: str = "embed
     """
     if components < 1:
         raise InvalidRequest("components must be positive")
-    given = vectors.select(_finite(column).alias("vector")).where("size(vector) > 0")
+    given = vectors.select(F.col(column).cast("array<double>").alias("vector"))
     with workspace(vectors.sparkSession):
-        packed = materialize(given.select(_pack("vector").alias("vector")), "packed-vectors")
+        packed = materialize(given.mapInArrow(_pack, "vector binary"), "packed-vectors")
         lengths = packed.groupBy(F.octet_length("vector").alias("size"))
         kinds = lengths.agg(F.count("*").alias("n"), F.min("vector").alias("origin"))
         size, n, origin = kinds.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, b"")
@@ -104,13 +103,12 @@ def whiten(vectors: DataFrame, model: Whitening, column: str = "embedding") -> D
     stays, whatever its id, so an empty table stays empty. Nothing is shuffled, and a column named
     ``whitened`` is replaced.
     """
-    usable = F.when(F.size(column) == model.dimensions, _finite(column))
 
     @F.arrow_udf("array<double>")
     def transform(batch: pa.Array) -> pa.Array:
         return model.transform(batch)
 
-    return vectors.withColumn("whitened", transform(usable))
+    return vectors.withColumn("whitened", transform(F.col(column).cast("array<double>")))
 
 
 def _fit(average: Callable, n: int, origin: np.ndarray, count: int) -> Whitening:
@@ -155,21 +153,12 @@ def _average(packed: DataFrame, n: int, summand: Callable[[np.ndarray], np.ndarr
     return sums.toArrow().sort_by("cell").column(1).to_numpy() / n
 
 
-def _finite(column: str) -> Column:
-    """The vector as doubles, or null. Spark orders NaN above every number."""
-    vector = F.col(column).cast("array<double>")
-    return F.when(F.forall(vector, lambda entry: F.abs(entry) < _LARGEST_ENTRY), vector)
-
-
-def _pack(column: str) -> Column:
-    """Each vector as one binary value, which a pass can read without touching its entries."""
-
-    @F.arrow_udf("binary")
-    def pack(vectors: pa.Array) -> pa.Array:
-        offsets = vectors.offsets.to_numpy().astype(np.int64)
-        return from_byte_buffer(vectors.flatten().to_numpy(), 8 * (offsets - offsets[0]))
-
-    return pack(column)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each usable vector as one binary value, which a pass reads without touching its entries."""
+    for batch in batches:
+        entries, sizes = Vectors.of(batch["vector"], _LARGEST_ENTRY)
+        bounds = 8 * np.cumulative_sum(sizes[sizes > 0], include_initial=True)
+        yield pa.record_batch([from_byte_buffer(entries, bounds)], ["vector"])
 
 
 def _unpack(vectors: pa.Array) -> np.ndarray:

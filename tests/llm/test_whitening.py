@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from darkhours.llm import queries
+from darkhours.llm.grid import exact_deviation
 from darkhours.llm.subspace_iteration import leading_eigenpairs
 from darkhours.llm.whitening import fit_whitening, whiten
 from tests.llm.corpus import table, with_clashes
@@ -75,6 +76,15 @@ def test_the_job_matches_a_dense_decomposition_on_odd_rows(spark, tmp_path):
         assert row.identity_error < 1e-12
 
 
+def test_a_deviation_is_exact_up_to_64_bits_and_null_beyond(spark):
+    largest = math.isqrt(2**63 - 1)
+    rows = [(n, [x]) for n, x in enumerate([0, largest, largest + 1, 2**32, -(2**61)])]
+    points = table(spark, rows, "vec_id bigint, point array<bigint>")
+    deviation = exact_deviation(points.where("vec_id = 0"), "point", n=1, dimensions=1)
+    found = [value for _, value in sorted(points.select("vec_id", deviation).collect())]
+    assert found == [0, largest**2, None, None, None]
+
+
 def test_directions_without_variance_give_no_component(spark):
     line = [(n, [1e9 + n, 1e9 - n, 5.0]) for n in (0, 1, 1, 2)]
     vectors = with_clashes(table(spark, [*line, (7, None), (8, [1.0])], SCHEMA), "whitened")
