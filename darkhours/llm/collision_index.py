@@ -3,15 +3,25 @@
 The method is the query-aware hashing of Huang et al. (VLDB 2015). A vector at distance ``r`` lies
 within ``WINDOW * r`` of the query on a known share of random projections. Widening the windows
 stands in for hashing again with wider buckets.
+
+In many dimensions a window covers most of its array, so walking it would cost more than brute
+force. Each array is therefore cut into strips, with the set of all rows before each strip as bits.
+A window, rounded outward to whole strips, is the difference of two such sets.
 """
 
 import math
-from statistics import NormalDist
 
 import numpy as np
 
+from darkhours.llm.bit_counts import Planes, at_least, count_members, leaders, members
+
 WINDOW = 1.4
-GROWTH = 2.0
+GROWTH = 4.0
+STRIPS = 64
+
+# While windows grow, so many vectors per wanted neighbour are verified in each round.
+_LEADERS = 3
+_TRIAL_DIRECTIONS = 4096
 
 
 def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -27,71 +37,103 @@ class CollisionIndex:
     """
 
     def __init__(self, vectors: np.ndarray, projections: int, recall: float, seed: int):
-        self._vectors = vectors
-        self._axes = np.random.default_rng(seed).standard_normal((projections, vectors.shape[1]))
+        self._vectors, size = vectors, len(vectors)
+        self._axes, self._threshold = _hash_family(vectors.shape[1], projections, recall, seed)
         projected = self._axes @ vectors.T
-        self._rows = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, self._rows, axis=1)
-
-        chance = 2 * NormalDist().cdf(WINDOW) - 1
-        spread = math.sqrt(projections * chance * (1 - chance))
-        least = projections * chance - NormalDist().inv_cdf(recall) * spread
-        self._threshold = min(max(round(least), 1), projections)
+        order = np.argsort(projected, axis=1)
+        bounds = np.linspace(0, size, min(STRIPS, size) + 1).round().astype(int)
+        self._firsts = np.take_along_axis(projected, order[:, bounds[:-1]], axis=1)
+        self._lasts = np.take_along_axis(projected, order[:, bounds[1:] - 1], axis=1)
+        self._before = _rows_before(order, bounds)
 
     def search(
         self, queries: np.ndarray, k: int, limits: np.ndarray | float = np.inf
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, the rows that were verified and their distances.
 
-        A query's radius grows until ``k`` verified vectors lie within it, or all are verified, or
-        it reaches the query's limit: a distance beyond which no vector is of interest.
+        A query's windows grow until the vectors that collide most show how far away its ``k``-th
+        neighbour can be. They are then set to that distance, and every vector that reaches the
+        threshold is verified. A limit, beyond which no vector is of interest, spares the growing.
         """
-        centres = queries @ self._axes.T
-        lows = highs = self._places(centres, "left")
+        centres, verified = queries @ self._axes.T, _Verified(self._vectors, queries)
         # Even a copy of the query projects a rounding error away from it.
         least = np.maximum(1e-9 * np.abs(centres).max(axis=1), np.finfo(float).tiny)
-        limits = np.maximum(limits, least)
-        radii = self._first_radii(centres, lows).clip(least, limits)
-        collisions = np.zeros((len(queries), len(self._vectors)), np.int32)
-        verified = np.full(collisions.shape, np.nan)
-        searching = set(range(len(queries)))
-        while searching:
-            inner_lows, inner_highs = lows, highs
-            lows = self._places(centres - WINDOW * radii[:, None], "left")
-            highs = self._places(centres + WINDOW * radii[:, None], "right")
-            for q in sorted(searching):
-                collisions[q] += self._count(lows[q], inner_lows[q], inner_highs[q], highs[q])
-                frequent = (collisions[q] >= self._threshold) | ~np.isfinite(radii[q])
-                fresh = np.flatnonzero(frequent & np.isnan(verified[q]))
-                verified[q, fresh] = distances(self._vectors[fresh], queries[q])
-                known = verified[q, frequent]
-                kth = np.partition(known, k - 1)[k - 1] if len(known) >= k else np.inf
-                reach = min(kth, limits[q])
-                if reach <= radii[q] or frequent.all():
-                    searching.remove(q)
-                else:
-                    radii[q] = min(GROWTH * radii[q], reach)
-        rows = [np.flatnonzero(~np.isnan(own)) for own in verified]
-        return [(found, own[found]) for found, own in zip(rows, verified, strict=True)]
-
-    def _places(self, values: np.ndarray, side: str) -> np.ndarray:
-        """Where each query's value on each projection falls in that projection's array."""
-        pairs = zip(self._sorted, values.T, strict=True)
-        return np.stack([array.searchsorted(column, side) for array, column in pairs], axis=1)
-
-    def _first_radii(self, centres: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Radii whose windows hold a few hundredths of the vectors, whatever the data's scale."""
-        size = len(self._vectors)
-        step = max(size // 64, 1)
-        nearby = np.where(places + step < size, places + step, (places - step).clip(0, size - 1))
-        gaps = np.abs(np.take_along_axis(self._sorted, nearby.T, axis=1).T - centres)
-        extent = np.median(self._sorted[:, -1] - self._sorted[:, 0])
+        reach, radii = np.maximum(limits, least), np.maximum(self._first_radii(centres), least)
+        growing = np.flatnonzero(np.isinf(reach) & (len(self._vectors) > k))
+        while len(growing):
+            counts = self._collisions(centres[growing], radii[growing])
+            verified.add(growing, leaders(counts, _LEADERS * k))
+            reach[growing] = np.maximum([verified.kth(q, k) for q in growing], least[growing])
+            growing = growing[radii[growing] < reach[growing] / 2]
+            radii[growing] = np.minimum(GROWTH * radii[growing], reach[growing])
+        frequent = at_least(self._collisions(centres, reach), self._threshold)
+        verified.add(np.arange(len(queries)), frequent)
+        return list(zip(verified.rows, verified.scores, strict=True))
+
+    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> Planes:
+        """For each query, in how many of its windows each vector lies."""
+        lows = _places(self._lasts, centres - WINDOW * radii[:, None], "left")
+        highs = _places(self._firsts, centres + WINDOW * radii[:, None], "right")
+        endless = ~np.isfinite(radii)
+        lows[:, endless], highs[:, endless] = 0, self._firsts.shape[1]
+        windows = zip(self._before, lows, highs, strict=True)
+        return count_members(sets.take(high, 0) ^ sets.take(low, 0) for sets, low, high in windows)
+
+    def _first_radii(self, centres: np.ndarray) -> np.ndarray:
+        """Radii whose windows hold about a sixteenth of the vectors, whatever the data's scale."""
+        strips, step = self._firsts.shape[1], STRIPS // 32
+        places = _places(self._firsts, centres, "left")
+        nearby = np.where(places + step < strips, places + step, places - step).clip(0, strips - 1)
+        gaps = np.abs(np.take_along_axis(self._firsts, nearby, axis=1).T - centres)
+        extent = np.median(self._lasts[:, -1] - self._firsts[:, 0])
         return np.maximum(np.median(gaps, axis=1) / WINDOW, extent * 1e-6)
 
-    def _count(self, *edges: np.ndarray) -> np.ndarray:
-        """Collisions in the two strips by which each window has just grown."""
-        strips = []
-        windows = zip(self._rows, *(edge.tolist() for edge in edges), strict=True)
-        for rows, low, inner_low, inner_high, high in windows:
-            strips += (rows[low:inner_low], rows[inner_high:high])
-        return np.bincount(np.concatenate(strips), minlength=len(self._vectors))
+
+class _Verified:
+    """For each query, the ``rows`` whose exact distances, the ``scores``, have been computed."""
+
+    def __init__(self, vectors: np.ndarray, queries: np.ndarray):
+        self._vectors, self._queries = vectors, queries
+        self._seen = np.zeros((len(queries), math.ceil(len(vectors) / 64)), np.uint64)
+        self.rows, self.scores = [np.empty(0, np.intp)] * len(queries), [np.empty(0)] * len(queries)
+
+    def add(self, queries: np.ndarray, sets: np.ndarray) -> None:
+        for q, fresh in zip(queries, map(members, sets & ~self._seen[queries]), strict=True):
+            scores = distances(self._vectors.take(fresh, 0), self._queries[q])
+            self.rows[q] = np.concatenate([self.rows[q], fresh])
+            self.scores[q] = np.concatenate([self.scores[q], scores])
+        self._seen[queries] |= sets
+
+    def kth(self, q: int, k: int) -> float:
+        return np.partition(self.scores[q], k - 1)[k - 1] if len(self.scores[q]) >= k else np.inf
+
+
+def _hash_family(size: int, projections: int, recall: float, seed: int) -> tuple[np.ndarray, int]:
+    """Random axes, and the collisions that a share ``recall`` of all directions reach on them.
+
+    The axes come in orthogonal sets. What a distance loses on one axis it gains on another, so
+    its collisions vary less than on independent axes, and fewer strays reach the threshold.
+    """
+    rng, width = np.random.default_rng(seed), min(size, projections)
+    bases = np.linalg.qr(rng.standard_normal((math.ceil(projections / width), size, width))).Q
+    axes = math.sqrt(size) * np.hstack(bases).T[:projections]
+    trials = rng.standard_normal((_TRIAL_DIRECTIONS, size))
+    inside = np.abs(trials @ axes.T) <= WINDOW * np.linalg.norm(trials, axis=1, keepdims=True)
+    return axes, max(int(np.quantile(inside.sum(axis=1), 1 - recall, method="lower")), 1)
+
+
+def _rows_before(order: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each sorted array and each of the ``bounds`` in it, the set of rows before that."""
+    projections, size = order.shape
+    sets = np.zeros((projections, len(bounds), math.ceil(size / 64)), np.uint64)
+    strip_starts = np.repeat(np.arange(1, len(bounds)) * sets.shape[2], np.diff(bounds))
+    for own, rows in zip(sets, order, strict=True):
+        bits = np.uint64(1) << (rows & 63).astype(np.uint64)
+        np.add.at(own.reshape(-1), strip_starts + (rows >> 6), bits)
+    return np.cumsum(sets, axis=1, out=sets)
+
+
+def _places(arrays: np.ndarray, values: np.ndarray, side: str) -> np.ndarray:
+    """For each projection, where each query's value on it falls in that projection's array."""
+    pairs = zip(arrays, values.T, strict=True)
+    return np.stack([array.searchsorted(column, side) for array, column in pairs])

@@ -27,14 +27,14 @@ BLOCK_BYTES = 64 << 20
 # the vectors and their distances from it.
 Searcher = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 128
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    projections: int = 96,
+    projections: int = 192,
     recall: float = 0.95,
     shard_rows: int = SHARD_ROWS,
     block_bytes: int = BLOCK_BYTES,

@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from darkhours.llm.collision_index import CollisionIndex
+from darkhours.llm.bit_counts import at_least, count_members, leaders, members
+from darkhours.llm.collision_index import CollisionIndex, distances
 from darkhours.llm.neighbours import exact_neighbours, measure_recall, nearest_neighbours
 from tests.llm.corpus import table, with_clashes
 
@@ -39,6 +40,28 @@ def test_few_vectors_are_verified_at_any_scale(scale):
     assert all(10 <= len(rows) <= 80 for rows, _ in results)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 8, 96, 255])
+def test_bit_sliced_counts_equal_plain_sums(size):
+    inside = np.random.default_rng(size).random((size, 4, 192)) < np.linspace(0, 1, 192)
+    planes = count_members(np.packbits(inside, axis=-1, bitorder="little").view(np.uint64))
+    for q, counts in enumerate(inside.sum(axis=0)):
+        for least in (1, size // 2 + 1, size, size + 1, 8 * size):
+            assert np.array_equal(members(at_least(planes, least)[q]), *np.where(counts >= least))
+        for top in (1, 30, 192):
+            last = max(np.sort(counts)[-top], 1)
+            assert np.array_equal(members(leaders(planes, top)[q]), *np.where(counts >= last))
+
+
+@pytest.mark.parametrize("size, share", [(1, 0.1), (2, 0.1), (8, 0.1), (64, 0.1), (300, 0.9)])
+def test_recall_holds_in_any_dimension_without_clusters(size, share):
+    points = np.random.default_rng(size).standard_normal((6100, size))
+    queries, points = points[:100], points[100:]
+    results = CollisionIndex(points, 192, 0.95, seed=0).search(queries, 10)
+    nearest = (np.argsort(distances(points, query))[:10] for query in queries)
+    assert np.mean([np.isin(true, rows) for true, (rows, _) in zip(nearest, results)]) >= 0.95
+    assert np.mean([len(rows) for rows, _ in results]) < share * len(points)
+
+
 def test_a_limit_spares_farther_vectors_and_still_finds_copies():
     points = np.random.default_rng(9).standard_normal((2000, 32))
     index = CollisionIndex(np.vstack([points, points[:20]]), 96, 0.95, seed=0)
