@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from darkhours.errors import InvalidRequest
 from darkhours.llm.subspace_iteration import leading_eigenpairs
-from darkhours.llm.support.batches import byte_buffer, from_byte_buffer
 from darkhours.llm.support.tables import workspace
 from darkhours.llm.support.vectors import Vectors
+from darkhours.llm.vector_blocks import matrices, rows_of, to_blocks
 from darkhours.sources.scratch import materialize
 
 # A variance below this share of the largest cannot be told from rounding errors.
@@ -83,16 +83,14 @@ def fit_whitening(vectors: DataFrame, components: int = 16, column: str = "embed
     """
     if components < 1:
         raise InvalidRequest("components must be positive")
-    given = vectors.select(F.col(column).cast("array<double>").alias("vector"))
     with workspace(vectors.sparkSession):
-        packed = materialize(given.mapInArrow(_pack, "vector binary"), "packed-vectors")
-        lengths = packed.groupBy(F.octet_length("vector").alias("size"))
-        kinds = lengths.agg(F.count("*").alias("n"), F.min("vector").alias("origin"))
-        size, n, origin = kinds.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, b"")
-        origin = np.frombuffer(bytes(origin))
-        if n == 0:
-            return Whitening(0, Centre(origin, origin), np.empty((0, 0)), np.empty(0))
-        usable = packed.where(F.octet_length("vector") == size)
+        blocks = materialize(to_blocks(vectors, column, _LARGEST_ENTRY), "vector-blocks")
+        sample = F.min(F.struct(*blocks.columns))
+        kinds = blocks.groupBy("size").agg(F.sum("n").alias("n"), sample)
+        if (commonest := kinds.orderBy(F.desc("n"), F.desc("size")).first()) is None:
+            return Whitening(0, Centre(np.empty(0), np.empty(0)), np.empty((0, 0)), np.empty(0))
+        size, n, block = commonest
+        usable, origin = blocks.where(F.col("size") == size), rows_of(block.asDict())[0]
         return _fit(partial(_average, usable, n), n, origin, components)
 
 
@@ -138,28 +136,15 @@ def _fit(average: Callable, n: int, origin: np.ndarray, count: int) -> Whitening
     return Whitening(n, centre, axes, variances, float(total), float(error), found.passes)
 
 
-def _average(packed: DataFrame, n: int, summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _average(blocks: DataFrame, n: int, summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """One pass: sum a function over all batches of rows, divide by ``n``, and flatten.
 
     Each task sends one sum, and Spark adds those up cell by cell.
     """
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (_unpack(batch["vector"]) for batch in batches if len(batch))
-        total = np.ravel(sum(map(summand, matrices), 0.0))
+        total = np.ravel(sum(map(summand, matrices(batches)), 0.0))
         yield pa.record_batch([np.arange(len(total)), total], ["cell", "value"])
 
-    sums = packed.mapInArrow(sum_up, "cell long, value double").groupBy("cell").sum("value")
+    sums = blocks.mapInArrow(sum_up, "cell long, value double").groupBy("cell").sum("value")
     return sums.toArrow().sort_by("cell").column(1).to_numpy() / n
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each usable vector as one binary value, which a pass reads without touching its entries."""
-    for batch in batches:
-        entries, sizes = Vectors.of(batch["vector"], _LARGEST_ENTRY)
-        bounds = 8 * np.cumulative_sum(sizes[sizes > 0], include_initial=True)
-        yield pa.record_batch([from_byte_buffer(entries, bounds)], ["vector"])
-
-
-def _unpack(vectors: pa.Array) -> np.ndarray:
-    return byte_buffer(vectors)[0].view(np.float64).reshape(len(vectors), -1)

@@ -8,6 +8,7 @@ import pytest
 from darkhours.llm import queries
 from darkhours.llm.grid import exact_deviation
 from darkhours.llm.subspace_iteration import leading_eigenpairs
+from darkhours.llm.vector_blocks import matrices, to_blocks
 from darkhours.llm.whitening import fit_whitening, whiten
 from tests.llm.corpus import table, with_clashes
 
@@ -76,6 +77,23 @@ def test_the_job_matches_a_dense_decomposition_on_odd_rows(spark, tmp_path):
         assert row.identity_error < 1e-12
 
 
+@pytest.mark.parametrize(
+    "entry_bytes, draw",
+    [
+        (1, lambda rng, shape: rng.integers(-128, 128, shape) + 1e6),
+        (2, lambda rng, shape: rng.integers(0, 257, shape) - 0.5),
+        (4, lambda rng, shape: rng.standard_normal(shape, np.float32)),
+        (8, lambda rng, shape: rng.standard_normal(shape) * 1e60),
+    ],
+)
+def test_blocks_are_narrow_and_give_back_every_entry(spark, entry_bytes, draw):
+    given = draw(np.random.default_rng(3), (1100, 64))
+    vectors = table(spark, enumerate(given.tolist()), SCHEMA).coalesce(1)
+    blocks = to_blocks(vectors.sortWithinPartitions("vec_id"), "embedding", 1e70).toArrow()
+    assert sum(map(len, blocks["offsets"].to_pylist())) == entry_bytes * given.size
+    assert np.array_equal(np.concatenate(list(matrices(blocks.to_batches()))), given)
+
+
 def test_a_deviation_is_exact_up_to_64_bits_and_null_beyond(spark):
     largest = math.isqrt(2**63 - 1)
     rows = [(n, [x]) for n, x in enumerate([0, largest, largest + 1, 2**32, -(2**61)])]
