@@ -46,6 +46,15 @@ class RejectedRelease(DarkhoursError):
         super().__init__(f"{release_name} breaks these rules: {faults}")
 
 
+class UnreadableRelease(RejectedRelease):
+    """A release has a file that no second attempt could read, at ``path``."""
+
+    def __init__(self, release_name: str, path: str, fault: str):
+        super().__init__(release_name, {"unreadable_file": 1})
+        self.path, self.fault = path, fault
+        self.args = (f"{self.args[0]}; {path}: {fault}",)
+
+
 class UnknownState(DarkhoursError):
     """A municipality code starts with digits that belong to no state."""
 

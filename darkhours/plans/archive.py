@@ -15,7 +15,7 @@ from darkhours.operators.validation import require_sound_columns
 from darkhours.schemas import FACTS
 from darkhours.sources.folders import Folder
 from darkhours.sources.frames import literal_frame
-from darkhours.sources.releases import Release
+from darkhours.sources.releases import Release, rejecting_corrupt_files
 from darkhours.sources.scratch import materialize, scratch_scope
 from darkhours.sources.tables import Drafts, VersionedTable
 
@@ -78,11 +78,12 @@ class Archive:
         If it has the name and the facts of the latest publication, it is that one, and nothing
         changes. A load that breaks off shows nothing, so it can always be run again.
         """
-        require_sound_columns(release)
         latest, stored = self.latest, self._versions.read()
         current = stored.where(f"closed_in = {_CURRENT}").drop("closed_in")
         withdrawn = stored.where(f"closed_in != {_CURRENT} AND closed_by = 'withdrawn'")
-        changes = materialize(revisions(current, withdrawn, clean(release)), "revisions")
+        with rejecting_corrupt_files(release):
+            require_sound_columns(release)
+            changes = materialize(revisions(current, withdrawn, clean(release)), "revisions")
         counts, touched = Counter(dict.fromkeys(CHANGES, 0)), set()
         by_month = changes.groupBy("change", period_of("started_at")).count()
         for change, month, facts in by_month.collect():

@@ -14,6 +14,7 @@ from darkhours.plans.history import ReleaseHistory
 from darkhours.plans.loading import Counters, register_reconfigurations, upsert_municipalities
 from darkhours.sources.frames import union_all
 from darkhours.sources.ledger import COUNTERS, Run
+from darkhours.sources.releases import rejecting_corrupt_files
 from darkhours.sources.store import Store
 
 
@@ -42,7 +43,7 @@ def backfill(store: Store, history: ReleaseHistory, state_prefixes: DataFrame) -
         return counters.first().asDict()
 
     checks = [partial(require_loadable, release, state_prefixes) for release in history.releases]
-    with store.ledger.start(history.releases) as run:
+    with store.ledger.start(history.releases) as run, rejecting_corrupt_files(*history.releases):
         together(store.spark, *checks, lambda: history.facts)
         if draft.reconfigurations.partitions():
             draft.reconfigurations.write(draft.reconfigurations.read().limit(0))
@@ -62,7 +63,7 @@ def publish_results(store: Store, history: ReleaseHistory) -> None:
     if store.facts.partitions():
         raise StoreStateError("The store holds facts; merge releases with ingest instead")
     draft = store.draft()
-    with store.ledger.start(history.releases) as run:
+    with store.ledger.start(history.releases) as run, rejecting_corrupt_files(*history.releases):
         rows_read, results = together(
             store.spark,
             lambda: sum(release.raw.count() for release in history.releases),

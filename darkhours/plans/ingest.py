@@ -13,7 +13,7 @@ from darkhours.plans.detect import detect_periods
 from darkhours.plans.loading import load_release
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.sources.frames import union_all
-from darkhours.sources.releases import Release
+from darkhours.sources.releases import Release, rejecting_corrupt_files
 from darkhours.sources.states import read_state_prefixes
 from darkhours.sources.store import Store
 
@@ -48,7 +48,7 @@ def ingest(
 def _ingest_one(
     store: Store, release: Release, state_prefixes: DataFrame, cutoff: int | None, rules: Rules
 ) -> int:
-    with store.ledger.start(release, cutoff) as run:
+    with store.ledger.start(release, cutoff) as run, rejecting_corrupt_files(release):
         loaded = load_release(store, release, state_prefixes, cutoff, rules)
         calendar = refresh_indicators(store, rules)
         periods = calendar.detectable_in(release.year)

@@ -15,10 +15,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FOOTERS_AT_ONCE = 32
+from darkhours.sources.corruption import lasting_fault
 
-# How the Parquet reader says that a file is no Parquet, or cut off, as opposed to out of reach.
-_MALFORMED = re.compile("is not a Parquet file|corrupted file")
+_FOOTERS_AT_ONCE = 32
 
 
 class FileGroups(NamedTuple):
@@ -78,7 +77,7 @@ def _from_footers(spark: SparkSession, paths: Sequence[str], describe: Callable)
         try:
             return describe(read_footer(settings, as_path(path)))
         except Py4JJavaError as error:
-            if _MALFORMED.search(error.java_exception.toString()):
+            if lasting_fault(error):
                 return None
             raise
 

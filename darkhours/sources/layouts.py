@@ -64,6 +64,11 @@ class Layout:
         """The published columns that a load needs."""
         return [column for column, _, _ in self._loaded()]
 
+    @property
+    def loaded_fields(self) -> list[str]:
+        """The same columns under their field names."""
+        return [field for _, field, _ in self._loaded()]
+
     def misfits(self, renamed: DataFrame) -> dict[str, Column]:
         """For each needed column that may lose values in conversion: whether the row's is lost."""
         found, tests = dict(renamed.dtypes), {}

@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -10,9 +11,10 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from darkhours.concurrency import computed_once, for_each
-from darkhours.errors import Damage, InvalidRequest, RejectedRelease
+from darkhours.errors import Damage, InvalidRequest, RejectedRelease, UnreadableRelease
 from darkhours.functions.periods import period_of
 from darkhours.functions.times import is_dated
+from darkhours.sources.corruption import READ_ERRORS, corrupt_file, lasting_fault, verifying_reader
 from darkhours.sources.files import files_of, group_by_schema, literally
 from darkhours.sources.frames import stack, union_all
 from darkhours.sources.layouts import NEW, Layout, recognize_layout
@@ -82,7 +84,7 @@ class Release:
         alike, unreadable = group_by_schema(spark, files)
         if unreadable:
             raise RejectedRelease(self.name, {"unreadable_file": len(unreadable)})
-        samples = [spark.read.parquet(literally(paths[0])) for paths in alike if len(alike) > 1]
+        samples = [_open(spark, self.name, literally(one[0])) for one in alike if len(alike) > 1]
         schemas = [{name.lower(): kind for name, kind in sample.dtypes} for sample in samples]
         damage = []
         for column in self.layout.loaded_columns:
@@ -120,17 +122,40 @@ def read_release(spark: SparkSession, path: str, year: int | None = None) -> Rel
     """Open a Parquet file or folder, and name the release after it.
 
     ``year`` selects the periods that an ingest detects; without it the name is consulted. Raises
-    :class:`~darkhours.errors.UnknownLayout` if the columns fit neither layout.
+    :class:`~darkhours.errors.UnknownLayout` if the columns fit neither layout, and
+    :class:`~darkhours.errors.UnreadableRelease` if Spark can make no schema of the footer.
     """
-    raw = spark.read.parquet(path)
     name = PurePosixPath(path).name.removesuffix(".parquet")
+    raw = _open(spark, name, path)
     return Release(name, path, recognize_layout(raw.columns), raw, year)
 
 
+def _open(spark: SparkSession, name: str, *paths: str, **options: bool) -> DataFrame:
+    try:
+        return verifying_reader(spark).options(**options).parquet(*paths)
+    except READ_ERRORS as error:
+        if fault := lasting_fault(error):
+            raise UnreadableRelease(name, paths[0], fault) from error
+        raise
+
+
+@contextmanager
+def rejecting_corrupt_files(*releases: Release) -> Iterator[None]:
+    """Raise :class:`~darkhours.errors.UnreadableRelease` if a block cannot decode their files."""
+    try:
+        yield
+    except READ_ERRORS as error:
+        for release in releases:
+            if path := corrupt_file(error, files_of(release.raw)):
+                raise UnreadableRelease(release.name, path, lasting_fault(error)) from error
+        raise
+
+
 def read_files(spark: SparkSession, paths: Sequence[str], layout: Layout = NEW) -> Release:
     """Open files of one schema as a release that ought to have a layout, whether it does or not."""
-    raw = spark.read.option("recursiveFileLookup", True).parquet(*map(literally, paths))
-    return Release(PurePosixPath(paths[0]).name, paths[0], layout, raw)
+    name = PurePosixPath(paths[0]).name
+    raw = _open(spark, name, *map(literally, paths), recursiveFileLookup=True)
+    return Release(name, paths[0], layout, raw)
 
 
 def read_releases(
