@@ -32,7 +32,8 @@ _FAULTS = re.compile(
             "gzip stream CRC failure",
             "not a gzip file",
             "could not decode the dictionary.*",
-            "ParquetDecodingException.*",
+            # The row-by-row reader wraps any failure in these words, also one of the storage.
+            "ParquetDecodingException: (?!Can not read value).*",
             "IndexOutOfBoundsException",
             "NegativeArraySizeException",
             "BufferUnderflowException",

@@ -13,7 +13,7 @@ from darkhours.errors import UnreadableRelease
 from darkhours.sources.corruption import READ_ERRORS
 from darkhours.sources.layouts import LEGACY, NEW, Layout
 from darkhours.sources.releases import rejecting_corrupt_files
-from darkhours.streaming.arrivals import follow_release
+from darkhours.streaming.arrivals import Inbox, follow_release
 from darkhours.streaming.totals import TotalsStream
 from tests.builders import column_of, outage, tuples, write_release
 
@@ -121,6 +121,13 @@ def test_a_backfill_and_the_archive_reject_a_corrupt_release(spark, store, state
     assert store.facts.read().isEmpty() and archive.latest == 0
 
 
+def test_an_inbox_takes_no_corrupt_release(spark, tmp_path):
+    CORRUPTIONS["checksum"](path := tmp_path / "outages_2026.parquet")
+    with pytest.raises(UnreadableRelease):
+        Inbox(spark, str(tmp_path / "inbox")).deliver(read_release(spark, str(path)))
+    assert not list(tmp_path.glob("inbox/publication=*"))
+
+
 def test_a_file_out_of_reach_is_not_called_corrupt(spark, tmp_path):
     sound_table(path := tmp_path / "outages_2026.parquet")
     release = read_release(spark, str(path))
