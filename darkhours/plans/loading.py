@@ -15,7 +15,7 @@ from darkhours.operators import cleaning, customers, dimensions, merge
 from darkhours.operators.validation import require_loadable
 from darkhours.rules import DEFAULT_RULES, Rules
 from darkhours.schemas import UNIT_MONTH_KEY
-from darkhours.sources.clustering import UnitSizes
+from darkhours.sources.clustering import FileStep, UnitSizes
 from darkhours.sources.files import stored_rows
 from darkhours.sources.layouts import NEW
 from darkhours.sources.releases import Release, Span
@@ -80,17 +80,17 @@ def load_release(
     cleaned rows are not staged: one narrow pass feeds every dimension, counter and file range, and
     only the facts themselves are shuffled whole.
     """
-    inspection, cleaned = together(
+    inspection, (cleaned, numbering) = together(
         store.spark,
         lambda: require_loadable(release, state_prefixes),
-        lambda: cleaning.clean(release, cutoff),
+        lambda: _clean(release, cutoff),
     )
     release.require_year_in(inspection.span)
     span, draft = inspection.span.up_to(cutoff), store.draft()
     digest = _Digest(store, cleaned, rules)
     merged, registered, counters = together(
         store.spark,
-        lambda: merge_facts(draft, cleaned, span, digest.unit_sizes),
+        lambda: merge_facts(draft, cleaned, span, digest.unit_sizes, numbering),
         lambda: _load_dimensions(draft, release, digest.table, state_prefixes, rules),
         digest.counters,
     )
@@ -105,6 +105,15 @@ def load_release(
     return left_out | counters | merged.counts(counters["kept"])
 
 
+def _clean(release: Release, cutoff: int | None) -> tuple[DataFrame, FileStep | None]:
+    """The cleaned rows, and how to number their stages in the files if no outage is too large."""
+    if release.layout is NEW:
+        return cleaning.clean(release, cutoff), None
+    sizes = cleaning.stage_sizes(release.rows)
+    numbering = cleaning.number_within_files if sizes.is_large() is None else None
+    return cleaning.clean(release, cutoff, sizes), numbering
+
+
 def _load_dimensions(
     store: Store, release: Release, digest: DataFrame, state_prefixes: DataFrame, rules: Rules
 ) -> int:
@@ -148,14 +157,19 @@ def load_facts(
 
 
 def merge_facts(
-    store: Store, cleaned: DataFrame, span: Span, unit_sizes: UnitSizes | None = None
+    store: Store,
+    cleaned: DataFrame,
+    span: Span,
+    unit_sizes: UnitSizes | None = None,
+    numbering: FileStep | None = None,
 ) -> Merge:
     """Upsert cleaned rows, which lie within ``span``, into the stored facts.
 
     A correction may change a fact's period but not its start, so only the start months that both
     sides hold are joined. Parquet statistics skip the stored files of all others, and their
     incoming rows are plain inserts. Only periods that gain, lose or change a fact are rewritten,
-    all of them in one version.
+    all of them in one version. If the rows meet no stored fact, a ``numbering`` is passed on to
+    :meth:`~darkhours.sources.store.Store.write_facts`, so that they are shuffled only once.
     """
     stored = store.facts.read()
     periods = span.period_rows().keys()
@@ -173,7 +187,9 @@ def merge_facts(
         actions, moves = _account_for(compared)
         growth.update(moves)
 
-    if growth:
+    if growth and not held.total:
+        store.write_facts(unseen, growth, unit_sizes, numbering)
+    elif growth:
         before = held.period_rows()
         # A period that only loses facts to others has been counted in part so far.
         if others := growth.keys() - periods:

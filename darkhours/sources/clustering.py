@@ -13,6 +13,10 @@ from darkhours.functions.periods import by_period
 # Gives ``period, unit_id, rows``: roughly how many rows each unit has, in any number of parts.
 UnitSizes = Callable[[], DataFrame]
 
+# A step on rows that lie in the partitions of their files, named by the column ``FILE_NUMBER``.
+FileStep = Callable[[DataFrame], DataFrame]
+FILE_NUMBER = "_file"
+
 # Files keep every core busy, within a size of a few megabytes up to about 128 MB.
 _TASKS_PER_CORE = 3
 _MIN_FILE_ROWS = 100_000
@@ -35,6 +39,7 @@ def deal_into_files(
     period_rows: Mapping[int, int],
     key: Sequence[str],
     unit_sizes: UnitSizes | None = None,
+    finish: FileStep | None = None,
 ) -> DataFrame:
     """One sorted partition per file to be written. ``period_rows`` has each period's rough size.
 
@@ -44,11 +49,13 @@ def deal_into_files(
     Spark would find such ranges by computing all rows an extra time. Here they come from
     ``unit_sizes``, or else from counting two columns, and only if a period needs several files.
     Sizes that are off make uneven files, and never lose a row.
+
+    Rows of a unit and period with equal keys share a file, so ``finish`` can group them in place.
     """
     per_file = file_rows(rows.sparkSession, sum(period_rows.values()))
     files = {period: size // per_file + 1 for period, size in sorted(period_rows.items())}
     if sum(files.values()) == len(files):
-        numbered = rows.withColumn("_file", by_period(dict(zip(files, range(len(files))))))
+        numbered = rows.withColumn(FILE_NUMBER, by_period(dict(zip(files, range(len(files))))))
     else:
         counted = rows.groupBy("period", "unit_id").agg(F.expr("count(*) AS rows"))
         step = max(per_file / _SAMPLES_PER_FILE, sum(period_rows.values()) / _MAX_SAMPLES)
@@ -56,9 +63,10 @@ def deal_into_files(
         cuts = [cut for month in files for cut in _cuts(month, weights[month], files[month])]
         listed = rows.sparkSession.createDataFrame(pyarrow.table({"cuts": [cuts]}), _CUTS).scalar()
         place = F.struct("period", "unit_id", F.pmod(F.hash(*key), _SPREAD).alias("spread"))
-        numbered = with_count_below(rows, "_file", listed, place, len(cuts))
-    dealt = numbered.repartitionById(max(sum(files.values()), 1), "_file").drop("_file")
-    return dealt.sortWithinPartitions("period", "unit_id")
+        numbered = with_count_below(rows, FILE_NUMBER, listed, place, len(cuts))
+    dealt = numbered.repartitionById(max(sum(files.values()), 1), FILE_NUMBER)
+    finished = dealt if finish is None else finish(dealt)
+    return finished.drop(FILE_NUMBER).sortWithinPartitions("period", "unit_id")
 
 
 def _sample(sizes: DataFrame, step: float) -> dict[int, list[tuple[int, int]]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from darkhours import schemas
 from darkhours.concurrency import together
-from darkhours.sources.clustering import UnitSizes, deal_into_files, file_rows
+from darkhours.sources.clustering import FileStep, UnitSizes, deal_into_files, file_rows
 from darkhours.sources.folders import Folder
 from darkhours.sources.ledger import Ledger
 from darkhours.sources.tables import Drafts, VersionedTable
@@ -52,10 +52,18 @@ class Store:
         self._drafts.publish()
 
     def write_facts(
-        self, facts: DataFrame, period_rows: Mapping[int, int], unit_sizes: UnitSizes | None = None
+        self,
+        facts: DataFrame,
+        period_rows: Mapping[int, int],
+        unit_sizes: UnitSizes | None = None,
+        numbering: FileStep | None = None,
     ) -> None:
-        """Replace whole periods of facts. ``period_rows`` names them, each with its rough size."""
-        files = deal_into_files(facts, period_rows, schemas.FACT_KEY, unit_sizes)
+        """Replace whole periods of facts. ``period_rows`` names them, each with its rough size.
+
+        With a ``numbering``, the stages of an outage go to one file and get their ``seq`` there.
+        """
+        key = schemas.FACT_KEY if numbering is None else schemas.STAGE_KEY
+        files = deal_into_files(facts, period_rows, key, unit_sizes, numbering)
         self.facts.write(files, replacing=[(period,) for period in period_rows])
 
     def write_indicators(self, indicators: DataFrame, rows: int) -> None:
