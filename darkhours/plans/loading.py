@@ -195,7 +195,8 @@ def merge_facts(
         if others := growth.keys() - periods:
             before |= _span_of(stored.where(in_periods("period", others))).period_rows()
         sizes = {period: before[period] + growth[period] for period in growth}
-        facts = merge.apply_changes(stored.where(in_periods("period", growth)), changes)
+        touched = stored.where(in_periods("period", growth))
+        facts = merge.apply_changes(touched, changes, actions["updated"])
         store.write_facts(facts, sizes, unit_sizes)
     log.info("Merged facts into %d periods", len(growth))
     return Merge(changes, actions["updated"], actions["unchanged"])

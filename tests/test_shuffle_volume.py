@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from darkhours.operators import merge
 from darkhours.operators.cleaning import clean
 from darkhours.plans import loading
-from darkhours.sources.layouts import LEGACY
+from darkhours.sources.layouts import LEGACY, NEW
 from darkhours.sources.tables import VersionedTable
 from tests.builders import outage, tuples
 from tests.plans import executed_plan
@@ -58,3 +60,30 @@ def test_a_giant_outage_is_not_numbered_in_one_file(
     loading.load_release(store, release, states)
     assert tuples(store.facts.read()) == tuples(clean(release), *store.facts.columns)
     assert "_slice" in write_plans["facts"]
+
+
+@pytest.mark.parametrize(
+    ("replaced", "shuffles"),
+    [
+        ({}, 1),
+        ({"MAX_BROADCAST_ROWS": 0}, 2),
+        ({"MAX_BROADCAST_ROWS": 2, "_key_hash": lambda: F.xxhash64("unit_id")}, 2),
+        ({"MAX_BROADCAST_ROWS": 2}, 1),
+    ],
+    ids=["few_updates", "many_updates", "colliding_hashes", "hashed_updates"],
+)
+def test_a_correction_shuffles_the_stored_facts_only_into_their_files(
+    store, states, make_release, write_plans, monkeypatch, replaced, shuffles
+):
+    for name, value in replaced.items():
+        monkeypatch.setattr(merge, name, value)
+    first = [outage("A"), outage("B"), outage("C"), outage("D")]
+    second = [outage("A", affected=7), outage("B", declared_month=4), outage("C"), outage("E")]
+    for outages in (first, second):
+        loading.load_release(store, make_release(NEW, outages), states)
+    assert tuples(store.facts.read(), "outage_code", "period", "affected") == [
+        ("A", 202603, 7),
+        ("B", 202604, 10),
+        *((code, 202603, 10) for code in "CDE"),
+    ]
+    assert wide_shuffles(write_plans["facts"]) == shuffles
