@@ -10,6 +10,8 @@ from darkhours.operators.cleaning import clean
 from darkhours.plans import loading
 from darkhours.sources.layouts import LEGACY, NEW
 from darkhours.sources.tables import VersionedTable
+from darkhours.streaming.arrivals import Inbox
+from darkhours.streaming.facts import FactStream
 from tests.builders import outage, tuples
 from tests.plans import executed_plan
 
@@ -87,3 +89,18 @@ def test_a_correction_shuffles_the_stored_facts_only_into_their_files(
         *((code, 202603, 10) for code in "CDE"),
     ]
     assert wide_shuffles(write_plans["facts"]) == shuffles
+
+
+def test_streamed_facts_are_shuffled_only_to_choose_between_publications(
+    spark, tmp_path, make_release, write_plans
+):
+    inbox, stream = Inbox(spark, str(tmp_path / "in")), FactStream(spark, str(tmp_path / "job"))
+    publications = {"first": [outage(), outage("B")], "second": [outage(affected=7), outage("C")]}
+    shuffles = []
+    for name, outages in publications.items():
+        inbox.deliver(make_release(NEW, outages, name))
+        stream.catch_up(inbox.follow())
+        shuffles.append(wide_shuffles(write_plans["facts"]))
+    facts = tuples(stream.facts.read(), "outage_code", "affected", "release_name")
+    assert facts == [("A", 7, "second"), ("B", 10, "first"), ("C", 10, "second")]
+    assert shuffles == [0, 1]
