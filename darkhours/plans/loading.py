@@ -181,8 +181,11 @@ def merge_facts(
     changes, growth = merge.as_inserts(unseen), span.period_rows(except_started_in=shared_months)
     actions = Counter()
     if shared_months:
-        shared = in_periods("start_month", shared_months)
-        compared = materialize(merge.change_log(cleaned.where(shared), stored.where(shared)), "log")
+        incoming = cleaned.where(in_periods("start_month", shared_months))
+        rivals = merge.possible_matches(
+            cleaned, stored, span.start_month_rows(), held.start_month_rows()
+        )
+        compared = materialize(merge.change_log(incoming, rivals), "log")
         changes = changes.unionByName(compared)
         actions, moves = _account_for(compared)
         growth.update(moves)

@@ -147,8 +147,10 @@ def ingest_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def stop_after_the_facts() -> None:
         with store.ledger.start(second):
-            span = require_loadable(second, states).span
-            merge_facts(store.draft(), clean(second), span)
+            inspection, cleaned = together(
+                spark, lambda: require_loadable(second, states), lambda: clean(second)
+            )
+            merge_facts(store.draft(), cleaned, inspection.span)
 
     attempts = [
         lambda: ingest(store, [first], states),
